@@ -1,4 +1,4 @@
-"""Audits of the extraction process itself: its outcomes, its delay, and a sample to read by hand."""
+"""Audits of the extraction process: its outcomes, its delay, and a sample to read by hand."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -71,6 +71,8 @@ def field_accuracy(headers: DataFrame, lines: DataFrame, metadata: DataFrame) ->
         compared.selectExpr(f"array({scores}) AS scores")
         .select(F.inline_outer("scores"))
         .selectExpr(
-            "*", "compared - correct - missing AS wrong", "try_divide(correct, compared) AS accuracy"
+            "*",
+            "compared - correct - missing AS wrong",
+            "try_divide(correct, compared) AS accuracy",
         )
     )

@@ -1,4 +1,4 @@
-"""Submitting independent Spark actions together, so that one's last tasks don't idle the cluster."""
+"""Submitting independent Spark actions together, so that the cluster stays busy between them."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor

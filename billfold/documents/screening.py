@@ -70,7 +70,8 @@ def label_census(documents: DataFrame) -> DataFrame:
 def round_trip(drafts: DataFrame) -> DataFrame:
     """Render each draft as a PDF, extract it again, and show what survived."""
     amounts = ("subtotal", "tax_amount", "total")
-    draft = F.struct("invoice_number", "vendor", "customer", F.size("items").alias("size"), *amounts)
+    item_count = F.size("items").alias("item_count")
+    draft = F.struct("invoice_number", "vendor", "customer", item_count, *amounts)
     rendered = rendering.lay_out(drafts).select(
         draft.alias("draft"), pdf.document_bytes(F.col("page")).alias("content")
     )
@@ -82,7 +83,7 @@ def round_trip(drafts: DataFrame) -> DataFrame:
     return extraction.parse(rendered).selectExpr(
         "draft.invoice_number",
         "extraction_status",
-        "draft.size AS drafted_items",
+        "draft.item_count AS drafted_items",
         "size(items) AS extracted_items",
         f"{party_kept('vendor')} AS vendor_kept",
         f"{party_kept('customer')} AS customer_kept",

@@ -26,7 +26,7 @@ def is_filled(column: str) -> Column:
 
 
 def parse_double(text: Column) -> Column:
-    """A decimal numeral as a double, else null. A plain cast would also accept ``9d`` or ``NaN``."""
+    """A decimal numeral as a double, else null. A plain cast also takes ``9d`` or ``NaN``."""
     return F.regexp_extract(text, _DECIMAL_NUMERAL, 0).try_cast("double")
 
 

@@ -39,7 +39,8 @@ def extend_vendor_dimension(
     dimension = GrowingDimension(spark, output or scratch_folder(spark, "vendors"))
 
     def state(year: int) -> DataFrame:
-        return dimension.read().selectExpr(f"{year} AS load_year", "*").where(f"first_year <= {year}")
+        stored = dimension.read().selectExpr(f"{year} AS load_year", "*")
+        return stored.where("first_year <= load_year")
 
     states = []
     for year, batch in yearly_batches(read_headers(spark, data_dir)):

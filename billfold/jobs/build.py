@@ -33,14 +33,15 @@ log = logging.getLogger(__name__)
 
 
 def build_layers(
-    headers: DataFrame, lines: DataFrame, metadata: DataFrame, warehouse: Warehouse
+    headers: DataFrame, lines: DataFrame, warehouse: Warehouse, metadata: DataFrame | None = None
 ) -> DataFrame:
-    """Overwrite all silver and gold tables, and return the audit of them and of their inputs."""
-    bronze = {
-        "extracted_invoices": headers,
-        "extracted_line_items": lines,
-        "invoice_metadata": metadata,
-    }
+    """Overwrite all silver and gold tables, and return the audit of them and of their inputs.
+
+    The issuer's ``metadata`` is only counted, to set beside the number of extracted headers.
+    """
+    bronze = {"extracted_invoices": headers, "extracted_line_items": lines}
+    if metadata is not None:
+        bronze["invoice_metadata"] = metadata
     run_together(
         warehouse.spark,
         lambda: _log_inputs(bronze),
@@ -49,7 +50,8 @@ def build_layers(
     build_gold(warehouse)
     by_quality = warehouse.read("gold_fact_invoices").groupBy("data_quality_status").count()
     log.info("Invoices by data quality: %s", dict(by_quality.collect()))
-    return audit_tables(bronze | {name: warehouse.read(name) for name in SILVER_TABLES + GOLD_TABLES})
+    written = {name: warehouse.read(name) for name in SILVER_TABLES + GOLD_TABLES}
+    return audit_tables(bronze | written)
 
 
 def build_silver(headers: DataFrame, lines: DataFrame, warehouse: Warehouse) -> None:

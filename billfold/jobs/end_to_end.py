@@ -30,7 +30,7 @@ def run(source: str, warehouse: Warehouse, run_id: str | None = None) -> DataFra
     """
     spark = warehouse.spark
     stages = {
-        "bronze": lambda: extract.extract_to_bronze(extract.landed_files(spark, source), warehouse),
+        "bronze": lambda: extract.load_bronze(source, warehouse),
         "silver": lambda: build.build_silver(
             warehouse.read(extract.HEADERS_TABLE), warehouse.read(extract.LINES_TABLE), warehouse
         ),

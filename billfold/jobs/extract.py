@@ -28,7 +28,7 @@ ACCEPTED_TABLE = "accepted_files"
 
 
 def landed_files(spark: SparkSession, location: str, documents_only: bool = True) -> DataFrame:
-    """The files of a landing folder, or of a table of files if the location ends in ``.parquet``."""
+    """The files of a landing folder, or of a table if the location ends in ``.parquet``."""
     wanted = extraction.is_document() if documents_only else F.lit(True)
     if location.endswith(".parquet"):
         files = spark.read.schema(ddl(INVOICE_FILES)).parquet(location)
@@ -36,9 +36,10 @@ def landed_files(spark: SparkSession, location: str, documents_only: bool = True
     return read_files(list_folder(spark, location).where(wanted), location)
 
 
-def extract_to_bronze(documents: DataFrame, warehouse: Warehouse) -> None:
-    """Overwrite both bronze tables with what the documents hold."""
-    extract_with(documents, warehouse.overwrite)
+def load_bronze(source: str, warehouse: Warehouse) -> DataFrame:
+    """Overwrite both bronze tables from the documents at ``source``, and summarise them."""
+    extract_with(landed_files(warehouse.spark, source), warehouse.overwrite)
+    return bronze_summary(warehouse)
 
 
 def extract_with(documents: DataFrame, write: Callable[[str, DataFrame], object]) -> None:

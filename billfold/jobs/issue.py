@@ -35,5 +35,5 @@ def issue_documents(drafts: DataFrame, folder: str, warehouse: Warehouse) -> Iss
         return warehouse.overwrite(METADATA_TABLE, records).where("has_issue").count()
 
     report = IssueReport(*run_together(warehouse.spark, write_documents, write_records))
-    log.info("Wrote %d documents to %s, %d with issues", report.documents, folder, report.with_issues)
+    log.info("Wrote %d documents, %d of them with issues, to %s", *report, folder)
     return report

@@ -21,13 +21,6 @@ def issue_invoice_documents(
     return warehouse.read(issue.METADATA_TABLE)
 
 
-def extract_folder(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Load a landing folder into the bronze tables; returns their counts per status."""
-    warehouse = FolderWarehouse(spark, output or scratch_folder(spark, "bronze"))
-    extract.extract_to_bronze(extract.landed_files(spark, folder), warehouse)
-    return extract.bronze_summary(warehouse)
-
-
 def quarantine_documents(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -44,7 +37,7 @@ def build_silver_and_gold(
     """Build the nine silver and gold tables; returns row counts and control totals."""
     warehouse = FolderWarehouse(spark, output or scratch_folder(spark, "warehouse"))
     headers, lines = read_headers(spark, data_dir), read_lines(spark, data_dir)
-    return build.build_layers(headers, lines, read_metadata(spark, data_dir), warehouse)
+    return build.build_layers(headers, lines, warehouse, read_metadata(spark, data_dir))
 
 
 def documents_to_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

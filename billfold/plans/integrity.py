@@ -49,11 +49,11 @@ def relationship_integrity(star: Star) -> DataFrame:
 
     def ends(rows: DataFrame, source_of: tuple[str, ...] = (), target_of: str = "") -> DataFrame:
         entries = [
-            f"struct('{name}' AS relationship, string({key}) AS key, {name == target_of} AS is_target)"
+            f"'{name}', string({key}), {name == target_of}"
             for name, key in _RELATIONSHIPS.items()
             if name in source_of or name == target_of
         ]
-        return rows.selectExpr(f"inline(array({', '.join(entries)}))")
+        return _stack(rows, entries, "relationship, key, is_target")
 
     invoices = star.invoice_values("vendor_id", "customer_id")
     keys = union_all(
@@ -68,7 +68,8 @@ def relationship_integrity(star: Star) -> DataFrame:
     per_key = keys.groupBy("relationship", "key").agg(
         F.expr("count_if(NOT is_target) AS sources"), F.expr("count_if(is_target) AS targets")
     )
-    return _including(per_key, "relationship", list(_RELATIONSHIPS)).groupBy("relationship").agg(
+    complete = _including(per_key, "relationship", list(_RELATIONSHIPS))
+    return complete.groupBy("relationship").agg(
         _sum_where("sources", "true").alias("from_rows"),
         _sum_where("sources", "key IS NULL").alias("null_keys"),
         _sum_where("sources", "key IS NOT NULL AND targets = 0").alias("unmatched"),
@@ -103,7 +104,7 @@ def _profile(table: str, rows: DataFrame) -> DataFrame:
         for ordinal, (column, data_type) in enumerate(rows.dtypes, start=1)
     ]
     values = (
-        rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (ordinal, text, fraction, whole)")
+        _stack(rows, cells, "ordinal, text, fraction, whole")
         .groupBy("ordinal", "text", "fraction", "whole")
         .count()
     )
@@ -121,8 +122,13 @@ def _profile(table: str, rows: DataFrame) -> DataFrame:
 
 def _including(rows: DataFrame, column: str, values: list) -> DataFrame:
     """Add a blank row per value, so that grouping by the column reports it even without data."""
-    blanks = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(values)).alias(column))
-    return union_all([rows, blanks])
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    return union_all([rows, one_row.select(F.explode(F.lit(values)).alias(column))])
+
+
+def _stack(rows: DataFrame, entries: list[str], columns: str) -> DataFrame:
+    """Turn every row into one row per entry, each entry listing the values of the columns."""
+    return rows.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) AS ({columns})")
 
 
 def _sum_where(column: str, condition: str) -> Column:

@@ -39,7 +39,8 @@ def spend_cube(star: Star) -> DataFrame:
         for vendor, currency in product(([], ["vendor_name"]), ([], ["currency"]))
         for depth in range(len(_DATE_LEVELS) + 1)
     ]
-    cube = _tallied(star, columns, measures).groupingSets(groupings, *columns).agg(
+    finest = _tallied(star, columns, measures)
+    cube = finest.groupingSets(groupings, *columns).agg(
         F.expr("grouping(vendor_name) = 0 AS by_vendor"),
         F.expr("grouping(currency) = 0 AS by_currency"),
         F.expr("""
@@ -62,15 +63,15 @@ def spend_by_sorted_months(star: Star) -> DataFrame:
     """
     months = _tallied(star, ["month_name", "month_label", "month_number", "year"], _VOLUME)
     labels = months.selectExpr(
-        "*", "stack(2, 'month_name', month_name, 'month_label', month_label) AS (label_column, label)"
+        "*",
+        "stack(2, 'month_name', month_name, 'month_label', month_label) AS (label_column, label)",
     )
     totals = labels.groupBy("label_column", "label", "month_number").agg(
         F.min("year").alias("year"), *(measure.rolled_up() for measure in _VOLUME)
     )
-    position = F.row_number().over(Window.partitionBy("label_column").orderBy("month_number", "year"))
-    return totals.select(
-        "label_column", "label", position.alias("sort_position"), "invoice_count", "total_spend"
-    )
+    model_order = Window.partitionBy("label_column").orderBy("month_number", "year")
+    position = F.row_number().over(model_order).alias("sort_position")
+    return totals.select("label_column", "label", position, "invoice_count", "total_spend")
 
 
 def spend_by_week(star: Star) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Quick estimates from fixed-size sketches, for questions whose exact answer needs a big shuffle."""
+"""Estimates from fixed-size sketches, for questions whose exact answer needs a big shuffle."""
 
 import math
 

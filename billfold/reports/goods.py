@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from billfold.functions.money import MONEY_SUM, floor_divide, from_cents, to_cents, to_money
+from billfold.functions.money import MONEY_SUM, floor_divide, from_cents, to_cents
 from billfold.functions.text import is_filled
 from billfold.model.columns import LINE_ITEMS
 from billfold.model.evaluation import filtered_lines, measure_query
@@ -20,6 +20,7 @@ from billfold.model.measures import (
 from billfold.operators.cooccurrence import frequent_pairs
 from billfold.operators.ordered import SLICE, slice_sums, sum_so_far, with_offsets
 from billfold.plans.current import current_headers
+from billfold.plans.silver import conform_lines
 from billfold.plans.star import Star
 
 # Consecutive line numbers share a slice, so an ordinary invoice has one and a huge one has many.
@@ -41,7 +42,8 @@ def measures_by_description(star: Star) -> DataFrame:
 
 def spend_by_description(star: Star, filters: Mapping[str, Any]) -> DataFrame:
     """Lines, invoice numbers and spend per description, under filters on any model columns."""
-    return filtered_lines(star, filters).groupBy("description").agg(
+    lines = filtered_lines(star, filters)
+    return lines.groupBy("description").agg(
         LINE_ITEM_COUNT.over_rows(),
         F.count_distinct("invoice_number").alias("invoice_numbers"),
         TOTAL_LINE_ITEM_SPEND.over_rows(),
@@ -57,7 +59,7 @@ def allocate_tax(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """
     run = ["invoice_number", "extracted_at"]
     block = F.expr(f"line_number div {_LINES_PER_SLICE}")
-    numbered = lines.where(is_filled("invoice_number")).withColumn("line_total", to_money("line_total"))
+    numbered = conform_lines(lines.where(is_filled("invoice_number")))
 
     def distinct_lines(*columns: str) -> DataFrame:
         distinct = numbered.select(*run, "line_number", "line_total", *columns).distinct()

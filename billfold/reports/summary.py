@@ -1,13 +1,15 @@
 """The summary page: four cards, a vendor chart, a customer chart and a quality table."""
 
 from collections.abc import Mapping
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billfold.functions.display import in_millions
 from billfold.model import measure_query
+from billfold.model.columns import LINE_ITEMS
+from billfold.model.context import Context
 from billfold.model.measures import (
     AVG_EXTRACTION_CONFIDENCE,
     AVG_INVOICE_AMOUNT,
@@ -36,15 +38,16 @@ VISUALS = {
 _MEMBER_COLUMNS = [visual.member for visual in VISUALS.values() if visual.member]
 
 
-def summary_page(star: Star) -> DataFrame:
-    """Every figure on the page, one per row.
+def summary_page(star: Star, filters: Mapping[str, Any] | None = None) -> DataFrame:
+    """Every figure on the page, one per row; ``filters`` are the members that a reader has picked.
 
     All visuals come from one aggregate over one scan, so they can't show different states of the
     tables.
     """
-    # A row of nulls adds nothing to any sum, but gives the cards a group when there are no invoices.
-    nothing = star.spark.range(1, numPartitions=1).drop("id")
-    invoices = union_all([star.invoices(*_MEMBER_COLUMNS), nothing])
+    picks = Context.of(filters=filters).without_table(LINE_ITEMS)
+    picked = star.invoices(*_MEMBER_COLUMNS, *picks.attributes).where(picks.condition())
+    # A row of nulls adds nothing to any sum, but gives the cards a group even without invoices.
+    invoices = union_all([picked, star.spark.range(1, numPartitions=1).drop("id")])
     measures = dict.fromkeys(measure for visual in VISUALS.values() for measure in visual.measures)
     figures = (
         _per_member(invoices, {name: visual.member for name, visual in VISUALS.items()})

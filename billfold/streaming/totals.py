@@ -18,7 +18,7 @@ from billfold.streaming.job import StreamingJob
 
 
 class StoredTotals(StreamingJob):
-    """Upserts a streaming aggregate into ``folder/totals``, clustered by the month of its last key."""
+    """Upserts an aggregate into ``folder/totals``, clustered by the month of its last key."""
 
     schema: Schema
     keys: tuple[str, ...]
