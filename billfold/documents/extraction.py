@@ -9,7 +9,7 @@ again. Explode the column, or store the parsed rows, before filtering on it.
 """
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,7 +91,9 @@ def _apply(rows: DataFrame, steps: Steps) -> DataFrame:
 @cache
 def _line_steps() -> Steps:
     return (
-        {"stream": pdf.first_stream(F.col("content"))},
+        {"file_text": F.decode("content", pdf.ENCODING)},
+        {"opened_stream": pdf.from_first_stream(F.col("file_text"))},
+        {"stream": pdf.until_stream_end(F.col("opened_stream"))},
         {"lines": pdf.shown_lines(F.col("stream"))},
     )
 
@@ -102,7 +104,9 @@ def _header_steps() -> Steps:
 
     The total is the exception: an unreadable one erases the value and marks the header as partial.
     """
-    fields = {field: _last(_values(field)) for field in template.LABELS}
+    labels = F.transform("lines", lambda line: F.left(line, F.instr(line, ":")))
+
+    fields = {field: _last_value(field) for field in template.LABELS}
     fields["subtotal"] = _last_readable("subtotal", _read_amount)
     fields["tax_amount"] = _last_readable("tax_amount", _read_amount)
     fields["tax_rate_pct"] = _last_readable("tax_rate_pct", _read_rate)
@@ -118,7 +122,10 @@ def _header_steps() -> Steps:
         statuses.EXTRACTED_CONFIDENCE
     )
     return (
-        {"stated_totals": F.transform(_values("total"), _read_amount)},
+        {
+            "labels_from_end": F.reverse(labels),
+            "stated_totals": F.transform(_values("total"), _read_amount),
+        },
         fields,
         {"extraction_status": status, "extraction_confidence": confidence},
     )
@@ -127,27 +134,29 @@ def _header_steps() -> Steps:
 @cache
 def _item_steps() -> Steps:
     """The item section opens at the first marker and stays open to the end of the document."""
-    numbered = F.transform(
-        "lines", lambda line, index: F.struct((index + 1).alias("line_no"), line.alias("line"))
-    )
     markers = F.transform("lines", lambda line: line.startswith(template.ITEMS_MARKER))
-    number_lines = F.filter("numbered", lambda row: _has_label(row["line"], "invoice_number"))
 
-    def is_candidate(row: Column) -> Column:
-        return (
-            F.col("marker_line_no").between(1, row["line_no"])
-            & row["line"].contains(template.ITEM_SEPARATOR)
-            & ~row["line"].rlike(_TEMPLATE_LINE)
-        )
+    def number_line(line: Column, index: Column) -> Column:
+        number = _value(line, "invoice_number").alias("number")
+        stated = F.struct((index + 1).alias("line_no"), number)
+        return F.when(_has_label(line, "invoice_number"), stated)
 
-    def with_pieces(row: Column) -> Column:
-        pieces = F.split(row["line"], f"\\{template.ITEM_SEPARATOR}", ITEM_PIECES + 1)
-        return row.withField("pieces", F.transform(pieces, strip))
+    def candidate_line(line: Column, index: Column) -> Column:
+        is_candidate = (
+            F.col("marker_line_no").between(1, index)
+            & line.contains(template.ITEM_SEPARATOR)
+            & ~line.rlike(_TEMPLATE_LINE)
+        )
+        pieces = F.split(line, f"\\{template.ITEM_SEPARATOR}", ITEM_PIECES + 1).alias("pieces")
+        numbered = F.struct((index + 1).alias("line_no"), line.alias("line"), pieces)
+        return F.when(is_candidate, numbered)
 
-    candidates = F.transform(F.transform(F.filter("numbered", is_candidate), with_pieces), _as_item)
+    candidates = F.transform(F.array_compact(F.transform("lines", candidate_line)), _as_item)
     return (
-        {"numbered": numbered, "marker_line_no": F.array_position(markers, True)},
-        {"number_lines": number_lines},
+        {
+            "marker_line_no": F.array_position(markers, True),
+            "number_lines": F.array_compact(F.transform("lines", number_line)),
+        },
         {"candidates": candidates},
         {"items": F.filter("candidates", lambda candidate: _rejection(candidate).isNull())},
     )
@@ -156,22 +165,22 @@ def _item_steps() -> Steps:
 def _as_item(row: Column) -> Column:
     """A candidate's values. It belongs to the invoice number last stated above it."""
 
-    def piece(position: int, *unwanted: str) -> Column:
-        text = F.get(row["pieces"], position)
-        for part in unwanted:
-            text = without(text, part)
-        return parse_double(strip(text))
+    def piece(position: int) -> Column:
+        return strip(F.get(row["pieces"], position))
+
+    def number(position: int, *unwanted: str) -> Column:
+        return parse_double(strip(reduce(without, unwanted, piece(position))))
 
     numbers_above = F.filter("number_lines", lambda stated: stated["line_no"] < row["line_no"])
     return F.struct(
         row["line_no"].alias("line_no"),
         row["line"].alias("line"),
         F.size(row["pieces"]).alias("piece_count"),
-        _value(_last(numbers_above)["line"], "invoice_number").alias("invoice_number"),
-        F.get(row["pieces"], 0).alias("description"),
-        piece(1, template.QUANTITY_CAPTION).alias("quantity"),
-        piece(2, template.UNIT_PRICE_CAPTION, ",").alias("unit_price"),
-        piece(3, template.LINE_TOTAL_CAPTION, ",").alias("line_total"),
+        _last(numbers_above)["number"].alias("invoice_number"),
+        piece(0).alias("description"),
+        number(1, template.QUANTITY_CAPTION).alias("quantity"),
+        number(2, template.UNIT_PRICE_CAPTION, ",").alias("unit_price"),
+        number(3, template.LINE_TOTAL_CAPTION, ",").alias("line_total"),
     )
 
 
@@ -201,8 +210,16 @@ def _last(values: Column) -> Column:
     return F.try_element_at(values, F.lit(-1))
 
 
+def _last_value(field: str) -> Column:
+    """The last of ``_values``, found without another pass over the lines."""
+    from_end = F.array_position("labels_from_end", f"{template.LABELS[field]}:")
+    return _value(F.get("lines", F.size("lines") - from_end), field)
+
+
 def _last_readable(field: str, read: Callable[[Column], Column]) -> Column:
-    return _last(F.array_compact(F.transform(_values(field), read)))
+    """Earlier values are only searched in the rare document whose last one is unreadable."""
+    readable = F.array_compact(F.transform(_values(field), read))
+    return F.coalesce(read(_last_value(field)), _last(readable))
 
 
 def _read_amount(text: Column) -> Column:

@@ -41,7 +41,7 @@ def issuer_records(drafts: DataFrame) -> DataFrame:
 
 
 def lay_out(drafts: DataFrame) -> DataFrame:
-    """Priced drafts with their ``file_name``, printable ``text`` lines and ``page`` stream."""
+    """Priced drafts with their ``text`` lines, ``page`` stream, ``file_name`` and ``content``."""
     laid_out = price_drafts(drafts)
     for name, value in _layout().items():
         laid_out = laid_out.withColumn(name, value)
@@ -68,7 +68,7 @@ def pages(drafts: DataFrame) -> DataFrame:
 
 def pdf_files(drafts: DataFrame) -> DataFrame:
     """Each draft as the ``file_name`` and ``content`` of a one-page PDF."""
-    return lay_out(drafts).select("file_name", pdf.document_bytes(F.col("page")).alias("content"))
+    return lay_out(drafts).select("file_name", "content")
 
 
 @cache
@@ -99,6 +99,8 @@ def _layout() -> dict[str, Column]:
         "file_name": F.concat("invoice_number", F.lit(template.FILE_SUFFIX)),
         "text": _text(),
         "page": pdf.page_stream(F.col("text")),
+        "encoded_page": F.encode("page", pdf.ENCODING),
+        "content": pdf.document_bytes(F.col("encoded_page")),
     }
 
 

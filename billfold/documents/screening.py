@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from billfold import statuses
 from billfold.documents import extraction, rendering, template
-from billfold.functions import pdf
 from billfold.functions.money import WIDE_MONEY
 
 
@@ -72,9 +71,7 @@ def round_trip(drafts: DataFrame) -> DataFrame:
     amounts = ("subtotal", "tax_amount", "total")
     item_count = F.size("items").alias("item_count")
     draft = F.struct("invoice_number", "vendor", "customer", item_count, *amounts)
-    rendered = rendering.lay_out(drafts).select(
-        draft.alias("draft"), pdf.document_bytes(F.col("page")).alias("content")
-    )
+    rendered = rendering.lay_out(drafts).select(draft.alias("draft"), "content")
 
     def party_kept(role: str) -> str:
         return f"{role}_name <=> draft.{role}.name AND {role}_address <=> draft.{role}.address"

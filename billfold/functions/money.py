@@ -77,6 +77,14 @@ def at_rate(amount: Column, rate: Column) -> Column:
 
 
 def floor_divide(dividend: Column, divisor: Column) -> Column:
-    """The exact floor of a decimal over a positive whole number, even beyond the 64-bit range."""
-    whole = F.floor(dividend).cast("decimal(38,0)")
-    return ((whole - F.pmod(whole, divisor)) / divisor).cast("decimal(32,0)")
+    """The exact floor of one whole number over a positive one, even beyond the 64-bit range.
+
+    Dividing decimals is slow, so it is only done for what 64-bit integers can't hold.
+    """
+    short_dividend, short_divisor = dividend.try_cast("bigint"), divisor.try_cast("bigint")
+    multiple = F.try_subtract(short_dividend, F.pmod(short_dividend, short_divisor))
+    quick = F.call_function("div", multiple, short_divisor)
+
+    wide = dividend.cast("decimal(38,0)")
+    general = (wide - F.pmod(wide, divisor)) / divisor
+    return F.coalesce(quick.cast("decimal(32,0)"), general.cast("decimal(32,0)"))

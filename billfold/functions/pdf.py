@@ -20,10 +20,12 @@ LINES_PER_PAGE = (TOP_LINE - BOTTOM_MARGIN) // LINE_HEIGHT + 1
 # Escape sequences of PDF strings, in the order in which they are undone.
 _ESCAPES = (("\\\\", "\\"), ("\\(", "("), ("\\)", ")"))
 
-# Both patterns stay linear on damaged files: the first commits to the first stream keyword, and
-# the second consumes the rest of a line that turns out to show nothing.
-_FIRST_STREAM = r"(?s)\A(?>.*?stream\n)(.+?)\nendstream"
-_SHOWN_STRING = rf"(?d)\((?:(.+?)\)[{WHITE_SPACE}]*+Tj|.*+)"
+_STREAM_START = "stream\n"
+_STREAM_END = "\nendstream"
+
+# The last alternative consumes the rest of a line that turns out to show nothing, which keeps the
+# search linear on damaged files.
+_SHOWN_STRING = rf"(?d)\G[^(]*\((?:(.[^)\n]*+.*?)\)[{WHITE_SPACE}]*+Tj|.*+)"
 
 # The content stream is the last object of a file, so every offset before it is a constant.
 _OPENING = (
@@ -58,30 +60,37 @@ def page_stream(lines: Column) -> Column:
 
 
 def document_bytes(page: Column) -> Column:
-    """A complete PDF file around a content stream."""
-    objects = F.concat(
+    """A complete PDF file around the bytes of a content stream."""
+    opening = F.concat(
         F.lit("".join(_OPENING) + "5 0 obj\n<< /Length "),
-        F.length(page),
-        F.lit(" >>\nstream\n"),
-        page,
-        F.lit("\nendstream\nendobj\n"),
+        F.octet_length(page),
+        F.lit(f" >>\n{_STREAM_START}"),
     )
-    text = F.concat(objects, F.lit(_CLOSING), F.length(objects), F.lit("\n%%EOF\n"))
-    return F.encode(text, ENCODING)
+    object_end = f"{_STREAM_END}\nendobj\n"
+    table_offset = F.octet_length(opening) + F.octet_length(page) + len(object_end)
+    closing = F.concat(F.lit(object_end + _CLOSING), table_offset, F.lit("\n%%EOF\n"))
+    return F.concat(opening.cast("binary"), page, closing.cast("binary"))
+
+
+def from_first_stream(text: Column) -> Column:
+    """What follows the first stream keyword in a file's text; empty if there is none."""
+    keyword_at = F.nullif(F.instr(text, _STREAM_START), F.lit(0))
+    return F.coalesce(F.substr(text, keyword_at + len(_STREAM_START)), F.lit(""))
 
 
-def first_stream(content: Column) -> Column:
-    """The text of a file's first content stream; empty if it has none."""
-    return F.regexp_extract(F.decode(content, ENCODING), _FIRST_STREAM, 1)
+def until_stream_end(text: Column) -> Column:
+    """The shortest non-empty start of a text that an end keyword follows; empty if none does."""
+    return F.left(text, F.locate(_STREAM_END, text, 2) - 1)
 
 
 def shown_lines(stream: Column) -> Column:
     """The non-empty strings that a content stream shows, in order, unescaped and trimmed."""
 
     def plain(string: Column) -> Column:
+        unescaped = string
         for escaped, character in _ESCAPES:
-            string = F.replace(string, F.lit(escaped), F.lit(character))
-        return strip(string)
+            unescaped = F.replace(unescaped, F.lit(escaped), F.lit(character))
+        return strip(F.when(string.contains("\\"), unescaped).otherwise(string))
 
     strings = F.regexp_extract_all(stream, F.lit(_SHOWN_STRING), 1)
     return F.transform(F.array_remove(strings, ""), plain)

@@ -2,22 +2,29 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billfold.functions.dates import utc_date
 
 
-def yearly_batches(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Each UTC year of ``extracted_at`` with its rows, oldest first.
-
-    A batch is selected by a range of instants, which Parquet can skip row groups by.
-    """
+def extraction_span() -> tuple[Column, Column]:
+    """Aggregates: the first and the last ``extracted_at``, in microseconds."""
     instant = F.unix_micros("extracted_at")
-    years = rows.groupBy(F.year(utc_date("extracted_at"))).agg(F.min(instant), F.max(instant))
+    return F.min(instant), F.max(instant)
+
+
+def extracted_between(first: int | None, last: int | None) -> Column:
+    """Filter condition for an ``extraction_span``, which Parquet can skip row groups by."""
+    bounds = (F.timestamp_micros(F.lit(instant).cast("bigint")) for instant in (first, last))
+    return F.col("extracted_at").between(*bounds)
+
+
+def yearly_batches(rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """Each UTC year of ``extracted_at`` with its rows, oldest first."""
+    years = rows.groupBy(F.year(utc_date("extracted_at"))).agg(*extraction_span())
     for year, first, last in sorted(years.collect()):
-        span = f"extracted_at BETWEEN timestamp_micros({first}) AND timestamp_micros({last})"
-        yield year, rows.where(span)
+        yield year, rows.where(extracted_between(first, last))
 
 
 def quarantine_unnumbered(batch: DataFrame, folder: str, batch_name: str) -> None:

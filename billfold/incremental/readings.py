@@ -34,14 +34,10 @@ class CurrentReadings(ABC):
     def load(self, batch_name: str, batch: DataFrame) -> None:
         """Merge a batch of extracted rows into the table."""
         arrived = self._conform(batch.where(is_filled("invoice_number"))).selectExpr(*self.schema)
-
-        def resolve(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return self._winners(stored.unionByName(changes))
-
         run_together(
             self._spark,
             lambda: quarantine_unnumbered(batch, self._quarantine, batch_name),
-            lambda: self._table.merge(arrived, resolve),
+            lambda: self._table.merge(arrived, self._winners),
         )
 
     def read(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from billfold.jobs import build, extract
 from billfold.model import measure_query
 from billfold.plans.star import StoredStar
-from billfold.sources.filesystem import read_note, write_note
+from billfold.sources.progress import ProgressNote
 from billfold.sources.warehouse import Warehouse
 
 VENDOR_REPORT = (
@@ -28,7 +28,6 @@ def run(source: str, warehouse: Warehouse, run_id: str | None = None) -> DataFra
     Every stage overwrites its tables, so starting again after a stop neither loses nor doubles a
     row. Starting again under the same ``run_id`` also skips the stages that had finished.
     """
-    spark = warehouse.spark
     stages = {
         "bronze": lambda: extract.load_bronze(source, warehouse),
         "silver": lambda: build.build_silver(
@@ -38,14 +37,15 @@ def run(source: str, warehouse: Warehouse, run_id: str | None = None) -> DataFra
     }
 
     run_id = run_id or uuid.uuid4().hex
-    progress_note = f"{warehouse.location}/_progress"
-    done, _, noted_run = read_note(spark, progress_note).partition(" ")
-    finished = int(done) if noted_run == run_id else 0
-    write_note(spark, progress_note, f"{finished} {run_id}")
+    note = ProgressNote(warehouse.spark, warehouse.location)
+    noted = note.read()
+    finished = noted["finished"] if noted.get("run_id") == run_id else []
+    note.write(run_id=run_id, finished=finished)
 
-    for number, (name, stage) in enumerate(stages.items(), start=1):
-        if number > finished:
+    for name, stage in stages.items():
+        if name not in finished:
             log.info("Run %s: writing the %s tables", run_id, name)
             stage()
-            write_note(spark, progress_note, f"{number} {run_id}")
+            finished.append(name)
+            note.write(run_id=run_id, finished=finished)
     return measure_query(StoredStar(warehouse), VENDOR_REPORT, ["Vendors.vendor_name"])

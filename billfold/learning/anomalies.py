@@ -5,11 +5,13 @@ weekday, the goods, and the pairing of vendor and customer. A party with little
 mostly against all invoices, so being new doesn't make an invoice suspicious.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billfold.functions.text import is_filled
-from billfold.operators.joins import attach_row, join_groups, lookup, union_all
+from billfold.operators.joins import attach_row, join_groups, lookup
 from billfold.operators.ordered import range_slices, with_running_sums
 from billfold.plans.current import current_headers, current_lines
 from billfold.sources.scratch import checkpoint
@@ -17,10 +19,11 @@ from billfold.sources.scratch import checkpoint
 ASPECTS = ("amount", "timing", "goods", "pairing")
 
 _DETAILS = ("vendor_name", "customer_name", "invoice_date", "currency", "total_amount")
-_PARTY_NAMES = ("vendor_name", "customer_name")
+_ROLES = ("vendor", "customer")
 
 # How many observations' worth of trust the overall pattern gets beside a party's own.
 _PRIOR_WEIGHT = 5
+_MIN_VARIANCE = 1e-4
 
 
 def review_queue(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -29,94 +32,124 @@ def review_queue(headers: DataFrame, lines: DataFrame) -> DataFrame:
     An aspect's score is how many standard deviations more surprising than average the invoice is,
     and 0 if it is ordinary or can't be judged. The anomaly score is the length of the four.
     """
-    invoices = checkpoint(current_headers(headers, *_DETAILS))
-    surprises = union_all([_amount_surprise(invoices), _habit_surprise(invoices, lines)])
-    per_invoice = surprises.groupBy("invoice_number").pivot("aspect", list(ASPECTS))
-    judged = checkpoint(invoices.join(per_invoice.avg("surprise"), "invoice_number", "left"))
+    invoices = checkpoint(current_headers(headers, *_DETAILS)).withColumns(
+        {"size": F.log1p(F.abs("total_amount")), "weekday": F.weekday("invoice_date")}
+        | {role: _short_key(f"{role}_name") for role in _ROLES}
+    )
+    goods = _goods_surprise(invoices, lines)
+    judged = _with_header_surprises(invoices).join(goods, "invoice_number", "left")
 
-    scored = _score(judged)
+    scored = _score(checkpoint(judged))
     order = [F.desc("anomaly_score"), F.asc("invoice_number")]
     ranked = with_running_sums(range_slices(scored, order), [], order, review_rank=F.lit(1))
     return ranked.select("review_rank", *scored.columns)
 
 
-def _score(surprises: DataFrame) -> DataFrame:
-    """Standardise and combine the aspects. Rounding keeps summation order out of the ranking."""
-    norms = surprises.selectExpr(
-        *(f"avg({name}) AS {name}_mean" for name in ASPECTS),
-        *(f"round(stddev_pop({name}), 9) AS {name}_spread" for name in ASPECTS),
+def _short_key(column: str) -> Column:
+    """A hash that stands in for a text in the shuffles; null if there is no text."""
+    return F.when(is_filled(column), F.xxhash64(F.lit(column), column))
+
+
+def _among_others(party_sum: Column, own: Column | int, count: Column, usual: Column) -> Column:
+    """A party's mean without the invoice's ``own`` part, drawn towards the ``usual`` mean."""
+    return (party_sum - own + _PRIOR_WEIGHT * usual) / (count - 1 + _PRIOR_WEIGHT)
+
+
+def _with_header_surprises(invoices: DataFrame) -> DataFrame:
+    """The details of each invoice with the surprise of its amount, timing and pairing."""
+    size = F.col("size")
+    habits = F.struct(
+        F.count("*").alias("invoices"),
+        F.count(size).alias("priced"),
+        F.sum(size).alias("size_sum"),
+        F.sum(size * size).alias("square_sum"),
+        F.count("weekday").alias("dated"),
+        F.array(*(F.count_if(F.col("weekday") == day) for day in range(7))).alias("weekdays"),
     )
-    scores = [
-        f"round(greatest(try_divide({name} - {name}_mean, {name}_spread), 0), 6) AS {name}_score"
-        for name in ASPECTS
-    ]
-    squares = " + ".join(f"{name}_score * {name}_score" for name in ASPECTS)
-    reasons = ", ".join(f"struct({name}_score AS score, '{name}' AS name)" for name in ASPECTS)
-    standardised = attach_row(surprises, norms).selectExpr("invoice_number", *_DETAILS, *scores)
-    return standardised.selectExpr(
-        "*",
-        f"round(sqrt({squares}), 6) AS anomaly_score",
-        f"IF(anomaly_score > 0, greatest({reasons}).name, NULL) AS main_reason",
+    pairs = invoices.dropna(subset=list(_ROLES)).groupBy(*_ROLES).count()
+    rows = join_groups(invoices, pairs, _ROLES)
+    for role in _ROLES:
+        rows = lookup(rows, invoices.groupBy(role).agg(habits.alias(f"{role}_habits")), role)
+    rows = attach_row(rows, invoices.agg(habits.alias("all_habits")))
+
+    vendor_share = F.col("vendor_habits.invoices") / F.col("all_habits.invoices")
+    pair_chance = _among_others(F.col("count"), 1, F.col("customer_habits.invoices"), vendor_share)
+    return rows.select(
+        "invoice_number",
+        *_DETAILS,
+        _for_both_parties(_amount_surprise).alias("amount"),
+        _for_both_parties(_timing_surprise).alias("timing"),
+        (-F.ln(pair_chance)).alias("pairing"),
     )
 
 
-def _party(column: str) -> str:
-    return f"IF({column} IS NULL, NULL, xxhash64('{column}', {column}))"
+def _for_both_parties(surprise: Callable[[Column, Column], Column]) -> Column:
+    one, other = (surprise(F.col(f"{role}_habits"), F.col("all_habits")) for role in _ROLES)
+    return F.coalesce((one + other) / 2, one, other)
 
 
-def _amount_surprise(invoices: DataFrame) -> DataFrame:
+def _amount_surprise(party: Column, everyone: Column) -> Column:
     """The distance of the total's logarithm from the party's mean, in standard deviations."""
-    sizes = invoices.dropna(subset="total_amount").selectExpr(
-        "invoice_number",
-        "ln(1 + abs(total_amount)) AS size",
-        f"explode(array({', '.join(map(_party, _PARTY_NAMES))})) AS party",
+    size = F.col("size")
+    mean, mean_square = (
+        _among_others(party[total], own, party["priced"], everyone[total] / everyone["priced"])
+        for total, own in (("size_sum", size), ("square_sum", size * size))
     )
-    overall = sizes.selectExpr("avg(size) AS usual_size", "avg(size * size) AS usual_square")
-    by_party = sizes.groupBy("party").agg(
-        F.count("*").alias("invoices"),
-        F.sum("size").alias("size_sum"),
-        F.expr("sum(size * size) AS square_sum"),
+    return F.abs(size - mean) / F.sqrt(F.greatest(mean_square - mean * mean, F.lit(_MIN_VARIANCE)))
+
+
+def _timing_surprise(party: Column, everyone: Column) -> Column:
+    """Minus the logarithm of how often the party's other invoices fall on this weekday."""
+    day = F.col("weekday")
+    usual = F.try_divide(everyone["weekdays"][day], everyone["dated"])
+    return -F.ln(_among_others(party["weekdays"][day], 1, party["dated"], usual))
+
+
+def _goods_surprise(invoices: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per invoice, the mean of minus the logarithm of how often its parties trade each item."""
+    item = _short_key("description").alias("item")
+    items = current_lines(lines.select("invoice_number", "extracted_at", item))
+    traded = lookup(items, invoices.select("invoice_number", *_ROLES), "invoice_number", "inner")
+    trades = (
+        checkpoint(traded.drop("extracted_at"))
+        .select("invoice_number", "item", F.explode(F.array(*_ROLES)).alias("party"))
+        .dropna()
     )
-    others = f"(invoices - 1 + {_PRIOR_WEIGHT})"
-    return attach_row(lookup(sizes, by_party, "party", "inner"), overall).selectExpr(
-        "invoice_number",
-        "'amount' AS aspect",
-        f"(size_sum - size + {_PRIOR_WEIGHT} * usual_size) / {others} AS mean",
-        f"(square_sum - size * size + {_PRIOR_WEIGHT} * usual_square) / {others} AS mean_square",
-        "abs(size - mean) / sqrt(greatest(mean_square - mean * mean, 1e-4)) AS surprise",
+
+    # Most trades are the only one of their party and item, and need no row on the other side.
+    repeated = trades.groupBy("party", "item").count().where("count > 1")
+    counted = join_groups(trades, repeated, ["party", "item"]).fillna({"count": 1})
+    for key in ("party", "item"):
+        counted = lookup(counted, trades.groupBy(key).agg(F.count("*").alias(f"of_{key}")), key)
+    usual = F.col("of_item") / trades.agg(F.count("*")).scalar()
+    chance = _among_others(F.col("count"), 1, F.col("of_party"), usual)
+    surprises = counted.select("invoice_number", (-F.ln(chance)).alias("surprise"))
+    return surprises.groupBy("invoice_number").agg(F.avg("surprise").alias("goods"))
+
+
+def _score(surprises: DataFrame) -> DataFrame:
+    """Standardise and combine the aspects. Rounding keeps summation order out of the ranking."""
+    norms = surprises.agg(
+        *(F.avg(name).alias(f"{name}_mean") for name in ASPECTS),
+        *(F.round(F.stddev_pop(name), 9).alias(f"{name}_spread") for name in ASPECTS),
+    )
+
+    def standardised(name: str) -> Column:
+        excess = F.try_divide(F.col(name) - F.col(f"{name}_mean"), f"{name}_spread")
+        return _to_millionths(F.greatest(excess, F.lit(0.0))).alias(f"{name}_score")
+
+    scores = {name: F.col(f"{name}_score") for name in ASPECTS}
+    length = _to_millionths(F.sqrt(sum(score * score for score in scores.values())))
+    strongest = F.greatest(
+        *(F.struct(scores[name].alias("score"), F.lit(name).alias("name")) for name in ASPECTS)
+    )
+    return (
+        attach_row(surprises, norms)
+        .select("invoice_number", *_DETAILS, *map(standardised, ASPECTS))
+        .withColumn("anomaly_score", length)
+        .withColumn("main_reason", F.when(F.col("anomaly_score") > 0, strongest["name"]))
     )
 
 
-def _habit_surprise(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    """Minus the logarithm of how often the party otherwise has this weekday, item or partner."""
-
-    def observed(rows: DataFrame, aspect: str, values: dict[str, str]) -> DataFrame:
-        pairs = ", ".join(
-            f"{_party(party)}, IF({value} IS NULL, NULL, xxhash64({value}))"
-            for party, value in values.items()
-        )
-        return rows.selectExpr(
-            "invoice_number",
-            f"'{aspect}' AS aspect",
-            f"stack({len(values)}, {pairs}) AS (party, value)",
-        )
-
-    items = current_lines(lines.select("invoice_number", "extracted_at", "description"))
-    goods = lookup(items.where(is_filled("description")), invoices, "invoice_number", "inner")
-    observations = union_all(
-        [
-            observed(invoices, "timing", dict.fromkeys(_PARTY_NAMES, "weekday(invoice_date)")),
-            observed(goods, "goods", dict.fromkeys(_PARTY_NAMES, "description")),
-            observed(invoices, "pairing", {"customer_name": "vendor_name"}),
-        ]
-    ).dropna()
-
-    cell = ["aspect", "party", "value"]
-    cells = counts = checkpoint(observations.groupBy(*cell).count())
-    for level in cell:
-        name, keys = f"of_{level}", list(dict.fromkeys(["aspect", level]))
-        cells = join_groups(cells, counts.groupBy(*keys).agg(F.sum("count").alias(name)), keys)
-    imagined = f"{_PRIOR_WEIGHT} * of_value / of_aspect"
-    chance = f"(count - 1 + {imagined}) / (of_party - 1 + {_PRIOR_WEIGHT})"
-    surprises = cells.selectExpr(*cell, f"-ln({chance}) AS surprise")
-    return join_groups(observations, surprises, cell, "inner")
+def _to_millionths(value: Column) -> Column:
+    return F.rint(value * 1e6) / 1e6

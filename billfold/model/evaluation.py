@@ -56,7 +56,7 @@ def measure_query(
     keys = Context.of(group_by).keys
     order = [name for key in keys for name in (key.sort_by, key.id) if name] if ordered else []
     context = Context.of([*group_by, *order], filters)
-    groups = _tallies(star, tallies_of(chosen), context, keep_emptied)
+    groups = _tallies(star, chosen, context, keep_emptied)
     if order:
         groups = groups.orderBy(*(find_column(name).alias for name in order))
 
@@ -88,8 +88,9 @@ def detail_rows(
     return rows.select(*_named_keys(context.keys))
 
 
-def _tallies(star: Star, tallies: list[Tally], context: Context, keep_emptied: bool) -> DataFrame:
+def _tallies(star: Star, chosen: list[Measure], context: Context, keep_emptied: bool) -> DataFrame:
     """One row per group, with its keys and all tallies."""
+    tallies = tallies_of(chosen)
     of_invoices, of_days, of_lines = (
         [tally for tally in tallies if tally.table == table]
         for table in (INVOICES, DATE, LINE_ITEMS)
@@ -102,7 +103,8 @@ def _tallies(star: Star, tallies: list[Tally], context: Context, keep_emptied: b
     if direct:
         parts.append(_invoice_tallies(star, direct, above, keep_emptied))
     if of_days:
-        parts.append(_period_tallies(star, above))
+        comparing = [measure for measure in chosen if measure.tallies[0] in of_days]
+        parts.append(_period_tallies(star, comparing, above))
     if keep_emptied and {key.table for key in above.keys} == {DATE}:
         parts.append(_calendar_days(star, above).drop("date_key"))
 
@@ -164,12 +166,15 @@ def _overriding_tally(star: Star, tally: Tally, context: Context) -> DataFrame:
     )
 
 
-def _period_tallies(star: Star, context: Context) -> DataFrame:
+def _period_tallies(star: Star, comparing: list[Measure], context: Context) -> DataFrame:
+    """Current and previous spend. A period that leaves the measures blank doesn't make a group."""
     others = context.without_table(DATE)
     invoices = star.invoices(*others.attributes).where(others.condition())
     daily = periods.daily_spend(invoices, others.key_values())
     period_keys = context.on_table(DATE).key_names
-    return periods.compare_periods(_calendar_days(star, context), period_keys, daily)
+    compared = periods.compare_periods(_calendar_days(star, context), period_keys, daily)
+    has_value = F.coalesce(*(measure.from_tallies().cast("string") for measure in comparing))
+    return compared.where(has_value.isNotNull()) if context.keys else compared
 
 
 def _calendar_days(star: Star, context: Context) -> DataFrame:

@@ -3,13 +3,23 @@
 from pyspark.sql import DataFrame
 
 
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Shuffle small rows that each cause much work over at least as many tasks as there are cores.
+
+    The count is explicit because Spark would size the partitions by the rows, not by the work.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, configured), unique_key)
+
+
 def use_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Shuffle an input that has fewer partitions than the cluster has cores; leave others alone.
+    """Shuffle an input that would leave half of the cluster's cores idle; leave others alone.
 
     Documents compress well and are costly to render or parse, so even a file that Spark reads as
     one split is worth spreading. Large inputs have enough splits and are never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
         return rows
     return rows.repartition(cores, unique_key)

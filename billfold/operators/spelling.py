@@ -1,9 +1,12 @@
 """Matching texts that are at most one edit apart, exactly and without comparing pairs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billfold.operators.joins import join_groups
+from billfold.operators.partitions import spread
+
+_PATTERN = ("before_wildcard", "after_wildcard")
 
 
 def closest_spelling(texts: DataFrame, text: str, known: DataFrame, candidate: str) -> DataFrame:
@@ -15,28 +18,28 @@ def closest_spelling(texts: DataFrame, text: str, known: DataFrame, candidate: s
     Candidates are reduced to the smallest per pattern before the join, so a crowded pattern costs
     one row, not all pairs.
     """
-    smallest = (
-        known.select(candidate, F.explode(_patterns(candidate)).alias("pattern"))
-        .groupBy("pattern")
-        .agg(F.min(candidate).alias(candidate))
-    )
-    probes = texts.select(text, F.explode(_patterns(text)).alias("pattern"))
-    distance = F.levenshtein(F.lower(text), F.lower(candidate), 1).alias("distance")
+    smallest = _patterns(known, candidate).groupBy(*_PATTERN).agg(F.min(candidate).alias(candidate))
+    distance = F.levenshtein(F.lower(text), F.lower(candidate), 1)
     return (
-        join_groups(probes, smallest, ["pattern"], "inner")
+        join_groups(_patterns(texts, text), smallest, _PATTERN, "inner")
+        .withColumn("distance", distance)
+        .where("distance >= 0")
         .groupBy(text)
-        .agg(F.min(F.struct(distance, candidate)).alias("best"))
+        .agg(F.min(F.struct("distance", candidate)).alias("best"))
         .select(text, f"best.{candidate}", "best.distance")
     )
 
 
-def _patterns(column: str) -> Column:
-    """Digests of the lower-cased text itself and of it with a wildcard put in or substituted."""
-    return F.expr(f"""
-        flatten(transform(array(lower({column})), word -> concat(
-            array(unhex(md5(concat(':', word)))),
-            transform(sequence(0, 2 * length(word)), step -> unhex(md5(concat(
-                step div 2, ':', overlay(word, '', int(step div 2) + 1, step % 2)
-            ))))
-        )))
-    """)
+def _patterns(rows: DataFrame, column: str) -> DataFrame:
+    """Each text with a wildcard put in (even steps) or substituted (odd steps) at every position.
+
+    A pattern is the hashes of the two sides of its wildcard. Step -1 stands for the text as it is,
+    so that an equal candidate isn't hidden behind a smaller one that is an edit away.
+    """
+    words = spread(rows.select(column), column).withColumn("word", F.lower(column))
+    steps = words.withColumn("step", F.explode(F.sequence(F.lit(-1), 2 * F.length("word"))))
+    return steps.selectExpr(
+        column,
+        "IF(step < 0, NULL, xxhash64(left(word, int(step / 2)))) AS before_wildcard",
+        "xxhash64(substr(word, int((step + 3) / 2))) AS after_wildcard",
+    )

@@ -7,11 +7,10 @@ several readings of one invoice number. Rows without a number can't be told apar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billfold.functions.money import to_money
 from billfold.functions.text import is_filled
 from billfold.operators.joins import join_groups
 from billfold.operators.latest import latest_per_key
-from billfold.plans.silver import conform_headers
+from billfold.plans.silver import conform_headers, conform_lines
 
 # Rows equal in these columns are copies. Among the headers of a number, the greatest is current.
 HEADER_IDENTITY = ("extracted_at", "file_name")
@@ -27,25 +26,39 @@ def current_headers(headers: DataFrame, *columns: str) -> DataFrame:
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
-    """The distinct lines of the latest run in which each number was extracted."""
+    """The distinct lines of the latest run in which each number was extracted.
+
+    Only the few numbers that were extracted more than once take part in the join.
+    """
     numbered = lines.where(is_filled("invoice_number"))
-    runs = numbered.groupBy("invoice_number").agg(F.max("extracted_at").alias("extracted_at"))
-    return join_groups(numbered, runs, ["invoice_number", "extracted_at"], "left_semi").distinct()
+    reread = (
+        numbered.groupBy("invoice_number")
+        .agg(F.min("extracted_at").alias("first_run"), F.max("extracted_at").alias("last_run"))
+        .where("first_run < last_run")
+    )
+    current = join_groups(numbered, reread, ["invoice_number"]).where(
+        "last_run IS NULL OR extracted_at = last_run"
+    )
+    return current.select(*lines.columns).distinct()
 
 
-def line_totals_by_run(lines: DataFrame) -> DataFrame:
-    """``line_count`` and ``line_sum`` per number and run, without copies. Works on streams too.
+def line_amounts(lines: DataFrame) -> DataFrame:
+    """The identity and the conformed ``line_total`` of each numbered line. Works on streams too."""
+    numbered = conform_lines(lines.where(is_filled("invoice_number")))
+    return numbered.select("invoice_number", *LINE_IDENTITY, "line_total")
 
-    Copies are dropped by the line's own identity, so a very large invoice spreads over all tasks.
-    """
-    numbered = lines.where(is_filled("invoice_number"))
-    distinct = numbered.select("invoice_number", *LINE_IDENTITY, "line_total").distinct()
-    return distinct.groupBy("invoice_number", "extracted_at").agg(
-        F.count("*").alias("line_count"), F.sum(to_money("line_total")).alias("line_sum")
+
+def totals_by_run(amounts: DataFrame) -> DataFrame:
+    """``line_count`` and ``line_sum`` per number and run, from ``line_amounts`` without copies."""
+    return amounts.groupBy("invoice_number", "extracted_at").agg(
+        F.count("*").alias("line_count"), F.sum("line_total").alias("line_sum")
     )
 
 
 def current_line_totals(lines: DataFrame) -> DataFrame:
-    """``line_count`` and ``line_sum`` of each number's current lines."""
-    runs = line_totals_by_run(lines)
+    """``line_count`` and ``line_sum`` of each number's current lines.
+
+    Copies are dropped by the line's own identity, so a very large invoice spreads over all tasks.
+    """
+    runs = totals_by_run(line_amounts(lines).distinct())
     return latest_per_key(runs, ["invoice_number"], ["extracted_at"]).drop("extracted_at")

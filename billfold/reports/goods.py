@@ -72,17 +72,27 @@ def allocate_tax(headers: DataFrame, lines: DataFrame) -> DataFrame:
         .withColumn("age", F.rank().over(newest_first))
         .where("age = 1")
     )
-    taxed_slices = with_offsets(current_slices, run).join(
-        current_headers(headers, "tax_amount"), "invoice_number"
+    net, tax = F.col("group_sum"), F.col("tax_amount")
+    taxed_slices = (
+        with_offsets(current_slices, run)
+        .join(current_headers(headers, "tax_amount"), "invoice_number")
+        .withColumn("tax_cents", to_cents(F.when(net < 0, -tax).when(net > 0, tax)))
+        .withColumn("net_cents", to_cents(F.when(net != 0, F.abs(net))))
     )
 
-    through = F.col("through_line")
-    share = _tax_cents_on(through) - _tax_cents_on(through - F.col("line_total"))
-    allocated = F.when(F.col("group_sum") != 0, from_cents(share).try_cast(MONEY_SUM))
+    def scaled(amount: Column) -> Column:
+        return F.try_multiply("tax_cents", to_cents(amount))
+
+    def due(scaled_amount: str) -> Column:
+        return floor_divide(F.col(scaled_amount), F.col("net_cents"))
+
+    running = F.col("running_total")
+    allocated = from_cents(due("through") - due("before")).try_cast(MONEY_SUM)
     return (
         distinct_lines("description")
         .join(taxed_slices, [*run, SLICE])
-        .withColumn("through_line", sum_so_far(F.col("line_total"), run, ["line_number"]))
+        .withColumn("running_total", sum_so_far(F.col("line_total"), run, ["line_number"]))
+        .withColumns({"through": scaled(running), "before": scaled(running - F.col("line_total"))})
         .select(
             "invoice_number",
             "line_number",
@@ -94,13 +104,6 @@ def allocate_tax(headers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _tax_cents_on(amount: Column) -> Column:
-    net = F.col("group_sum")
-    signed_tax = F.when(net < 0, -F.col("tax_amount")).otherwise(F.col("tax_amount"))
-    product = F.try_multiply(to_cents(signed_tax), to_cents(amount))
-    return floor_divide(product, to_cents(F.abs(net)))
-
-
 def billed_together(lines: DataFrame, min_invoices: int = 3) -> DataFrame:
     """Pairs of descriptions found on at least ``min_invoices`` invoice numbers, with their lift."""
     named = lines.where(is_filled("invoice_number") & is_filled("description"))

@@ -32,8 +32,8 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Store a short piece of text, such as a job's progress, replacing the earlier one."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short piece of text, replacing the earlier one."""
     filesystem, location = _locate(spark, path)
     stream = filesystem.create(location, True)
     try:
@@ -42,8 +42,8 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def read_note(spark: SparkSession, path: str) -> str:
-    """The text stored by ``write_note``; empty if there is none."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text stored by ``write_text``; empty if there is none."""
     filesystem, location = _locate(spark, path)
     if not filesystem.exists(location):
         return ""

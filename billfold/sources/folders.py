@@ -18,6 +18,7 @@ from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from billfold.operators.partitions import spread
 from billfold.sources.filesystem import make_folder, qualified_uri
 
 Batches = Iterator[pa.RecordBatch]
@@ -68,11 +69,7 @@ def read_files(names: DataFrame, folder: str) -> DataFrame:
                 contents = pa.array(map(content, group), pa.binary())
                 yield pa.record_batch({"file_name": pa.array(group), "content": contents})
 
-    # The count is explicit because Spark would size the partitions by the names, not the files.
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    shuffled = names.select("file_name").repartition(tasks, "file_name")
+    shuffled = spread(names.select("file_name"), "file_name")
     return shuffled.mapInArrow(read_contents, "file_name string, content binary")
 
 

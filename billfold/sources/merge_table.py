@@ -1,28 +1,31 @@
-"""Merging rows into a partitioned Parquet table so that a stopped job can simply run again.
+"""Merging rows into a partitioned Parquet table, completely or not at all.
 
-The table is an ordinary folder partitioned by ``bucket``, which any Parquet reader can use. A merge
-rewrites only the buckets that it touches. It writes them to a staging folder first and leaves a
-note until they are published, so a stop at any moment loses no stored row. One writer at a time.
+Rows are spread over buckets, and a merge rewrites only the buckets that it touches. Each bucket has
+two partitions, its *slots*, one live and one spare. A merge writes the spare slots and then notes
+that they are live, so a job that stops at any moment leaves the table as it was or fully merged.
+There is one writer at a time, and rows that were read stay valid through the next merge.
 """
 
-import json
 import math
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.operators.joins import join_groups
-from billfold.sources.filesystem import exists, read_note, stored_bytes, write_note
+from billfold.sources.filesystem import stored_bytes
+from billfold.sources.progress import ProgressNote
 from billfold.sources.schemas import Schema, ddl
-from billfold.sources.scratch import cached
 
-Resolve = Callable[[DataFrame, DataFrame], DataFrame]
+Resolve = Callable[[DataFrame], DataFrame]
 
 DEFAULT_BUCKETS = 256
 MAX_BUCKETS = 65_536
 BYTES_PER_BUCKET = 256 * 1024**2
 
+_SLOT_OF_FILE = re.compile(r"/slot=(\d+)/[^/]+$")
+
 
 def buckets_for(spark: SparkSession, source_path: str) -> int:
     """A number of buckets that suits a table about as large as the files at a path."""
@@ -61,78 +64,82 @@ class MergeTable:
         cluster_by: Column | None = None,
     ):
         self._spark, self._path, self._schema, self._keys = spark, path, schema, list(keys)
-        self._staging = f"{path}.staging"
-        self._pending_note = f"{path}/_pending"
-
-        stored_count = read_note(spark, f"{path}/_buckets")
-        if not stored_count:
-            write_note(spark, f"{path}/_buckets", str(buckets))
-        self._bucket_count = int(stored_count or buckets)
+        self._note = ProgressNote(spark, path)
+        noted = self._note.read()
+        if not noted:
+            self._note.write(buckets=buckets, live_slots=[], batch_id=None)
+        self._bucket_count = noted.get("buckets", buckets)
         clustering = self._keys if cluster_by is None else [cluster_by]
         self._bucket = F.pmod(F.xxhash64(*clustering), F.lit(self._bucket_count)).cast("int")
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        return self._stored().drop("bucket")
+        return self._read_slots(self._note.read()["live_slots"])
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the buckets that the given rows belong to."""
+        live = self._note.read()["live_slots"]
+        return self._read_slots(_slots_of(self._buckets_of(rows), live) if live else [])
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with a row of ``keys``, read from their buckets only."""
-        nearby = self._read_buckets(self._buckets_of(keys))
-        return join_groups(nearby, keys.distinct(), keys.columns, "left_semi")
+        """The stored rows that agree with a row of ``keys`` in all of its columns."""
+        return join_groups(self.read_near(keys), keys.distinct(), keys.columns, "left_semi")
+
+    def merge(
+        self, changes: DataFrame, resolve: Resolve | None = None, batch_id: int | None = None
+    ) -> None:
+        """Replace the stored rows of every key in ``changes``, by default with the changes.
+
+        ``resolve`` gets the stored rows of those keys together with the changes, and returns what
+        to keep; a key with nothing left is deleted. If the latest merge had the same ``batch_id``,
+        nothing is done, so even changes that add up can be replayed. The changes are read several
+        times, and are worth caching if they are costly.
+        """
+        noted = self._note.read()
+        if batch_id is not None and batch_id == noted["batch_id"]:
+            return
+        touched = self._buckets_of(changes)
+        replaced = _slots_of(touched, noted["live_slots"])
 
-    def merge(self, changes: DataFrame, resolve: Resolve | None = None) -> None:
-        """Replace the stored rows of every key in ``changes``.
+        stored, keys = self._read_slots(replaced), changes.select(*self._keys).distinct()
+        kept = join_groups(stored, keys, self._keys, "left_anti")
+        if resolve:
+            matched = join_groups(stored, keys, self._keys, "left_semi")
+            changes = resolve(matched.unionByName(changes))
 
-        They are replaced by ``resolve(stored rows of those keys, changes)``, or by default by the
-        changes themselves. A key for which nothing is left is deleted.
-        """
-        with cached(changes):
-            if not self._stored().inputFiles():
-                nothing = self.read().limit(0)
-                first_rows = resolve(nothing, changes) if resolve else changes
-                overwrite_partitions(self._bucketed(first_rows), self._path, "bucket")
-            elif touched := self._buckets_of(changes):
-                stored, keys = self._read_buckets(touched), changes.select(*self._keys).distinct()
-                kept = join_groups(stored, keys, self._keys, "left_anti")
-                matched = join_groups(stored, keys, self._keys, "left_semi")
-                merged = resolve(matched, changes) if resolve else changes
-                self._stage(kept.unionByName(merged), touched)
-                self._publish()
-
-    def _stored(self) -> DataFrame:
-        self._publish()
-        return self._load(self._path)
-
-    def _load(self, path: str) -> DataFrame:
-        return self._spark.read.schema(ddl(self._schema | {"bucket": "int"})).parquet(path)
-
-    def _read_buckets(self, buckets: list[int]) -> DataFrame:
-        listed = ", ".join(map(str, buckets)) or "NULL"
-        return self._stored().where(f"bucket IN ({listed})").drop("bucket")
+        written = self._write_spare(kept.unionByName(changes), replaced, gather=len(touched) > 1)
+        live = set(noted["live_slots"]) - replaced | written
+        self._note.write(buckets=self._bucket_count, live_slots=sorted(live), batch_id=batch_id)
 
     def _buckets_of(self, rows: DataFrame) -> list[int]:
         if self._bucket_count == 1:
             return [0]
         return [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
 
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gathers each bucket into few files, yet splits one that is oversized."""
-        return rows.select(*self._schema, self._bucket.alias("bucket")).hint("rebalance", "bucket")
-
-    def _stage(self, rows: DataFrame, buckets: list[int]) -> None:
-        self._bucketed(rows).write.option("partitionOverwriteMode", "static").parquet(
-            self._staging, mode="overwrite", partitionBy="bucket"
-        )
-        write_note(self._spark, self._pending_note, json.dumps(buckets))
-
-    def _publish(self) -> None:
-        """Copy staged buckets into the table, if any are waiting. Safe to repeat."""
-        pending = read_note(self._spark, self._pending_note)
-        if not pending:
-            return
-        overwrite_partitions(self._load(self._staging), self._path, "bucket")
-        for bucket in json.loads(pending):
-            if not exists(self._spark, f"{self._staging}/bucket={bucket}"):
-                nothing = self._load(self._staging).drop("bucket").limit(0)
-                nothing.write.parquet(f"{self._path}/bucket={bucket}", mode="overwrite")
-        write_note(self._spark, self._pending_note, "")
+    def _read_slots(self, slots: Collection[int]) -> DataFrame:
+        reader = self._spark.read.schema(ddl(self._schema))
+        rows = reader.parquet(*(f"{self._path}/slot={slot}" for slot in slots))
+        # The limit tells the optimizer that there is nothing to join with.
+        return rows if slots else rows.limit(0)
+
+    def _write_spare(self, rows: DataFrame, live: Collection[int], gather: bool) -> set[int]:
+        """Write each bucket to the slot that isn't live, and return the slots that got rows."""
+        first_slot = self._bucket * 2
+        slot = first_slot + first_slot.isin(list(live)).cast("int")
+        typed = [F.col(name).cast(data_type) for name, data_type in self._schema.items()]
+        slotted = rows.select(*typed, slot.alias("slot"))
+        if gather:
+            # Rebalancing puts each bucket into few files, yet splits one that is oversized.
+            slotted = slotted.hint("rebalance", "slot")
+
+        earlier_files = self._files()
+        overwrite_partitions(slotted, self._path, "slot")
+        return {int(_SLOT_OF_FILE.search(file)[1]) for file in self._files() - earlier_files}
+
+    def _files(self) -> set[str]:
+        return set(self._spark.read.schema(ddl(self._schema)).parquet(self._path).inputFiles())
+
+
+def _slots_of(buckets: Collection[int], slots: Collection[int]) -> set[int]:
+    """Those of the slots that belong to the buckets."""
+    return {2 * bucket + side for bucket in buckets for side in (0, 1)}.intersection(slots)

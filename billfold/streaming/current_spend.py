@@ -1,13 +1,10 @@
 """Spend per customer, kept current while later readings of an invoice replace earlier ones."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.functions.money import MONEY, MONEY_SUM
 from billfold.functions.text import is_filled
-from billfold.operators.joins import join_groups
 from billfold.operators.latest import latest_per_key
 from billfold.plans.current import HEADER_IDENTITY
 from billfold.plans.silver import conform_headers
@@ -31,7 +28,6 @@ _TOTALS: Schema = {
     "invoice_count": "bigint",
     "total_spend": MONEY_SUM,
     "priced_count": "bigint",
-    "batch_id": "bigint",
 }
 
 
@@ -39,8 +35,8 @@ class CurrentSpend(StreamingJob):
     """Keeps each invoice's current reading, and the totals per customer and currency.
 
     A micro-batch takes back what its invoices contributed so far and adds what they contribute now,
-    so a customer's other invoices are never read. Totals are updated before readings and remember
-    the batch that last changed them, which lets a replay skip what is already applied.
+    so a customer's other invoices are never read. Totals are merged before readings: a replay then
+    either skips them or still finds the readings that it has to take back.
     """
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
@@ -54,44 +50,31 @@ class CurrentSpend(StreamingJob):
         return conform_headers(headers.where(is_filled("invoice_number"))).select(*_READINGS)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(_latest(batch)) as arrived:
-            before = self._readings.read_matching(arrived.select("invoice_number"))
-            after = _latest(before.unionByName(arrived))
-            movements = _contributions(after, 1, batch_id).unionByName(
-                _contributions(before, -1, batch_id)
-            )
-            self._totals.merge(_add_up(movements), partial(_apply_once, batch_id))
+        before = self._readings.read_matching(batch.select("invoice_number"))
+        after = latest_per_key(before.unionByName(batch), ["invoice_number"], HEADER_IDENTITY)
+        with cached(after):
+            movements = _contributions(after, 1).unionByName(_contributions(before, -1))
+            self._totals.merge(movements, _add_up, batch_id)
             self._readings.merge(after)
 
     def result(self) -> DataFrame:
-        return self._totals.read().drop("priced_count", "batch_id")
-
-
-def _latest(readings: DataFrame) -> DataFrame:
-    return latest_per_key(readings, ["invoice_number"], HEADER_IDENTITY)
+        return self._totals.read().drop("priced_count")
 
 
-def _contributions(readings: DataFrame, sign: int, batch_id: int) -> DataFrame:
-    return readings.selectExpr(
+def _contributions(readings: DataFrame, sign: int) -> DataFrame:
+    return readings.select(
         *_GROUP,
-        f"{sign} AS invoice_count",
-        f"{sign} * total_amount AS total_spend",
-        f"IF(total_amount IS NULL, 0, {sign}) AS priced_count",
-        f"{batch_id}L AS batch_id",
+        F.lit(sign).alias("invoice_count"),
+        (sign * F.col("total_amount")).alias("total_spend"),
+        (sign * F.isnotnull("total_amount").cast("int")).alias("priced_count"),
     )
 
 
 def _add_up(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy(*_GROUP).agg(
+    """Spend goes back to null once no invoice has a total, and a group without invoices goes."""
+    totals = contributions.groupBy(*_GROUP).agg(
         F.sum("invoice_count").alias("invoice_count"),
-        F.sum("total_spend").cast(MONEY_SUM).alias("total_spend"),
+        F.when(F.sum("priced_count") > 0, F.sum("total_spend")).alias("total_spend"),
         F.sum("priced_count").alias("priced_count"),
-        F.max("batch_id").alias("batch_id"),
     )
-
-
-def _apply_once(batch_id: int, stored: DataFrame, movements: DataFrame) -> DataFrame:
-    applied = stored.where(F.col("batch_id") == batch_id).select(*_GROUP)
-    outstanding = join_groups(movements, applied, _GROUP, "left_anti")
-    totals = _add_up(stored.unionByName(outstanding)).where("invoice_count > 0")
-    return totals.withColumn("total_spend", F.expr("IF(priced_count > 0, total_spend, NULL)"))
+    return totals.where("invoice_count > 0")

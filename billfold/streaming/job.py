@@ -3,8 +3,8 @@
 After a stop, Spark replays the unfinished micro-batch with the same id and the same rows. Every
 job writes so that a replay changes nothing, which makes its tables exactly-once.
 
-No job uses a watermark, because an invoice has to count however late it arrives. State therefore
-grows with the data, and is kept in RocksDB on disk, not on the heap.
+No job uses a watermark, because an invoice has to count however late it arrives. What a job has to
+remember per invoice or line therefore lies in its tables, and not in Spark's state store.
 """
 
 from abc import ABC, abstractmethod
@@ -12,15 +12,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from billfold.session import with_settings
-
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class StreamingJob(ABC):
     """A stream with its checkpoint and its tables in one folder; reuse the folder to resume."""
@@ -32,15 +23,14 @@ class StreamingJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run every ``interval``, such as ``"5 minutes"``, or without one until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
+        return (
             self.changes(*streams)
             .writeStream.outputMode("update")
             .foreachBatch(self.write_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
+            .start()
         )
-        with with_settings(self.spark, _STATE_ON_DISK):
-            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored result."""

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from billfold.functions.money import MONEY, MONEY_SUM
 from billfold.functions.text import is_filled
 from billfold.operators.joins import join_groups, union_all
-from billfold.plans.current import line_totals_by_run
+from billfold.plans.current import LINE_IDENTITY, line_amounts, totals_by_run
 from billfold.plans.silver import conform_headers
 from billfold.sources.merge_table import DEFAULT_BUCKETS, MergeTable, number_range
 from billfold.sources.schemas import Schema
 from billfold.sources.scratch import cached
 from billfold.streaming.job import StreamingJob
+from billfold.streaming.ledger import Ledger
 
 # Lines are stamped up to ten minutes after the headers of their run.
 MAX_DELAY_MICROS = 10 * 60 * 1_000_000
@@ -23,6 +24,12 @@ _HEADER: Schema = {
     "invoice_number": "string",
     "subtotal": MONEY,
 }
+_LINE: Schema = {
+    "invoice_number": "string",
+    "extracted_at": "timestamp",
+    "line_number": "bigint",
+    "line_total": MONEY,
+}
 _LINE_TOTALS: Schema = {"line_count": "bigint", "line_sum": MONEY_SUM}
 _LINE_RUNS: Schema = {"invoice_number": "string", "extracted_at": "timestamp", **_LINE_TOTALS}
 _MATCHES: Schema = _HEADER | _LINE_TOTALS
@@ -38,6 +45,7 @@ class HeaderLineMatch(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
+        self._lines = Ledger(spark, f"{folder}/lines", _LINE, LINE_IDENTITY)
         self._line_runs = MergeTable(
             spark, f"{folder}/line_runs", _LINE_RUNS, _RUN, buckets, number_range()
         )
@@ -47,18 +55,16 @@ class HeaderLineMatch(StreamingJob):
 
     def changes(self, headers: DataFrame, lines: DataFrame) -> DataFrame:
         numbered = conform_headers(headers.where(is_filled("invoice_number"))).select(*_HEADER)
-        return union_all([numbered, line_totals_by_run(lines)])
+        return union_all([numbered, line_amounts(lines)])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            changed_runs = batch.where("line_count IS NOT NULL").select(*_LINE_RUNS)
-            self._line_runs.merge(changed_runs)
+        new_lines = self._lines.admit(batch.where("line_number IS NOT NULL"), batch_id)
+        self._line_runs.merge(totals_by_run(new_lines), _add_up, batch_id)
 
-            arrived = batch.where("line_count IS NULL")
-            affected = self._matches.read_matching(changed_runs.select("invoice_number"))
-            headers = affected.unionByName(arrived).select(*_HEADER).distinct()
-            runs = self._line_runs.read_matching(batch.select("invoice_number"))
-            self._matches.merge(match_runs(headers, runs))
+        arrived = batch.where("line_number IS NULL").select(*_HEADER)
+        affected = self._matches.read_matching(new_lines.select("invoice_number"))
+        with cached(affected.select(*_HEADER).unionByName(arrived).distinct()) as headers:
+            self._matches.merge(match_runs(headers, self._line_runs.read_near(headers)))
 
     def result(self) -> DataFrame:
         return self._matches.read()
@@ -76,10 +82,11 @@ def match_runs(headers: DataFrame, line_runs: DataFrame) -> DataFrame:
     slotted = line_runs.selectExpr(
         "invoice_number", f"{slot} AS slot", "unix_micros(extracted_at) AS stamped", *_LINE_TOTALS
     )
-    totals = (
-        probes.join(slotted, ["invoice_number", "slot"])
-        .where(f"stamped - unix_micros(extracted_at) BETWEEN 0 AND {MAX_DELAY_MICROS}")
-        .groupBy(*_RUN)
-        .agg(*(F.sum(name).cast(data_type).alias(name) for name, data_type in _LINE_TOTALS.items()))
+    in_time = probes.join(slotted, ["invoice_number", "slot"]).where(
+        f"stamped - unix_micros(extracted_at) BETWEEN 0 AND {MAX_DELAY_MICROS}"
     )
-    return join_groups(headers, totals, _RUN).fillna({"line_count": 0})
+    return join_groups(headers, _add_up(in_time), _RUN).fillna({"line_count": 0})
+
+
+def _add_up(line_totals: DataFrame) -> DataFrame:
+    return line_totals.groupBy(*_RUN).agg(*(F.sum(name).alias(name) for name in _LINE_TOTALS))

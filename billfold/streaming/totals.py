@@ -1,24 +1,22 @@
-"""Running totals over a stream of extracted headers.
-
-Spark holds the totals as state and hands over the groups that changed, with their new values, so
-storing them again does no harm.
-"""
+"""Running totals over a stream of extracted headers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold import statuses
 from billfold.functions.dates import month_start, utc_date
-from billfold.functions.money import MONEY_SUM
+from billfold.functions.money import MONEY, MONEY_SUM
 from billfold.plans.current import HEADER_IDENTITY
 from billfold.plans.silver import conform_headers, has_issues
 from billfold.sources.merge_table import DEFAULT_BUCKETS, MergeTable
 from billfold.sources.schemas import Schema
+from billfold.sources.scratch import cached
 from billfold.streaming.job import StreamingJob
+from billfold.streaming.ledger import Ledger
 
 
 class StoredTotals(StreamingJob):
-    """Upserts an aggregate into ``folder/totals``, clustered by the month of its last key."""
+    """Keeps an aggregate in ``folder/totals``, clustered by the month of its last key."""
 
     schema: Schema
     keys: tuple[str, ...]
@@ -29,9 +27,6 @@ class StoredTotals(StreamingJob):
             spark, f"{folder}/totals", self.schema, self.keys, buckets, month_start(self.keys[-1])
         )
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._totals.merge(batch)
-
     def result(self) -> DataFrame:
         return self._totals.read()
 
@@ -47,28 +42,42 @@ class VendorMonthSpend(StoredTotals):
         "invoices_with_issues": "bigint",
         "total_spend": MONEY_SUM,
     }
+    _COUNTED: Schema = {
+        "extracted_at": "timestamp",
+        "file_name": "string",
+        "vendor_name": "string",
+        "month_start": "date",
+        "has_issues": "boolean",
+        "total_amount": MONEY,
+    }
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(spark, folder, buckets)
+        self._counted = Ledger(spark, f"{folder}/counted", self._COUNTED, HEADER_IDENTITY)
 
     def changes(self, headers: DataFrame) -> DataFrame:
-        invoices = conform_headers(headers).select(
-            *HEADER_IDENTITY,
-            "vendor_name",
-            month_start("invoice_date").alias("month_start"),
-            has_issues().alias("has_issues"),
-            "total_amount",
-        )
-        return (
-            invoices.dropDuplicates(list(HEADER_IDENTITY))
-            .groupBy(*self.keys)
-            .agg(
-                F.count("*").alias("invoice_count"),
-                F.count_if("has_issues").alias("invoices_with_issues"),
-                F.sum("total_amount").alias("total_spend"),
-            )
+        derived = {"month_start": month_start("invoice_date"), "has_issues": has_issues()}
+        return conform_headers(headers).withColumns(derived).select(*self._COUNTED)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        contributions = self._counted.admit(batch, batch_id).select(
+            *self.keys,
+            F.lit(1).alias("invoice_count"),
+            F.col("has_issues").cast("int").alias("invoices_with_issues"),
+            F.col("total_amount").alias("total_spend"),
         )
+        self._totals.merge(contributions, self._add_up, batch_id)
+
+    def _add_up(self, contributions: DataFrame) -> DataFrame:
+        figures = (F.sum(name).alias(name) for name in self.schema if name not in self.keys)
+        return contributions.groupBy(*self.keys).agg(*figures)
 
 
 class ExtractionHealth(StoredTotals):
-    """Extraction outcomes over seven-day spans of extraction time, one from each UTC midnight."""
+    """Extraction outcomes over seven-day spans of extraction time, one from each UTC midnight.
+
+    Spark holds one row of state per span, and hands over the changed spans with their new figures.
+    """
 
     keys = ("span_start",)
     schema = {
@@ -93,3 +102,7 @@ class ExtractionHealth(StoredTotals):
             )
         )
         return spans.withColumn("span_start", utc_date("window.start")).drop("window")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            self._totals.merge(batch)
