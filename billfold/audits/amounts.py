@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billfold.functions.money import MONEY_SUM, percent_of, sum_or_zero
+from billfold.functions.money import MONEY_SUM, percent_of, sum_or_zero, to_money
 from billfold.functions.text import is_filled
-from billfold.operators.joins import join_groups, union_all
+from billfold.operators.joins import join_groups, lookup, union_all
 from billfold.operators.quantiles import lower_median
 from billfold.plans.current import LINE_IDENTITY, current_headers, current_line_totals
 from billfold.plans.silver import TOLERANCE, conform_headers, conform_lines
@@ -39,6 +39,33 @@ def arithmetic_errors(headers: DataFrame) -> DataFrame:
     )
 
 
+def line_errors_by_vendor(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per vendor and currency, the current lines whose total isn't quantity times price.
+
+    ``overbilled`` sums what such totals are above that product, and ``underbilled`` what they are
+    below it. Lines without a current header count under a null vendor and currency.
+    """
+    numbered = lines.where(is_filled("invoice_number"))
+    priced = numbered.withColumn("product", F.col("quantity") * F.col("unit_price"))
+    excess = (F.col("line_total") - to_money("product")).alias("excess")
+    # Few lines are wrong, so they are picked before copies and earlier runs are dropped.
+    wrong = (
+        conform_lines(priced)
+        .where("has_calculation_mismatch")
+        .select("invoice_number", *LINE_IDENTITY, excess)
+        .distinct()
+    )
+    runs = numbered.groupBy("invoice_number").agg(F.max("extracted_at").alias("extracted_at"))
+    current = join_groups(wrong, runs, runs.columns, "inner")
+    billed = lookup(current, current_headers(headers, "vendor_name", "currency"), "invoice_number")
+    return billed.groupBy("vendor_name", "currency").agg(
+        F.count("*").alias("mismatched_lines"),
+        F.count_distinct("invoice_number").alias("invoices"),
+        sum_or_zero(F.expr("greatest(excess, 0)")).alias("overbilled"),
+        sum_or_zero(F.expr("greatest(-excess, 0)")).alias("underbilled"),
+    )
+
+
 def header_line_differences(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """The numbers that lack a header or lines, or whose lines don't add up to the subtotal."""
     subtotals = current_headers(headers, "subtotal").withColumn("has_header", F.lit(True))

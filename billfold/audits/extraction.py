@@ -1,9 +1,11 @@
-"""Audits of the extraction process: its outcomes, its delay, and a sample to read by hand."""
+"""Audits of the extraction process: outcomes, delay, changed readings, and a sample to read."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billfold.audits.issuer import COMPARED_FIELDS, differing_fields
 from billfold.functions.dates import month_start, utc_date
+from billfold.functions.text import is_filled
 from billfold.operators.latest import latest_per_key
 from billfold.operators.sampling import stratified_sample
 from billfold.plans.current import HEADER_IDENTITY
@@ -38,6 +40,25 @@ def lag_by_month(headers: DataFrame, late_after_days: int = 30) -> DataFrame:
     )
 
 
+def changed_readings(headers: DataFrame) -> DataFrame:
+    """The invoices whose current header differs from their first one, and in which fields."""
+    reading = F.struct(*HEADER_IDENTITY, *COMPARED_FIELDS.values())
+    ends = (
+        conform_headers(headers.where(is_filled("invoice_number")))
+        .groupBy("invoice_number")
+        .agg(F.min(reading).alias("first"), F.max(reading).alias("current"))
+        .withColumn("changed_fields", differing_fields(F.col("first"), F.col("current")))
+    )
+    return ends.where(is_filled("changed_fields")).selectExpr(
+        "invoice_number",
+        "changed_fields",
+        "first.extracted_at AS first_extracted_at",
+        "current.extracted_at AS extracted_at",
+        "first.total_amount AS first_total",
+        "current.total_amount AS current_total",
+    )
+
+
 def sample_files(headers: DataFrame, one_in: int = 50, seed: int = 0) -> DataFrame:
     """A repeatable sample of files from every status and currency, by their latest reading.
 

@@ -1,6 +1,6 @@
 """Comparing what was extracted with what the issuer says was issued."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billfold.plans import silver
@@ -25,24 +25,33 @@ def issued_invoices(metadata: DataFrame) -> DataFrame:
     return conformed.select("invoice_number", F.struct(*_SCORED_FIELDS.values()).alias("issued"))
 
 
+def differing_fields(one: Column, other: Column) -> Column:
+    """The compared fields in which two structs differ, separated by commas; null equals null."""
+    names = (
+        F.when(~one[column].eqNullSafe(other[column]), field)
+        for field, column in COMPARED_FIELDS.items()
+    )
+    return F.concat_ws(",", *names)
+
+
 def reconcile(headers: DataFrame, metadata: DataFrame) -> DataFrame:
     """Every number that is missing on one side or whose current header differs from its record."""
     columns = list(COMPARED_FIELDS.values())
     extracted = current_headers(headers, *columns).select(
         "invoice_number", F.struct(*columns).alias("extracted")
     )
-    differences = ", ".join(
-        f"IF(issued.{column} <=> extracted.{column}, NULL, '{field}')"
-        for field, column in COMPARED_FIELDS.items()
-    )
-    findings = extracted.join(issued_invoices(metadata), "invoice_number", "full").selectExpr(
+    findings = extracted.join(issued_invoices(metadata), "invoice_number", "full").select(
         "invoice_number",
-        """CASE WHEN extracted IS NULL THEN 'not_extracted'
-                WHEN issued IS NULL THEN 'not_issued'
-                ELSE 'differs' END AS finding""",
-        f"IF(finding = 'differs', concat_ws(',', {differences}), NULL) AS differing_fields",
-        "issued.total_amount AS issued_total",
-        "extracted.total_amount AS extracted_total",
+        F.when(F.isnull("extracted"), "not_extracted")
+        .when(F.isnull("issued"), "not_issued")
+        .otherwise("differs")
+        .alias("finding"),
+        F.when(
+            F.isnotnull("extracted") & F.isnotnull("issued"),
+            differing_fields(F.col("issued"), F.col("extracted")),
+        ).alias("differing_fields"),
+        F.col("issued.total_amount").alias("issued_total"),
+        F.col("extracted.total_amount").alias("extracted_total"),
     )
     return findings.where("NOT differing_fields <=> ''")
 

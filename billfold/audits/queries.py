@@ -24,6 +24,11 @@ def invoice_arithmetic_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return amounts.arithmetic_errors(read_headers(spark, data_dir))
 
 
+def line_mismatches_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each vendor's miscalculated lines bill too much or too little."""
+    return amounts.line_errors_by_vendor(read_headers(spark, data_dir), read_lines(spark, data_dir))
+
+
 def header_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices whose header and lines disagree or lack each other."""
     headers, lines = read_headers(spark, data_dir), read_lines(spark, data_dir)
@@ -65,6 +70,11 @@ def extraction_lag_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.lag_by_month(read_headers(spark, data_dir))
 
 
+def changed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices that a later extraction or a resent file has changed."""
+    return extraction.changed_readings(read_headers(spark, data_dir))
+
+
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """One file in fifty from every status and currency, to check by hand."""
     return extraction.sample_files(read_headers(spark, data_dir))

@@ -6,7 +6,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billfold.concurrency import run_together
 from billfold.documents import extraction, screening
 from billfold.operators.partitions import use_all_cores
 from billfold.sources.folders import list_folder, read_files
@@ -52,11 +51,8 @@ def extract_with(documents: DataFrame, write: Callable[[str, DataFrame], object]
         write(table, require_schema(stamped, schema, table))
 
     with cached(parsed):
-        run_together(
-            documents.sparkSession,
-            lambda: store(HEADERS_TABLE, extraction.headers(parsed), EXTRACTED_INVOICES),
-            lambda: store(LINES_TABLE, extraction.line_items(parsed), BRONZE_LINE_ITEMS),
-        )
+        store(HEADERS_TABLE, extraction.headers(parsed), EXTRACTED_INVOICES)
+        store(LINES_TABLE, extraction.line_items(parsed), BRONZE_LINE_ITEMS)
 
 
 def with_item_counts(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -78,10 +74,6 @@ def bronze_summary(warehouse: Warehouse) -> DataFrame:
 def quarantine_files(files: DataFrame, warehouse: Warehouse) -> None:
     """Store the unusable files with their bytes and reason, and the names of all others."""
     with cached(screening.screen_files(files)) as screened:
-        quarantined = screened.where("reason IS NOT NULL")
+        warehouse.overwrite(QUARANTINED_TABLE, screened.where("reason IS NOT NULL"))
         accepted = screened.where("reason IS NULL").select("file_name", "size_bytes")
-        run_together(
-            warehouse.spark,
-            lambda: warehouse.overwrite(QUARANTINED_TABLE, quarantined),
-            lambda: warehouse.overwrite(ACCEPTED_TABLE, accepted),
-        )
+        warehouse.overwrite(ACCEPTED_TABLE, accepted)

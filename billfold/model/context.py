@@ -9,7 +9,8 @@ from typing import Any, Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from billfold.model.columns import ModelColumn, find_column
+from billfold.model.columns import DATE, ModelColumn, find_column
+from billfold.plans.star import Star
 
 
 class OneOf:
@@ -89,6 +90,11 @@ class Context:
         """The star's columns that the keys and filters read."""
         return [column.name for column in (*self.keys, *self.filters)]
 
+    @property
+    def keeps_blank(self) -> bool:
+        """Whether a row that is null in every column passes the filters."""
+        return all(kept.keeps_blank for kept in self.filters.values())
+
     @property
     def key_names(self) -> list[str]:
         """The names under which ``key_values`` appear."""
@@ -103,6 +109,13 @@ class Context:
         conditions = [kept.condition(F.col(column.name)) for column, kept in self.filters.items()]
         return reduce(and_, conditions) if conditions else F.lit(True)
 
+    def invoice_condition(self, star: Star) -> Column:
+        """The ``condition`` for a star's invoices, with date filters in a form that scans can use."""
+        dates = self.on_table(DATE)
+        if dates.keeps_blank:
+            return self.condition()
+        return star.spanning(dates.condition()) & self.condition()
+
 
 def _as_filter(kept: Any) -> Filter:
     if isinstance(kept, Filter):

@@ -84,7 +84,7 @@ def detail_rows(
         rows = _through_invoices(star, lines, above)
     else:
         invoices = star.invoice_values("vendor_address", "customer_address", *above.attributes)
-        rows = invoices.where(above.condition()).select(*above.key_values())
+        rows = invoices.where(above.invoice_condition(star)).select(*above.key_values())
     return rows.select(*_named_keys(context.keys))
 
 
@@ -140,7 +140,7 @@ def _invoice_tallies(
         return tally.over_rows(applicable.condition() if applicable.filters else None)
 
     early = context.without_columns(*deferred.filters)
-    invoices = star.invoices(*context.attributes).where(early.condition())
+    invoices = star.invoices(*context.attributes).where(early.invoice_condition(star))
     return invoices.groupBy(*context.key_values()).agg(*map(tally_sum, tallies))
 
 
@@ -169,7 +169,7 @@ def _overriding_tally(star: Star, tally: Tally, context: Context) -> DataFrame:
 def _period_tallies(star: Star, comparing: list[Measure], context: Context) -> DataFrame:
     """Current and previous spend. A period that leaves the measures blank doesn't make a group."""
     others = context.without_table(DATE)
-    invoices = star.invoices(*others.attributes).where(others.condition())
+    invoices = star.invoices(*others.attributes).where(others.invoice_condition(star))
     daily = periods.daily_spend(invoices, others.key_values())
     period_keys = context.on_table(DATE).key_names
     compared = periods.compare_periods(_calendar_days(star, context), period_keys, daily)
@@ -201,8 +201,8 @@ def _through_invoices(star: Star, lines: DataFrame, context: Context) -> DataFra
         return lines
     invoices = star.invoice_values(*context.attributes)
     keys = ["invoice_number", *context.key_values()]
-    if not all(kept.keeps_blank for kept in context.filters.values()):
-        passing = invoices.where(context.condition()).select(*keys).distinct()
+    if not context.keeps_blank:
+        passing = invoices.where(context.invoice_condition(star)).select(*keys).distinct()
         return lookup(lines, passing, "invoice_number", "inner")
 
     # A line without an invoice is blank in every column, so it passes these filters.

@@ -74,6 +74,15 @@ def model_line_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return detail_rows(LiveStar(spark, data_dir), LINE_EXPORT)
 
 
+def quality_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of the invoice fact are clean and how many have issues, with their spend."""
+    return measure_query(
+        LiveStar(spark, data_dir),
+        ["Invoice_Count", "Total_Spend"],
+        ["Invoices.data_quality_status"],
+    )
+
+
 def issue_rate_by_vendor(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """Each vendor's issue rate in a year: blank without issues, 0 without invoices."""
     return measure_query(

@@ -18,6 +18,10 @@ def closest_spelling(texts: DataFrame, text: str, known: DataFrame, candidate: s
     Candidates are reduced to the smallest per pattern before the join, so a crowded pattern costs
     one row, not all pairs.
     """
+    texts, known = (
+        _of_similar_length(texts, text, known, candidate),
+        _of_similar_length(known, candidate, texts, text),
+    )
     smallest = _patterns(known, candidate).groupBy(*_PATTERN).agg(F.min(candidate).alias(candidate))
     distance = F.levenshtein(F.lower(text), F.lower(candidate), 1)
     return (
@@ -30,6 +34,14 @@ def closest_spelling(texts: DataFrame, text: str, known: DataFrame, candidate: s
     )
 
 
+def _of_similar_length(rows: DataFrame, column: str, others: DataFrame, other: str) -> DataFrame:
+    """Patterns cost the square of a text's length, so a text that can't match gets none."""
+    length = F.length(F.lower(other))
+    reachable = others.select(F.explode(F.sequence(length - 1, length + 1)).alias("length"))
+    measured = rows.select(column, F.length(F.lower(column)).alias("length"))
+    return join_groups(measured, reachable.distinct(), ["length"], "inner")
+
+
 def _patterns(rows: DataFrame, column: str) -> DataFrame:
     """Each text with a wildcard put in (even steps) or substituted (odd steps) at every position.
 

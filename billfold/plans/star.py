@@ -7,7 +7,7 @@ dimensions behind those are joined. Calendar attributes follow from the date and
 from abc import ABC, abstractmethod
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.functions.dates import CALENDAR_ATTRIBUTES, calendar_attribute
@@ -50,6 +50,10 @@ class Star(ABC):
         dated = [name for name in CALENDAR_ATTRIBUTES if name in attributes]
         return rows.select("*", *map(calendar_attribute, dated))
 
+    def spanning(self, days: Column) -> Column:
+        """A quick first filter on invoices, which keeps at least those of some calendar days."""
+        return F.lit(True)
+
     @abstractmethod
     def _invoices_with_parties(self, wanted: set[str]) -> DataFrame:
         """Fact rows with at least the wanted party columns, and ``copies`` if wanted."""
@@ -75,6 +79,11 @@ class StoredStar(Star):
     def dimension(self, party: Party) -> DataFrame:
         return self._warehouse.read(self._DIMENSIONS[party])
 
+    def spanning(self, days: Column) -> Column:
+        """Parquet can skip row groups by a range of dates, but not by a year or a month label."""
+        first, last = self.calendar.where(days).agg(F.min("date_key"), F.max("date_key")).first()
+        return F.col("date_key").between(first, last)
+
     @cached_property
     def _fact(self) -> DataFrame:
         return self._warehouse.read("gold_fact_invoices").selectExpr("*", "1L AS copies")

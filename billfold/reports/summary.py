@@ -45,7 +45,7 @@ def summary_page(star: Star, filters: Mapping[str, Any] | None = None) -> DataFr
     tables.
     """
     picks = Context.of(filters=filters).without_table(LINE_ITEMS)
-    picked = star.invoices(*_MEMBER_COLUMNS, *picks.attributes).where(picks.condition())
+    picked = star.invoices(*_MEMBER_COLUMNS, *picks.attributes).where(picks.invoice_condition(star))
     # A row of nulls adds nothing to any sum, but gives the cards a group even without invoices.
     invoices = union_all([picked, star.spark.range(1, numPartitions=1).drop("id")])
     measures = dict.fromkeys(measure for visual in VISUALS.values() for measure in visual.measures)

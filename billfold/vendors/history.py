@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billfold.functions.text import is_filled
+from billfold.operators.joins import join_groups, union_all
 from billfold.operators.latest import latest_per_key
 from billfold.plans.current import HEADER_IDENTITY
 from billfold.plans.silver import conform_headers
@@ -42,3 +43,24 @@ def address_history(headers: DataFrame) -> DataFrame:
         F.lead("invoice_date").over(by_date).alias("valid_to"),
         (next_day_no - F.col("day_no")).cast("int").alias("invoice_days"),
     )
+
+
+def with_address_version(invoices: DataFrame, history: DataFrame) -> DataFrame:
+    """Give each invoice the one ``version_no`` and ``vendor_address`` valid on its date.
+
+    Both are null without a vendor, without a date, or before the vendor's first version. Versions
+    are carried forward over each vendor's distinct dates, and invoices join those by equality, so
+    no invoice is compared with all versions of its vendor.
+    """
+    day = ["vendor_name", "invoice_date"]
+    version = F.struct("version_no", "vendor_address").alias("version")
+    starts = history.select("vendor_name", F.col("valid_from").alias("invoice_date"), version)
+    days = union_all([invoices.select(*day).dropna().distinct(), starts])
+
+    so_far = Window.partitionBy("vendor_name").orderBy("invoice_date")
+    versioned_days = (
+        days.withColumn("valid", F.max("version").over(so_far))
+        .where("version IS NULL")
+        .select(*day, "valid.*")
+    )
+    return join_groups(invoices, versioned_days, day)

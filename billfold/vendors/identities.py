@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from billfold.functions.money import MONEY_SUM
 from billfold.functions.text import is_filled
 from billfold.operators.components import component_roots
 from billfold.operators.joins import join_groups
 from billfold.operators.spelling import closest_spelling
+from billfold.plans.current import current_headers
 from billfold.plans.silver import VENDOR, party_entries
 from billfold.sources.scratch import checkpoint
 
@@ -48,6 +50,26 @@ def resolve_identities(headers: DataFrame) -> DataFrame:
     )
 
 
+def spend_by_identity(headers: DataFrame) -> DataFrame:
+    """Current invoices and their spend per firm and currency, under all of the firm's names.
+
+    Unlike the vendor chart, this counts every invoice once. Invoices without a vendor name form
+    the null identity.
+    """
+    entry = [VENDOR.name, VENDOR.address]
+    by_entry = (
+        current_headers(headers, *entry, "currency", "total_amount")
+        .groupBy(*entry, "currency")
+        .agg(F.count("*").alias("invoices"), F.sum("total_amount").alias("spend"))
+    )
+    identified = join_groups(by_entry, resolve_identities(headers), entry)
+    return identified.groupBy("identity_name", "identity_address", "currency").agg(
+        F.count_distinct(VENDOR.name).alias("vendor_names"),
+        F.sum("invoices").alias("invoice_count"),
+        F.sum("spend").cast(MONEY_SUM).alias("total_spend"),
+    )
+
+
 def match_unknown_names(headers: DataFrame, metadata: DataFrame) -> DataFrame:
     """The extracted vendor names that the issuer doesn't know, each with its likely true name."""
     known = metadata.select("vendor_name").distinct()

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billfold.plans.current import current_headers
 from billfold.sources.tables import read_headers, read_metadata
 from billfold.vendors import history, identities
 
@@ -11,11 +12,23 @@ def vendor_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.address_history(read_headers(spark, data_dir))
 
 
+def invoice_address_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current invoice, once, with the address that its vendor had on its date."""
+    headers = read_headers(spark, data_dir)
+    invoices = current_headers(headers, "invoice_date", "vendor_name", "currency", "total_amount")
+    return history.with_address_version(invoices, history.address_history(headers))
+
+
 def resolve_vendor_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The firm behind each vendor name and address."""
     return identities.resolve_identities(read_headers(spark, data_dir))
 
 
+def spend_by_vendor_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per firm and currency, across its spellings, moves and renamings."""
+    return identities.spend_by_identity(read_headers(spark, data_dir))
+
+
 def similar_vendor_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown vendor names with the known name that is at most one edit away."""
     headers, metadata = read_headers(spark, data_dir), read_metadata(spark, data_dir)
