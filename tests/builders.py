@@ -113,5 +113,7 @@ def add_rows(folder: Path, **tables: list[dict]) -> str:
             path.mkdir(parents=True, exist_ok=True)
             arrow_schema = to_arrow_schema(StructType.fromDDL(ddl(schema)))
             rows = pa.Table.from_pylist(tables.get(name, []), arrow_schema)
-            pq.write_table(rows, path / f"{uuid.uuid4().hex}.parquet")
+            # A running stream must not see the file before it is complete.
+            pq.write_table(rows, path / "_unfinished")
+            (path / "_unfinished").rename(path / f"{uuid.uuid4().hex}.parquet")
     return str(folder)

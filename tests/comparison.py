@@ -1,11 +1,14 @@
 """Comparing Spark results with each other and with their SQL definitions."""
 
 import math
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
+from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from billfold.definitions import self_contained
 from billfold.sources.schemas import INPUT_TABLES
@@ -19,15 +22,43 @@ _SPARK_TYPES = {
 }
 
 
-def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
-    """Run a statement, which may use the library's definitions, over a data folder."""
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-process database with a view of each table in a data folder."""
     connection = duckdb.connect()
     for table in INPUT_TABLES:
         path = Path(table_path(data_dir, table))
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
             connection.sql(f"CREATE VIEW {table} AS FROM '{files}'")
-    return connection.sql(self_contained(statement))
+    return connection
+
+
+def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
+    """Run a statement, which may use the library's definitions, over a data folder."""
+    return connect(data_dir).sql(self_contained(statement))
+
+
+def defined_rows(data_dir: str, name: str) -> list[Row]:
+    """The rows of the library's SQL definition of that name."""
+    result = run_sql(data_dir, f"-- uses: {name}\nFROM {name}\n")
+    named = Row(*result.columns)
+    return [named(*values) for values in result.fetchall()]
+
+
+def grouped(rows: Iterable, key: Callable) -> dict[object, list]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return dict(groups)
+
+
+def cents(amount: Decimal) -> Decimal:
+    return amount.quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+
+def stored_amount(amount: float | None) -> Decimal | None:
+    """What the silver tables make of a double."""
+    return cents(Decimal(repr(amount))) if amount is not None and abs(amount) < 1e16 else None
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:

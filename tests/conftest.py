@@ -59,6 +59,17 @@ def any_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(params=["large", "awkward", "empty"])
+def sized_dir(request) -> str:
+    """Like ``any_dir``, with realistic tables large enough that sketches have to estimate."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(params=["medium", "large"])
+def realistic_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def given(spark, tmp_path):
     """Adds rows to the test's own data folder and returns the folder."""
