@@ -10,6 +10,7 @@ from billfold.operators.quantiles import lower_median
 from billfold.plans.current import LINE_IDENTITY, current_headers, current_line_totals
 from billfold.plans.silver import TOLERANCE, conform_headers, conform_lines
 from billfold.plans.star import LiveStar
+from billfold.sources.scratch import materialise
 
 _BEYOND_TOLERANCE = f"abs(difference) > {TOLERANCE}"
 
@@ -52,7 +53,7 @@ def line_errors_by_vendor(headers: DataFrame, lines: DataFrame) -> DataFrame:
     wrong = (
         conform_lines(priced)
         .where("has_calculation_mismatch")
-        .select("invoice_number", *LINE_IDENTITY, excess)
+        .select(*LINE_IDENTITY, excess)
         .distinct()
     )
     runs = numbered.groupBy("invoice_number").agg(F.max("extracted_at").alias("extracted_at"))
@@ -148,7 +149,7 @@ def price_outliers(lines: DataFrame, factor: int = 5, min_lines: int = 10) -> Da
     prices = priced.select(*LINE_IDENTITY, "description", "unit_price").distinct()
     usual = lower_median(prices, ["description"], "unit_price").where(f"row_count >= {min_lines}")
     return (
-        join_groups(priced, usual, ["description"], "inner")
+        join_groups(priced, materialise(usual), ["description"], "inner")
         .where(f"unit_price > median * {factor} OR unit_price * {factor} < median")
         .selectExpr(
             "line_number",

@@ -15,7 +15,7 @@ from billfold.incremental.readings import CurrentReadings, LatestInvoices, Lates
 from billfold.operators.joins import union_all
 from billfold.sources.merge_table import buckets_for
 from billfold.sources.scratch import scratch_folder
-from billfold.sources.tables import read_headers, read_table, table_path
+from billfold.sources.tables import read_headers, read_table, table_bytes
 
 
 def upsert_latest_invoices(
@@ -69,7 +69,7 @@ def restate_late_months(
 def _backfill(
     kind: type[CurrentReadings], spark: SparkSession, data_dir: str, source: str, output: str | None
 ) -> DataFrame:
-    buckets = buckets_for(spark, table_path(data_dir, source))
+    buckets = buckets_for(table_bytes(spark, data_dir, source))
     table = kind(spark, output or scratch_folder(spark, source), buckets)
     for year, batch in yearly_batches(read_table(spark, data_dir, source)):
         table.load(str(year), batch)

@@ -10,6 +10,7 @@ from billfold.concurrency import run_together
 from billfold.functions.money import MONEY_SUM
 from billfold.operators.joins import union_all
 from billfold.plans import gold, silver
+from billfold.plans.star import StoredStar
 from billfold.sources.warehouse import Warehouse
 
 SILVER_TABLES = ("silver_vendors", "silver_customers", "silver_invoices", "silver_line_items")
@@ -32,6 +33,10 @@ _CONTROL_COLUMNS = {
 log = logging.getLogger(__name__)
 
 
+class DanglingIdError(RuntimeError):
+    """The stored fact and dimensions don't come from the same build."""
+
+
 def build_layers(
     headers: DataFrame, lines: DataFrame, warehouse: Warehouse, metadata: DataFrame | None = None
 ) -> DataFrame:
@@ -48,8 +53,7 @@ def build_layers(
         lambda: build_silver(headers, lines, warehouse),
     )
     build_gold(warehouse)
-    by_quality = warehouse.read("gold_fact_invoices").groupBy("data_quality_status").count()
-    log.info("Invoices by data quality: %s", dict(by_quality.collect()))
+    run_together(warehouse.spark, lambda: _log_quality(warehouse), lambda: check_ids(warehouse))
     written = {name: warehouse.read(name) for name in SILVER_TABLES + GOLD_TABLES}
     return audit_tables(bronze | written)
 
@@ -84,6 +88,21 @@ def build_gold(warehouse: Warehouse) -> None:
     _overwrite_all(warehouse, tables)
 
 
+def check_ids(warehouse: Warehouse) -> None:
+    """Raise if the stored invoice fact has a party id that its stored dimension lacks."""
+    star = StoredStar(warehouse)
+    dangling = union_all(
+        star.invoices()
+        .select(party.id)
+        .dropna()
+        .distinct()
+        .join(star.dimension(party), party.id, "left_anti")
+        for party in silver.PARTIES
+    )
+    if count := dangling.count():
+        raise DanglingIdError(f"{count} ids of gold_fact_invoices are not in their dimension.")
+
+
 def audit_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each table, and the ``control_total`` of those that hold amounts."""
     return union_all(
@@ -104,3 +123,8 @@ def _overwrite_all(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> lis
 def _log_inputs(tables: Mapping[str, DataFrame]) -> None:
     for name, rows in tables.items():
         log.info("%s has %d rows of %s", name, rows.count(), rows.schema.simpleString())
+
+
+def _log_quality(warehouse: Warehouse) -> None:
+    by_quality = warehouse.read("gold_fact_invoices").groupBy("data_quality_status").count()
+    log.info("Invoices by data quality: %s", dict(by_quality.collect()))

@@ -14,7 +14,7 @@ from billfold.functions.text import is_filled
 from billfold.operators.joins import attach_row, join_groups, lookup
 from billfold.operators.ordered import range_slices, with_running_sums
 from billfold.plans.current import current_headers, current_lines
-from billfold.sources.scratch import checkpoint
+from billfold.sources.scratch import materialise
 
 ASPECTS = ("amount", "timing", "goods", "pairing")
 
@@ -32,14 +32,14 @@ def review_queue(headers: DataFrame, lines: DataFrame) -> DataFrame:
     An aspect's score is how many standard deviations more surprising than average the invoice is,
     and 0 if it is ordinary or can't be judged. The anomaly score is the length of the four.
     """
-    invoices = checkpoint(current_headers(headers, *_DETAILS)).withColumns(
+    invoices = materialise(current_headers(headers, *_DETAILS)).withColumns(
         {"size": F.log1p(F.abs("total_amount")), "weekday": F.weekday("invoice_date")}
         | {role: _short_key(f"{role}_name") for role in _ROLES}
     )
     goods = _goods_surprise(invoices, lines)
     judged = _with_header_surprises(invoices).join(goods, "invoice_number", "left")
 
-    scored = _score(checkpoint(judged))
+    scored = _score(materialise(judged))
     order = [F.desc("anomaly_score"), F.asc("invoice_number")]
     ranked = with_running_sums(range_slices(scored, order), [], order, review_rank=F.lit(1))
     return ranked.select("review_rank", *scored.columns)
@@ -111,7 +111,7 @@ def _goods_surprise(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     items = current_lines(lines.select("invoice_number", "extracted_at", item))
     traded = lookup(items, invoices.select("invoice_number", *_ROLES), "invoice_number", "inner")
     trades = (
-        checkpoint(traded.drop("extracted_at"))
+        materialise(traded.drop("extracted_at"))
         .select("invoice_number", "item", F.explode(F.array(*_ROLES)).alias("party"))
         .dropna()
     )

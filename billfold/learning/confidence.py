@@ -7,14 +7,13 @@ any record of them is at hand.
 
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold import statuses
 from billfold.audits.issuer import COMPARED_FIELDS, issued_invoices
 from billfold.concurrency import run_together
-from billfold.learning.logistic import fit_logistic, with_chance
+from billfold.learning.logistic import StoredLogistic
 from billfold.operators.joins import lookup
 from billfold.plans.current import current_headers
 from billfold.plans.silver import PARTIES, TOLERANCE, Party
@@ -78,7 +77,7 @@ class ConfidenceModel:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._tables = FolderWarehouse(spark, folder)
-        self._weights_path = f"{folder}/weights"
+        self._weights = StoredLogistic(f"{folder}/weights", _SIGNS)
 
     def train(self, labelled: DataFrame) -> None:
         """Learn from evidence ``with_labels``, replacing the stored model."""
@@ -91,13 +90,11 @@ class ConfidenceModel:
             self._tables.overwrite(party.name, labelled.groupBy(party.name).agg(*counts))
 
         run_together(self._tables.spark, *(partial(store_record, party) for party in PARTIES))
-        weights = fit_logistic(self._with_signs(labelled, training=True), list(_SIGNS), "is_right")
-        weights.write().overwrite().save(self._weights_path)
+        self._weights.fit(self._with_signs(labelled, training=True), "is_right")
 
     def score(self, evidence: DataFrame) -> DataFrame:
         """Add the ``confidence``, from 0 to 1, that each header is right."""
-        weights = LogisticRegressionModel.load(self._weights_path)
-        scored = with_chance(self._with_signs(evidence), weights, list(_SIGNS), "confidence")
+        scored = self._weights.with_chance(self._with_signs(evidence), "confidence")
         return scored.select(*evidence.columns, "confidence")
 
     def _with_signs(self, evidence: DataFrame, training: bool = False) -> DataFrame:

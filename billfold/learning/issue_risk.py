@@ -1,11 +1,10 @@
 """The risk that an invoice goes out without its total, learned from the issuer's records."""
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold import statuses
-from billfold.learning.logistic import fit_logistic, with_chance
+from billfold.learning.logistic import StoredLogistic
 from billfold.operators.joins import attach_row, lookup
 from billfold.sources.warehouse import FolderWarehouse
 
@@ -29,7 +28,7 @@ class IssueRiskModel:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._tables = FolderWarehouse(spark, folder)
-        self._weights_path = f"{folder}/weights"
+        self._weights = StoredLogistic(f"{folder}/weights", _FEATURES)
 
     def train(self, records: DataFrame) -> None:
         """Learn ``has_issue`` from the records, replacing the stored model.
@@ -41,14 +40,12 @@ class IssueRiskModel:
         examples = lookup(records, vendors, "vendor_name").withColumn(
             "relative_risk", F.expr(f"risk_without_fold[{_FOLD}]")
         )
-        weights = fit_logistic(_with_features(examples), list(_FEATURES), "has_issue")
-        weights.write().overwrite().save(self._weights_path)
+        self._weights.fit(_with_features(examples), "has_issue")
 
     def score(self, invoices: DataFrame) -> DataFrame:
         """Add each invoice's ``risk``, from 0 to 1. An unseen vendor counts as average."""
         known = lookup(invoices, self._tables.read("vendors"), "vendor_name")
-        weights = LogisticRegressionModel.load(self._weights_path)
-        scored = with_chance(_with_features(known), weights, list(_FEATURES), "risk")
+        scored = self._weights.with_chance(_with_features(known), "risk")
         return scored.select(*invoices.columns, "risk")
 
 

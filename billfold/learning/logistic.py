@@ -5,7 +5,7 @@ read once however many iterations the fit takes, and the size of the fit depends
 not on the number of invoices.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,29 +17,33 @@ from billfold.sources.scratch import checkpoint
 _RIDGE = 1e-3
 
 
-def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> LogisticRegressionModel:
-    """Fit the chance of a boolean label. The same rows in any order give the same model."""
-    patterns = rows.groupBy(*features, label).count()
-    # One imagined example of either label keeps the fit defined when the rows lack one or both.
-    imagined = rows.sparkSession.range(2, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), len(features)).alias("values"),
-        F.col("id").cast("double").alias("label"),
-        F.lit(1).alias("count"),
-    )
-    observed = patterns.select(_values(features), F.expr(f"double({label}) AS label"), "count")
-    examples = observed.unionByName(imagined).repartition(1)
-    ordered = checkpoint(examples.sortWithinPartitions("values", "label", "count"))
-    learner = LogisticRegression(weightCol="count", regParam=_RIDGE, tol=1e-4)
-    return learner.fit(ordered.withColumn("features", array_to_vector("values")))
-
-
-def with_chance(
-    rows: DataFrame, model: LogisticRegressionModel, features: Sequence[str], name: str
-) -> DataFrame:
-    """Add the model's chance that each row's label is true."""
-    scored = model.transform(rows.withColumn("features", array_to_vector(_values(features))))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
-
-
-def _values(features: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(f'double({name})' for name in features)})").alias("values")
+class StoredLogistic:
+    """The chance of a boolean label given some feature columns, with its weights kept at a path."""
+
+    def __init__(self, path: str, features: Iterable[str]):
+        self._path, self._features = path, list(features)
+        self._model: LogisticRegressionModel | None = None
+
+    def fit(self, rows: DataFrame, label: str) -> None:
+        """Replace the stored weights. The same rows in any order give the same ones."""
+        patterns = rows.groupBy(*self._features, label).count()
+        observed = patterns.select(self._values(), F.col(label).cast("double"), "count")
+        # One imagined example of either label keeps the fit defined when the rows lack one or both.
+        imagined = rows.sparkSession.range(2, numPartitions=1).select(
+            F.array_repeat(F.lit(0.0), len(self._features)), F.col("id").cast("double"), F.lit(1)
+        )
+        examples = observed.union(imagined).toDF("values", "label", "count").repartition(1)
+        ordered = checkpoint(examples.sortWithinPartitions(*examples.columns))
+
+        learner = LogisticRegression(weightCol="count", regParam=_RIDGE, tol=1e-4)
+        self._model = learner.fit(ordered.withColumn("features", array_to_vector("values")))
+        self._model.write().overwrite().save(self._path)
+
+    def with_chance(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the chance that each row's label is true."""
+        model = self._model or LogisticRegressionModel.load(self._path)
+        scored = model.transform(rows.withColumn("features", array_to_vector(self._values())))
+        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+
+    def _values(self) -> Column:
+        return F.array(*(F.col(name).cast("double") for name in self._features))

@@ -110,7 +110,7 @@ class Context:
         return reduce(and_, conditions) if conditions else F.lit(True)
 
     def invoice_condition(self, star: Star) -> Column:
-        """The ``condition`` for a star's invoices, with date filters in a form that scans can use."""
+        """The ``condition`` for a star's invoices, with date filters that scans can use."""
         dates = self.on_table(DATE)
         if dates.keeps_blank:
             return self.condition()

@@ -66,7 +66,7 @@ def measure_query(
     return result.dropna(how="all", subset=outputs) if keys else result
 
 
-def filtered_lines(star: Star, filters: Mapping[str, Any]) -> DataFrame:
+def filtered_lines(star: Star, filters: Mapping[str, Any] | None) -> DataFrame:
     """The lines that pass the filters, each once however many of its invoices pass."""
     context = Context.of(filters=filters)
     lines = star.lines.where(context.on_table(LINE_ITEMS).condition())
@@ -76,18 +76,31 @@ def filtered_lines(star: Star, filters: Mapping[str, Any]) -> DataFrame:
 def detail_rows(
     star: Star, columns: Sequence[str], filters: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """The fact rows behind a report, repeats included: lines if a line column is asked for."""
+    """The fact rows behind a report, repeats included: lines if a line column is asked for.
+
+    A line appears once. Where the invoices that bear its number disagree, it shows null.
+    """
     context = Context.of(columns, filters)
     own, above = context.on_table(LINE_ITEMS), context.without_table(LINE_ITEMS)
-    if own.keys:
-        lines = star.lines.where(own.condition()).select("invoice_number", *own.key_values())
-        rows = _through_invoices(star, lines, above)
-    else:
+    if not own.keys:
         invoices = star.invoice_values("vendor_address", "customer_address", *above.attributes)
         rows = invoices.where(above.invoice_condition(star)).select(*above.key_values())
+        return rows.select(*_named_keys(context.keys))
+
+    rows = filtered_lines(star, filters).select("invoice_number", *own.key_values())
+    if above.keys:
+        invoices = star.invoice_values(*above.attributes).where(above.invoice_condition(star))
+        by_number = invoices.select("invoice_number", *above.key_values()).groupBy("invoice_number")
+        rows = lookup(rows, by_number.agg(*map(_only_value, above.key_names)), "invoice_number")
     return rows.select(*_named_keys(context.keys))
 
 
+def _only_value(column: str) -> Column:
+    """Aggregate: the value that all rows have, else null."""
+    is_shared = (F.min(column) == F.max(column)) & (F.count(column) == F.count("*"))
+    return F.when(is_shared, F.min(column)).alias(column)
+
+
 def _tallies(star: Star, chosen: list[Measure], context: Context, keep_emptied: bool) -> DataFrame:
     """One row per group, with its keys and all tallies."""
     tallies = tallies_of(chosen)

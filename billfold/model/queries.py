@@ -70,7 +70,7 @@ def model_invoice_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_line_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line with the date, parties and currency of each distinct invoice of its number."""
+    """Every line with its invoice's date, parties and currency, where these are unambiguous."""
     return detail_rows(LiveStar(spark, data_dir), LINE_EXPORT)
 
 

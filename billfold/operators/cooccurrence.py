@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from billfold.operators.joins import attach_row, join_groups
 from billfold.operators.keys import with_surrogate_id
-from billfold.sources.scratch import checkpoint
+from billfold.sources.scratch import materialise
 
 LARGE_BASKET = 128
 
@@ -29,12 +29,12 @@ def frequent_pairs(
     contents = rows.selectExpr(f"{basket} AS basket", f"{item} AS item").distinct()
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     frequent = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
-    items = checkpoint(with_surrogate_id(frequent, ["item"], "id"))
+    items = materialise(with_surrogate_id(frequent, ["item"], "id"))
 
     # Items can be long texts, so from here on only their ids are shuffled.
     entries = join_groups(contents, items.select("item", "id"), ["item"], "inner").drop("item")
     large = sizes.where(F.col("size") > large_basket)
-    entries = checkpoint(join_groups(entries, large, ["basket"]))
+    entries = materialise(join_groups(entries, large, ["basket"]))
 
     pairs = _count_pairs(entries, min_baskets, large_basket)
     for side in ("one", "other"):
@@ -61,7 +61,7 @@ def _count_pairs(entries: DataFrame, min_baskets: int, block_size: int) -> DataF
 
     # Spark applies this limit on the map side too, so a common item isn't sorted by one task.
     largest_first = Window.partitionBy("id").orderBy(F.desc("size"), "basket")
-    sitting_out = checkpoint(
+    sitting_out = materialise(
         in_large.withColumn("place", F.row_number().over(largest_first))
         .where(F.col("place") < min_baskets)
         .groupBy("id")
@@ -70,7 +70,7 @@ def _count_pairs(entries: DataFrame, min_baskets: int, block_size: int) -> DataF
     active = join_groups(entries, sitting_out, ["id"]).where(
         "array_contains(skipped, basket) IS NOT TRUE"
     )
-    pairs = checkpoint(_pair_up(active, block_size))
+    pairs = materialise(_pair_up(active, block_size))
 
     probes = pairs
     for side in ("one", "other"):

@@ -14,7 +14,7 @@ from billfold.plans.silver import conform_headers, conform_lines
 
 # Rows equal in these columns are copies. Among the headers of a number, the greatest is current.
 HEADER_IDENTITY = ("extracted_at", "file_name")
-LINE_IDENTITY = ("extracted_at", "line_number")
+LINE_IDENTITY = ("invoice_number", "extracted_at", "line_number")
 
 
 def current_headers(headers: DataFrame, *columns: str) -> DataFrame:
@@ -45,7 +45,7 @@ def current_lines(lines: DataFrame) -> DataFrame:
 def line_amounts(lines: DataFrame) -> DataFrame:
     """The identity and the conformed ``line_total`` of each numbered line. Works on streams too."""
     numbered = conform_lines(lines.where(is_filled("invoice_number")))
-    return numbered.select("invoice_number", *LINE_IDENTITY, "line_total")
+    return numbered.select(*LINE_IDENTITY, "line_total")
 
 
 def totals_by_run(amounts: DataFrame) -> DataFrame:

@@ -21,9 +21,8 @@ def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headers with typed values, party ids and quality flags."""
-    headers = read_headers(spark, data_dir)
-    vendors, customers = (silver.party_dimension(headers, party) for party in silver.PARTIES)
-    return silver.silver_invoices(headers, vendors, customers)
+    vendors, customers = map(LiveStar(spark, data_dir).dimension, silver.PARTIES)
+    return silver.silver_invoices(read_headers(spark, data_dir), vendors, customers)
 
 
 def silver_line_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ dimensions behind those are joined. Calendar attributes follow from the date and
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +15,12 @@ from billfold.functions.dates import CALENDAR_ATTRIBUTES, calendar_attribute
 from billfold.operators.joins import lookup
 from billfold.plans import gold, silver
 from billfold.plans.silver import Party
-from billfold.sources.tables import read_headers, read_lines
+from billfold.sources.scratch import materialise
+from billfold.sources.tables import read_headers, read_lines, table_bytes
 from billfold.sources.warehouse import Warehouse
 
+LARGE_HEADER_BYTES = 256 * 1024**2
+
 
 class Star(ABC):
     """Invoices with their vendors, customers and dates, and the line items below them."""
@@ -107,6 +111,7 @@ class LiveStar(Star):
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self._data_dir = data_dir
+        self._party_tables: dict[tuple, DataFrame] = {}
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -117,7 +122,7 @@ class LiveStar(Star):
         return gold.date_dimension(self._headers)
 
     def dimension(self, party: Party) -> DataFrame:
-        return silver.party_dimension(self._extracted, party)
+        return self._party_table(silver.party_dimension, party)
 
     @cached_property
     def _extracted(self) -> DataFrame:
@@ -134,15 +139,29 @@ class LiveStar(Star):
             if party.id in wanted:
                 rows = lookup(rows, self.dimension(party), party.name)
             elif party.address in wanted:
-                rows = lookup(rows, silver.party_entries(self._extracted, party), party.name)
+                rows = lookup(rows, self._party_table(silver.party_entries, party), party.name)
             elif "copies" in wanted:
-                rows = lookup(rows, self._repeated_names(party), party.name)
+                rows = lookup(rows, self._party_table(_repeated_names, party), party.name)
                 factors.append(f"coalesce({party.address}_count, 1)")
         if "copies" in wanted:
             rows = rows.selectExpr("*", f"{' * '.join(factors)} AS copies")
         return rows
 
-    def _repeated_names(self, party: Party) -> DataFrame:
-        addresses = f"{party.address}_count"
-        by_name = silver.party_entries(self._extracted, party).groupBy(party.name)
-        return by_name.agg(F.expr(f"count(*) AS {addresses}")).where(f"{addresses} > 1")
+    def _party_table(self, derive: Callable[..., DataFrame], party: Party) -> DataFrame:
+        """A table about a party, derived from the headers.
+
+        Spark takes an aggregate of large headers to be large too, and would shuffle them while it
+        finds out. Writing the table first lets it choose the join by the true size.
+        """
+        if (derive, party) not in self._party_tables:
+            table = derive(self._extracted, party)
+            if table_bytes(self.spark, self._data_dir, "extracted_invoices") > LARGE_HEADER_BYTES:
+                table = materialise(table)
+            self._party_tables[derive, party] = table
+        return self._party_tables[derive, party]
+
+
+def _repeated_names(headers: DataFrame, party: Party) -> DataFrame:
+    addresses = f"{party.address}_count"
+    by_name = silver.party_entries(headers, party).groupBy(party.name)
+    return by_name.agg(F.count("*").alias(addresses)).where(F.col(addresses) > 1)

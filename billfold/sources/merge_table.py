@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.operators.joins import join_groups
-from billfold.sources.filesystem import stored_bytes
 from billfold.sources.progress import ProgressNote
 from billfold.sources.schemas import Schema, ddl
 
@@ -27,10 +26,9 @@ BYTES_PER_BUCKET = 256 * 1024**2
 _SLOT_OF_FILE = re.compile(r"/slot=(\d+)/[^/]+$")
 
 
-def buckets_for(spark: SparkSession, source_path: str) -> int:
-    """A number of buckets that suits a table about as large as the files at a path."""
-    wanted = math.ceil(stored_bytes(spark, source_path) / BYTES_PER_BUCKET)
-    return min(max(wanted, 1), MAX_BUCKETS)
+def buckets_for(table_bytes: int) -> int:
+    """A number of buckets that suits a table of about this size."""
+    return min(max(math.ceil(table_bytes / BYTES_PER_BUCKET), 1), MAX_BUCKETS)
 
 
 def number_range() -> Column:

@@ -37,6 +37,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialise(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as a Parquet table.
+
+    Readers then take only the columns that they need, and the planner knows the true size, so it
+    broadcasts the rows if they are few without first shuffling the other side of a join.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the actions inside a block. Lineage stays, so lost blocks are rebuilt."""

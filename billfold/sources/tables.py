@@ -1,7 +1,12 @@
-"""Readers for a data folder, which holds each input table as ``<name>.parquet``."""
+"""Readers for a data folder.
+
+It holds each input table as ``<name>.parquet``, or as the ``bronze_<name>`` that the jobs write, so
+a warehouse folder serves as a data folder too.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billfold.sources.filesystem import exists, stored_bytes
 from billfold.sources.schemas import INPUT_TABLES, ddl, require_schema
 
 # Keeps a micro-batch to a workable size while a stream catches up with a backlog.
@@ -13,14 +18,27 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def find_table(spark: SparkSession, data_dir: str, table: str) -> str:
+    """The ``table_path``, unless the folder has only a bronze table of that name."""
+    plain, bronze = table_path(data_dir, table), f"{data_dir}/bronze_{table}"
+    return bronze if exists(spark, bronze) and not exists(spark, plain) else plain
+
+
+def table_bytes(spark: SparkSession, data_dir: str, table: str) -> int:
+    """The stored size of an input table."""
+    return stored_bytes(spark, find_table(spark, data_dir, table))
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table under its declared schema, which saves the job that would infer it."""
-    return spark.read.schema(ddl(INPUT_TABLES[table])).parquet(table_path(data_dir, table))
+    schema = INPUT_TABLES[table]
+    rows = spark.read.schema(ddl(schema)).parquet(find_table(spark, data_dir, table))
+    return rows.selectExpr(*schema)
 
 
 def read_checked_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table, after checking the schema in its files against the declared one."""
-    stored = spark.read.parquet(table_path(data_dir, table))
+    stored = spark.read.parquet(find_table(spark, data_dir, table))
     return require_schema(stored, INPUT_TABLES[table], table)
 
 
@@ -44,10 +62,11 @@ def stream_table(
 ) -> DataFrame:
     """An input table as a stream of the files that arrive in it, however old their timestamps."""
     # A file stream refuses the plain path of a single file, but takes it as a pattern.
-    pattern = table_path(data_dir, f"{{{table}}}")
+    folder, _, name = find_table(spark, data_dir, table).rpartition("/")
     return (
         spark.readStream.schema(ddl(INPUT_TABLES[table]))
         .option("maxBytesPerTrigger", batch_bytes)
         .option("maxFileAge", "36500d")
-        .parquet(pattern)
+        .option("recursiveFileLookup", True)
+        .parquet(f"{folder}/{{{name}}}")
     )

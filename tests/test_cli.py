@@ -33,7 +33,8 @@ def test_stage_by_stage(run, given, tmp_path):
 
 
 def test_a_named_query_can_be_saved(run, spark, given, tmp_path):
-    run("query", "spend_by_vendor", given(extracted_invoices=[header()]), "--save", tmp_path / "out")
+    data_dir = given(extracted_invoices=[header()])
+    run("query", "spend_by_vendor", data_dir, "--save", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out")).collect() == [("Alder Tools", 110, 0.00011)]
 
 

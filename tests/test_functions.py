@@ -17,7 +17,8 @@ from tests.comparison import cents, stored_amount
 def evaluate(spark):
     def evaluate(expression, schema: str, rows) -> list:
         rows = [row if isinstance(row, tuple) else (row,) for row in rows]
-        return [value for (value,) in spark.createDataFrame(rows, schema).select(expression).collect()]
+        values = spark.createDataFrame(rows, schema).select(expression)
+        return [value for (value,) in values.collect()]
 
     return evaluate
 
@@ -55,7 +56,8 @@ def test_floor_division_is_exact_on_both_sides_of_the_64_bit_limit(evaluate):
     pairs = [(sign * a, b) for a in sizes for sign in (1, -1) for b in sizes if b]
     quotient = money.floor_divide(F.col("a"), F.col("b"))
     rows = [(Decimal(a), Decimal(b)) for a, b in pairs]
-    assert evaluate(quotient, "a decimal(38,0), b decimal(31,0)", rows) == [a // b for a, b in pairs]
+    quotients = evaluate(quotient, "a decimal(38,0), b decimal(31,0)", rows)
+    assert quotients == [a // b for a, b in pairs]
 
 
 def test_dates_are_read_year_first_or_not_at_all(evaluate):

@@ -9,17 +9,9 @@ from billfold.incremental.readings import LatestInvoices, LatestLines
 from billfold.sources.progress import ProgressNote
 from billfold.sources.tables import read_headers, read_table
 from tests.builders import header, utc
-from tests.comparison import assert_matches_definition, assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_definition, assert_same_rows
 from tests.failures import stopped_at
 
-DIMENSION_STATES = """
-WITH loads AS (SELECT *, year(timezone('UTC', extracted_at))::INTEGER AS year FROM extracted_invoices)
-SELECT load_year, vendor_name, vendor_address, min(year) AS first_year
-FROM loads JOIN (SELECT DISTINCT year AS load_year FROM loads) ON year <= load_year
-WHERE vendor_name IS NOT NULL
-GROUP BY ALL
-"""
-
 
 @pytest.mark.parametrize(
     ("kind", "source", "definition"),
@@ -53,7 +45,7 @@ def test_batches_may_be_reversed_stopped_and_repeated(
 
 def test_the_vendor_dimension_grows_and_keeps_its_ids(spark, any_dir, tmp_path):
     states = queries.extend_vendor_dimension(spark, any_dir, str(tmp_path))
-    assert_matches_sql(states.drop("vendor_id"), any_dir, DIMENSION_STATES)
+    assert_matches_definition(states.drop("vendor_id"), any_dir, "vendor_entries_by_load")
 
     rows = states.collect()
     assigned = {((row.vendor_name, row.vendor_address), row.vendor_id) for row in rows}

@@ -6,6 +6,7 @@ from unittest.mock import patch
 
 import pytest
 
+from billfold.audits.queries import extraction_field_accuracy
 from billfold.documents import queries as documents
 from billfold.jobs import build, end_to_end, extract, issue, queries
 from billfold.plans import integrity
@@ -14,6 +15,7 @@ from billfold.plans.star import StoredStar
 from billfold.sources.schemas import BRONZE_LINE_ITEMS, EXTRACTED_INVOICES, INVOICE_METADATA
 from billfold.sources.tables import read_headers, read_lines, read_table, table_path
 from billfold.sources.warehouse import CatalogWarehouse, FolderWarehouse
+from billfold.streaming.queries import stream_header_line_match
 from tests import awkward
 from tests.builders import draft, header, invoice_bytes, item, landed, line
 from tests.comparison import assert_matches_definition, assert_same_rows
@@ -95,6 +97,14 @@ def test_a_rebuild_leaves_exactly_the_layers_of_its_input(
     assert links.where("relationship LIKE 'invoice%' AND unmatched + ambiguous > 0").isEmpty()
 
 
+def test_a_fact_that_has_lost_its_dimension_rows_is_noticed(spark, given, open_warehouse):
+    warehouse = open_warehouse()
+    queries.build_silver_and_gold(spark, given(extracted_invoices=[header()]), warehouse.location)
+    warehouse.overwrite("gold_dim_customer", warehouse.read("silver_customers").limit(0))
+    with pytest.raises(build.DanglingIdError):
+        build.check_ids(warehouse)
+
+
 @pytest.mark.parametrize("table_format", ["parquet", "orc"])
 def test_catalog_tables_can_be_queried_with_sql(spark, given, table_format):
     folder = given(extracted_invoices=[header()], extracted_line_items=[line("INV-1", 1)])
@@ -109,12 +119,18 @@ def test_catalog_tables_can_be_queried_with_sql(spark, given, table_format):
     assert spend.collect() == [("Alder Tools", 110)]
 
 
-def test_drafts_become_a_report(spark, given, tmp_path, open_warehouse):
+def test_drafts_become_a_report_and_pass_the_audit(spark, given, tmp_path, open_warehouse):
     drafts = [draft("INV-1"), draft("INV-2", line_items=[item()] * 2, has_issue=True)]
     folder = str(tmp_path / "issued")
     table = read_table(spark, given(invoice_drafts=drafts), "invoice_drafts")
     issue.issue_documents(table, folder, open_warehouse())
-    assert end_to_end.run(folder, open_warehouse()).collect() == [("Alder Tools", 2, 1, 110, 3, 300)]
+    report = end_to_end.run(folder, open_warehouse())
+    assert report.collect() == [("Alder Tools", 2, 1, 110, 3, 300)]
+
+    as_data_dir = open_warehouse().location
+    assert {row.accuracy for row in extraction_field_accuracy(spark, as_data_dir).collect()} == {1}
+    matched = stream_header_line_match(spark, as_data_dir)
+    assert [row.line_sum for row in sorted(matched.collect())] == [100, 200]
 
 
 @pytest.mark.parametrize(("stopped_write", "writes_left"), [(2, 11), (5, 9), (9, 5)])

@@ -7,13 +7,8 @@ from billfold.sources.schemas import EXTRACTED_LINE_ITEMS, SchemaMismatchError,
 from billfold.sources.tables import read_lines
 from tests import awkward
 from tests.builders import header, line
-from tests.comparison import assert_matches_definition, assert_matches_sql
+from tests.comparison import assert_matches_definition
 
-PARTY_COLUMNS = "vendor_name, vendor_address, customer_name, customer_address"
-SHARED_COLUMNS = (
-    "invoice_number, subtotal, tax_amount, total_amount, currency, extraction_confidence, "
-    "extraction_status, is_total_missing, is_extraction_failed"
-)
 DIMENSIONS = {"vendor": queries.silver_vendors, "customer": queries.silver_customers}
 
 
@@ -30,34 +25,26 @@ def test_ids_depend_neither_on_row_order_nor_on_files(spark, awkward_dir, given)
     given(extracted_invoices=headers[::2])
     reordered = given(extracted_invoices=headers[1::2])
     for dimension in DIMENSIONS.values():
-        one, other = (set(dimension(spark, folder).collect()) for folder in (awkward_dir, reordered))
-        assert one == other
+        one, other = (dimension(spark, folder).collect() for folder in (awkward_dir, reordered))
+        assert set(one) == set(other)
 
 
-def with_parties(spark, data_dir, invoices):
-    """Follow the ids into the dimensions. A name that the rows bring along has to agree too."""
+@pytest.mark.parametrize(
+    ("query", "definition"),
+    [
+        (queries.silver_invoices, "silver_invoices_by_party"),
+        (queries.gold_fact_invoices, "invoice_fact_by_party"),
+    ],
+)
+def test_invoices_lead_to_their_parties_by_id(spark, any_dir, query, definition):
+    invoices = query(spark, any_dir)
+    number, day, *others = (c for c in invoices.columns if not c.startswith(tuple(DIMENSIONS)))
     for dimension in DIMENSIONS.values():
-        entries = dimension(spark, data_dir)
-        keys = [name for name in entries.columns if name in invoices.columns]
-        invoices = invoices.join(entries, keys, "left")
-    return invoices
-
-
-def test_silver_invoices(spark, any_dir):
-    columns = f"{PARTY_COLUMNS}, {SHARED_COLUMNS}, invoice_date"
-    invoices = with_parties(spark, any_dir, queries.silver_invoices(spark, any_dir))
-    assert_matches_sql(
-        invoices.select(*columns.split(", "), "processed_at"),
-        any_dir,
-        f"-- uses: star_invoices\nSELECT {columns}, extracted_at AS processed_at FROM star_invoices",
-    )
-
-
-def test_invoice_fact(spark, any_dir):
-    columns = f"{PARTY_COLUMNS}, {SHARED_COLUMNS}, date_key, data_quality_status"
-    invoices = with_parties(spark, any_dir, queries.gold_fact_invoices(spark, any_dir))
-    statement = f"-- uses: star_invoices\nSELECT {columns} FROM star_invoices"
-    assert_matches_sql(invoices.select(*columns.split(", ")), any_dir, statement)
+        entries = dimension(spark, any_dir)
+        shared = [name for name in entries.columns if name in invoices.columns]
+        invoices = invoices.join(entries, shared, "left")
+    parties = [f"{role}_{field}" for role in DIMENSIONS for field in ("name", "address")]
+    assert_matches_definition(invoices.select(number, day, *parties, *others), any_dir, definition)
 
 
 def test_a_name_with_two_addresses_doubles_its_invoices_and_is_reported(spark, given):
@@ -76,7 +63,8 @@ def test_a_line_may_be_off_by_one_cent(spark, given):
         line("INV-1", number, quantity=3.0, unit_price=1.0, line_total=total)
         for number, total in enumerate(totals)
     ]
-    conformed = sorted(queries.silver_line_items(spark, given(extracted_line_items=lines)).collect())
+    folder = given(extracted_line_items=lines)
+    conformed = sorted(queries.silver_line_items(spark, folder).collect())
     assert [row.has_calculation_mismatch for row in conformed] == [False, True, False, True]
 
 

@@ -14,43 +14,16 @@ from billfold.learning.segments import FEATURES
 from billfold.sources.tables import read_headers, read_metadata
 from tests import awkward
 from tests.builders import header, line
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_definition, assert_same_rows
 
-# What each job has to return, apart from the columns that it learns.
+# The definition of what each job returns, apart from the columns that it learns.
 FIXED_COLUMNS = {
-    queries.learn_extraction_confidence: """-- uses: current_headers, reconcile_with_metadata
-        SELECT invoice_number, finding IS NULL AS is_right
-        FROM current_headers LEFT JOIN reconcile_with_metadata USING (invoice_number)
-        WHERE extracted_at >= TIMESTAMPTZ '2025-10-01 00:00:00+00'
-    """,
-    queries.learn_issue_risk: """
-        SELECT invoice_number, has_issue FROM invoice_metadata WHERE invoice_date >= '2025-10-01'
-    """,
-    queries.forecast_daily_spend: """-- uses: gold_dim_date, star_invoices
-        WITH days AS (
-            SELECT date_key, coalesce(sum(total_amount), 0)::DECIMAL(28, 2) AS actual_spend,
-                   row_number() OVER (ORDER BY date_key DESC) AS age
-            FROM gold_dim_date LEFT JOIN star_invoices USING (date_key) GROUP BY date_key
-        )
-        SELECT date_key, actual_spend,
-               (SELECT avg(actual_spend) FROM days WHERE age BETWEEN 29 AND 56) AS baseline_spend
-        FROM days WHERE age <= 28 AND (SELECT count(*) FROM days) >= 56
-    """,
-    queries.segment_vendors: """-- uses: star_invoices
-        SELECT vendor_name, ln(count(*)) AS log_count, ln(avg(total_amount)) AS log_amount,
-               avg(has_issues::INTEGER) AS issue_share
-        FROM star_invoices WHERE vendor_name IS NOT NULL
-        GROUP BY ALL HAVING count(*) >= 5 AND avg(total_amount) > 0
-    """,
-    queries.invoice_anomaly_scores: """-- uses: current_headers
-        SELECT invoice_number, vendor_name, customer_name, invoice_date, currency, total_amount
-        FROM current_headers
-    """,
-    queries.learn_spend_categories: """-- uses: silver_line_items
-        SELECT description, count(*) AS line_item_count,
-               sum(line_total)::DECIMAL(28, 2) AS total_line_item_spend
-        FROM silver_line_items GROUP BY ALL
-    """,
+    queries.learn_extraction_confidence: "held_out_headers",
+    queries.learn_issue_risk: "held_out_records",
+    queries.forecast_daily_spend: "held_out_days",
+    queries.segment_vendors: "vendor_features",
+    queries.invoice_anomaly_scores: "queued_invoices",
+    queries.learn_spend_categories: "description_totals",
 }
 LEARNED = ("confidence", "risk", "forecast_spend", "segment", "category", "_score", "review_rank")
 
@@ -59,7 +32,7 @@ LEARNED = ("confidence", "risk", "forecast_spend", "segment", "category", "_scor
 def test_every_row_gets_a_finite_value(spark, any_dir, query):
     result = query(spark, any_dir).drop("main_reason")
     learned = [name for name in result.columns if name.endswith(LEARNED)]
-    assert_matches_sql(result.drop(*learned), any_dir, FIXED_COLUMNS[query])
+    assert_matches_definition(result.drop(*learned), any_dir, FIXED_COLUMNS[query])
     values = [value for row in result.select(*learned).collect() for value in row]
     assert all(isinstance(value, str) or math.isfinite(value) for value in values)
 
@@ -93,7 +66,7 @@ def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
 def test_risk_ranks_as_well_as_vendor_history_and_needs_no_totals(spark, realistic_dir, tmp_path):
     records = read_metadata(spark, realistic_dir)
     scored = queries.learn_issue_risk(spark, realistic_dir, str(tmp_path))
-    scored = scored.join(records.select("invoice_number", "vendor_name"), "invoice_number").toPandas()
+    scored = scored.join(records.drop("has_issue"), "invoice_number").toPandas()
     past = records.where("invoice_date < '2025-10-01'").toPandas()
     overall, by_vendor = past.has_issue.mean(), past.groupby("vendor_name").has_issue.mean()
 

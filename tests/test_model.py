@@ -116,7 +116,8 @@ def test_names_that_the_model_does_not_expose_are_refused(star, question):
 
 def test_every_column_can_be_grouped_by(star):
     rows = measure_query(star, list(MEASURES), list(COLUMNS)).collect()
-    assert sorted((row.line_number, row.invoice_count) for row in rows) == [(1, 1), (2, 1), (3, None)]
+    counts = sorted((row.line_number, row.invoice_count) for row in rows)
+    assert counts == [(1, 1), (2, 1), (3, None)]
 
 
 def test_saved_questions_get_the_same_answers_from_stored_tables(spark, awkward_dir, stored_star):

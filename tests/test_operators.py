@@ -148,7 +148,9 @@ def test_frequent_pairs_are_exact_however_large_baskets_are_handled(spark, large
     alone = Counter(item for items in contents for item in items)
     shared = Counter(pair for items in contents for pair in combinations(items, 2))
     expected = [
-        (a, b, both, alone[a], alone[b], len(baskets)) for (a, b), both in shared.items() if both > 2
+        (a, b, both, alone[a], alone[b], len(baskets))
+        for (a, b), both in shared.items()
+        if both >= 3
     ]
     assert_same_rows(frequent_pairs(table, "number", "good", 3, large_basket).collect(), expected)
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from billfold.catalogue import all_queries
 from billfold.operators.joins import lookup
+from billfold.plans import star
+from tests.comparison import assert_matches_definition
 
 QUERIES = all_queries()
 READ_ONLY = [name for name, f in QUERIES.items() if "output" not in inspect.signature(f).parameters]
@@ -56,14 +58,25 @@ def test_documents_are_filtered_at_the_scan_and_parsed_once_without_a_shuffle(
 
 
 def test_a_report_reads_only_the_columns_that_it_needs(spark, small_dir, plan):
-    scans = re.findall("ReadSchema: struct<(.*)>", plan(QUERIES["spend_by_vendor"](spark, small_dir)))
-    assert sorted(scans) == [
+    text = plan(QUERIES["spend_by_vendor"](spark, small_dir))
+    assert sorted(re.findall("ReadSchema: struct<(.*)>", text)) == [
         "customer_name:string,customer_address:string",
         "vendor_name:string,customer_name:string,total:double",
         "vendor_name:string,vendor_address:string",
     ]
 
 
+@pytest.mark.parametrize("name", ["spend_by_vendor", "grouped_measure_query"])
+def test_large_headers_are_joined_to_party_tables_of_known_size(
+    spark, medium_dir, plan, settings, monkeypatch, name
+):
+    monkeypatch.setattr(star, "LARGE_HEADER_BYTES", 0)
+    settings({"autoBroadcastJoinThreshold": "10k"})
+    report = QUERIES[name](spark, medium_dir)
+    assert not re.search(r"SortMergeJoin.*_name", plan(report, "simple"))
+    assert_matches_definition(report, medium_dir, name)
+
+
 def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, plan, settings):
     settings(
         {

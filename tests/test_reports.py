@@ -9,18 +9,12 @@ from billfold.audits.queries import audit_sample
 from billfold.reports import queries
 from tests import awkward
 from tests.builders import header, line
-from tests.comparison import assert_matches_sql, assert_same_rows, defined_rows, grouped
-
-TAXED_LINES = """
--- uses: current_headers, current_lines
-SELECT invoice_number, line_number, description, line_total, tax_amount
-FROM current_lines JOIN current_headers USING (invoice_number)
-"""
+from tests.comparison import assert_matches_definition, assert_same_rows, defined_rows, grouped
 
 
 def assert_tax_is_spread_exactly(spark, data_dir: str) -> None:
     allocated = queries.allocate_tax_to_lines(spark, data_dir)
-    assert_matches_sql(allocated.drop("allocated_tax"), data_dir, TAXED_LINES)
+    assert_matches_definition(allocated.drop("allocated_tax"), data_dir, "taxed_lines")
     assert dict(allocated.dtypes)["allocated_tax"] == "decimal(28,2)"
 
     for lines in grouped(allocated.collect(), lambda row: row.invoice_number).values():
@@ -41,8 +35,8 @@ def test_tax_is_spread_to_the_cent(spark, any_dir):
 
 def test_tax_is_spread_over_an_invoice_that_spans_many_tasks(spark, given):
     lines = [line("INV-1", 9 * n, line_total=(n % 23 - 5) / 100) for n in range(10_000)]
-    headers = [header(tax_amount=-77.77)]
-    assert_tax_is_spread_exactly(spark, given(extracted_invoices=headers, extracted_line_items=lines))
+    folder = given(extracted_invoices=[header(tax_amount=-77.77)], extracted_line_items=lines)
+    assert_tax_is_spread_exactly(spark, folder)
 
 
 def test_odd_cents_and_samples_ignore_row_order(spark, awkward_dir, given):

@@ -1,4 +1,4 @@
-"""Streams end up like the batch definitions, however their input is split and wherever they stop."""
+"""Streams end up like the batch definitions, however they are split and wherever they stop."""
 
 from datetime import timedelta
 
@@ -12,7 +12,7 @@ from billfold.streaming.documents import DocumentExtraction
 from billfold.streaming.matching import HeaderLineMatch
 from billfold.streaming.totals import ExtractionHealth, VendorMonthSpend
 from tests import awkward
-from tests.builders import RUN, header, line
+from tests.builders import RUN, header, invoice_bytes, landed, line
 from tests.comparison import assert_matches_definition
 from tests.failures import stopped_at
 
@@ -76,6 +76,15 @@ def test_lines_may_come_before_or_after_their_header(spark, given, tmp_path):
     assert after(extracted_line_items=[line("INV-1", 1), *later]) == [(2, 200)]
 
 
+def test_one_stream_can_feed_the_next(spark, given, tmp_path):
+    bronze, totals = str(tmp_path / "bronze"), str(tmp_path / "totals")
+    for count, number in enumerate(("INV-1", "INV-2"), start=1):
+        folder = given(invoice_files=[landed(f"{number}.pdf", invoice_bytes(number))])
+        queries.stream_extract_documents(spark, folder, bronze)
+        (month,) = queries.stream_vendor_month_spend(spark, bronze, totals).collect()
+        assert (month.invoice_count, month.total_spend) == (count, 110 * count)
+
+
 def test_a_running_stream_takes_files_as_they_arrive(spark, given, tmp_path):
     job = VendorMonthSpend(spark, str(tmp_path / "job"))
     running = job.start(stream_table(spark, given(), HEADERS), interval="1 second")
