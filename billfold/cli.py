@@ -6,6 +6,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException, DateTimeException, NumberFormatException
 from pyspark.sql import DataFrame, SparkSession
 
 from billfold.catalogue import all_queries
@@ -20,6 +21,17 @@ from billfold.sources.warehouse import CatalogWarehouse, FolderWarehouse, Wareho
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+# What a wrong name, value or path on the command line leads to.
+_USAGE_ERRORS = (
+    argparse.ArgumentTypeError,
+    UnknownNameError,
+    SchemaMismatchError,
+    FileNotFoundError,
+    AnalysisException,
+    DateTimeException,
+    NumberFormatException,
+)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, then show its result or save it."""
@@ -28,13 +40,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("billfold").setLevel(logging.INFO)
     try:
-        result = options.command(build_session(options.master), options)
-    except (UnknownNameError, SchemaMismatchError, argparse.ArgumentTypeError) as error:
-        parser.error(str(error))
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(options.rows, truncate=60)
+        result = options.command(build_session(options.master, dict(options.conf)), options)
+        if options.save:
+            result.write.parquet(options.save)
+        else:
+            result.show(options.rows, truncate=60)
+    except _USAGE_ERRORS as error:
+        parser.error(str(error).splitlines()[0])
 
 
 def _issue(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -92,28 +104,35 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
 
 def _filters(options: argparse.Namespace) -> dict[str, list[str]]:
     filters = defaultdict(list)
-    for condition in options.where:
-        column, equals, value = condition.partition("=")
-        if not equals:
-            raise argparse.ArgumentTypeError(f"--where takes COLUMN=VALUE, not {condition!r}")
+    for column, value in options.where:
         filters[column].append(value)
     return filters
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} has no '='")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
+    pairs = {"action": "append", "default": [], "type": _pair}
+
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    common.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **pairs)
     common.add_argument("--rows", type=int, default=20, help="rows of the result to show")
     common.add_argument("--save", metavar="PATH", help="write the whole result to a new folder")
 
     stored = argparse.ArgumentParser(add_help=False)
     place = stored.add_mutually_exclusive_group(required=True)
     place.add_argument("--warehouse", metavar="FOLDER", help="keep tables in this folder")
-    place.add_argument("--database", help="keep tables in this catalog database")
+    place.add_argument("--database", help="keep tables in this database of a lasting catalog")
     stored.add_argument("--format", default="parquet", help="format of the tables")
 
     filtered = argparse.ArgumentParser(add_help=False)
-    filtered.add_argument("--where", action="append", default=[], metavar="COLUMN=VALUE")
+    filtered.add_argument("--where", metavar="COLUMN=VALUE", help="a value to keep", **pairs)
 
     parser = argparse.ArgumentParser(prog="billfold", description=__doc__)
     commands = parser.add_subparsers(required=True)

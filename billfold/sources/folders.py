@@ -18,13 +18,14 @@ from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billfold.operators.partitions import spread
-from billfold.sources.filesystem import make_folder, qualified_uri
+from billfold.sources.filesystem import exists, make_folder, qualified_uri
+from billfold.sources.scratch import materialise
 
 Batches = Iterator[pa.RecordBatch]
 
 _NAMES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 128
+_FILES_PER_TASK = 50_000
 
 
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
@@ -32,11 +33,13 @@ def _arrow_uri(spark: SparkSession, folder: str) -> str:
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of every file directly in a folder.
+    """The ``file_name`` of every file that is directly in a folder at this moment.
 
-    A directory can only be listed from start to end, so one task does it and passes the names on
-    in batches.
+    A directory can only be listed from start to end, so one task does it. The names are stored, so
+    that work redone after a lost executor sees the same files even if more have landed.
     """
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}.")
     uri = _arrow_uri(spark, folder)
 
     def list_names(_: Batches) -> Batches:
@@ -49,7 +52,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batched(names, _NAMES_PER_BATCH):
             yield pa.record_batch({"file_name": pa.array(batch, pa.string())})
 
-    return spark.range(1, numPartitions=1).mapInArrow(list_names, "file_name string")
+    return materialise(spark.range(1, numPartitions=1).mapInArrow(list_names, "file_name string"))
 
 
 def read_files(names: DataFrame, folder: str) -> DataFrame:
@@ -69,7 +72,9 @@ def read_files(names: DataFrame, folder: str) -> DataFrame:
                 contents = pa.array(map(content, group), pa.binary())
                 yield pa.record_batch({"file_name": pa.array(group), "content": contents})
 
-    shuffled = spread(names.select("file_name"), "file_name")
+    # The count is explicit because Spark would size the partitions by the names, not the files.
+    tasks = max(spark.sparkContext.defaultParallelism, names.count() // _FILES_PER_TASK)
+    shuffled = names.select("file_name").repartition(tasks, "file_name")
     return shuffled.mapInArrow(read_contents, "file_name string, content binary")
 
 

@@ -12,10 +12,19 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from billfold.session import with_settings
+
 
 class StreamingJob(ABC):
     """A stream with its checkpoint and its tables in one folder; reuse the folder to resume."""
 
+    # A stream keeps a copy of the session's settings, so these apply to it alone. They let cached
+    # rows be written as few files, and let Parquet skip row groups by time.
+    settings = {
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    }
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -23,14 +32,15 @@ class StreamingJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run every ``interval``, such as ``"5 minutes"``, or without one until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.changes(*streams)
             .writeStream.outputMode("update")
             .foreachBatch(self.write_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with with_settings(self.spark, self.settings):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived, stop, and return the stored result."""

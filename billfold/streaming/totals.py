@@ -76,9 +76,11 @@ class VendorMonthSpend(StoredTotals):
 class ExtractionHealth(StoredTotals):
     """Extraction outcomes over seven-day spans of extraction time, one from each UTC midnight.
 
-    Spark holds one row of state per span, and hands over the changed spans with their new figures.
+    Spark holds one row of state per span, which a few partitions suffice for at any volume, and
+    hands over the changed spans with their new figures.
     """
 
+    settings = StoredTotals.settings | {"spark.sql.shuffle.partitions": "4"}
     keys = ("span_start",)
     schema = {
         "span_start": "date",

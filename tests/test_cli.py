@@ -10,7 +10,7 @@ from tests.builders import draft, header
 @pytest.fixture
 def run(spark, capsys, monkeypatch):
     """Runs a command on the tests' session and returns what it printed, without spaces."""
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
     def run(*arguments) -> str:
         cli.main(list(map(str, arguments)))
@@ -44,6 +44,8 @@ def test_a_named_query_can_be_saved(run, spark, given, tmp_path):
         (["ask", "Spend", "--warehouse", "w"], "Unknown measure 'Spend'"),
         (["ask", "Total_Spend", "--where", "EUR", "--warehouse", "w"], "COLUMN=VALUE"),
         (["query", "spend_by_vendor", "data", "--output", "o"], "stores nothing"),
+        (["query", "spend_by_vendor", "nowhere"], "Path does not exist"),
+        (["extract", "nowhere", "--warehouse", "w"], "There is no folder nowhere"),
     ],
 )
 def test_mistakes_are_explained(run, capsys, arguments, message):

@@ -3,6 +3,7 @@
 import inspect
 import re
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from billfold.catalogue import all_queries
 from billfold.operators.joins import lookup
 from billfold.plans import star
+from billfold.session import with_settings
 from tests.comparison import assert_matches_definition
 
 QUERIES = all_queries()
@@ -29,16 +31,10 @@ def plan(capsys):
 @pytest.fixture
 def settings(spark) -> Iterator:
     """Changes SQL settings for one test."""
-    changed = set()
-
-    def change(values: dict[str, str]) -> None:
-        for key, value in values.items():
-            spark.conf.set(f"spark.sql.{key}", value)
-        changed.update(values)
-
-    yield change
-    for key in changed:
-        spark.conf.unset(f"spark.sql.{key}")
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(
+            with_settings(spark, {f"spark.sql.{key}": value for key, value in values.items()})
+        )
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
