@@ -10,9 +10,10 @@ from billfold.plans.current import current_headers
 
 _SAME_BILL = ("vendor_name", "customer_name", "currency", "total_amount")
 
-_RUNNING_NUMBER = r"\AINV-([0-9]{1,18})\z"
-_NUMBER_BITS = 60
-_BLOCK_BITS = 20
+_RUNNING_NUMBER = r"\AINV-[0-9]{1,18}\z"
+
+# Ever larger blocks of numbers, as powers of two. The last holds all numbers of 18 digits.
+_BLOCK_BITS = (12, 28, 44, 60)
 
 
 def double_billing(headers: DataFrame, within_days: int = 14) -> DataFrame:
@@ -26,9 +27,11 @@ def double_billing(headers: DataFrame, within_days: int = 14) -> DataFrame:
         & is_filled("customer_name")
         & F.expr("invoice_date IS NOT NULL AND total_amount > 0")
     )
-    repeated = bills.groupBy(*_SAME_BILL).count().where("count > 1").drop("count")
+    # Most bills are the only one of their kind, and needn't be sorted.
+    hashed = bills.withColumn("kind", F.xxhash64(*_SAME_BILL))
+    repeated = hashed.groupBy("kind").count().where("count > 1").drop("count")
     order = ["invoice_date", "invoice_number"]
-    sliced = range_slices(join_groups(bills, repeated, _SAME_BILL, "inner"), [*_SAME_BILL, *order])
+    sliced = range_slices(join_groups(hashed, repeated, ["kind"], "inner"), [*_SAME_BILL, *order])
 
     bill = F.struct(*order)
     linked = with_earlier_max(sliced, _SAME_BILL, order, previous=bill).selectExpr(
@@ -49,18 +52,16 @@ def double_billing(headers: DataFrame, within_days: int = 14) -> DataFrame:
 def number_gaps(headers: DataFrame) -> DataFrame:
     """The stretches of ``INV-`` numbers that are absent between the smallest and the greatest.
 
-    Gaps are found inside blocks of 2**20 numbers. Each block then shrinks to its first and last
-    number and the search repeats over blocks of blocks, so no window ever sorts more than 2**20
+    Gaps are found inside small blocks of numbers. Each block then shrinks to its first and last
+    number and the search repeats over blocks of blocks, so no window ever sorts more than 2**16
     rows, however the numbers are spread.
     """
-    number = F.regexp_extract("invoice_number", _RUNNING_NUMBER, 1).try_cast("bigint")
-    numbers = headers.where(F.col("invoice_number").rlike(_RUNNING_NUMBER)).select(
-        number.alias("low")
-    )
-    spans = numbers.distinct().selectExpr("low", "low AS high")
+    numbered = headers.where(F.col("invoice_number").rlike(_RUNNING_NUMBER))
+    number = F.substring_index("invoice_number", "-", -1).try_cast("bigint")
+    spans = numbered.select(number.alias("low")).distinct().withColumn("high", F.col("low"))
 
     gaps = []
-    for bits in range(_BLOCK_BITS, _NUMBER_BITS + 1, _BLOCK_BITS):
+    for bits in _BLOCK_BITS:
         blocks = spans.withColumn("block", F.shiftright("low", bits))
         below = F.lag("high").over(Window.partitionBy("block").orderBy("low"))
         gaps.append(blocks.select(below.alias("below"), "low").where("low - below > 1"))

@@ -7,12 +7,11 @@ mostly against all invoices, so being new doesn't make an invoice suspicious.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billfold.functions.text import is_filled
 from billfold.operators.joins import attach_row, join_groups, lookup
-from billfold.operators.ordered import range_slices, with_running_sums
 from billfold.plans.current import current_headers, current_lines
 from billfold.sources.scratch import materialise
 
@@ -30,7 +29,8 @@ def review_queue(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Every current invoice with its ``review_rank``, ``anomaly_score`` and ``main_reason``.
 
     An aspect's score is how many standard deviations more surprising than average the invoice is,
-    and 0 if it is ordinary or can't be judged. The anomaly score is the length of the four.
+    and 0 if it is ordinary or can't be judged. The anomaly score is the length of the four, and
+    invoices with equal scores share a rank.
     """
     invoices = materialise(current_headers(headers, *_DETAILS)).withColumns(
         {"size": F.log1p(F.abs("total_amount")), "weekday": F.weekday("invoice_date")}
@@ -40,11 +40,22 @@ def review_queue(headers: DataFrame, lines: DataFrame) -> DataFrame:
     judged = _with_header_surprises(invoices).join(goods, "invoice_number", "left")
 
     scored = _score(materialise(judged))
-    order = [F.desc("anomaly_score"), F.asc("invoice_number")]
-    ranked = with_running_sums(range_slices(scored, order), [], order, review_rank=F.lit(1))
+    ranked = lookup(scored, materialise(_ranks(scored)), "anomaly_score")
     return ranked.select("review_rank", *scored.columns)
 
 
+def _ranks(scored: DataFrame) -> DataFrame:
+    """The rank of each distinct score, so that the invoices themselves are never sorted.
+
+    Scores are standardised and have three decimals: a trillion invoices can't have more than about
+    two million different ones.
+    """
+    higher = Window.orderBy(F.desc("anomaly_score")).rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
+    scores = scored.groupBy("anomaly_score").count()
+    return scores.select("anomaly_score", rank.alias("review_rank"))
+
+
 def _short_key(column: str) -> Column:
     """A hash that stands in for a text in the shuffles; null if there is no text."""
     return F.when(is_filled(column), F.xxhash64(F.lit(column), column))
@@ -136,10 +147,10 @@ def _score(surprises: DataFrame) -> DataFrame:
 
     def standardised(name: str) -> Column:
         excess = F.try_divide(F.col(name) - F.col(f"{name}_mean"), f"{name}_spread")
-        return _to_millionths(F.greatest(excess, F.lit(0.0))).alias(f"{name}_score")
+        return _to_thousandths(F.greatest(excess, F.lit(0.0))).alias(f"{name}_score")
 
     scores = {name: F.col(f"{name}_score") for name in ASPECTS}
-    length = _to_millionths(F.sqrt(sum(score * score for score in scores.values())))
+    length = _to_thousandths(F.sqrt(sum(score * score for score in scores.values())))
     strongest = F.greatest(
         *(F.struct(scores[name].alias("score"), F.lit(name).alias("name")) for name in ASPECTS)
     )
@@ -151,5 +162,5 @@ def _score(surprises: DataFrame) -> DataFrame:
     )
 
 
-def _to_millionths(value: Column) -> Column:
-    return F.rint(value * 1e6) / 1e6
+def _to_thousandths(value: Column) -> Column:
+    return F.rint(value * 1000) / 1000

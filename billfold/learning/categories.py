@@ -2,7 +2,8 @@
 
 A category is a word or a two-word phrase that enough lines use, and a description belongs to the
 most telling one that it contains. Telling means rare, as in TF-IDF, and for a phrase also that its
-words seldom occur apart. So "bench vice" beats "coated" and "per week", which go with anything.
+words seldom occur apart. So "bench vice" beats "coated" and "per week", which go with anything. A
+second pass weighs each term by how often it won, which removes qualifiers that happen to be rare.
 The number of categories comes out of the data, and each has a name that a reader understands.
 """
 
@@ -34,11 +35,8 @@ def categorise(lines: DataFrame, min_share: float = 0.002) -> DataFrame:
     by_wording = descriptions.groupBy("wording_id", "wording")
     terms = _terms(by_wording.agg(F.sum("line_item_count").alias("lines")))
     all_lines = descriptions.agg(F.sum("line_item_count").alias("all_lines"))
-    chosen = (
-        join_groups(terms, _term_scores(terms, all_lines, min_share), ["term"], "inner")
-        .groupBy("wording_id")
-        .agg(F.max_by("term", F.struct("score", "term")).alias("category"))
-    )
+    contests = join_groups(terms, _term_scores(terms, all_lines, min_share), ["term"], "inner")
+    chosen = _winners(_weighed_by_wins(checkpoint(contests)))
     return join_groups(descriptions, chosen, ["wording_id"]).select(
         F.coalesce("category", F.lit(UNCATEGORISED)).alias("category"),
         "description",
@@ -47,6 +45,20 @@ def categorise(lines: DataFrame, min_share: float = 0.002) -> DataFrame:
     )
 
 
+def _winners(contests: DataFrame) -> DataFrame:
+    best = F.max_by("term", F.struct("score", "term"))
+    return contests.groupBy("wording_id").agg(best.alias("category"))
+
+
+def _weighed_by_wins(contests: DataFrame) -> DataFrame:
+    """Scale each term's score by the share of its lines on which it is the best term."""
+    won = F.sum(F.when(F.col("term") == F.col("category"), F.col("lines")).otherwise(0))
+    decided = contests.join(_winners(contests), "wording_id")
+    rates = decided.groupBy("term").agg((won / F.sum("lines")).alias("win_rate"))
+    rated = join_groups(contests, rates, ["term"], "inner")
+    return rated.withColumn("score", F.col("score") * F.col("win_rate"))
+
+
 def _terms(wordings: DataFrame) -> DataFrame:
     """One row per wording and distinct word or pair of neighbouring words in it."""
     return wordings.selectExpr("*", "split(wording, ' ') AS words").selectExpr(

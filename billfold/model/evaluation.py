@@ -199,28 +199,40 @@ def _line_tallies(star: Star, tallies: list[Tally], context: Context) -> DataFra
     own, above = context.on_table(LINE_ITEMS), context.without_table(LINE_ITEMS)
     lines = star.lines.where(own.condition())
     sums = [tally.over_rows() for tally in tallies]
-    if above.attributes and not own.keys:
+    summed = bool(above.attributes) and not own.keys
+    if summed:
         # However large an invoice is, it enters the join as one row.
         lines = lines.groupBy("invoice_number").agg(*sums)
         sums = [tally.rolled_up() for tally in tallies]
     keys = [*own.key_values(), *above.key_names]
-    reached = _through_invoices(star, lines, above)
+    reached = _through_invoices(star, lines, above, summed)
     return reached.groupBy(*keys).agg(*sums) if sums else reached.select(*keys).distinct()
 
 
-def _through_invoices(star: Star, lines: DataFrame, context: Context) -> DataFrame:
-    """Give lines the keys of their invoices, and keep those whose invoice passes the filters."""
+def _through_invoices(
+    star: Star, lines: DataFrame, context: Context, summed: bool = False
+) -> DataFrame:
+    """Give lines the keys of their invoices, and keep those whose invoice passes the filters.
+
+    Lines that are ``summed`` per number have no hot key, so the join can keep their partitioning.
+    """
     if not context.attributes:
         return lines
+
+    def joined(table: DataFrame, how: str) -> DataFrame:
+        if summed:
+            return lines.join(table, "invoice_number", how)
+        return lookup(lines, table, "invoice_number", how)
+
     invoices = star.invoice_values(*context.attributes)
     keys = ["invoice_number", *context.key_values()]
     if not context.keeps_blank:
         passing = invoices.where(context.invoice_condition(star)).select(*keys).distinct()
-        return lookup(lines, passing, "invoice_number", "inner")
+        return joined(passing, "inner")
 
     # A line without an invoice is blank in every column, so it passes these filters.
     passes = F.bool_or(context.condition().eqNullSafe(True)).alias("passes")
-    judged = lookup(lines, invoices.groupBy(*keys).agg(passes), "invoice_number")
+    judged = joined(invoices.groupBy(*keys).agg(passes), "left")
     return judged.where("passes IS NOT FALSE").drop("passes")
 
 

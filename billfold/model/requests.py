@@ -141,11 +141,13 @@ def _line_tallies(star: Star, requests: DataFrame) -> DataFrame:
     passing = (
         _match(invoices, requests.where(filters_invoices), _OF_INVOICES)
         .groupBy("invoice_number")
-        .agg(F.collect_set("request_id").alias("request_ids"))
+        .agg(F.sort_array(F.collect_set("request_id")).alias("request_ids"))
     )
     per_invoice = lines.groupBy("invoice_number", *own).agg(*sums)
     through_invoices = (
-        lookup(per_invoice, passing, "invoice_number", "inner")
+        per_invoice.join(passing, "invoice_number")
+        .groupBy("request_ids", *own)
+        .agg(*(tally.rolled_up() for tally in _LINE_TALLIES))
         .withColumn("request_id", F.explode("request_ids"))
         .join(requests, "request_id")
         .where(_passes(_OF_LINES))

@@ -2,7 +2,7 @@
 
 Three things keep the work far below all pairs of every basket, and none of them loses a result:
 
-* An item in fewer than ``min_baskets`` baskets can't be in a frequent pair and is dropped first.
+* An item on fewer than ``min_baskets`` rows can't be in a frequent pair and is dropped first.
 * A frequent pair shares at least one basket that is not among the ``min_baskets - 1`` largest of
   either item (prefix filtering). So each item sits out its largest baskets while pairs are formed,
   and those baskets are only probed afterwards, for the pairs found elsewhere.
@@ -26,24 +26,31 @@ def frequent_pairs(
 
     Also gives the basket counts ``baskets_both``, ``baskets_a``, ``baskets_b`` and ``baskets``.
     """
-    contents = rows.selectExpr(f"{basket} AS basket", f"{item} AS item").distinct()
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
+    contents = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item"))
     frequent = contents.groupBy("item").count().where(F.col("count") >= min_baskets)
-    items = materialise(with_surrogate_id(frequent, ["item"], "id"))
+    items = materialise(with_surrogate_id(frequent.select("item"), ["item"], "id"))
 
     # Items can be long texts, so from here on only their ids are shuffled.
-    entries = join_groups(contents, items.select("item", "id"), ["item"], "inner").drop("item")
-    large = sizes.where(F.col("size") > large_basket)
-    entries = materialise(join_groups(entries, large, ["basket"]))
-
-    pairs = _count_pairs(entries, min_baskets, large_basket)
+    entries = materialise(join_groups(contents, items, ["item"], "inner").drop("item").distinct())
+    sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
+    large = materialise(sizes.where(F.col("size") > large_basket))
+
+    sized = join_groups(entries, large, ["basket"])
+    if large.isEmpty():
+        pairs = _pair_up(sized, large_basket)
+    else:
+        pairs = _pair_up_sparing_largest(sized, min_baskets, large_basket)
+    pairs = pairs.where(F.col("shared") >= min_baskets)
+
+    counted = items.join(entries.groupBy("id").count(), "id")
     for side in ("one", "other"):
-        named = items.selectExpr(f"id AS {side}", f"struct(item, count) AS {side}_item")
+        named = counted.selectExpr(f"id AS {side}", f"struct(item, count) AS {side}_item")
         pairs = join_groups(pairs, named, [side], "inner")
     ordered = pairs.selectExpr(
         "least(one_item, other_item) AS a", "greatest(one_item, other_item) AS b", "shared"
     )
-    return attach_row(ordered, sizes.agg(F.count("*").alias("baskets"))).selectExpr(
+    baskets = contents.agg(F.count_distinct("basket").alias("baskets"))
+    return attach_row(ordered, baskets).selectExpr(
         "a.item AS item_a",
         "b.item AS item_b",
         "shared AS baskets_both",
@@ -53,11 +60,9 @@ def frequent_pairs(
     )
 
 
-def _count_pairs(entries: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
-    """Frequent pairs of ids from ``(basket, id, size)`` rows; only large baskets have a size."""
+def _pair_up_sparing_largest(entries: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
+    """Like ``_pair_up``, but pairs in fewer than ``min_baskets`` may be missing or undercounted."""
     in_large = entries.where("size IS NOT NULL")
-    if in_large.isEmpty():
-        return _pair_up(entries, block_size).where(F.col("shared") >= min_baskets)
 
     # Spark applies this limit on the map side too, so a common item isn't sorted by one task.
     largest_first = Window.partitionBy("id").orderBy(F.desc("size"), "basket")
@@ -84,12 +89,14 @@ def _count_pairs(entries: DataFrame, min_baskets: int, block_size: int) -> DataF
         probes = join_groups(probes, members, ["basket", side], "left_semi")
 
     found = pairs.unionByName(probes.selectExpr("one", "other", "1L AS shared"))
-    totals = found.groupBy("one", "other").agg(F.sum("shared").alias("shared"))
-    return totals.where(F.col("shared") >= min_baskets)
+    return found.groupBy("one", "other").agg(F.sum("shared").alias("shared"))
 
 
 def _pair_up(entries: DataFrame, block_size: int) -> DataFrame:
-    """The number of baskets ``shared`` by ids ``one`` < ``other``."""
+    """The number of baskets ``shared`` by ids ``one`` < ``other``.
+
+    Entries are ``(basket, id, size)`` rows, in which only large baskets have a size.
+    """
     blocks = f"coalesce(ceil(size / {block_size}), 1)"
     ones = entries.selectExpr("basket", "id AS one", f"pmod(id, {blocks}) AS block")
     others = entries.selectExpr(

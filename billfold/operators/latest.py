@@ -16,6 +16,7 @@ def latest_per_key(
     and replace the columns of the same names.
     """
     carried = [name for name in rows.columns if name not in keys and name not in aggregates]
-    winner = F.max_by(F.struct(*carried), F.struct(*order)).alias("_winner")
+    winner = F.max(F.struct(*dict.fromkeys([*order, *carried]))).alias("_winner")
     extras = [value.alias(name) for name, value in aggregates.items()]
-    return rows.groupBy(*keys).agg(winner, *extras).select(*keys, "_winner.*", *aggregates)
+    unpacked = (f"_winner.{name}" for name in carried)
+    return rows.groupBy(*keys).agg(winner, *extras).select(*keys, *unpacked, *aggregates)

@@ -43,11 +43,15 @@ def with_offsets(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def sum_in_slice(weight: Column, keys: Sequence[str], order: Order) -> Column:
+    """The running sum from the start of the slice through the current row."""
+    in_slice = Window.partitionBy(SLICE, *keys).orderBy(*order)
+    return F.sum(weight).over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
 def sum_so_far(weight: Column, keys: Sequence[str], order: Order) -> Column:
-    """The running sum through the current row, for rows joined to their slice's offsets."""
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.col("sum_before") + F.sum(weight).over(so_far)
+    """The running sum from the start of the group, for rows joined to their slice's offsets."""
+    return F.col("sum_before") + sum_in_slice(weight, keys, order)
 
 
 def with_running_sums(

@@ -18,7 +18,7 @@ from billfold.model.measures import (
     count_of,
 )
 from billfold.operators.cooccurrence import frequent_pairs
-from billfold.operators.ordered import SLICE, slice_sums, sum_so_far, with_offsets
+from billfold.operators.ordered import SLICE, slice_sums, sum_in_slice, with_offsets
 from billfold.plans.current import current_headers
 from billfold.plans.silver import conform_lines
 from billfold.plans.star import Star
@@ -58,12 +58,12 @@ def allocate_tax(headers: DataFrame, lines: DataFrame) -> DataFrame:
     shares add up to the tax exactly, without a second pass to hand out remainders.
     """
     run = ["invoice_number", "extracted_at"]
-    block = F.expr(f"line_number div {_LINES_PER_SLICE}")
+    block = F.xxhash64("invoice_number", F.expr(f"line_number div {_LINES_PER_SLICE}"))
     numbered = conform_lines(lines.where(is_filled("invoice_number")))
 
     def distinct_lines(*columns: str) -> DataFrame:
         distinct = numbered.select(*run, "line_number", "line_total", *columns).distinct()
-        return distinct.withColumn(SLICE, F.pmod(F.xxhash64(block), F.lit(_MAX_SLICES)))
+        return distinct.withColumn(SLICE, F.pmod(block, F.lit(_MAX_SLICES)))
 
     # Spark applies the rank limit before the shuffle too, so earlier runs don't pile up in a task.
     newest_first = Window.partitionBy("invoice_number").orderBy(F.desc("extracted_at"))
@@ -86,12 +86,12 @@ def allocate_tax(headers: DataFrame, lines: DataFrame) -> DataFrame:
     def due(scaled_amount: str) -> Column:
         return floor_divide(F.col(scaled_amount), F.col("net_cents"))
 
-    running = F.col("running_total")
+    running = F.col("sum_before") + F.col("in_slice")
     allocated = from_cents(due("through") - due("before")).try_cast(MONEY_SUM)
     return (
         distinct_lines("description")
-        .join(taxed_slices, [*run, SLICE])
-        .withColumn("running_total", sum_so_far(F.col("line_total"), run, ["line_number"]))
+        .withColumn("in_slice", sum_in_slice(F.col("line_total"), run, ["line_number"]))
+        .join(taxed_slices, [SLICE, *run])
         .withColumns({"through": scaled(running), "before": scaled(running - F.col("line_total"))})
         .select(
             "invoice_number",

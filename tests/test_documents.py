@@ -2,11 +2,13 @@
 
 import re
 import time
+from random import Random
 
 import pytest
 
 from billfold.documents import extraction, queries
 from tests.builders import add_rows, draft, invoice_bytes, item, landed, pdf_bytes
+from tests.comparison import assert_matches_definition
 
 NUMBER = "Invoice Number: INV-1"
 MARKER = "--- Line Items ---"
@@ -124,6 +126,23 @@ def test_the_total_is_the_first_line_to_fall_off_the_page(spark, given):
     assert [(row.extracted_items, row.amounts_kept) for row in checked] == [(33, True), (34, False)]
 
 
+@pytest.mark.parametrize(
+    "name", ["extract_document_lines", "extract_invoice_headers", "extract_line_items"]
+)
+def test_scrambled_files_are_read_as_defined(spark, given, name):
+    random = Random(0)
+    syntax = ["(", ")", ") Tj\n(", ") Tj\n(", ")Tj", "\\", "\n", "\r", " ", "\xa0", "\x85", "é"]
+    words = [MARKER, NAILS, "Invoice Number:", "Subtotal:", "Total Amount:", "Qty: ", *"|:,.-1e"]
+    pieces = [*syntax, *words, *(f") Tj\n({word}" for word in words)] * 9 + ["\nendstream"]
+
+    def scrambled() -> bytes:
+        body = "".join(random.choices(pieces, k=random.randrange(90)))
+        return f"stream\n{body}\nendstream".encode("latin-1")
+
+    folder = given(invoice_files=[landed(f"{index}.pdf", scrambled()) for index in range(3000)])
+    assert_matches_definition(getattr(queries, name)(spark, folder), folder, name)
+
+
 def test_huge_and_hostile_files_are_read_whole_in_linear_time(spark, given):
     size = 300_000
     files = {

@@ -133,18 +133,22 @@ def test_planted_oddities_lead_the_review_queue(spark, given):
 
     folder = given(extracted_invoices=headers, extracted_line_items=lines)
     queue = sorted(queries.invoice_anomaly_scores(spark, folder).collect())
-    assert [row.review_rank for row in queue] == list(range(1, len(headers) + 1))
+    scores = sorted((row.anomaly_score for row in queue), reverse=True)
+    assert len(queue) == len(headers)
+    assert all(row.review_rank == scores.index(row.anomaly_score) + 1 for row in queue)
     assert all(row.main_reason == row.invoice_number for row in queue[:4])
 
 
 def test_categories_follow_the_goods_and_not_their_qualifiers(spark, given):
     goods = ["bench vice", "hose reel", "rain barrel", "floor mat", "wheel chock", "guard rail"]
+    goods.append("tarpaulin")
     expected = {
         f"{finish} {good}{terms}": good
         for good in goods
         for finish in ("Coated", "WAXED", "Folding", "Slotted")
         for terms in ("", " (box of 12)", ", hire per week")
     } | {"": "(other)", "12345": "(other)"}
+    expected |= {f"{good}, job 17": good for good in goods}
     lines = [line("INV-1", number, description=text) for number, text in enumerate(expected)]
     categories = queries.learn_spend_categories(spark, given(extracted_line_items=lines))
     assert dict(categories.select("description", "category").collect()) == expected
