@@ -13,7 +13,7 @@ def reconcile_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extraction_field_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accuracy of extraction, field by field."""
+    """How often each extracted field is right, missing or wrong by the issuer's records."""
     return issuer.field_accuracy(
         read_headers(spark, data_dir), read_lines(spark, data_dir), read_metadata(spark, data_dir)
     )
@@ -36,7 +36,7 @@ def header_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_missing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing totals, worked out from the other amounts."""
+    """Missing totals worked out from the other amounts: the spend that the reports leave out."""
     return amounts.recover_totals(read_headers(spark, data_dir), read_lines(spark, data_dir))
 
 
@@ -46,7 +46,7 @@ def spend_overstatement_by_vendor(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines priced far from the usual price of their goods."""
+    """Lines priced far from the usual price of their goods, so likely misread or overcharged."""
     return amounts.price_outliers(read_lines(spark, data_dir))
 
 
@@ -66,7 +66,7 @@ def extraction_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extraction_lag_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delay between invoice date and extraction, per month."""
+    """The delay between invoice date and extraction, to judge when a month is complete."""
     return extraction.lag_by_month(read_headers(spark, data_dir))
 
 

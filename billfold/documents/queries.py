@@ -57,5 +57,5 @@ def rejected_item_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_label_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that landed invoices use, with their frequencies."""
+    """The labels that landed invoices use and how often, to reveal a changed template."""
     return screening.label_census(_documents(spark, data_dir))

@@ -37,17 +37,18 @@ def landed_files(spark: SparkSession, location: str, documents_only: bool = True
 
 def load_bronze(source: str, warehouse: Warehouse) -> DataFrame:
     """Overwrite both bronze tables from the documents at ``source``, and summarise them."""
-    extract_with(landed_files(warehouse.spark, source), warehouse.overwrite)
+    extract_with(landed_files(warehouse.spark, source), warehouse.overwrite, datetime.now(UTC))
     return bronze_summary(warehouse)
 
 
-def extract_with(documents: DataFrame, write: Callable[[str, DataFrame], object]) -> None:
+def extract_with(
+    documents: DataFrame, write: Callable[[str, DataFrame], object], extracted_at: datetime
+) -> None:
     """Parse each document once, and ``write`` headers and items stamped with the same time."""
-    extracted_at = F.lit(datetime.now(UTC))
     parsed = extraction.parse(documents).selectExpr(*extraction.HEADER_COLUMNS, "items")
 
     def store(table: str, rows: DataFrame, schema: Schema) -> None:
-        stamped = rows.withColumn("extracted_at", extracted_at)
+        stamped = rows.withColumn("extracted_at", F.lit(extracted_at))
         write(table, require_schema(stamped, schema, table))
 
     with cached(parsed):

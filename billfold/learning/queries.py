@@ -47,7 +47,7 @@ def forecast_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vendors with their features and one of five segments."""
+    """Vendors clustered into five segments by volume, invoice size and share of issues."""
     return segments.segment(segments.vendor_features(LiveStar(spark, data_dir)))
 
 

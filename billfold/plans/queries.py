@@ -20,7 +20,7 @@ def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headers with typed values, party ids and quality flags."""
+    """Headers with typed values and quality flags, once per id of their vendor and customer."""
     vendors, customers = map(LiveStar(spark, data_dir).dimension, silver.PARTIES)
     return silver.silver_invoices(read_headers(spark, data_dir), vendors, customers)
 
@@ -31,17 +31,17 @@ def silver_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar over the span of the invoice dates."""
+    """Every day from the first to the last invoice date, so that reports show quiet days too."""
     return LiveStar(spark, data_dir).calendar
 
 
 def gold_fact_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The invoice fact."""
+    """The invoice fact: amounts keyed to vendor, customer and date, labelled by data quality."""
     return gold.invoice_fact(silver_invoices(spark, data_dir))
 
 
 def gold_fact_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The line item fact."""
+    """The line fact: conformed lines, which reach the dimensions by their invoice number."""
     return LiveStar(spark, data_dir).lines
 
 

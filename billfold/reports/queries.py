@@ -10,27 +10,27 @@ from billfold.sources.tables import read_headers, read_lines
 
 
 def refresh_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data of all seven visuals of the summary page."""
+    """The figures of all seven visuals of the summary page, from one state of the data."""
     return summary.summary_page(LiveStar(spark, data_dir))
 
 
 def spend_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vendor chart."""
+    """Total spend per vendor name, also in millions: the summary page's bar chart."""
     return summary.vendor_chart(LiveStar(spark, data_dir))
 
 
 def invoices_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer chart."""
+    """The number and share of invoices per customer name: the summary page's donut chart."""
     return summary.customer_chart(LiveStar(spark, data_dir))
 
 
 def extraction_quality_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality table with its total row."""
+    """Invoices, spend and mean confidence per extraction status, with a total row."""
     return summary.quality_table(LiveStar(spark, data_dir))
 
 
 def cross_filter_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cards for every vendor, customer and status that a reader can pick."""
+    """The four cards for every vendor, customer and status, so that a pick needs no new scan."""
     return summary.cards_for_every_pick(LiveStar(spark, data_dir))
 
 
@@ -42,12 +42,12 @@ def cross_filter_by_vendor(
 
 
 def formatted_vendor_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vendor scorecard in display formats."""
+    """Each vendor's spend, tax, issue rate and confidence as display text, for a scorecard."""
     return vendors.scorecard(LiveStar(spark, data_dir))
 
 
 def top_vendors_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's three largest vendors."""
+    """Each customer's three largest vendors and their shares, to show whom it depends on."""
     return vendors.top_vendors_per_customer(LiveStar(spark, data_dir))
 
 
@@ -57,12 +57,12 @@ def vendor_spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subtotals for drilling by calendar, vendor and currency."""
+    """Subtotals at every calendar level, by vendor and currency, so drilling needs no new scan."""
     return calendar.spend_cube(LiveStar(spark, data_dir))
 
 
 def spend_by_sorted_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend by month name and month label, in the model's order."""
+    """Spend by month name and month label, numbered by month instead of alphabetically."""
     return calendar.spend_by_sorted_months(LiveStar(spark, data_dir))
 
 
@@ -77,12 +77,12 @@ def spend_mtd_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_mom_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month-over-month change for every month."""
+    """Each month's spend against the month before; an incomplete month against matching days."""
     return calendar.change_by_month(LiveStar(spark, data_dir))
 
 
 def spend_mom_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month-over-month change for every day."""
+    """Each day's month-to-date spend against the single same day of the month before."""
     return calendar.change_by_day(LiveStar(spark, data_dir))
 
 
@@ -92,12 +92,12 @@ def spend_mom_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_mom_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The month-over-month change for every vendor."""
+    """Each vendor's monthly spend against the month before, also where its spend has stopped."""
     return calendar.change_by_vendor(LiveStar(spark, data_dir))
 
 
 def line_measures_by_description(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Line measures for every description."""
+    """Lines, miscalculated lines, spend and mean price per description, beside all spend."""
     return goods.measures_by_description(LiveStar(spark, data_dir))
 
 
@@ -115,7 +115,7 @@ def filtered_line_spend(
 
 
 def allocate_tax_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current line with its share of the invoice's tax."""
+    """Every current line with its share of the invoice's tax, so tax can be reported by item."""
     return goods.allocate_tax(read_headers(spark, data_dir), read_lines(spark, data_dir))
 
 
@@ -125,12 +125,12 @@ def descriptions_billed_together(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_active_parties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of active vendors, customers and trading pairs."""
+    """Estimated numbers of vendors, customers and trading pairs per month, year and overall."""
     return estimates.active_parties(read_headers(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of invoice totals."""
+    """The estimated median, 90th and 99th percentile of invoice totals per currency and year."""
     return estimates.amount_quantiles(LiveStar(spark, data_dir))
 
 

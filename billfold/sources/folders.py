@@ -11,6 +11,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
 
 import pyarrow as pa
@@ -26,12 +27,21 @@ Batches = Iterator[pa.RecordBatch]
 _NAMES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 128
 _FILES_PER_TASK = 50_000
+_REMOTE_REQUESTS_PER_TASK = 16
+
+# An upload to these appears whole or not at all, and renaming a file would copy it.
+_OBJECT_STORES = ("s3:", "gs:", "abfs:", "abfss:")
 
 
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
     return re.sub("^s3[an]:", "s3:", qualified_uri(spark, folder))
 
 
+def _threads_for(uri: str) -> int:
+    """A small remote file takes mostly waiting, so a task keeps several requests going."""
+    return 1 if uri.startswith("file:") else _REMOTE_REQUESTS_PER_TASK
+
+
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of every file that is directly in a folder at this moment.
 
@@ -59,6 +69,7 @@ def read_files(names: DataFrame, folder: str) -> DataFrame:
     """The ``content`` of each named file, read by tasks across the whole cluster."""
     spark = names.sparkSession
     uri = _arrow_uri(spark, folder)
+    threads = _threads_for(uri)
 
     def read_contents(batches: Batches) -> Batches:
         filesystem, root = FileSystem.from_uri(uri)
@@ -67,10 +78,12 @@ def read_files(names: DataFrame, folder: str) -> DataFrame:
             with filesystem.open_input_file(f"{root}/{name}") as file:
                 return file.read()
 
-        for batch in batches:
-            for group in batched(batch["file_name"].to_pylist(), _FILES_PER_BATCH):
-                contents = pa.array(map(content, group), pa.binary())
-                yield pa.record_batch({"file_name": pa.array(group), "content": contents})
+        with ThreadPoolExecutor(threads) as pool:
+            each = pool.map if threads > 1 else map
+            for batch in batches:
+                for group in batched(batch["file_name"].to_pylist(), _FILES_PER_BATCH):
+                    contents = pa.array(each(content, group), pa.binary())
+                    yield pa.record_batch({"file_name": pa.array(group), "content": contents})
 
     # The count is explicit because Spark would size the partitions by the names, not the files.
     tasks = max(spark.sparkContext.defaultParallelism, names.count() // _FILES_PER_TASK)
@@ -87,20 +100,27 @@ def write_files(files: DataFrame, folder: str) -> int:
     spark = files.sparkSession
     make_folder(spark, folder)
     uri = _arrow_uri(spark, folder)
+    threads, in_place = _threads_for(uri), uri.startswith(_OBJECT_STORES)
 
     def write_contents(batches: Batches) -> Batches:
         filesystem, root = FileSystem.from_uri(uri)
-        unfinished = f"{root}/.{uuid.uuid4().hex}.part"
-        for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"].to_pylist()):
-                if ".." in name.split("/"):
-                    raise ValueError(f"The file name {name!r} leads out of the folder.")
-                if "/" in name:
-                    filesystem.create_dir(f"{root}/{name.rpartition('/')[0]}")
-                with filesystem.open_output_stream(unfinished, compression=None) as file:
-                    file.write(content)
-                filesystem.move(unfinished, f"{root}/{name}")
-            yield pa.record_batch({"files": pa.array([batch.num_rows], pa.int64())})
+
+        def write(name: str, content: bytes) -> None:
+            if ".." in name.split("/"):
+                raise ValueError(f"The file name {name!r} leads out of the folder.")
+            if "/" in name:
+                filesystem.create_dir(f"{root}/{name.rpartition('/')[0]}")
+            target = f"{root}/{name}" if in_place else f"{root}/.{uuid.uuid4().hex}.part"
+            with filesystem.open_output_stream(target, compression=None) as file:
+                file.write(content)
+            if not in_place:
+                filesystem.move(target, f"{root}/{name}")
+
+        with ThreadPoolExecutor(threads) as pool:
+            each = pool.map if threads > 1 else map
+            for batch in batches:
+                done = list(each(write, *batch.to_pydict().values()))
+                yield pa.record_batch({"files": pa.array([len(done)], pa.int64())})
 
     written = files.select("file_name", "content").mapInArrow(write_contents, "files bigint")
     return written.agg(F.sum("files")).first()[0] or 0

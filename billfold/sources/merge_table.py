@@ -115,10 +115,12 @@ class MergeTable:
         return [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
 
     def _read_slots(self, slots: Collection[int]) -> DataFrame:
-        reader = self._spark.read.schema(ddl(self._schema))
-        rows = reader.parquet(*(f"{self._path}/slot={slot}" for slot in slots))
-        # The limit tells the optimizer that there is nothing to join with.
-        return rows if slots else rows.limit(0)
+        if not slots:
+            # The limit tells the optimizer that there is nothing to join with.
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._schema.items())
+            return self._spark.range(0).selectExpr(*nulls).limit(0)
+        folders = (f"{self._path}/slot={slot}" for slot in slots)
+        return self._spark.read.schema(ddl(self._schema)).parquet(*folders)
 
     def _write_spare(self, rows: DataFrame, live: Collection[int], gather: bool) -> set[int]:
         """Write each bucket to the slot that isn't live, and return the slots that got rows."""

@@ -1,11 +1,14 @@
 """Extracting documents as they land."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 
 from billfold.documents.extraction import is_document
 from billfold.jobs.extract import HEADERS_TABLE, LINES_TABLE, extract_with, with_item_counts
 from billfold.operators.partitions import use_all_cores
 from billfold.sources.filesystem import make_folder
+from billfold.sources.progress import ProgressNote
 from billfold.sources.schemas import BRONZE_LINE_ITEMS, EXTRACTED_INVOICES, Schema, ddl
 from billfold.streaming.job import StreamingJob
 
@@ -23,7 +26,7 @@ class DocumentExtraction(StreamingJob):
         def append(table: str, rows: DataFrame) -> None:
             rows.write.parquet(f"{self.folder}/{table}/batch={batch_id}", mode="overwrite")
 
-        extract_with(use_all_cores(batch, "file_name"), append)
+        extract_with(use_all_cores(batch, "file_name"), append, self._time_of(batch_id))
 
     def result(self) -> DataFrame:
         """One row per extracted file, with its main header fields and its number of items."""
@@ -32,6 +35,13 @@ class DocumentExtraction(StreamingJob):
             "file_name", "invoice_number", "vendor_name", "total", "extraction_status", "line_items"
         )
 
+    def _time_of(self, batch_id: int) -> datetime:
+        """When the batch was first tried, so that readers see the rows of a replay as copies."""
+        note = ProgressNote(self.spark, self.folder)
+        if note.read().get("batch_id") != batch_id:
+            note.write(batch_id=batch_id, started_at=datetime.now(UTC).isoformat())
+        return datetime.fromisoformat(note.read()["started_at"])
+
     def _read(self, table: str, schema: Schema) -> DataFrame:
         make_folder(self.spark, f"{self.folder}/{table}")
         return self.spark.read.schema(ddl(schema)).parquet(f"{self.folder}/{table}")

@@ -90,7 +90,11 @@ def test_a_half_written_note_leaves_the_earlier_one(spark, tmp_path):
     assert note.read() == {"step": 2}
 
 
-def test_files_come_back_from_a_folder_under_their_exact_names(spark, tmp_path):
+@pytest.mark.parametrize("as_object_store", [False, True])
+def test_files_come_back_under_their_exact_names(spark, tmp_path, monkeypatch, as_object_store):
+    if as_object_store:
+        monkeypatch.setattr(folders, "_OBJECT_STORES", ("file:",))
+        monkeypatch.setattr(folders, "_threads_for", lambda uri: 4)
     names = ["a b.pdf", "a%20b.pdf", "_a.pdf", ".a.pdf", "é#?[1]:.pdf", "packed.gz"]
     files = {name: name.encode() * size for size, name in enumerate(names)}
     rows = spark.createDataFrame([*files.items(), ("old/a.pdf", b"x")], ["file_name", "content"])

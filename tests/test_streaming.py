@@ -76,13 +76,20 @@ def test_lines_may_come_before_or_after_their_header(spark, given, tmp_path):
     assert after(extracted_line_items=[line("INV-1", 1), *later]) == [(2, 200)]
 
 
-def test_one_stream_can_feed_the_next(spark, given, tmp_path):
+def test_one_stream_can_feed_the_next_even_across_a_replay(spark, given, tmp_path):
     bronze, totals = str(tmp_path / "bronze"), str(tmp_path / "totals")
-    for count, number in enumerate(("INV-1", "INV-2"), start=1):
-        folder = given(invoice_files=[landed(f"{number}.pdf", invoice_bytes(number))])
+
+    def invoices_counted() -> int:
+        return queries.stream_vendor_month_spend(spark, bronze, totals).first().invoice_count
+
+    folder = given(invoice_files=[landed("INV-1.pdf", invoice_bytes("INV-1"))])
+    with stopped_at(DocumentExtraction, "write_batch", after=True):
         queries.stream_extract_documents(spark, folder, bronze)
-        (month,) = queries.stream_vendor_month_spend(spark, bronze, totals).collect()
-        assert (month.invoice_count, month.total_spend) == (count, 110 * count)
+    assert invoices_counted() == 1
+
+    given(invoice_files=[landed("INV-2.pdf", invoice_bytes("INV-2"))])
+    queries.stream_extract_documents(spark, folder, bronze)
+    assert invoices_counted() == 2
 
 
 def test_a_running_stream_takes_files_as_they_arrive(spark, given, tmp_path):
