@@ -32,23 +32,31 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Store a short piece of text, replacing the earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file, replacing the earlier one."""
     filesystem, location = _locate(spark, path)
     stream = filesystem.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The text stored by ``write_text``; empty if there is none."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     filesystem, location = _locate(spark, path)
-    if not filesystem.exists(location):
-        return ""
     stream = filesystem.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short piece of text, replacing the earlier one."""
+    write_bytes(spark, path, text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text stored by ``write_text``; empty if there is none."""
+    return read_bytes(spark, path).decode() if exists(spark, path) else ""
