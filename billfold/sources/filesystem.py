@@ -1,5 +1,7 @@
 """Small operations on whichever file system a path belongs to, through Spark's Hadoop client."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -26,6 +28,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def file_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The files directly in a folder, fetched from the file system one page at a time."""
+    filesystem, location = _locate(spark, folder)
+    entries = filesystem.listStatusIterator(location)
+    while entries.hasNext():
+        if (entry := entries.next()).isFile():
+            yield entry.getPath().getName()
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
     filesystem, location = _locate(spark, path)

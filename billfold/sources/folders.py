@@ -3,86 +3,124 @@
 Spark's ``binaryFile`` source passes over empty files and names that start with ``_`` or ``.``,
 and it cannot write. Every landed invoice has to be accounted for, so here the tasks read and
 write through Arrow's file systems (local or mounted, HDFS, S3, GCS and Azure).
-
-The task functions are nested and use only Arrow, so executors don't need this package installed.
 """
 
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import cached_property
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billfold.sources.filesystem import exists, make_folder, qualified_uri
-from billfold.sources.scratch import materialise
+from billfold.shipping import ship_package
+from billfold.sources.filesystem import exists, file_names, make_folder, qualified_uri
+from billfold.sources.scratch import materialise, scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
-_NAMES_PER_BATCH = 10_000
+_NAMES_PER_PAGE = 100_000
 _FILES_PER_BATCH = 128
 _FILES_PER_TASK = 50_000
 _REMOTE_REQUESTS_PER_TASK = 16
 
+_MOUNTED = ("file:",)
 # An upload to these appears whole or not at all, and renaming a file would copy it.
 _OBJECT_STORES = ("s3:", "gs:", "abfs:", "abfss:")
 
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    return re.sub("^s3[an]:", "s3:", qualified_uri(spark, folder))
-
-
-def _threads_for(uri: str) -> int:
-    """A small remote file takes mostly waiting, so a task keeps several requests going."""
-    return 1 if uri.startswith("file:") else _REMOTE_REQUESTS_PER_TASK
+class TaskFolder:
+    """A handle on a folder that tasks can use to read and write its files."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        ship_package(spark)
+        self._uri = re.sub("^s3[an]:", "s3:", qualified_uri(spark, folder))
+        self._uploads_whole = self._uri.startswith(_OBJECT_STORES)
+        self.is_mounted = self._uri.startswith(_MOUNTED)
+
+    @cached_property
+    def _location(self) -> tuple[FileSystem, str]:
+        return FileSystem.from_uri(self._uri)
+
+    def mounted_names(self) -> Iterator[str]:
+        """The files directly in a mounted folder, as the operating system streams them."""
+        return (entry.name for entry in os.scandir(self._location[1]) if entry.is_file())
+
+    def open(self, name: str) -> pa.NativeFile:
+        filesystem, root = self._location
+        return filesystem.open_input_file(f"{root}/{name}")
+
+    def read(self, name: str) -> bytes:
+        with self.open(name) as file:
+            return file.read()
+
+    @contextmanager
+    def create(self, name: str) -> Iterator[pa.NativeFile]:
+        """A file to write, which appears under its name only once it is complete."""
+        filesystem, root = self._location
+        if ".." in name.split("/"):
+            raise ValueError(f"The file name {name!r} leads out of the folder.")
+        if "/" in name:
+            filesystem.create_dir(f"{root}/{name.rpartition('/')[0]}")
+        final = f"{root}/{name}"
+        target = final if self._uploads_whole else f"{root}/.{uuid.uuid4().hex}.part"
+        with filesystem.open_output_stream(target, compression=None) as file:
+            yield file
+        if target != final:
+            filesystem.move(target, final)
+
+    def write(self, name: str, content: bytes) -> None:
+        with self.create(name) as file:
+            file.write(content)
+
+    @contextmanager
+    def mapper(self) -> Iterator[Callable]:
+        """A ``map`` for work on small files. Remote ones take mostly waiting, so those overlap."""
+        with ThreadPoolExecutor(_REMOTE_REQUESTS_PER_TASK) as pool:
+            yield map if self.is_mounted else pool.map
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of every file that is directly in a folder at this moment.
 
-    A directory can only be listed from start to end, so one task does it. The names are stored, so
-    that work redone after a lost executor sees the same files even if more have landed.
+    A directory can only be listed from start to end. Its names are stored page by page as they come,
+    so nothing holds them all, and work redone after a lost executor sees the same files even if more
+    have landed. Arrow returns a remote listing only whole, so Hadoop's client pages through those.
     """
     if not exists(spark, folder):
         raise FileNotFoundError(f"There is no folder {folder}.")
-    uri = _arrow_uri(spark, folder)
+    source, schema = TaskFolder(spark, folder), "file_name string"
 
-    def list_names(_: Batches) -> Batches:
-        filesystem, root = FileSystem.from_uri(uri)
-        if isinstance(filesystem, LocalFileSystem):
-            names = (entry.name for entry in os.scandir(root) if entry.is_file())
-        else:
-            entries = filesystem.get_file_info(FileSelector(root))
-            names = (entry.base_name for entry in entries if entry.is_file)
-        for batch in batched(names, _NAMES_PER_BATCH):
-            yield pa.record_batch({"file_name": pa.array(batch, pa.string())})
+    def pages(names: Iterator[str]) -> Batches:
+        for page in batched(names, _NAMES_PER_PAGE):
+            yield pa.record_batch({"file_name": pa.array(page, pa.string())})
 
-    return materialise(spark.range(1, numPartitions=1).mapInArrow(list_names, "file_name string"))
+    if source.is_mounted:
+        one_task = spark.range(1, numPartitions=1)
+        return materialise(one_task.mapInArrow(lambda _: pages(source.mounted_names()), schema))
+    table = scratch_folder(spark, "listing")
+    make_folder(spark, table)
+    for page in pages(file_names(spark, folder)):
+        spark.createDataFrame(pa.table(page)).coalesce(1).write.mode("append").parquet(table)
+    return spark.read.schema(schema).parquet(table)
 
 
 def read_files(names: DataFrame, folder: str) -> DataFrame:
     """The ``content`` of each named file, read by tasks across the whole cluster."""
     spark = names.sparkSession
-    uri = _arrow_uri(spark, folder)
-    threads = _threads_for(uri)
+    source = TaskFolder(spark, folder)
 
     def read_contents(batches: Batches) -> Batches:
-        filesystem, root = FileSystem.from_uri(uri)
-
-        def content(name: str) -> bytes:
-            with filesystem.open_input_file(f"{root}/{name}") as file:
-                return file.read()
-
-        with ThreadPoolExecutor(threads) as pool:
-            each = pool.map if threads > 1 else map
+        with source.mapper() as each:
             for batch in batches:
                 for group in batched(batch["file_name"].to_pylist(), _FILES_PER_BATCH):
-                    contents = pa.array(each(content, group), pa.binary())
+                    contents = pa.array(each(source.read, group), pa.binary())
                     yield pa.record_batch({"file_name": pa.array(group), "content": contents})
 
     # The count is explicit because Spark would size the partitions by the names, not the files.
@@ -94,32 +132,16 @@ def read_files(names: DataFrame, folder: str) -> DataFrame:
 def write_files(files: DataFrame, folder: str) -> int:
     """Write each row's ``content`` to ``folder/file_name`` and return the number of files.
 
-    A file appears under its name only once it is complete, so a task that is lost or retried never
-    leaves half a document. A name that would lead out of the folder fails the job.
+    A task that is lost or retried never leaves half a document. A name that would lead out of the
+    folder fails the job.
     """
-    spark = files.sparkSession
-    make_folder(spark, folder)
-    uri = _arrow_uri(spark, folder)
-    threads, in_place = _threads_for(uri), uri.startswith(_OBJECT_STORES)
+    make_folder(files.sparkSession, folder)
+    target = TaskFolder(files.sparkSession, folder)
 
     def write_contents(batches: Batches) -> Batches:
-        filesystem, root = FileSystem.from_uri(uri)
-
-        def write(name: str, content: bytes) -> None:
-            if ".." in name.split("/"):
-                raise ValueError(f"The file name {name!r} leads out of the folder.")
-            if "/" in name:
-                filesystem.create_dir(f"{root}/{name.rpartition('/')[0]}")
-            target = f"{root}/{name}" if in_place else f"{root}/.{uuid.uuid4().hex}.part"
-            with filesystem.open_output_stream(target, compression=None) as file:
-                file.write(content)
-            if not in_place:
-                filesystem.move(target, f"{root}/{name}")
-
-        with ThreadPoolExecutor(threads) as pool:
-            each = pool.map if threads > 1 else map
+        with target.mapper() as each:
             for batch in batches:
-                done = list(each(write, *batch.to_pydict().values()))
+                done = list(each(target.write, *batch.to_pydict().values()))
                 yield pa.record_batch({"files": pa.array([len(done)], pa.int64())})
 
     written = files.select("file_name", "content").mapInArrow(write_contents, "files bigint")

@@ -94,7 +94,8 @@ def test_a_half_written_note_leaves_the_earlier_one(spark, tmp_path):
 def test_files_come_back_under_their_exact_names(spark, tmp_path, monkeypatch, as_object_store):
     if as_object_store:
         monkeypatch.setattr(folders, "_OBJECT_STORES", ("file:",))
-        monkeypatch.setattr(folders, "_threads_for", lambda uri: 4)
+        monkeypatch.setattr(folders, "_MOUNTED", ())
+        monkeypatch.setattr(folders, "_NAMES_PER_PAGE", 2)
     names = ["a b.pdf", "a%20b.pdf", "_a.pdf", ".a.pdf", "é#?[1]:.pdf", "packed.gz"]
     files = {name: name.encode() * size for size, name in enumerate(names)}
     rows = spark.createDataFrame([*files.items(), ("old/a.pdf", b"x")], ["file_name", "content"])
@@ -102,7 +103,9 @@ def test_files_come_back_under_their_exact_names(spark, tmp_path, monkeypatch, a
 
     assert folders.write_files(rows, folder) == len(files) + 1
     assert {path.name for path in Path(folder).iterdir()} == {*names, "old"}
-    assert dict(folders.read_files(folders.list_folder(spark, folder), folder).collect()) == files
+    listing = folders.list_folder(spark, folder)
+    assert dict(folders.read_files(listing, folder).collect()) == files
+    assert len(listing.inputFiles()) == (3 if as_object_store else 1)
 
 
 def test_a_file_name_cannot_lead_out_of_its_folder(spark, tmp_path):
