@@ -19,9 +19,9 @@ Pattern = tuple[int, ...]
 Plan = Counter[Pattern]
 
 # How fast a length's weight follows its shortfall, and how far its price runs ahead of the weight.
-_WEIGHT_RATE, _PRICE_LEAD = 0.003, 0.03
-# A new pattern starts with this share of its scarcest length, and is retired below so many bins.
-_TRIAL_SHARE, _NEGLIGIBLE = 0.01, 1e-5
+_WEIGHT_RATE, _PRICE_LEAD = 0.001, 0.03
+# A new pattern starts with this share of its scarcest length, and none sinks too low to come back.
+_TRIAL_SHARE, _LEAST_USE = 0.001, 1e-7
 # The solver is approximate, so a use that is this close to the next whole bin counts as that bin.
 _TOLERANCE = 0.1
 
@@ -67,7 +67,8 @@ def solve_relaxation(demand: np.ndarray, pricings: int = 25, steps: int = 60) ->
         patterns, best_value = price_patterns(prices)
         lower_bound = max(lower_bound, prices @ demand / best_value)
         for pattern in patterns:
-            uses.setdefault(pattern, _TRIAL_SHARE * demand.take(pattern).min() / len(pattern))
+            if pattern not in uses:
+                uses[pattern] = _TRIAL_SHARE * demand.take(pattern).min() / len(pattern)
         bins = np.array(list(uses.values()))
         length, owner = np.concatenate(list(uses)), owners([len(pattern) for pattern in uses])
         firsts, copies = runs(changes(length, owner))
@@ -78,9 +79,9 @@ def solve_relaxation(demand: np.ndarray, pricings: int = 25, steps: int = 60) ->
             weights *= np.exp(_WEIGHT_RATE * shortfall)
             prices = weights * np.exp(_PRICE_LEAD * shortfall)
             profit = np.bincount(owner, prices[length] * copies) - 1
-            bins *= np.exp(np.clip(profit / _PRICE_LEAD, -1, 1))
-        uses = {each: use for each, use in zip(uses, bins.tolist()) if use > _NEGLIGIBLE}
-    return Relaxation(uses, lower_bound)
+            bins = np.maximum(bins * np.exp(np.clip(profit / _PRICE_LEAD, -1, 1)), _LEAST_USE)
+        uses = dict(zip(uses, bins.tolist(), strict=True))
+    return Relaxation(uses, max(lower_bound, weights @ demand / price_patterns(weights)[1]))
 
 
 def price_patterns(prices: np.ndarray) -> tuple[list[Pattern], float]:
