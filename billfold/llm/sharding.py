@@ -28,6 +28,7 @@ from billfold.shipping import ship_package
 
 _TIER_RATIO = 256.0
 _PARTS_PER_SHARE = 16
+_FILLERS_PER_BIN = 2
 
 
 def weigh_documents(docs: DataFrame, encoder: Encoder, record_overhead: int = 16) -> DataFrame:
@@ -128,7 +129,7 @@ def place_vectors(vectors: np.ndarray, capacity: np.ndarray, seed: int = 0) -> n
     bins = np.random.default_rng(seed).permutation(len(capacity))
     residual, chosen = capacity[bins], np.empty(len(vectors), np.int32)
     free = residual[:, 0]
-    for item in np.argsort(-vectors.sum(axis=1), kind="stable"):
+    for item in _placing_order(vectors, _FILLERS_PER_BIN * len(bins)):
         vector = vectors[item]
         best = np.where(free >= vector[0], residual @ vector, -np.inf).argmax()
         if free[best] < vector[0]:
@@ -136,3 +137,13 @@ def place_vectors(vectors: np.ndarray, capacity: np.ndarray, seed: int = 0) -> n
         residual[best] -= vector
         chosen[item] = bins[best]
     return chosen
+
+
+def _placing_order(vectors: np.ndarray, fillers: int) -> np.ndarray:
+    """By falling largest component, except that the lightest few come last to level the bins.
+
+    Falling size would end on a long run of short rows, all drawn to whichever bins have bytes free.
+    """
+    main, last = np.split(np.argsort(-vectors[:, 0], kind="stable"), [-fillers])
+    main.sort()
+    return np.concatenate([main[np.argsort(-vectors[main].max(axis=1), kind="stable")], last])
