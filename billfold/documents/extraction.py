@@ -137,33 +137,46 @@ def _item_steps() -> Steps:
     markers = F.transform("lines", lambda line: line.startswith(template.ITEMS_MARKER))
 
     def number_line(line: Column, index: Column) -> Column:
-        number = _value(line, "invoice_number").alias("number")
-        stated = F.struct((index + 1).alias("line_no"), number)
+        stated = _stretch(index + 1, _value(line, "invoice_number"))
         return F.when(_has_label(line, "invoice_number"), stated)
 
-    def candidate_line(line: Column, index: Column) -> Column:
-        is_candidate = (
-            F.col("marker_line_no").between(1, index)
+    def candidates_of(stretch: Column, index: Column) -> Column:
+        last = F.coalesce(F.get("stretches", index + 1)["line_no"] - 1, F.size("lines"))
+        line_numbers = F.filter(F.sequence(stretch["line_no"], last), is_candidate)
+        rows = F.transform(line_numbers, in_pieces)
+        return F.transform(rows, lambda row: _as_item(row, stretch["number"]))
+
+    def is_candidate(line_no: Column) -> Column:
+        line = F.get("lines", line_no - 1)
+        return (
+            F.col("marker_line_no").between(1, line_no - 1)
             & line.contains(template.ITEM_SEPARATOR)
             & ~line.rlike(_TEMPLATE_LINE)
         )
+
+    def in_pieces(line_no: Column) -> Column:
+        line = F.get("lines", line_no - 1)
         pieces = F.split(line, f"\\{template.ITEM_SEPARATOR}", ITEM_PIECES + 1).alias("pieces")
-        numbered = F.struct((index + 1).alias("line_no"), line.alias("line"), pieces)
-        return F.when(is_candidate, numbered)
+        return F.struct(line_no.alias("line_no"), line.alias("line"), pieces)
 
-    candidates = F.transform(F.array_compact(F.transform("lines", candidate_line)), _as_item)
+    number_lines = F.array_compact(F.transform("lines", number_line))
     return (
         {
             "marker_line_no": F.array_position(markers, True),
-            "number_lines": F.array_compact(F.transform("lines", number_line)),
+            "stretches": F.array_prepend(number_lines, _stretch(F.lit(0), F.lit(None))),
         },
-        {"candidates": candidates},
+        {"candidates": F.flatten(F.transform("stretches", candidates_of))},
         {"items": F.filter("candidates", lambda candidate: _rejection(candidate).isNull())},
     )
 
 
-def _as_item(row: Column) -> Column:
-    """A candidate's values. It belongs to the invoice number last stated above it."""
+def _stretch(line_no: Column, number: Column) -> Column:
+    """The lines from one that states an invoice number up to the next, with that number."""
+    return F.struct(line_no.alias("line_no"), number.cast("string").alias("number"))
+
+
+def _as_item(row: Column, invoice_number: Column) -> Column:
+    """A candidate's values."""
 
     def piece(position: int) -> Column:
         return strip(F.get(row["pieces"], position))
@@ -171,12 +184,11 @@ def _as_item(row: Column) -> Column:
     def number(position: int, *unwanted: str) -> Column:
         return parse_double(strip(reduce(without, unwanted, piece(position))))
 
-    numbers_above = F.filter("number_lines", lambda stated: stated["line_no"] < row["line_no"])
     return F.struct(
         row["line_no"].alias("line_no"),
         row["line"].alias("line"),
         F.size(row["pieces"]).alias("piece_count"),
-        _last(numbers_above)["number"].alias("invoice_number"),
+        invoice_number.alias("invoice_number"),
         piece(0).alias("description"),
         number(1, template.QUANTITY_CAPTION).alias("quantity"),
         number(2, template.UNIT_PRICE_CAPTION, ",").alias("unit_price"),

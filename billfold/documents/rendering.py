@@ -17,7 +17,8 @@ def price_drafts(drafts: DataFrame) -> DataFrame:
     """Add the billable ``items`` with their totals, and ``subtotal``, ``tax_amount``, ``total``.
 
     An item is billable when it has a quantity and a finite price. The total of a draft flagged
-    ``has_issue`` is withheld.
+    ``has_issue`` is withheld. An amount that a decimal can't hold fails the job, naming its
+    invoice.
     """
     for name, value in _amounts().items():
         drafts = drafts.withColumn(name, value)
@@ -84,10 +85,13 @@ def _amounts() -> dict[str, Column]:
     def add_item(so_far: Column, item: Column) -> Column:
         return (so_far + item["line_total"]).try_cast(WIDE_MONEY)
 
+    too_large = F.raise_error(F.printf(F.lit("The amounts of %s are too large."), "invoice_number"))
+    subtotal = F.aggregate("items", F.lit(0).cast(WIDE_MONEY), add_item)
+    tax, has_rate = at_rate(F.col("subtotal"), F.col("tax_rate")), F.abs("tax_rate") < float("inf")
     return {
         "items": F.transform(F.filter("line_items", is_billable), with_total),
-        "subtotal": F.aggregate("items", F.lit(0).cast(WIDE_MONEY), add_item),
-        "tax_amount": at_rate(F.col("subtotal"), F.col("tax_rate")),
+        "subtotal": F.coalesce(subtotal, too_large),
+        "tax_amount": F.coalesce(tax, F.when(has_rate, too_large)),
         "total": F.when(~F.col("has_issue"), F.col("subtotal") + F.col("tax_amount")),
     }
 

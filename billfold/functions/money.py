@@ -53,27 +53,38 @@ def percent_of(amount: Column, percent: Column) -> Column:
 
 
 def extended_price(quantity: Column, unit_price: Column) -> Column:
-    """An integer quantity times a double price, rounded to cents.
-
-    A product may have 38 digits, 10 of which go to the quantity. A price with over nine whole
-    digits has at most seven decimals, so one of the two layouts holds it without loss.
-    """
-    products = [
-        F.round(quantity * unit_price.try_cast(layout), 2).cast(WIDE_MONEY)
-        for layout in ("decimal(27,18)", "decimal(27,7)")
-    ]
-    return F.coalesce(*products)
+    """An integer quantity times a double price, rounded once, to cents; null if too large."""
+    usual = F.round(quantity * _with_18_decimals(unit_price, 27), 2)
+    return F.coalesce(usual.cast(WIDE_MONEY), _exact_product(quantity, unit_price))
 
 
 def at_rate(amount: Column, rate: Column) -> Column:
-    """A decimal amount times a double rate such as 0.0825, rounded to cents.
+    """A decimal amount times a double rate such as 0.0825, rounded once, to cents.
 
-    Exact for storable amounts and rates below 10. Beyond these the product keeps six decimals
-    before it is rounded.
+    The result is null if the significant digits of both come to more than 38.
     """
-    exact = amount.try_cast(MONEY) * rate.try_cast("decimal(19,18)")
-    oversized = F.try_multiply(amount, rate.try_cast("decimal(38,18)"))
-    return F.coalesce(*(F.round(value, 2).try_cast(WIDE_MONEY) for value in (exact, oversized)))
+    usual = F.round(amount.try_cast(MONEY) * _with_18_decimals(rate, 19), 2)
+    return F.coalesce(usual.cast(WIDE_MONEY), _exact_product(amount, rate))
+
+
+def _with_18_decimals(value: Column, digits: int) -> Column:
+    """A double as a decimal, or null where its 17 significant digits might not all fit."""
+    fits = (value == 0) | (F.abs(value) >= 0.01)
+    return F.when(fits, value.try_cast(f"decimal({digits},18)"))
+
+
+def _exact_product(one: Column, other: Column) -> Column:
+    """Multiply the printed digits of two numbers of any size, and place the point afterwards."""
+
+    def digits_and_exponent(number: Column) -> tuple[Column, Column]:
+        parts = F.split(number.cast("string"), "[.E]")
+        fraction = F.rtrim(F.coalesce(F.get(parts, 1), F.lit("")), F.lit("0"))
+        exponent = F.coalesce(F.get(parts, 2).cast("int"), F.lit(0)) - F.length(fraction)
+        return F.concat(parts[0], fraction).try_cast("decimal(38,0)"), exponent
+
+    digits, exponents = zip(*map(digits_and_exponent, (one, other)), strict=True)
+    printed = F.concat(F.try_multiply(*digits), F.lit("E"), exponents[0] + exponents[1])
+    return printed.try_cast(WIDE_MONEY)
 
 
 def floor_divide(dividend: Column, divisor: Column) -> Column:

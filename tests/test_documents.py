@@ -151,12 +151,26 @@ def test_huge_and_hostile_files_are_read_whole_in_linear_time(spark, given):
         "open brackets": b"stream\n" + b"(" * size + b"\n" + invoice_bytes(),
         "closed brackets": b"stream\n(" + b") " * size + b"\n" + invoice_bytes(),
         "padding": pdf_bytes(f"Total Amount:{' ' * size}2{' ' * size}"),
+        "many numbers": pdf_bytes(MARKER, *[NUMBER, NAILS] * 40_000, "Total Amount: 3"),
     }
     folder = given(invoice_files=[landed(f"{name}.pdf", data) for name, data in files.items()])
 
     started = time.monotonic()
     headers = queries.extract_invoice_headers(spark, folder)
     totals = dict(headers.select("file_name", "total").collect())
-    assert [totals[f"{name}.pdf"] for name in files] == [1.0, None, 110.0, 110.0, 2.0]
-    assert queries.extract_line_items(spark, folder).count() == 20_002
+    assert [totals[f"{name}.pdf"] for name in files] == [1.0, None, 110.0, 110.0, 2.0, 3.0]
+    numbers = queries.extract_line_items(spark, folder).groupBy("invoice_number").count()
+    assert numbers.collect() == [("INV-1", 60_002)]
     assert time.monotonic() - started < 60
+
+
+def test_very_large_and_very_small_prices_are_billed_exactly(spark, given):
+    items = [item(quantity=1, unit_price=1e20), item(quantity=3, unit_price=0.0016666666666666666)]
+    text = queries.render_invoice_text(spark, given(invoice_drafts=[draft(line_items=items)]))
+    assert text.collect()[-1].line == "Total Amount: 110000000000000000000.00"
+
+
+def test_an_amount_beyond_any_decimal_fails_with_its_invoice_number(spark, given):
+    folder = given(invoice_drafts=[draft("INV-7", line_items=[item(unit_price=1e40)])])
+    with pytest.raises(Exception, match="The amounts of INV-7 are too large"):
+        queries.render_invoice_text(spark, folder).collect()

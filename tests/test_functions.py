@@ -39,12 +39,16 @@ def test_amounts_round_their_printed_form_half_away_from_zero(evaluate):
 
 def test_prices_and_rates_multiply_exactly(evaluate):
     pairs = [(3, 0.335), (-3, 0.335), (7, 1e-7), (2**31 - 1, 123456789012.345), (0, 5.0)]
+    pairs += [(3, 0.0016666666666666666), (-3, 0.0016666666666666668), (1, 1e20), (9, -1.25e23)]
+    pairs += [(2_000_000_000, 2.5e-12), (2_000_000_000, 2.4999999999999995e-12), (5, 1e-300)]
     product = money.extended_price(F.col("quantity"), F.col("price"))
     assert evaluate(product, "quantity int, price double", pairs) == [
         cents(quantity * Decimal(repr(price))) for quantity, price in pairs
     ]
 
     taxed = [(Decimal("50.00"), 0.0825), (Decimal("-0.50"), 0.07), (Decimal(10**20), 0.575)]
+    taxed += [(Decimal("3.00"), 0.0016666666666666666), (Decimal(10**20 + 1), 0.0049999)]
+    taxed += [(Decimal(7), 12.5)]
     tax = money.at_rate(F.col("amount"), F.col("rate"))
     assert evaluate(tax, "amount decimal(36,2), rate double", taxed) == [
         cents(amount * Decimal(repr(rate))) for amount, rate in taxed
