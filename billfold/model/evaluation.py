@@ -43,8 +43,8 @@ def measure_query(
     * ``Invoices_with_Issues`` and ``Failed_Extractions`` disregard grouping and filters on the one
       column that they test, and ``Spend_MoM_Change`` reads Date columns as its period.
     * A line counts once in each distinct group among the invoices that bear its number.
-    * Line columns don't reach invoices. Grouped by one, the rows are the groups that have lines,
-      and invoice measures repeat across them.
+    * Line columns don't reach invoices. Grouped by one, invoice measures repeat across its values,
+      and a group of invoices that has no lines appears once, with null there.
     """
     if not measures:
         raise ValueError("Choose at least one measure.")
@@ -130,7 +130,7 @@ def _tallies(star: Star, chosen: list[Measure], context: Context, keep_emptied:
     if not parts:
         return line_groups
     invoice_groups = _side_by_side(parts, above, of_invoices + of_days)
-    return join_groups(line_groups, invoice_groups, above.key_names)
+    return join_groups(line_groups, invoice_groups, above.key_names, "full")
 
 
 def _invoice_tallies(

@@ -1,7 +1,9 @@
 """Answering a table of saved questions together, each a measure under its own filters.
 
-The requests stay a DataFrame and are matched to facts by an equi-join, so the number of scans
-doesn't depend on the number of requests.
+The requests stay a DataFrame, and each fact is read once however many there are. An invoice is
+first reduced to its *profile*: its filterable values, with those that no request names left blank.
+Only the distinct profiles, which the requests and the calendar bound, are matched with the
+requests.
 """
 
 from collections.abc import Sequence
@@ -13,7 +15,9 @@ from billfold.model import periods
 from billfold.model.columns import COLUMNS, DATE, INVOICES, LINE_ITEMS, ModelColumn
 from billfold.model.measures import MEASURES, SPEND_MOM_CHANGE, TOTAL_SPEND, tallies_of
 from billfold.operators.joins import join_groups, lookup, union_all
+from billfold.plans.gold import date_dimension
 from billfold.plans.star import Star
+from billfold.sources.scratch import materialise
 
 # The columns that a request may filter on, the most selective first.
 FILTER_COLUMNS = [
@@ -35,6 +39,7 @@ _OF_INVOICES = [column for column in FILTER_COLUMNS if column.table != LINE_ITEM
 _OF_PARTIES = [column for column in _OF_INVOICES if column.table not in (DATE, INVOICES)]
 _OF_DATES = [column for column in FILTER_COLUMNS if column.table == DATE]
 _OF_LINES = [column for column in FILTER_COLUMNS if column.table == LINE_ITEMS]
+_PROFILE = [column.name for column in _OF_INVOICES]
 
 _TALLIES = tallies_of(MEASURES.values())
 _INVOICE_TALLIES = [tally for tally in _TALLIES if tally.table == INVOICES]
@@ -49,13 +54,14 @@ def answer_requests(star: Star, requests: DataFrame) -> DataFrame:
     Values compare as exact text. Several values for one column are alternatives, and every
     filtered column must match.
     """
-    parsed = _parse(requests)
+    parsed = materialise(_parse(requests))
     valid = parsed.where("is_valid")
+    invoices = materialise(_profiled_invoices(star, valid))
     is_about_lines = F.col("measure_name").isin(_LINE_MEASURES)
     tallies = union_all(
         [
-            _invoice_tallies(star, valid.where(~is_about_lines)),
-            _line_tallies(star, valid.where(is_about_lines)),
+            _invoice_tallies(invoices, valid.where(~is_about_lines)),
+            _line_tallies(star.lines, invoices, valid.where(is_about_lines)),
         ]
     )
     values = [
@@ -87,18 +93,27 @@ def _parse(requests: DataFrame) -> DataFrame:
     )
 
 
-def _invoice_tallies(star: Star, requests: DataFrame) -> DataFrame:
-    """Tallies per request, from invoices reduced to the distinctions that some request makes."""
-    invoices = star.invoices(*(column.name for column in _OF_INVOICES))
-    cells = (
-        _blank_unrequested(invoices, requests, _OF_PARTIES)
-        .groupBy("date_key", *(column.name for column in _OF_INVOICES))
-        .agg(*(tally.over_rows() for tally in _INVOICE_TALLIES))
+def _profiled_invoices(star: Star, requests: DataFrame) -> DataFrame:
+    """Each invoice's number, date and profile, that profile's hash, and its tallies."""
+    marked_values = (f"{name}, isnull({name})" for name in _PROFILE)
+    return _blank_unrequested(star.invoices(*_PROFILE), requests, _OF_PARTIES).selectExpr(
+        "invoice_number",
+        "date_key",
+        *_PROFILE,
+        f"xxhash64({', '.join(marked_values)}) AS profile",
+        *(f"{tally.term} AS {tally.name}" for tally in _INVOICE_TALLIES),
     )
 
+
+def _invoice_tallies(invoices: DataFrame, requests: DataFrame) -> DataFrame:
+    """Tallies per request, from the invoices summed by profile and day."""
+    sums = (tally.rolled_up() for tally in _INVOICE_TALLIES)
+    cells = invoices.groupBy("date_key", *_PROFILE).agg(*sums)
+    calendar = date_dimension(invoices.selectExpr("date_key AS invoice_date"))
+
     # For the month-over-month measure, date filters choose the period and don't restrict invoices.
     compares = f"measure_name = '{SPEND_MOM_CHANGE.name}'"
-    period_days = _match(star.calendar, requests.where(compares), _OF_DATES)
+    period_days = _match(calendar, requests.where(compares), _OF_DATES)
     restricting = requests.withColumns(
         {
             f"wanted_{column.name}": F.expr(f"IF({compares}, NULL, wanted_{column.name})")
@@ -128,32 +143,37 @@ def _invoice_tallies(star: Star, requests: DataFrame) -> DataFrame:
     )
 
 
-def _line_tallies(star: Star, requests: DataFrame) -> DataFrame:
-    """Tallies per request. Under invoice filters, a line needs a passing invoice of its number."""
-    own = [column.name for column in _OF_LINES]
-    lines = _blank_unrequested(star.lines, requests, _OF_LINES)
-    sums = [tally.over_rows() for tally in _LINE_TALLIES]
-    filters_invoices = F.expr(" OR ".join(f"wanted_{c.name} IS NOT NULL" for c in _OF_INVOICES))
+def _line_tallies(lines: DataFrame, invoices: DataFrame, requests: DataFrame) -> DataFrame:
+    """Tallies per request. Under invoice filters, a line needs a passing invoice of its number.
 
-    direct = _match(lines.groupBy(*own).agg(*sums), requests.where(~filters_invoices), _OF_LINES)
-
-    invoices = star.invoice_values(*(column.name for column in _OF_INVOICES))
-    passing = (
-        _match(invoices, requests.where(filters_invoices), _OF_INVOICES)
-        .groupBy("invoice_number")
-        .agg(F.sort_array(F.collect_set("request_id")).alias("request_ids"))
+    A line without an invoice has the null profile, which passes no filter.
+    """
+    own = [column.name for column in _OF_LINES]
+    rolled_up = [tally.rolled_up() for tally in _LINE_TALLIES]
+    profiles_of_number = invoices.dropna(subset="invoice_number").groupBy("invoice_number").agg(
+        F.sort_array(F.collect_set("profile")).alias("profiles")
+    )
+    groups = (
+        _blank_unrequested(lines, requests, _OF_LINES)
+        .groupBy("invoice_number", *own)
+        .agg(*(tally.over_rows() for tally in _LINE_TALLIES))
+        .join(profiles_of_number, "invoice_number", "left")
+        .groupBy("profiles", *own)
+        .agg(*rolled_up)
+        .selectExpr("*", "xxhash64(profiles) AS line_group")
+        .selectExpr("*", "explode_outer(profiles) AS profile")
     )
-    per_invoice = lines.groupBy("invoice_number", *own).agg(*sums)
-    through_invoices = (
-        per_invoice.join(passing, "invoice_number")
-        .groupBy("request_ids", *own)
-        .agg(*(tally.rolled_up() for tally in _LINE_TALLIES))
-        .withColumn("request_id", F.explode("request_ids"))
-        .join(requests, "request_id")
+    no_invoice = invoices.sparkSession.range(1).selectExpr("bigint(NULL) AS profile")
+    profiles = union_all([invoices.select("profile", *_PROFILE).distinct(), no_invoice])
+    passing = _match(profiles, requests, _OF_INVOICES)
+    return (
+        join_groups(groups, passing, ["profile"], "inner")
         .where(_passes(_OF_LINES))
+        .select("request_id", "line_group", *own, *(tally.name for tally in _LINE_TALLIES))
+        .distinct()
+        .groupBy("request_id")
+        .agg(*rolled_up)
     )
-    by_request = union_all([direct, through_invoices]).groupBy("request_id")
-    return by_request.agg(*(tally.rolled_up() for tally in _LINE_TALLIES))
 
 
 def _match(rows: DataFrame, requests: DataFrame, columns: Sequence[ModelColumn]) -> DataFrame:

@@ -27,7 +27,10 @@ def join_groups(
         return attach_row(rows, groups)
     aliases = {key: f"_matched_{key}" for key in keys}
     same_keys = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
-    return rows.join(groups.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
+    joined = rows.join(groups.withColumnsRenamed(aliases), same_keys, how)
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(key, alias) for key, alias in aliases.items()})
+    return joined.drop(*aliases.values())
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:

@@ -5,7 +5,6 @@ dimensions behind those are joined. Calendar attributes follow from the date and
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,14 +12,12 @@ from pyspark.sql import functions as F
 
 from billfold.functions.dates import CALENDAR_ATTRIBUTES, calendar_attribute
 from billfold.operators.joins import lookup
+from billfold.operators.keys import with_surrogate_id
 from billfold.plans import gold, silver
 from billfold.plans.silver import Party
-from billfold.sources.scratch import materialise
-from billfold.sources.tables import read_headers, read_lines, table_bytes
+from billfold.sources.tables import read_headers, read_lines
 from billfold.sources.warehouse import Warehouse
 
-LARGE_HEADER_BYTES = 256 * 1024**2
-
 
 class Star(ABC):
     """Invoices with their vendors, customers and dates, and the line items below them."""
@@ -111,7 +108,6 @@ class LiveStar(Star):
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self._data_dir = data_dir
-        self._party_tables: dict[tuple, DataFrame] = {}
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -122,7 +118,7 @@ class LiveStar(Star):
         return gold.date_dimension(self._headers)
 
     def dimension(self, party: Party) -> DataFrame:
-        return self._party_table(silver.party_dimension, party)
+        return with_surrogate_id(self._entries_of(party), [party.name, party.address], party.id)
 
     @cached_property
     def _extracted(self) -> DataFrame:
@@ -139,29 +135,37 @@ class LiveStar(Star):
             if party.id in wanted:
                 rows = lookup(rows, self.dimension(party), party.name)
             elif party.address in wanted:
-                rows = lookup(rows, self._party_table(silver.party_entries, party), party.name)
+                rows = lookup(rows, self._entries_of(party), party.name)
             elif "copies" in wanted:
-                rows = lookup(rows, self._party_table(_repeated_names, party), party.name)
-                factors.append(f"coalesce({party.address}_count, 1)")
+                counts = f"{party.address}_counts"
+                rows = lookup(rows, self._address_counts.toDF(party.name, counts), party.name)
+                factors.append(f"greatest({counts}[{silver.PARTIES.index(party)}], 1)")
         if "copies" in wanted:
             rows = rows.selectExpr("*", f"{' * '.join(factors)} AS copies")
         return rows
 
-    def _party_table(self, derive: Callable[..., DataFrame], party: Party) -> DataFrame:
-        """A table about a party, derived from the headers.
+    @cached_property
+    def _entries(self) -> DataFrame:
+        """Each ``name`` and ``address`` with a bit in ``roles`` for every party that has it.
 
-        Spark takes an aggregate of large headers to be large too, and would shuffle them while it
-        finds out. Writing the table first lets it choose the join by the true size.
+        All lookups derive from this one aggregate, so Spark scans and shuffles for it only once.
         """
-        if (derive, party) not in self._party_tables:
-            table = derive(self._extracted, party)
-            if table_bytes(self.spark, self._data_dir, "extracted_invoices") > LARGE_HEADER_BYTES:
-                table = materialise(table)
-            self._party_tables[derive, party] = table
-        return self._party_tables[derive, party]
-
-
-def _repeated_names(headers: DataFrame, party: Party) -> DataFrame:
-    addresses = f"{party.address}_count"
-    by_name = silver.party_entries(headers, party).groupBy(party.name)
-    return by_name.agg(F.count("*").alias(addresses)).where(F.col(addresses) > 1)
+        sides = (f"{1 << bit}, {p.name}, {p.address}" for bit, p in enumerate(silver.PARTIES))
+        stacked = f"stack(2, {', '.join(sides)}) AS (role, name, address)"
+        named = self._extracted.selectExpr(stacked).where("name IS NOT NULL")
+        return named.groupBy("name", "address").agg(F.bit_or("role").alias("roles"))
+
+    def _entries_of(self, party: Party) -> DataFrame:
+        own = self._entries.where(_has_role(party))
+        return own.selectExpr(f"name AS {party.name}", f"address AS {party.address}")
+
+    @cached_property
+    def _address_counts(self) -> DataFrame:
+        """The names that have several addresses as some party, with their number as each party."""
+        counts = F.array(*(F.count_if(_has_role(party)) for party in silver.PARTIES))
+        by_name = self._entries.groupBy("name").agg(counts.alias("counts"))
+        return by_name.where(F.array_max("counts") > 1)
+
+
+def _has_role(party: Party) -> Column:
+    return F.getbit("roles", F.lit(silver.PARTIES.index(party))) == 1

@@ -116,8 +116,14 @@ def test_names_that_the_model_does_not_expose_are_refused(star, question):
 
 def test_every_column_can_be_grouped_by(star):
     rows = measure_query(star, list(MEASURES), list(COLUMNS)).collect()
-    counts = sorted((row.line_number, row.invoice_count) for row in rows)
-    assert counts == [(1, 1), (2, 1), (3, None)]
+    counts = [(row.line_number, row.invoice_count) for row in rows if row.spend_mom_change is None]
+    assert_same_rows(counts, [(1, 1), (2, 1), (3, None), *[(None, 1)] * 3])
+
+
+def test_a_vendor_without_lines_keeps_its_invoices_beside_line_columns(star):
+    rows = measure_query(star, ["Invoice_Count"], [VENDOR, "Line_Items.description"]).collect()
+    with_lines = [("Alder Tools", "Bench vice", 2), ("Alder Tools", "Nails", 2)]
+    assert_same_rows(rows, [*with_lines, (None, "Bench vice", 1), ("Yew", None, 1)])
 
 
 def test_saved_questions_get_the_same_answers_from_stored_tables(spark, awkward_dir, stored_star):

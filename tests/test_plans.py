@@ -4,16 +4,16 @@ import inspect
 import re
 from collections.abc import Iterator
 from contextlib import ExitStack
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billfold.catalogue import all_queries
+from billfold.model import requests
 from billfold.operators.joins import lookup
-from billfold.plans import star
 from billfold.session import with_settings
-from tests.comparison import assert_matches_definition
 
 QUERIES = all_queries()
 READ_ONLY = [name for name, f in QUERIES.items() if "output" not in inspect.signature(f).parameters]
@@ -55,22 +55,38 @@ def test_documents_are_filtered_at_the_scan_and_parsed_once_without_a_shuffle(
 
 def test_a_report_reads_only_the_columns_that_it_needs(spark, small_dir, plan):
     text = plan(QUERIES["spend_by_vendor"](spark, small_dir))
-    assert sorted(re.findall("ReadSchema: struct<(.*)>", text)) == [
-        "customer_name:string,customer_address:string",
+    assert set(re.findall("ReadSchema: struct<(.*)>", text)) == {
         "vendor_name:string,customer_name:string,total:double",
-        "vendor_name:string,vendor_address:string",
-    ]
+        "vendor_name:string,vendor_address:string,customer_name:string,customer_address:string",
+    }
 
 
-@pytest.mark.parametrize("name", ["spend_by_vendor", "grouped_measure_query"])
-def test_large_headers_are_joined_to_party_tables_of_known_size(
-    spark, medium_dir, plan, settings, monkeypatch, name
-):
-    monkeypatch.setattr(star, "LARGE_HEADER_BYTES", 0)
-    settings({"autoBroadcastJoinThreshold": "10k"})
-    report = QUERIES[name](spark, medium_dir)
-    assert not re.search(r"SortMergeJoin.*_name", plan(report, "simple"))
-    assert_matches_definition(report, medium_dir, name)
+@pytest.fixture
+def scans(plan, settings):
+    """Runs plans and counts their scans of the headers and of the lines."""
+    settings({"maxMetadataStringLength": "1000"})
+
+    def scans(*results: DataFrame) -> list[int]:
+        executed = ""
+        for result in results:
+            result.collect()
+            executed += plan(result, "simple").partition("== Initial Plan ==")[0]
+        return [executed.count(f"extracted_{name}.parquet") for name in ("invoices", "line_items")]
+
+    return scans
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+@pytest.mark.parametrize("name", ["spend_by_vendor", "model_invoice_export"])
+def test_one_scan_serves_both_parties(spark, medium_dir, scans, settings, name, broadcast_bytes):
+    settings({"autoBroadcastJoinThreshold": broadcast_bytes})
+    assert scans(QUERIES[name](spark, medium_dir)) == [2, 0]
+
+
+def test_saved_questions_read_the_lines_once_and_the_headers_twice(spark, medium_dir, scans):
+    with patch.object(requests, "materialise", wraps=requests.materialise) as stored:
+        answers = QUERIES["answer_measure_requests"](spark, medium_dir)
+    assert scans(answers, *(call.args[0] for call in stored.call_args_list)) == [2, 1]
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, plan, settings):
