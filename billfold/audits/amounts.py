@@ -7,7 +7,14 @@ from billfold.functions.money import MONEY_SUM, percent_of, sum_or_zero, to_mone
 from billfold.functions.text import is_filled
 from billfold.operators.joins import join_groups, lookup, union_all
 from billfold.operators.quantiles import lower_median
-from billfold.plans.current import LINE_IDENTITY, current_headers, current_line_totals
+from billfold.plans.current import (
+    LINE_IDENTITY,
+    current_headers,
+    current_line_totals,
+    numbered_lines,
+    of_current_reading,
+    with_file_names,
+)
 from billfold.plans.silver import TOLERANCE, conform_headers, conform_lines
 from billfold.plans.star import LiveStar
 from billfold.sources.scratch import materialise
@@ -46,7 +53,7 @@ def line_errors_by_vendor(headers: DataFrame, lines: DataFrame) -> DataFrame:
     ``overbilled`` sums what such totals are above that product, and ``underbilled`` what they are
     below it. Lines without a current header count under a null vendor and currency.
     """
-    numbered = lines.where(is_filled("invoice_number"))
+    numbered = numbered_lines(lines)
     priced = numbered.withColumn("product", F.col("quantity") * F.col("unit_price"))
     excess = (F.col("line_total") - to_money("product")).alias("excess")
     # Few lines are wrong, so they are picked before copies and earlier runs are dropped.
@@ -56,8 +63,7 @@ def line_errors_by_vendor(headers: DataFrame, lines: DataFrame) -> DataFrame:
         .select(*LINE_IDENTITY, excess)
         .distinct()
     )
-    runs = numbered.groupBy("invoice_number").agg(F.max("extracted_at").alias("extracted_at"))
-    current = join_groups(wrong, runs, runs.columns, "inner")
+    current = of_current_reading(wrong, numbered)
     billed = lookup(current, current_headers(headers, "vendor_name", "currency"), "invoice_number")
     return billed.groupBy("vendor_name", "currency").agg(
         F.count("*").alias("mismatched_lines"),
@@ -146,7 +152,7 @@ def spend_overstatement(headers: DataFrame, star: LiveStar) -> DataFrame:
 def price_outliers(lines: DataFrame, factor: int = 5, min_lines: int = 10) -> DataFrame:
     """Lines priced over ``factor`` times above or below the median price of their description."""
     priced = conform_lines(lines).where(is_filled("description")).where("unit_price > 0")
-    prices = priced.select(*LINE_IDENTITY, "description", "unit_price").distinct()
+    prices = with_file_names(priced).select(*LINE_IDENTITY, "description", "unit_price").distinct()
     usual = lower_median(prices, ["description"], "unit_price").where(f"row_count >= {min_lines}")
     return (
         join_groups(priced, materialise(usual), ["description"], "inner")

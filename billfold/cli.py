@@ -66,7 +66,8 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build the silver and gold tables from the bronze ones."""
     warehouse = _warehouse(spark, options)
     headers, lines = warehouse.read(extract.HEADERS_TABLE), warehouse.read(extract.LINES_TABLE)
-    return build.build_layers(headers, lines, warehouse)
+    metadata = warehouse.read(issue.METADATA_TABLE) if warehouse.has(issue.METADATA_TABLE) else None
+    return build.build_layers(headers, lines, warehouse, metadata)
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -33,7 +33,7 @@ class MonthlySpend:
     """The monthly figures in ``folder/monthly``, backed by a list of the headers already counted.
 
     The list is what makes a header count once however often it is delivered. Both are partitioned
-    by month, and a load reads and rewrites only the months that it touches.
+    by month. A load reads only the months that it touches, and rewrites those that have changed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -65,7 +65,11 @@ class MonthlySpend:
                 sum_or_zero("total_amount").alias("total_spend"),
             )
         )
-        overwrite_partitions(figures, f"{self._folder}/monthly", "month_start")
+        with cached(figures):
+            outdated = figures.exceptAll(self.read().where(touched).select(*figures.columns))
+            changed = [month for (month,) in outdated.select("month_start").distinct().collect()]
+            refreshed = figures.where(F.col("month_start").isin(changed))
+            overwrite_partitions(refreshed, f"{self._folder}/monthly", "month_start")
 
     def close(self, closing_day: date) -> None:
         """Keep the figures as they stand, to compare later ones with."""

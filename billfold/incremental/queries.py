@@ -13,23 +13,22 @@ from billfold.incremental.dimension import GrowingDimension
 from billfold.incremental.monthly import MonthlySpend
 from billfold.incremental.readings import CurrentReadings, LatestInvoices, LatestLines
 from billfold.operators.joins import union_all
-from billfold.sources.merge_table import buckets_for
 from billfold.sources.scratch import scratch_folder
-from billfold.sources.tables import read_headers, read_table, table_bytes
+from billfold.sources.tables import read_headers, read_lines
 
 
 def upsert_latest_invoices(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The latest header of every invoice number, merged year by year."""
-    return _backfill(LatestInvoices, spark, data_dir, "extracted_invoices", output)
+    return _backfill(LatestInvoices, read_headers(spark, data_dir), output)
 
 
 def replace_invoice_lines(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The latest lines of every invoice number, merged year by year."""
-    return _backfill(LatestLines, spark, data_dir, "extracted_line_items", output)
+    return _backfill(LatestLines, read_lines(spark, data_dir), output)
 
 
 def extend_vendor_dimension(
@@ -59,18 +58,16 @@ def restate_late_months(
     spend = MonthlySpend(spark, output or scratch_folder(spark, "monthly-spend"))
     headers = read_headers(spark, data_dir)
     in_time = F.col("extracted_at") < datetime.combine(closing_day, time.min, UTC)
+    spend.load(headers.where(in_time))
     if not spend.is_closed(closing_day):
-        spend.load(headers.where(in_time))
         spend.close(closing_day)
     spend.load(headers.where(~in_time))
     return spend.restatements(closing_day)
 
 
-def _backfill(
-    kind: type[CurrentReadings], spark: SparkSession, data_dir: str, source: str, output: str | None
-) -> DataFrame:
-    buckets = buckets_for(table_bytes(spark, data_dir, source))
-    table = kind(spark, output or scratch_folder(spark, source), buckets)
-    for year, batch in yearly_batches(read_table(spark, data_dir, source)):
+def _backfill(kind: type[CurrentReadings], history: DataFrame, output: str | None) -> DataFrame:
+    spark = history.sparkSession
+    table = kind(spark, output or scratch_folder(spark, "readings"))
+    for year, batch in yearly_batches(history):
         table.load(str(year), batch)
     return table.read()

@@ -10,9 +10,9 @@ from billfold.functions.money import MONEY
 from billfold.functions.text import is_filled
 from billfold.incremental.batches import quarantine_unnumbered
 from billfold.operators.latest import latest_per_key
-from billfold.plans.current import HEADER_IDENTITY, current_lines
+from billfold.plans.current import HEADER_IDENTITY, current_lines, with_file_names
 from billfold.plans.silver import conform_headers, conform_lines
-from billfold.sources.merge_table import DEFAULT_BUCKETS, MergeTable, number_range
+from billfold.sources.merge_table import MergeTable, number_range
 from billfold.sources.schemas import Schema
 
 
@@ -24,11 +24,11 @@ class CurrentReadings(ABC):
 
     schema: Schema
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._quarantine = f"{folder}/quarantine"
         self._table = MergeTable(
-            spark, f"{folder}/current", self.schema, ["invoice_number"], buckets, number_range()
+            spark, f"{folder}/current", self.schema, ["invoice_number"], number_range()
         )
 
     def load(self, batch_name: str, batch: DataFrame) -> None:
@@ -80,7 +80,7 @@ class LatestInvoices(CurrentReadings):
 
 
 class LatestLines(CurrentReadings):
-    """The lines of each invoice's latest run, which replace all of its earlier lines at once."""
+    """The lines of each invoice's latest reading, which replace all its earlier lines at once."""
 
     schema = {
         "invoice_number": "string",
@@ -90,10 +90,14 @@ class LatestLines(CurrentReadings):
         "unit_price": MONEY,
         "line_total": MONEY,
         "extracted_at": "timestamp",
+        "file_name": "string",
     }
 
+    def read(self) -> DataFrame:
+        return super().read().drop("file_name")
+
     def _conform(self, batch: DataFrame) -> DataFrame:
-        return conform_lines(batch)
+        return conform_lines(with_file_names(batch))
 
     def _winners(self, readings: DataFrame) -> DataFrame:
         return current_lines(readings)

@@ -11,6 +11,7 @@ from billfold.functions.money import MONEY_SUM
 from billfold.operators.joins import union_all
 from billfold.plans import gold, silver
 from billfold.plans.star import StoredStar
+from billfold.sources.schemas import INPUT_TABLES, require_schema
 from billfold.sources.warehouse import Warehouse
 
 SILVER_TABLES = ("silver_vendors", "silver_customers", "silver_invoices", "silver_line_items")
@@ -42,11 +43,14 @@ def build_layers(
 ) -> DataFrame:
     """Overwrite all silver and gold tables, and return the audit of them and of their inputs.
 
-    The issuer's ``metadata`` is only counted, to set beside the number of extracted headers.
+    The issuer's ``metadata`` is only counted, to set beside the number of extracted headers. An
+    input that lacks a declared column, or has another type, fails the build before any write.
     """
     bronze = {"extracted_invoices": headers, "extracted_line_items": lines}
     if metadata is not None:
         bronze["invoice_metadata"] = metadata
+    for name, rows in bronze.items():
+        require_schema(rows, INPUT_TABLES[name], name)
     run_together(
         warehouse.spark,
         lambda: _log_inputs(bronze),
@@ -82,7 +86,7 @@ def build_gold(warehouse: Warehouse) -> None:
         "gold_dim_date": gold.date_dimension(invoices),
         "gold_dim_vendor": warehouse.read("silver_vendors"),
         "gold_dim_customer": warehouse.read("silver_customers"),
-        "gold_fact_invoices": gold.invoice_fact(invoices),
+        "gold_fact_invoices": _laid_out_by_date(gold.invoice_fact(invoices)),
         "gold_fact_line_items": gold.line_fact(warehouse.read("silver_line_items")),
     }
     _overwrite_all(warehouse, tables)
@@ -115,6 +119,15 @@ def audit_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _laid_out_by_date(fact: DataFrame) -> DataFrame:
+    """Give each file a short range of dates, so that a date filter skips most of them.
+
+    The further columns split a day that is too large for one file.
+    """
+    ranged = fact.repartitionByRange("date_key", "invoice_number", "vendor_id", "customer_id")
+    return ranged.sortWithinPartitions("date_key")
+
+
 def _overwrite_all(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
     writes = (partial(warehouse.overwrite, name, rows) for name, rows in tables.items())
     return run_together(warehouse.spark, *writes)

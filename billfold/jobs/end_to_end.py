@@ -34,6 +34,7 @@ def run(source: str, warehouse: Warehouse, run_id: str | None = None) -> DataFra
             warehouse.read(extract.HEADERS_TABLE), warehouse.read(extract.LINES_TABLE), warehouse
         ),
         "gold": lambda: build.build_gold(warehouse),
+        "check": lambda: build.check_ids(warehouse),
     }
 
     run_id = run_id or uuid.uuid4().hex
@@ -44,7 +45,7 @@ def run(source: str, warehouse: Warehouse, run_id: str | None = None) -> DataFra
 
     for name, stage in stages.items():
         if name not in finished:
-            log.info("Run %s: writing the %s tables", run_id, name)
+            log.info("Run %s: starting the %s stage", run_id, name)
             stage()
             finished.append(name)
             note.write(run_id=run_id, finished=finished)

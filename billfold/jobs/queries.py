@@ -3,11 +3,14 @@
 They write below ``output``, or without it to a new folder under ``spark.checkpoint.dir``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from billfold.concurrency import run_together
 from billfold.jobs import build, end_to_end, extract, issue
 from billfold.sources.scratch import scratch_folder
-from billfold.sources.tables import read_headers, read_lines, read_metadata, read_table, table_path
+from billfold.sources.tables import read_stored_table, read_table, table_path
 from billfold.sources.warehouse import FolderWarehouse
 
 
@@ -36,8 +39,10 @@ def build_silver_and_gold(
 ) -> DataFrame:
     """Build the nine silver and gold tables; returns row counts and control totals."""
     warehouse = FolderWarehouse(spark, output or scratch_folder(spark, "warehouse"))
-    headers, lines = read_headers(spark, data_dir), read_lines(spark, data_dir)
-    return build.build_layers(headers, lines, warehouse, read_metadata(spark, data_dir))
+    bronze = ("extracted_invoices", "extracted_line_items", "invoice_metadata")
+    reads = (partial(read_stored_table, spark, data_dir, table) for table in bronze)
+    headers, lines, metadata = run_together(spark, *reads)
+    return build.build_layers(headers, lines, warehouse, metadata)
 
 
 def documents_to_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -14,7 +14,8 @@ from billfold.plans.silver import conform_headers, conform_lines
 
 # Rows equal in these columns are copies. Among the headers of a number, the greatest is current.
 HEADER_IDENTITY = ("extracted_at", "file_name")
-LINE_IDENTITY = ("invoice_number", "extracted_at", "line_number")
+READING = ("invoice_number", *HEADER_IDENTITY)
+LINE_IDENTITY = (*READING, "line_number")
 
 
 def current_headers(headers: DataFrame, *columns: str) -> DataFrame:
@@ -25,32 +26,51 @@ def current_headers(headers: DataFrame, *columns: str) -> DataFrame:
     return latest.selectExpr("invoice_number", *columns)
 
 
-def current_lines(lines: DataFrame) -> DataFrame:
-    """The distinct lines of the latest run in which each number was extracted.
+def with_file_names(lines: DataFrame) -> DataFrame:
+    """Lines with a ``file_name`` that is empty where the table doesn't tell it.
 
-    Only the few numbers that were extracted more than once take part in the join.
+    Lines that name their file are numbered within it, and two files of one run may bear the same
+    invoice number. Other lines are numbered through their run, which then is one reading.
     """
-    numbered = lines.where(is_filled("invoice_number"))
+    stored = "file_name" if "file_name" in lines.columns else "NULL"
+    return lines.withColumn("file_name", F.expr(f"coalesce({stored}, '')"))
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """The lines that have an invoice number, with all columns of their identity."""
+    return with_file_names(lines.where(is_filled("invoice_number")))
+
+
+def of_current_reading(some_lines: DataFrame, all_lines: DataFrame) -> DataFrame:
+    """Those of some ``numbered_lines`` that belong to their number's greatest run and file.
+
+    Only the few numbers that were read more than once take part in the join.
+    """
+    reading = F.struct(*HEADER_IDENTITY)
     reread = (
-        numbered.groupBy("invoice_number")
-        .agg(F.min("extracted_at").alias("first_run"), F.max("extracted_at").alias("last_run"))
-        .where("first_run < last_run")
-    )
-    current = join_groups(numbered, reread, ["invoice_number"]).where(
-        "last_run IS NULL OR extracted_at = last_run"
+        all_lines.groupBy("invoice_number")
+        .agg(F.min(reading).alias("first"), F.max(reading).alias("current"))
+        .where("first < current")
+        .drop("first")
     )
-    return current.select(*lines.columns).distinct()
+    marked = join_groups(some_lines, reread, ["invoice_number"])
+    return marked.where(F.isnull("current") | (reading == F.col("current"))).drop("current")
+
+
+def current_lines(lines: DataFrame) -> DataFrame:
+    """The distinct lines of each number's current reading."""
+    numbered = numbered_lines(lines)
+    return of_current_reading(numbered, numbered).select(*lines.columns).distinct()
 
 
 def line_amounts(lines: DataFrame) -> DataFrame:
     """The identity and the conformed ``line_total`` of each numbered line. Works on streams too."""
-    numbered = conform_lines(lines.where(is_filled("invoice_number")))
-    return numbered.select(*LINE_IDENTITY, "line_total")
+    return conform_lines(numbered_lines(lines)).select(*LINE_IDENTITY, "line_total")
 
 
-def totals_by_run(amounts: DataFrame) -> DataFrame:
-    """``line_count`` and ``line_sum`` per number and run, from ``line_amounts`` without copies."""
-    return amounts.groupBy("invoice_number", "extracted_at").agg(
+def totals_by_reading(amounts: DataFrame) -> DataFrame:
+    """``line_count`` and ``line_sum`` per reading, from ``line_amounts`` without copies."""
+    return amounts.groupBy(*READING).agg(
         F.count("*").alias("line_count"), F.sum("line_total").alias("line_sum")
     )
 
@@ -60,5 +80,5 @@ def current_line_totals(lines: DataFrame) -> DataFrame:
 
     Copies are dropped by the line's own identity, so a very large invoice spreads over all tasks.
     """
-    runs = totals_by_run(line_amounts(lines).distinct())
-    return latest_per_key(runs, ["invoice_number"], ["extracted_at"]).drop("extracted_at")
+    readings = totals_by_reading(line_amounts(lines).distinct())
+    return latest_per_key(readings, ["invoice_number"], HEADER_IDENTITY).drop(*HEADER_IDENTITY)

@@ -19,7 +19,7 @@ from billfold.model.measures import (
 )
 from billfold.operators.cooccurrence import frequent_pairs
 from billfold.operators.ordered import SLICE, slice_sums, sum_in_slice, with_offsets
-from billfold.plans.current import current_headers
+from billfold.plans.current import HEADER_IDENTITY, READING, current_headers, numbered_lines
 from billfold.plans.silver import conform_lines
 from billfold.plans.star import Star
 
@@ -57,24 +57,23 @@ def allocate_tax(headers: DataFrame, lines: DataFrame) -> DataFrame:
     before it, both rounded down. Each share is then under a cent from its exact value, and the
     shares add up to the tax exactly, without a second pass to hand out remainders.
     """
-    run = ["invoice_number", "extracted_at"]
     block = F.xxhash64("invoice_number", F.expr(f"line_number div {_LINES_PER_SLICE}"))
-    numbered = conform_lines(lines.where(is_filled("invoice_number")))
+    numbered = conform_lines(numbered_lines(lines))
 
     def distinct_lines(*columns: str) -> DataFrame:
-        distinct = numbered.select(*run, "line_number", "line_total", *columns).distinct()
+        distinct = numbered.select(*READING, "line_number", "line_total", *columns).distinct()
         return distinct.withColumn(SLICE, F.pmod(block, F.lit(_MAX_SLICES)))
 
     # Spark applies the rank limit before the shuffle too, so earlier runs don't pile up in a task.
-    newest_first = Window.partitionBy("invoice_number").orderBy(F.desc("extracted_at"))
+    newest_first = Window.partitionBy("invoice_number").orderBy(*map(F.desc, HEADER_IDENTITY))
     current_slices = (
-        slice_sums(distinct_lines(), run, F.col("line_total"))
+        slice_sums(distinct_lines(), READING, F.col("line_total"))
         .withColumn("age", F.rank().over(newest_first))
         .where("age = 1")
     )
     net, tax = F.col("group_sum"), F.col("tax_amount")
     taxed_slices = (
-        with_offsets(current_slices, run)
+        with_offsets(current_slices, READING)
         .join(current_headers(headers, "tax_amount"), "invoice_number")
         .withColumn("tax_cents", to_cents(F.when(net < 0, -tax).when(net > 0, tax)))
         .withColumn("net_cents", to_cents(F.when(net != 0, F.abs(net))))
@@ -90,8 +89,8 @@ def allocate_tax(headers: DataFrame, lines: DataFrame) -> DataFrame:
     allocated = from_cents(due("through") - due("before")).try_cast(MONEY_SUM)
     return (
         distinct_lines("description")
-        .withColumn("in_slice", sum_in_slice(F.col("line_total"), run, ["line_number"]))
-        .join(taxed_slices, [SLICE, *run])
+        .withColumn("in_slice", sum_in_slice(F.col("line_total"), READING, ["line_number"]))
+        .join(taxed_slices, [SLICE, *READING])
         .withColumns({"through": scaled(running), "before": scaled(running - F.col("line_total"))})
         .select(
             "invoice_number",

@@ -37,10 +37,11 @@ def file_names(spark: SparkSession, folder: str) -> Iterator[str]:
             yield entry.getPath().getName()
 
 
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
-    filesystem, location = _locate(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each entry of a small folder, by name; nothing if there is no such folder."""
+    filesystem, location = _locate(spark, folder)
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else []
+    return {entry.getPath().getName(): entry.getLen() for entry in entries}
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -1,42 +1,40 @@
 """Merging rows into a partitioned Parquet table, completely or not at all.
 
-Rows are spread over buckets, and a merge rewrites only the buckets that it touches. Each bucket has
-two partitions, its *slots*, one live and one spare. A merge writes the spare slots and then notes
-that they are live, so a job that stops at any moment leaves the table as it was or fully merged.
-There is one writer at a time, and rows that were read stay valid through the next merge.
+A row's partition follows from its keys, and a merge reads, lists and rewrites only the partitions
+that it touches. Each partition has two folders, its *slots*, one live and one spare. A merge writes
+the spare slots and then notes that they are live, so a job that stops at any moment leaves the
+table as it was or fully merged. There is one writer at a time, and rows that were read stay valid
+through the next merge.
 """
 
-import math
-import re
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.operators.joins import join_groups
+from billfold.sources.filesystem import file_sizes
 from billfold.sources.progress import ProgressNote
 from billfold.sources.schemas import Schema, ddl
 
 Resolve = Callable[[DataFrame], DataFrame]
 
-DEFAULT_BUCKETS = 256
-MAX_BUCKETS = 65_536
-BYTES_PER_BUCKET = 256 * 1024**2
-
-_SLOT_OF_FILE = re.compile(r"/slot=(\d+)/[^/]+$")
-
-
-def buckets_for(table_bytes: int) -> int:
-    """A number of buckets that suits a table of about this size."""
-    return min(max(math.ceil(table_bytes / BYTES_PER_BUCKET), 1), MAX_BUCKETS)
+NUMBERS_PER_RANGE = 1_000_000
+BYTES_PER_PARTITION = 256 * 1024**2
 
 
 def number_range() -> Column:
-    """An invoice number without its last six digits.
+    """Which million the running number at the end of an ``invoice_number`` lies in.
 
-    Numbers rise with time, so clustering by this lets a batch of recent invoices touch few buckets.
+    Numbers rise with time, so a batch of recent invoices touches few ranges.
     """
-    return F.regexp_replace("invoice_number", r"[0-9]{1,6}\z", "")
+    running = F.regexp_extract("invoice_number", r"[0-9]{1,12}\z", 0).try_cast("bigint")
+    return F.floor(running / NUMBERS_PER_RANGE)
+
+
+def month_range(day: str) -> Column:
+    """The month of a date column, as a range."""
+    return F.year(day) * 100 + F.month(day)
 
 
 def overwrite_partitions(rows: DataFrame, path: str, partition_column: str) -> None:
@@ -48,8 +46,10 @@ def overwrite_partitions(rows: DataFrame, path: str, partition_column: str) -> N
 class MergeTable:
     """A stored table whose rows are replaced key by key.
 
-    ``cluster_by`` picks a row's bucket and may use only key columns; by default it is all of them.
-    ``buckets`` applies when the table is created, and is stored with it.
+    ``key_range`` is a whole number computed from the keys, and every range has its own partitions.
+    It starts with one. Whenever partitions outgrow ``BYTES_PER_PARTITION`` on average, the next
+    merge halves them all by a hash of the first key, so their size stays bounded whatever the keys
+    are.
     """
 
     def __init__(
@@ -58,26 +58,24 @@ class MergeTable:
         path: str,
         schema: Schema,
         keys: Sequence[str],
-        buckets: int = DEFAULT_BUCKETS,
-        cluster_by: Column | None = None,
+        key_range: Column | None = None,
     ):
         self._spark, self._path, self._schema, self._keys = spark, path, schema, list(keys)
+        self._range = F.coalesce(F.lit(key_range).cast("bigint"), F.lit(0))
         self._note = ProgressNote(spark, path)
-        noted = self._note.read()
-        if not noted:
-            self._note.write(buckets=buckets, live_slots=[], batch_id=None)
-        self._bucket_count = noted.get("buckets", buckets)
-        clustering = self._keys if cluster_by is None else [cluster_by]
-        self._bucket = F.pmod(F.xxhash64(*clustering), F.lit(self._bucket_count)).cast("int")
+        if not self._note.read():
+            self._note.write(fan_out=1, slot_bytes=[], batch_id=None)
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        return self._read_slots(self._note.read()["live_slots"])
+        return self._read_slots(dict(self._note.read()["slot_bytes"]))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the buckets that the given rows belong to."""
-        live = self._note.read()["live_slots"]
-        return self._read_slots(_slots_of(self._buckets_of(rows), live) if live else [])
+        """The stored rows of the partitions that the given rows belong to."""
+        noted = self._note.read()
+        live = dict(noted["slot_bytes"])
+        touched = self._partitions_of(rows, noted["fan_out"]) if live else []
+        return self._read_slots(_slots_of(touched, live))
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with a row of ``keys`` in all of its columns."""
@@ -96,8 +94,11 @@ class MergeTable:
         noted = self._note.read()
         if batch_id is not None and batch_id == noted["batch_id"]:
             return
-        touched = self._buckets_of(changes)
-        replaced = _slots_of(touched, noted["live_slots"])
+        live, fan_out, affected = dict(noted["slot_bytes"]), noted["fan_out"], changes
+        if overgrown := sum(live.values()) > len(live) * BYTES_PER_PARTITION:
+            fan_out, affected = 2 * fan_out, self._read_slots(live).unionByName(changes)
+        touched = self._partitions_of(affected, fan_out)
+        replaced = set(live) if overgrown else _slots_of(touched, live)
 
         stored, keys = self._read_slots(replaced), changes.select(*self._keys).distinct()
         kept = join_groups(stored, keys, self._keys, "left_anti")
@@ -105,41 +106,48 @@ class MergeTable:
             matched = join_groups(stored, keys, self._keys, "left_semi")
             changes = resolve(matched.unionByName(changes))
 
-        written = self._write_spare(kept.unionByName(changes), replaced, gather=len(touched) > 1)
-        live = set(noted["live_slots"]) - replaced | written
-        self._note.write(buckets=self._bucket_count, live_slots=sorted(live), batch_id=batch_id)
+        written = self._write_spare(kept.unionByName(changes), fan_out, touched, replaced)
+        live = {slot: size for slot, size in live.items() if slot not in replaced} | written
+        self._note.write(fan_out=fan_out, slot_bytes=sorted(live.items()), batch_id=batch_id)
+
+    def _partition(self, fan_out: int) -> Column:
+        return self._range * fan_out + F.pmod(F.xxhash64(self._keys[0]), F.lit(fan_out))
+
+    def _partitions_of(self, rows: DataFrame, fan_out: int) -> list[int]:
+        return [each for (each,) in rows.select(self._partition(fan_out)).distinct().collect()]
 
-    def _buckets_of(self, rows: DataFrame) -> list[int]:
-        if self._bucket_count == 1:
-            return [0]
-        return [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
+    def _folder(self, slot: int) -> str:
+        return f"{self._path}/slot={slot}"
 
     def _read_slots(self, slots: Collection[int]) -> DataFrame:
         if not slots:
             # The limit tells the optimizer that there is nothing to join with.
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._schema.items())
             return self._spark.range(0).selectExpr(*nulls).limit(0)
-        folders = (f"{self._path}/slot={slot}" for slot in slots)
-        return self._spark.read.schema(ddl(self._schema)).parquet(*folders)
+        return self._spark.read.schema(ddl(self._schema)).parquet(*map(self._folder, slots))
 
-    def _write_spare(self, rows: DataFrame, live: Collection[int], gather: bool) -> set[int]:
-        """Write each bucket to the slot that isn't live, and return the slots that got rows."""
-        first_slot = self._bucket * 2
+    def _write_spare(
+        self, rows: DataFrame, fan_out: int, partitions: Collection[int], live: Collection[int]
+    ) -> dict[int, int]:
+        """Write each partition to its spare slot, and return the bytes of those that got rows."""
+        first_slot = self._partition(fan_out) * 2
         slot = first_slot + first_slot.isin(list(live)).cast("int")
         typed = [F.col(name).cast(data_type) for name, data_type in self._schema.items()]
         slotted = rows.select(*typed, slot.alias("slot"))
-        if gather:
-            # Rebalancing puts each bucket into few files, yet splits one that is oversized.
+        if len(partitions) > 1:
+            # Rebalancing puts each partition into few files, yet splits one that is oversized.
             slotted = slotted.hint("rebalance", "slot")
 
-        earlier_files = self._files()
+        spare = [2 * partition + (2 * partition in live) for partition in partitions]
+        earlier = self._files(spare)
         overwrite_partitions(slotted, self._path, "slot")
-        return {int(_SLOT_OF_FILE.search(file)[1]) for file in self._files() - earlier_files}
+        now = self._files(spare).items()
+        return {slot: sum(files.values()) for slot, files in now if files != earlier[slot]}
 
-    def _files(self) -> set[str]:
-        return set(self._spark.read.schema(ddl(self._schema)).parquet(self._path).inputFiles())
+    def _files(self, slots: Collection[int]) -> dict[int, dict[str, int]]:
+        return {slot: file_sizes(self._spark, self._folder(slot)) for slot in slots}
 
 
-def _slots_of(buckets: Collection[int], slots: Collection[int]) -> set[int]:
-    """Those of the slots that belong to the buckets."""
-    return {2 * bucket + side for bucket in buckets for side in (0, 1)}.intersection(slots)
+def _slots_of(partitions: Collection[int], slots: Collection[int]) -> set[int]:
+    """Those of the slots that belong to the partitions."""
+    return {2 * partition + side for partition in partitions for side in (0, 1)}.intersection(slots)

@@ -6,8 +6,8 @@ a warehouse folder serves as a data folder too.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billfold.sources.filesystem import exists, stored_bytes
-from billfold.sources.schemas import INPUT_TABLES, ddl, require_schema
+from billfold.sources.filesystem import exists
+from billfold.sources.schemas import BRONZE_LINE_ITEMS, INPUT_TABLES, ddl, require_schema
 
 # Keeps a micro-batch to a workable size while a stream catches up with a backlog.
 DEFAULT_BATCH_BYTES = 64 * 1024**3
@@ -24,11 +24,6 @@ def find_table(spark: SparkSession, data_dir: str, table: str) -> str:
     return bronze if exists(spark, bronze) and not exists(spark, plain) else plain
 
 
-def table_bytes(spark: SparkSession, data_dir: str, table: str) -> int:
-    """The stored size of an input table."""
-    return stored_bytes(spark, find_table(spark, data_dir, table))
-
-
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table under its declared schema, which saves the job that would infer it."""
     schema = INPUT_TABLES[table]
@@ -36,10 +31,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return rows.selectExpr(*schema)
 
 
+def read_stored_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An input table under the schema in its files, whatever that is."""
+    return spark.read.parquet(find_table(spark, data_dir, table))
+
+
 def read_checked_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table, after checking the schema in its files against the declared one."""
-    stored = spark.read.parquet(find_table(spark, data_dir, table))
-    return require_schema(stored, INPUT_TABLES[table], table)
+    return require_schema(read_stored_table(spark, data_dir, table), INPUT_TABLES[table], table)
 
 
 def read_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +47,9 @@ def read_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The extracted line items: one row per item and extraction run."""
-    return read_table(spark, data_dir, "extracted_line_items")
+    """The extracted line items, one row per item and run. ``file_name`` is null unless stored."""
+    location = find_table(spark, data_dir, "extracted_line_items")
+    return spark.read.schema(ddl(BRONZE_LINE_ITEMS)).parquet(location).select(*BRONZE_LINE_ITEMS)
 
 
 def read_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +63,9 @@ def stream_table(
     """An input table as a stream of the files that arrive in it, however old their timestamps."""
     # A file stream refuses the plain path of a single file, but takes it as a pattern.
     folder, _, name = find_table(spark, data_dir, table).rpartition("/")
+    schema = BRONZE_LINE_ITEMS if table == "extracted_line_items" else INPUT_TABLES[table]
     return (
-        spark.readStream.schema(ddl(INPUT_TABLES[table]))
+        spark.readStream.schema(ddl(schema))
         .option("maxBytesPerTrigger", batch_bytes)
         .option("maxFileAge", "36500d")
         .option("recursiveFileLookup", True)

@@ -5,6 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from billfold.sources.filesystem import exists
+
 
 class Warehouse(ABC):
     """A set of tables in one format: Parquet by default, or any other that the session knows."""
@@ -14,6 +16,10 @@ class Warehouse(ABC):
         self.location = location
         self.table_format = table_format
 
+    @abstractmethod
+    def has(self, table: str) -> bool:
+        """Whether a table of this name is stored."""
+
     @abstractmethod
     def read(self, table: str) -> DataFrame:
         """The stored rows of a table."""
@@ -30,6 +36,9 @@ class FolderWarehouse(Warehouse):
         super().__init__(spark, location, table_format)
         self._written_schemas: dict[str, StructType] = {}
 
+    def has(self, table: str) -> bool:
+        return exists(self.spark, f"{self.location}/{table}")
+
     def read(self, table: str) -> DataFrame:
         schema = self._written_schemas.get(table)
         return self.spark.read.load(f"{self.location}/{table}", self.table_format, schema)
@@ -48,6 +57,9 @@ class CatalogWarehouse(Warehouse):
         super().__init__(spark, spark.catalog.getDatabase(database).locationUri, table_format)
         self.database = database
 
+    def has(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database}.{table}")
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.table(f"{self.database}.{table}")
 

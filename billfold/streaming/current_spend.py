@@ -8,7 +8,7 @@ from billfold.functions.text import is_filled
 from billfold.operators.latest import latest_per_key
 from billfold.plans.current import HEADER_IDENTITY
 from billfold.plans.silver import conform_headers
-from billfold.sources.merge_table import DEFAULT_BUCKETS, MergeTable, number_range
+from billfold.sources.merge_table import MergeTable, number_range
 from billfold.sources.schemas import Schema
 from billfold.sources.scratch import cached
 from billfold.streaming.job import StreamingJob
@@ -39,12 +39,12 @@ class CurrentSpend(StreamingJob):
     either skips them or still finds the readings that it has to take back.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._readings = MergeTable(
-            spark, f"{folder}/readings", _READINGS, ["invoice_number"], buckets, number_range()
+            spark, f"{folder}/readings", _READINGS, ["invoice_number"], number_range()
         )
-        self._totals = MergeTable(spark, f"{folder}/totals", _TOTALS, _GROUP, buckets)
+        self._totals = MergeTable(spark, f"{folder}/totals", _TOTALS, _GROUP)
 
     def changes(self, headers: DataFrame) -> DataFrame:
         return conform_headers(headers.where(is_filled("invoice_number"))).select(*_READINGS)

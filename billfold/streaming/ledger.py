@@ -1,40 +1,58 @@
 """Telling first deliveries from repeats, however long after the first a repeat arrives.
 
 ``dropDuplicates`` on a stream would keep every row's identity in the state store for ever, and send
-all copies of a row to one task. A ledger keeps the identities in Parquet, combines copies before
-any shuffle, and reads back only the stretch of time that a micro-batch covers.
+all copies of a row to one task. A ledger keeps the identities in Parquet, partitioned by the month
+of their extraction. It combines copies before any shuffle, opens only the months that a micro-batch
+has rows in, and reads there only the stretches of time that those rows cover.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billfold.functions.dates import month_start, utc_date
 from billfold.incremental.batches import extracted_between, extraction_span
 from billfold.sources.filesystem import exists
 from billfold.sources.schemas import Schema, ddl
 
 
 class Ledger:
-    """Every distinct row of a stream, stored under the micro-batch that first brought it.
+    """The identity of every distinct row of a stream, with the micro-batch that first brought it.
 
     Rows that agree in the ``identity`` columns are copies. ``extracted_at`` has to be among those.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, identity: Sequence[str]):
         self._spark, self._path, self._schema, self._identity = spark, path, schema, list(identity)
+        self._month = month_start(utc_date("extracted_at")).alias("month")
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the rows that no earlier batch had. A replay returns the same rows."""
+        """Note and return the rows that no earlier batch had. A replay returns the same rows."""
         new = batch.select(*self._schema).distinct()
-        if exists(self._spark, self._path):
-            new = new.join(self._seen_before(batch, batch_id), self._identity, "left_anti")
-        partition = f"{self._path}/batch={batch_id}"
-        new.write.parquet(partition, mode="overwrite")
-        return self._spark.read.schema(ddl(self._schema)).parquet(partition)
+        if (seen := self._seen_before(batch, batch_id)) is not None:
+            new = new.join(seen, self._identity, "left_anti")
+        new.write.parquet(f"{self._path}/latest", mode="overwrite")
+        new = batch.sparkSession.read.schema(ddl(self._schema)).parquet(f"{self._path}/latest")
 
-    def _seen_before(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        # A replay appends its entries again, which a lookup doesn't notice.
+        entries = new.select(*self._identity, self._month).selectExpr("*", f"{batch_id}L AS batch")
+        entries.hint("rebalance", "month").write.parquet(f"{self._path}/seen", "append", "month")
+        return new
+
+    def _seen_before(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
         """Probing the ledger with a small batch, and not the reverse, spares shuffling it."""
-        ledger = self._spark.read.schema(ddl(self._schema | {"batch": "bigint"}))
-        earlier = ledger.parquet(self._path).where(f"batch < {batch_id}")
-        nearby = earlier.where(extracted_between(*batch.agg(*extraction_span()).first()))
+        if not exists(self._spark, f"{self._path}/seen"):
+            return None
+        spans = {
+            folder: extracted_between(first, last)
+            for month, first, last in batch.groupBy(self._month).agg(*extraction_span()).collect()
+            if exists(self._spark, folder := f"{self._path}/seen/month={month}")
+        }
+        if not spans:
+            return None
+        columns = {name: self._schema[name] for name in self._identity} | {"batch": "bigint"}
+        entries = self._spark.read.schema(ddl(columns)).parquet(*spans)
+        nearby = entries.where(f"batch < {batch_id}").where(reduce(or_, spans.values()))
         return nearby.join(batch.select(*self._identity).distinct(), self._identity, "left_semi")

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from billfold.functions.money import MONEY, MONEY_SUM
 from billfold.functions.text import is_filled
 from billfold.operators.joins import join_groups, union_all
-from billfold.plans.current import LINE_IDENTITY, line_amounts, totals_by_run
+from billfold.plans.current import LINE_IDENTITY, READING, line_amounts, totals_by_reading
 from billfold.plans.silver import conform_headers
-from billfold.sources.merge_table import DEFAULT_BUCKETS, MergeTable, number_range
+from billfold.sources.merge_table import MergeTable, number_range
 from billfold.sources.schemas import Schema
 from billfold.sources.scratch import cached
 from billfold.streaming.job import StreamingJob
@@ -17,21 +17,16 @@ from billfold.streaming.ledger import Ledger
 # Lines are stamped up to ten minutes after the headers of their run.
 MAX_DELAY_MICROS = 10 * 60 * 1_000_000
 
-_RUN = ("invoice_number", "extracted_at")
 _HEADER: Schema = {
     "file_name": "string",
     "extracted_at": "timestamp",
     "invoice_number": "string",
     "subtotal": MONEY,
 }
-_LINE: Schema = {
-    "invoice_number": "string",
-    "extracted_at": "timestamp",
-    "line_number": "bigint",
-    "line_total": MONEY,
-}
+_READING: Schema = {"invoice_number": "string", "extracted_at": "timestamp", "file_name": "string"}
+_LINE: Schema = {**_READING, "line_number": "bigint", "line_total": MONEY}
 _LINE_TOTALS: Schema = {"line_count": "bigint", "line_sum": MONEY_SUM}
-_LINE_RUNS: Schema = {"invoice_number": "string", "extracted_at": "timestamp", **_LINE_TOTALS}
+_LINE_RUNS: Schema = _READING | _LINE_TOTALS
 _MATCHES: Schema = _HEADER | _LINE_TOTALS
 
 
@@ -39,19 +34,16 @@ class HeaderLineMatch(StreamingJob):
     """Keeps every numbered header with the count and sum of its lines.
 
     A stream-to-stream outer join would need a watermark, and so drop late rows and hold back the
-    newest headers. Instead the line stream is reduced to one row per invoice and run, those rows
+    newest headers. Instead the line stream is reduced to one row per reading, those rows
     are stored, and the headers of every invoice that a micro-batch touches are matched again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._lines = Ledger(spark, f"{folder}/lines", _LINE, LINE_IDENTITY)
-        self._line_runs = MergeTable(
-            spark, f"{folder}/line_runs", _LINE_RUNS, _RUN, buckets, number_range()
-        )
-        self._matches = MergeTable(
-            spark, f"{folder}/matches", _MATCHES, (*_RUN, "file_name"), buckets, number_range()
-        )
+        ranges = number_range()
+        self._line_runs = MergeTable(spark, f"{folder}/line_runs", _LINE_RUNS, READING, ranges)
+        self._matches = MergeTable(spark, f"{folder}/matches", _MATCHES, READING, ranges)
 
     def changes(self, headers: DataFrame, lines: DataFrame) -> DataFrame:
         numbered = conform_headers(headers.where(is_filled("invoice_number"))).select(*_HEADER)
@@ -59,7 +51,7 @@ class HeaderLineMatch(StreamingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         new_lines = self._lines.admit(batch.where("line_number IS NOT NULL"), batch_id)
-        self._line_runs.merge(totals_by_run(new_lines), _add_up, batch_id)
+        self._line_runs.merge(totals_by_reading(new_lines), _add_up, batch_id)
 
         arrived = batch.where("line_number IS NULL").select(*_HEADER)
         affected = self._matches.read_matching(new_lines.select("invoice_number"))
@@ -73,20 +65,26 @@ class HeaderLineMatch(StreamingJob):
 def match_runs(headers: DataFrame, line_runs: DataFrame) -> DataFrame:
     """Give each header the totals of its number's lines stamped within the allowed delay.
 
-    Time is cut into slots as long as that delay, so the range condition becomes an equi-join on two
-    slots, and a number that recurs in many runs isn't paired with all of them.
+    Lines that name their file belong to that file's header only. Time is cut into slots as long as
+    the delay, so the conditions become an equi-join, and a number that recurs in many runs or files
+    isn't paired with all of them.
     """
     slot = f"unix_micros(extracted_at) div {MAX_DELAY_MICROS}"
-    moments = headers.select(*_RUN).distinct()
-    probes = moments.selectExpr("*", f"explode(array({slot}, {slot} + 1)) AS slot")
+    probes = headers.selectExpr(*READING, f"explode(array({slot}, {slot} + 1)) AS slot").selectExpr(
+        "*", "explode(array_distinct(array(file_name, ''))) AS source"
+    )
     slotted = line_runs.selectExpr(
-        "invoice_number", f"{slot} AS slot", "unix_micros(extracted_at) AS stamped", *_LINE_TOTALS
+        "invoice_number",
+        f"{slot} AS slot",
+        "file_name AS source",
+        "unix_micros(extracted_at) AS stamped",
+        *_LINE_TOTALS,
     )
-    in_time = probes.join(slotted, ["invoice_number", "slot"]).where(
+    in_time = probes.join(slotted, ["invoice_number", "slot", "source"]).where(
         f"stamped - unix_micros(extracted_at) BETWEEN 0 AND {MAX_DELAY_MICROS}"
     )
-    return join_groups(headers, _add_up(in_time), _RUN).fillna({"line_count": 0})
+    return join_groups(headers, _add_up(in_time), READING).fillna({"line_count": 0})
 
 
 def _add_up(line_totals: DataFrame) -> DataFrame:
-    return line_totals.groupBy(*_RUN).agg(*(F.sum(name).alias(name) for name in _LINE_TOTALS))
+    return line_totals.groupBy(*READING).agg(*(F.sum(name).alias(name) for name in _LINE_TOTALS))

@@ -6,9 +6,8 @@ Without ``output`` it starts afresh in a new folder under ``spark.checkpoint.dir
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billfold.sources.merge_table import buckets_for
 from billfold.sources.scratch import scratch_folder
-from billfold.sources.tables import stream_table, table_bytes
+from billfold.sources.tables import stream_table
 from billfold.streaming.current_spend import CurrentSpend
 from billfold.streaming.documents import DocumentExtraction
 from billfold.streaming.job import StreamingJob
@@ -56,6 +55,5 @@ def stream_header_line_match(
 def _catch_up(
     kind: type[StreamingJob], spark: SparkSession, data_dir: str, output: str | None, *tables: str
 ) -> DataFrame:
-    buckets = buckets_for(table_bytes(spark, data_dir, tables[0]))
-    job = kind(spark, output or scratch_folder(spark, "stream"), buckets)
+    job = kind(spark, output or scratch_folder(spark, "stream"))
     return job.catch_up(*(stream_table(spark, data_dir, table) for table in tables))

@@ -8,7 +8,7 @@ from billfold.functions.dates import month_start, utc_date
 from billfold.functions.money import MONEY, MONEY_SUM
 from billfold.plans.current import HEADER_IDENTITY
 from billfold.plans.silver import conform_headers, has_issues
-from billfold.sources.merge_table import DEFAULT_BUCKETS, MergeTable
+from billfold.sources.merge_table import MergeTable, month_range
 from billfold.sources.schemas import Schema
 from billfold.sources.scratch import cached
 from billfold.streaming.job import StreamingJob
@@ -16,15 +16,15 @@ from billfold.streaming.ledger import Ledger
 
 
 class StoredTotals(StreamingJob):
-    """Keeps an aggregate in ``folder/totals``, clustered by the month of its last key."""
+    """Keeps an aggregate in ``folder/totals``, partitioned by the month of its last key."""
 
     schema: Schema
     keys: tuple[str, ...]
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._totals = MergeTable(
-            spark, f"{folder}/totals", self.schema, self.keys, buckets, month_start(self.keys[-1])
+            spark, f"{folder}/totals", self.schema, self.keys, month_range(self.keys[-1])
         )
 
     def result(self) -> DataFrame:
@@ -51,8 +51,8 @@ class VendorMonthSpend(StoredTotals):
         "total_amount": MONEY,
     }
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, folder, buckets)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
         self._counted = Ledger(spark, f"{folder}/counted", self._COUNTED, HEADER_IDENTITY)
 
     def changes(self, headers: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ def test_stage_by_stage(run, given, tmp_path):
 
     assert "|INV-2|" in run("issue", table_path(data_dir, "invoice_drafts"), landing, *stored)
     assert "|SUCCESS|2|0|2|" in run("extract", landing, *stored)
-    assert "|gold_fact_invoices|2|220.00|" in run("build", *stored)
+    audit = run("build", *stored)
+    assert "|gold_fact_invoices|2|220.00|" in audit and "|invoice_metadata|2|" in audit
     assert "|cards|NULL|Total_Spend|220.0|" in run("summary", *stored)
 
     question = ("Total_Spend", "--by", "Date.month_label", "--where", "Invoices.currency=EUR")

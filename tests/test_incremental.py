@@ -25,7 +25,7 @@ def test_batches_may_be_reversed_stopped_and_repeated(
 ):
     rows = read_table(spark, awkward_dir, source)
     older, newer = ((str(year), batch) for year, batch in yearly_batches(rows))
-    table = kind(spark, str(tmp_path), buckets=4)
+    table = kind(spark, str(tmp_path))
     table.load(*newer)
     before_stop = table.read().collect()
 
@@ -78,3 +78,11 @@ def test_a_load_stopped_after_counting_is_completed_by_the_next(spark, given, tm
         spend.load(headers)
     spend.load(headers)
     assert [(row.invoice_count, row.total_spend) for row in spend.read().collect()] == [(1, 110)]
+
+
+def test_an_invoice_stamped_before_the_close_counts_though_it_lands_later(spark, given, tmp_path):
+    output = str(tmp_path / "spend")
+    queries.restate_late_months(spark, given(extracted_invoices=[header("INV-1")]), output)
+    folder = given(extracted_invoices=[header("INV-2", extracted_at=utc("2025-06-30"))])
+    (restated,) = queries.restate_late_months(spark, folder, output).collect()
+    assert restated[2:] == (1, 110, 2, 220, True)

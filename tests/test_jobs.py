@@ -1,23 +1,33 @@
 """The batch jobs: what they write, and what happens when they run again."""
 
 import logging
+from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
-from billfold.audits.queries import extraction_field_accuracy
+from billfold.audits.queries import extraction_field_accuracy, header_line_reconciliation
 from billfold.documents import queries as documents
+from billfold.incremental.queries import replace_invoice_lines
 from billfold.jobs import build, end_to_end, extract, issue, queries
 from billfold.plans import integrity
 from billfold.plans import queries as layers
 from billfold.plans.star import StoredStar
-from billfold.sources.schemas import BRONZE_LINE_ITEMS, EXTRACTED_INVOICES, INVOICE_METADATA
+from billfold.reports.queries import allocate_tax_to_lines
+from billfold.session import with_settings
+from billfold.sources.schemas import (
+    BRONZE_LINE_ITEMS,
+    EXTRACTED_INVOICES,
+    INVOICE_METADATA,
+    SchemaMismatchError,
+)
 from billfold.sources.tables import read_headers, read_lines, read_table, table_path
 from billfold.sources.warehouse import CatalogWarehouse, FolderWarehouse
 from billfold.streaming.queries import stream_header_line_match
 from tests import awkward
-from tests.builders import draft, header, invoice_bytes, item, landed, line
+from tests.builders import draft, header, invoice_bytes, item, landed, line, pdf_bytes
 from tests.comparison import assert_matches_definition, assert_same_rows
 from tests.failures import stopped_at
 
@@ -153,3 +163,49 @@ def test_a_new_run_takes_the_files_that_have_landed_since(given, open_warehouse)
         folder = given(invoice_files=[landed(f"{number}.pdf", invoice_bytes(number))])
         report = end_to_end.run(table_path(folder, "invoice_files"), open_warehouse())
         assert report.first().invoice_count == count
+
+
+def test_a_run_checks_the_ids_of_its_star(given, open_warehouse):
+    folder = given(invoice_files=[landed("INV-1.pdf", invoice_bytes())])
+    with stopped_at(build, "check_ids"):
+        end_to_end.run(table_path(folder, "invoice_files"), open_warehouse())
+
+
+def test_a_renamed_bronze_column_fails_the_build_before_any_write(spark, given, open_warehouse):
+    folder, location = given(extracted_invoices=[header()]), open_warehouse().location
+    queries.build_silver_and_gold(spark, folder, location)
+    (file,) = Path(table_path(folder, "extracted_invoices")).iterdir()
+    pq.write_table(pq.read_table(file).rename_columns({"total": "gross"}), file)
+
+    with pytest.raises(SchemaMismatchError, match="total should be double but is absent"):
+        queries.build_silver_and_gold(spark, folder, location)
+    assert open_warehouse().read("gold_fact_invoices").first().total_amount == 110
+
+
+def test_most_files_of_the_invoice_fact_lie_outside_any_one_month(spark, medium_dir, tmp_path):
+    settings = {"autoBroadcastJoinThreshold": "-1", "adaptive.coalescePartitions.enabled": "false"}
+    with with_settings(spark, {f"spark.sql.{key}": value for key, value in settings.items()}):
+        queries.build_silver_and_gold(spark, medium_dir, str(tmp_path))
+    files = (tmp_path / "gold_fact_invoices").glob("*.parquet")
+    days = [pq.read_table(file)["date_key"].drop_null().to_pylist() for file in files]
+    in_march = [min(each) < date(2025, 4, 1) and max(each) >= date(2025, 3, 1) for each in days]
+    assert len(in_march) == 8 and sum(in_march) <= 2
+
+
+def test_a_resend_in_the_same_run_replaces_the_lines_of_its_invoice(spark, given, open_warehouse):
+    def invoice(*amounts: int) -> bytes:
+        items = (f"Nails | Qty: 1 | Unit Price: {amount} | Total: {amount}" for amount in amounts)
+        totals = f"Subtotal: {sum(amounts)}", f"Tax Amount: {sum(amounts) / 10}"
+        return pdf_bytes("Invoice Number: INV-1", "--- Line Items ---", *items, *totals)
+
+    files = [landed("INV-1.pdf", invoice(50, 40, 5)), landed("INV-1_resent.pdf", invoice(60, 40))]
+    extract.load_bronze(table_path(given(invoice_files=files), "invoice_files"), open_warehouse())
+    bronze = open_warehouse().location
+
+    taxes = allocate_tax_to_lines(spark, bronze).select("line_number", "allocated_tax")
+    assert sorted(taxes.collect()) == [(1, 6), (2, 4)]
+    assert header_line_reconciliation(spark, bronze).collect() == []
+    current = sorted(replace_invoice_lines(spark, bronze).collect())
+    assert [row.line_total for row in current] == [60, 40]
+    matched = sorted(stream_header_line_match(spark, bronze).collect())
+    assert [(row.line_count, row.line_sum) for row in matched] == [(3, 95), (2, 100)]

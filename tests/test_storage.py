@@ -1,13 +1,13 @@
 """Merge tables, progress notes, document folders and the shared checkpoint folder."""
 
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billfold.sources import folders, scratch
+from billfold.sources import folders, merge_table, scratch
 from billfold.sources.filesystem import write_text
 from billfold.sources.merge_table import MergeTable
 from billfold.sources.progress import ProgressNote
@@ -16,9 +16,9 @@ from tests.failures import stopped_at
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    def open_table(buckets: int = 8) -> MergeTable:
+    def open_table() -> MergeTable:
         schema = {"key": "int", "value": "bigint"}
-        return MergeTable(spark, str(tmp_path / "a table"), schema, ["key"], buckets)
+        return MergeTable(spark, str(tmp_path / "a table"), schema, ["key"], F.expr("key DIV 5"))
 
     return open_table
 
@@ -41,20 +41,29 @@ def add_up(rows: DataFrame) -> DataFrame:
 ONES = dict.fromkeys([None, *range(40)], 1)
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(open_table, changes):
+def test_a_merge_lists_and_rewrites_only_the_ranges_that_it_touches(open_table, changes):
     table = open_table()
     table.merge(changes(ONES))
     earlier = table.read()
-    table.merge(changes({None: 2}))
+    with patch.object(merge_table, "file_sizes", wraps=merge_table.file_sizes) as listing:
+        table.merge(changes({None: 2}))
 
     assert contents(table) == ONES | {None: 2}
     assert len(set(earlier.inputFiles()) - set(table.read().inputFiles())) == 1
+    assert len({call.args[1] for call in listing.call_args_list}) == 1
     assert dict(earlier.collect()) == ONES
 
 
-def test_the_number_of_buckets_stays_with_the_table(open_table, changes):
-    open_table(buckets=8).merge(changes(ONES))
-    open_table(buckets=3).merge(changes({5: 2, 6: 2, 99: 2}))
+def test_ranges_that_have_grown_large_are_split_even_across_a_stop(open_table, changes):
+    open_table().merge(changes(ONES))
+    with patch.object(merge_table, "BYTES_PER_PARTITION", 1):
+        with stopped_at(ProgressNote, "write"):
+            open_table().merge(changes({5: 2}))
+        assert contents(open_table()) == ONES
+        open_table().merge(changes({5: 2}))
+    assert len(open_table().read().inputFiles()) > 12
+
+    open_table().merge(changes({6: 2, 99: 2}))
     assert contents(open_table()) == ONES | {5: 2, 6: 2, 99: 2}
 
 

@@ -1,6 +1,7 @@
 """Streams end up like the batch definitions, however they are split and wherever they stop."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -37,7 +38,7 @@ def test_a_stream_survives_a_stop_at_every_write(spark, given, awkward_dir, tmp_
         return given(**{source: tables[source][part::3] for source in sources})
 
     def catch_up(folder: str):
-        job = kind(spark, str(tmp_path / "job"), **({"buckets": 4} if merges else {}))
+        job = kind(spark, str(tmp_path / "job"))
         return job.catch_up(*(stream_table(spark, folder, source) for source in sources))
 
     catch_up(deliver(0))
@@ -101,3 +102,26 @@ def test_a_running_stream_takes_files_as_they_arrive(spark, given, tmp_path):
     finally:
         running.stop()
     assert [row[2:] for row in job.result().collect()] == [(2, 1, 110)]
+
+
+def test_a_stream_that_started_small_rewrites_only_the_touched_range(spark, given, tmp_path):
+    def files_after(*numbers: int) -> set[Path]:
+        folder = given(extracted_invoices=[header(f"INV-{number}") for number in numbers])
+        queries.stream_current_spend(spark, folder, str(tmp_path / "job"))
+        return set((tmp_path / "job" / "readings").rglob("*.parquet"))
+
+    files_after(1)
+    grown = files_after(*range(500_000, 12_000_000, 500_000))
+    (rewritten,) = {file.parent for file in files_after(7_000_001) - grown}
+    assert spark.read.parquet(str(rewritten)).count() == 3
+
+
+def test_the_ledger_opens_only_the_months_of_its_batch(spark, given, tmp_path):
+    def invoices_after(*headers: dict) -> int:
+        folder = given(extracted_invoices=list(headers))
+        return queries.stream_vendor_month_spend(spark, folder, str(tmp_path / "job")).first()[2]
+
+    assert invoices_after(header("INV-1"), header("INV-2", extracted_at=RUN + timedelta(31))) == 2
+    (april,) = (tmp_path / "job").rglob("month=2025-04-01/*.parquet")
+    april.write_bytes(b"damaged for the test")
+    assert invoices_after(header("INV-1"), header("INV-3", extracted_at=RUN + timedelta(62))) == 3
