@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from billfold.functions.text import is_filled
 from billfold.operators.joins import attach_row, join_groups, lookup
-from billfold.plans.current import current_headers, current_lines
+from billfold.plans.current import READING, current_headers, current_lines, with_file_names
 from billfold.sources.scratch import materialise
 
 ASPECTS = ("amount", "timing", "goods", "pairing")
@@ -34,6 +34,7 @@ def review_queue(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """
     invoices = materialise(current_headers(headers, *_DETAILS)).withColumns(
         {"size": F.log1p(F.abs("total_amount")), "weekday": F.weekday("invoice_date")}
+        | {"is_credit": F.col("total_amount") < 0}
         | {role: _short_key(f"{role}_name") for role in _ROLES}
     )
     goods = _goods_surprise(invoices, lines)
@@ -71,42 +72,57 @@ def _with_header_surprises(invoices: DataFrame) -> DataFrame:
     size = F.col("size")
     habits = F.struct(
         F.count("*").alias("invoices"),
+        F.count("weekday").alias("dated"),
+        F.array(*(F.count_if(F.col("weekday") == day) for day in range(7))).alias("weekdays"),
+    )
+    amounts = F.struct(
         F.count(size).alias("priced"),
+        F.count_if("is_credit").alias("credits"),
         F.sum(size).alias("size_sum"),
         F.sum(size * size).alias("square_sum"),
-        F.count("weekday").alias("dated"),
-        F.array(*(F.count_if(F.col("weekday") == day) for day in range(7))).alias("weekdays"),
     )
     pairs = invoices.dropna(subset=list(_ROLES)).groupBy(*_ROLES).count()
     rows = join_groups(invoices, pairs, _ROLES)
     for role in _ROLES:
         rows = lookup(rows, invoices.groupBy(role).agg(habits.alias(f"{role}_habits")), role)
+        known = invoices.dropna(subset=role).groupBy(role, "currency")
+        rows = join_groups(rows, known.agg(amounts.alias(f"{role}_amounts")), [role, "currency"])
     rows = attach_row(rows, invoices.agg(habits.alias("all_habits")))
+    by_currency = invoices.groupBy("currency").agg(amounts.alias("all_amounts"))
+    rows = join_groups(rows, by_currency, ["currency"])
 
     vendor_share = F.col("vendor_habits.invoices") / F.col("all_habits.invoices")
     pair_chance = _among_others(F.col("count"), 1, F.col("customer_habits.invoices"), vendor_share)
     return rows.select(
         "invoice_number",
         *_DETAILS,
-        _for_both_parties(_amount_surprise).alias("amount"),
-        _for_both_parties(_timing_surprise).alias("timing"),
+        _for_both_parties(_amount_surprise, "amounts").alias("amount"),
+        _for_both_parties(_timing_surprise, "habits").alias("timing"),
         (-F.ln(pair_chance)).alias("pairing"),
     )
 
 
-def _for_both_parties(surprise: Callable[[Column, Column], Column]) -> Column:
-    one, other = (surprise(F.col(f"{role}_habits"), F.col("all_habits")) for role in _ROLES)
+def _for_both_parties(surprise: Callable[[Column, Column], Column], record: str) -> Column:
+    one, other = (surprise(F.col(f"{role}_{record}"), F.col(f"all_{record}")) for role in _ROLES)
     return F.coalesce((one + other) / 2, one, other)
 
 
 def _amount_surprise(party: Column, everyone: Column) -> Column:
-    """The distance of the total's logarithm from the party's mean, in standard deviations."""
-    size = F.col("size")
-    mean, mean_square = (
-        _among_others(party[total], own, party["priced"], everyone[total] / everyone["priced"])
-        for total, own in (("size_sum", size), ("square_sum", size * size))
+    """How far a total is from the party's others in its currency, by size and by sign.
+
+    The size counts in standard deviations of its logarithm, and the sign as minus the logarithm of
+    how often it occurs.
+    """
+    size, is_credit = F.col("size"), F.col("is_credit")
+    own_parts = {"size_sum": size, "square_sum": size * size, "credits": is_credit.cast("int")}
+    usual = {name: F.try_divide(everyone[name], everyone["priced"]) for name in own_parts}
+    mean, mean_square, credit_share = (
+        _among_others(party[name], own, party["priced"], usual[name])
+        for name, own in own_parts.items()
     )
-    return F.abs(size - mean) / F.sqrt(F.greatest(mean_square - mean * mean, F.lit(_MIN_VARIANCE)))
+    deviation = F.sqrt(F.greatest(mean_square - mean * mean, F.lit(_MIN_VARIANCE)))
+    sign_share = F.when(is_credit, credit_share).otherwise(1 - credit_share)
+    return F.abs(size - mean) / deviation - F.ln(sign_share)
 
 
 def _timing_surprise(party: Column, everyone: Column) -> Column:
@@ -119,10 +135,10 @@ def _timing_surprise(party: Column, everyone: Column) -> Column:
 def _goods_surprise(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     """Per invoice, the mean of minus the logarithm of how often its parties trade each item."""
     item = _short_key("description").alias("item")
-    items = current_lines(lines.select("invoice_number", "extracted_at", item))
+    items = current_lines(with_file_names(lines).select(*READING, item))
     traded = lookup(items, invoices.select("invoice_number", *_ROLES), "invoice_number", "inner")
     trades = (
-        materialise(traded.drop("extracted_at"))
+        materialise(traded.drop("extracted_at", "file_name"))
         .select("invoice_number", "item", F.explode(F.array(*_ROLES)).alias("party"))
         .dropna()
     )

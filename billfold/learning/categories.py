@@ -17,6 +17,8 @@ from billfold.sources.scratch import checkpoint
 UNCATEGORISED = "(other)"
 
 _WORD = r"\p{L}{2,}"
+# A phrase never runs across these marks, or across a hyphen that stands between spaces.
+_BREAK = r"[,;:.!?()\[\]{}/|\u2013\u2014]|\s-\s"
 
 
 def categorise(lines: DataFrame, min_share: float = 0.002) -> DataFrame:
@@ -24,8 +26,12 @@ def categorise(lines: DataFrame, min_share: float = 0.002) -> DataFrame:
 
     A term can name a category when at least ``min_share`` of all lines contain it.
     """
-    # Case, numbers and punctuation don't matter, so most one-off descriptions share a wording.
-    wording = F.array_join(F.regexp_extract_all(F.lower("description"), F.lit(_WORD), 0), " ")
+    # Case, numbers and the kind of mark don't matter, so most one-off descriptions share a wording.
+    clauses = F.transform(
+        F.split(F.lower("description"), _BREAK),
+        lambda clause: F.array_join(F.regexp_extract_all(clause, F.lit(_WORD), 0), " "),
+    )
+    wording = F.array_join(F.array_remove(clauses, ""), ",")
     descriptions = checkpoint(
         lines.groupBy("description")
         .agg(LINE_ITEM_COUNT.over_rows(), TOTAL_LINE_ITEM_SPEND.over_rows())
@@ -60,14 +66,11 @@ def _weighed_by_wins(contests: DataFrame) -> DataFrame:
 
 
 def _terms(wordings: DataFrame) -> DataFrame:
-    """One row per wording and distinct word or pair of neighbouring words in it."""
-    return wordings.selectExpr("*", "split(wording, ' ') AS words").selectExpr(
-        "wording_id",
-        "lines",
-        """explode(array_remove(array_union(
-            words, transform(words, (word, i) -> concat_ws(' ', word, get(words, i + 1)))
-        ), '')) AS term""",
-    )
+    """One row per wording and distinct word or pair of neighbouring words in one of its clauses."""
+    clauses = "transform(split(wording, ','), clause -> split(clause, ' '))"
+    pairs = "transform(words, (word, i) -> concat_ws(' ', word, get(words, i + 1)))"
+    terms = f"array_distinct(flatten(transform({clauses}, words -> concat(words, {pairs}))))"
+    return wordings.selectExpr("wording_id", "lines", f"explode(array_remove({terms}, '')) AS term")
 
 
 def _term_scores(terms: DataFrame, all_lines: DataFrame, min_share: float) -> DataFrame:

@@ -18,8 +18,8 @@ _PRIOR_INVOICES = 20
 _FEATURES = {
     "vendor_effect": "round(ln(coalesce(relative_risk, 1)), 1)",
     "is_foreign": f"currency <> '{statuses.DEFAULT_CURRENCY}'",
-    "item_scale": "round(ln(1 + least(greatest(num_line_items, 0), 12)), 1)",
-    "amount_scale": "least(round(log10(1 + abs(nanvl(subtotal, 0)))), 9)",
+    "item_scale": "round(log1p(greatest(num_line_items, 0)), 1)",
+    "amount_scale": "round(log10(1 + IF(abs(subtotal) < double('inf'), abs(subtotal), 0)))",
 }
 
 

@@ -71,8 +71,11 @@ def amount_quantiles(star: Star) -> DataFrame:
 def frequent_descriptions(lines: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The descriptions estimated to make up at least ``min_share`` of all lines.
 
-    Each task's sketch is merged in two steps, so no task receives one from every other.
+    Each task's sketch is merged in two steps, so no task receives one from every other. A share
+    that is too small for the sketch to list all of its descriptions is refused.
     """
+    if min_share < 2 / _TRACKED_DESCRIPTIONS:
+        raise ValueError(f"The smallest share to ask for is {2 / _TRACKED_DESCRIPTIONS}.")
     partial = lines.groupBy(F.spark_partition_id() % _MERGE_TASKS).agg(
         F.expr(f"approx_top_k_accumulate(description, {_TRACKED_DESCRIPTIONS}) AS sketch"),
         F.count("*").alias("lines"),
@@ -82,7 +85,7 @@ def frequent_descriptions(lines: DataFrame, min_share: float = 0.0015) -> DataFr
         F.expr(f"approx_top_k_combine(sketch, {_TRACKED_DESCRIPTIONS}) AS sketch"),
         F.sum("lines").alias("all_lines"),
     )
-    most = min(math.ceil(2 / min_share), _TRACKED_DESCRIPTIONS)
+    most = math.ceil(2 / min_share)
     estimates = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {most})) AS (description, estimated_lines)",
         "all_lines",

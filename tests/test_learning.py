@@ -13,7 +13,7 @@ from billfold.learning.issue_risk import IssueRiskModel
 from billfold.learning.segments import FEATURES
 from billfold.sources.tables import read_headers, read_metadata
 from tests import awkward
-from tests.builders import header, line
+from tests.builders import header, line, record
 from tests.comparison import assert_matches_definition, assert_same_rows
 
 # The definition of what each job returns, apart from the columns that it learns.
@@ -152,3 +152,38 @@ def test_categories_follow_the_goods_and_not_their_qualifiers(spark, given):
     lines = [line("INV-1", number, description=text) for number, text in enumerate(expected)]
     categories = queries.learn_spend_categories(spark, given(extracted_line_items=lines))
     assert dict(categories.select("description", "category").collect()) == expected
+
+
+def test_no_category_runs_across_punctuation(spark, given):
+    texts = ["Pickup, zone 1", "Pickup (zone 2)", "Pickup - zone 3", "Hose reel", "Floor mat"]
+    lines = [line("INV-1", number, description=text) for number, text in enumerate(texts)]
+    categories = queries.learn_spend_categories(spark, given(extracted_line_items=lines))
+    assert {row.category for row in categories.collect()} == {"zone", "hose reel", "floor mat"}
+
+
+def test_a_flipped_sign_and_a_wrong_currency_lead_the_review_queue(spark, given):
+    random, levels = Random(2), {"USD": 100, "JPY": 15_000}
+    headers = [
+        header(f"{currency}-{index}", currency=currency, total=level * random.gauss(1, 0.1))
+        for currency, level in levels.items()
+        for index in range(200)
+    ]
+    headers += [header("flipped", total=-100.0), header("mislabelled", total=15_000.0)]
+    folder = given(extracted_invoices=headers)
+    queue = sorted(queries.invoice_anomaly_scores(spark, folder).collect())
+    assert {row.invoice_number for row in queue[:2]} == {"flipped", "mislabelled"}
+
+
+@pytest.mark.parametrize(
+    ("column", "low", "high"), [("num_line_items", 20, 2000), ("subtotal", 1e10, 1e14)]
+)
+def test_risk_tells_large_invoices_from_larger_ones(spark, given, tmp_path, column, low, high):
+    rows = [
+        record(f"INV-{index}", has_issue=index % 4 == 1, **{column: high if index % 2 else low})
+        for index in range(200)
+    ]
+    records = read_metadata(spark, given(invoice_metadata=rows))
+    model = IssueRiskModel(spark, str(tmp_path))
+    model.train(records)
+    risks = dict(model.score(records).select(column, "risk").collect())
+    assert risks[high] > 2 * risks[low]

@@ -5,8 +5,11 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from fractions import Fraction
 
+import pytest
+
 from billfold.audits.queries import audit_sample
-from billfold.reports import queries
+from billfold.reports import estimates, queries
+from billfold.sources.tables import read_lines
 from tests import awkward
 from tests.builders import header, line
 from tests.comparison import assert_matches_definition, assert_same_rows, defined_rows, grouped
@@ -112,3 +115,8 @@ def test_any_vendor_can_be_picked(spark, given):
         ("customer_invoices", "Birch Farm", "Yew", 3, 1, 110),
         ("quality", "SUCCESS", "Yew", 3, 1, 110),
     ]
+
+
+def test_a_share_too_small_for_the_sketch_is_refused(spark, small_dir):
+    with pytest.raises(ValueError, match="smallest share"):
+        estimates.frequent_descriptions(read_lines(spark, small_dir), min_share=1e-5)
