@@ -4,8 +4,10 @@ A tokenizer never merges across certain places, such as the start of a word. Tex
 and only fragments that the task's worker has not met yet go through the tokenizer.
 """
 
+import codecs
 import json
 import os
+import re
 import string
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
@@ -32,6 +34,24 @@ _CACHE_BYTES = 48 << 20
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The first bytes in UTF-8 of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# One word of Latin-1 or basic Cyrillic letters, which every version of Unicode treats alike.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+")
+# Byte-level models show each unprintable byte as one of the characters from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SIGNS = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
+
+_VISIBLE, _LETTER, _SEPARATOR = 1, 2, 4
+_BYTE_KINDS = np.array(
+    [
+        _VISIBLE * (byte > 0x20 and byte not in _WIDE_SPACE_LEADS)
+        + _LETTER * (chr(byte) in string.ascii_letters)
+        + _SEPARATOR * (chr(byte) in string.punctuation + string.whitespace)
+        for byte in range(256)
+    ],
+    np.uint8,
+)
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -128,6 +148,8 @@ class JsonTokenizer(Encoder):
         settings = json.loads(self._source)
         self._added = [token["content"].encode() for token in settings["added_tokens"]]
         self._cuttable = _splits_at_words(settings)
+        self._lower_case = {"type": "Lowercase"} in _steps(settings["normalizer"])
+        self._keeps_spaces = len(_steps(settings["pre_tokenizer"])) == 1
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -138,8 +160,20 @@ class JsonTokenizer(Encoder):
         return tokenizer
 
     def encode_fragments(self, fragments: list[str]) -> list[list[int]]:
-        encoded = self._tokenizer.encode_batch_fast(fragments, add_special_tokens=False)
-        return [each.ids for each in encoded]
+        """A plain word goes straight to the library's model, which takes a fourth of the time."""
+        words = list(map(self._as_model_word, fragments))
+        others = [fragment for fragment, word in zip(fragments, words, strict=True) if not word]
+        encoded = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        merge = self._tokenizer.model.tokenize
+        return [[token.id for token in merge(word)] if word else next(encoded).ids for word in words]
+
+    def _as_model_word(self, fragment: str) -> str | None:
+        """What the steps before the model make of a plain word; None for any other fragment."""
+        if not (self._cuttable and _PLAIN_WORD.fullmatch(fragment)):
+            return None
+        word = fragment if self._keeps_spaces else fragment.lstrip()
+        word = word.lower() if self._lower_case else word
+        return codecs.charmap_decode(word.encode(), "strict", _BYTE_SIGNS)[0]
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
         """Cut before the space of a word, after its letters, and after a lone line feed."""
@@ -160,13 +194,14 @@ class JsonTokenizer(Encoder):
         return marks
 
 
+def _steps(part: dict | None) -> list[dict]:
+    """The members of a normalizer or a pre-tokenizer, which may be a sequence or absent."""
+    return part.get("normalizers") or part.get("pretokenizers") or [part] if part else []
+
+
 def _splits_at_words(settings: dict) -> bool:
     """Whether every step before the model is one that the cuts of ``JsonTokenizer`` don't affect."""
 
-    def steps(part: str, members: str) -> list[dict]:
-        step = settings[part]
-        return [] if step is None else step.get(members, [step])
-
     def byte_level(use_regex: bool) -> dict:
         options = {"add_prefix_space": False, "trim_offsets": True, "use_regex": use_regex}
         return {"type": "ByteLevel"} | options
@@ -174,23 +209,11 @@ def _splits_at_words(settings: dict) -> bool:
     squeeze = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
     words = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed"}
     harmless = [{"type": "NFC"}, {"type": "Lowercase"}, squeeze]
-    normalizers = steps("normalizer", "normalizers")
-    splitters = steps("pre_tokenizer", "pretokenizers")
-    options = ("single_word", "lstrip", "rstrip", "normalized")
-    if any(token[option] for token in settings["added_tokens"] for option in options):
-        return False
+    normalizers, splitters = _steps(settings["normalizer"]), _steps(settings["pre_tokenizer"])
+    for token in settings["added_tokens"]:
+        options = (token[name] for name in ("single_word", "lstrip", "rstrip", "normalized"))
+        if any(options) or not token["content"].startswith("<"):
+            return False
     if splitters == [words | {"invert": True}, byte_level(False)]:
         return all(step in harmless for step in normalizers)
     return splitters == [byte_level(True)] and not normalizers
-
-
-_VISIBLE, _LETTER, _SEPARATOR = 1, 2, 4
-_BYTE_KINDS = np.array(
-    [
-        _VISIBLE * (byte > 0x20 and byte not in _WIDE_SPACE_LEADS)
-        + _LETTER * (chr(byte) in string.ascii_letters)
-        + _SEPARATOR * (chr(byte) in string.punctuation + string.whitespace)
-        for byte in range(256)
-    ],
-    np.uint8,
-)
