@@ -48,8 +48,8 @@ class PieceModel(Encoder):
     """
 
     def __init__(self, path: str | Path) -> None:
-        super().__init__()
         model = ModelProto.FromString(Path(path).read_bytes())
+        super().__init__(len(model.pieces) - 1)
         trainer, self._dummy_prefix = model.trainer_spec, model.normalizer_spec.add_dummy_prefix
         self.begin_id, self.end_id = trainer.bos_id, trainer.eos_id
         self._kinds = np.array([piece.type for piece in model.pieces], np.int8)

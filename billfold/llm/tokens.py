@@ -70,7 +70,8 @@ class Encoder(ABC):
     An encoder travels as a broadcast, so each worker keeps one copy, and its cache, across tasks.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, largest_id: int) -> None:
+        self.largest_id = largest_id
         self._known = pa.array([], pa.binary())
         self._known_ids = pa.array([], pa.binary())
 
@@ -143,8 +144,8 @@ class JsonTokenizer(Encoder):
     """
 
     def __init__(self, path: str | Path) -> None:
-        super().__init__()
         self._source = Path(path).read_text(encoding="utf-8")
+        super().__init__(max(Tokenizer.from_str(self._source).get_vocab().values()))
         settings = json.loads(self._source)
         self._added = [token["content"].encode() for token in settings["added_tokens"]]
         self._cuttable = _splits_at_words(settings)
