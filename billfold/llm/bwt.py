@@ -20,7 +20,7 @@ _SYMBOL_BITS, _FIRST_DEPTH = 9, 4
 
 
 class Transform(NamedTuple):
-    """``before[row]`` is the byte before a suffix, except in the ``whole`` rows, which have none."""
+    """``before[row]`` is the byte before a suffix. The ``whole`` rows are whole strings."""
 
     before: np.ndarray
     whole: np.ndarray
@@ -35,7 +35,7 @@ class Transform(NamedTuple):
 
 
 class MergedSuffixes(NamedTuple):
-    """Suffixes in sorted order: their ``string``, ``length`` and prefix in ``common`` with the last."""
+    """Sorted suffixes: their ``string``, ``length`` and bytes in ``common`` with the one before."""
 
     string: np.ndarray
     length: np.ndarray
@@ -144,6 +144,6 @@ def _locate(steps: np.ndarray, empty_rows: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def repeated_intervals(common: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The merged positions that share ``depth`` bytes with a neighbour, and their interval's number."""
+    """The positions that share ``depth`` bytes with a neighbour, and their interval's number."""
     _, sizes = runs(common < depth)
     return np.flatnonzero(np.repeat(sizes > 1, sizes)), owners(sizes[sizes > 1])

@@ -56,8 +56,9 @@ def plan_bins(demand: np.ndarray, max_rounds: int = 3) -> Plan:
 def solve_relaxation(demand: np.ndarray, pricings: int = 25, steps: int = 60) -> Relaxation:
     """Solve the linear program by multiplicative weights, with new patterns from a knapsack.
 
-    A length's weight, its price in bins, is multiplied up while it is covered less than demanded and
-    down while more. A pattern's use is multiplied up while its items are worth more than its bin.
+    A length's weight, its price in bins, is multiplied up while it is covered less than demanded
+    and down while more. A pattern's use is multiplied up while its items are worth more than its
+    bin.
     """
     size = len(demand)
     weights = np.arange(size) / (size - 1) * (demand > 0)
@@ -120,7 +121,8 @@ def best_fit(demand: np.ndarray) -> Plan:
         items = int(demand[length])
         while items:
             at = bisect_left(open_bins, (length,))
-            room, pattern, bins = open_bins.pop(at) if at < len(open_bins) else (capacity, (), items)
+            fresh = capacity, (), items
+            room, pattern, bins = open_bins.pop(at) if at < len(open_bins) else fresh
             each = min(room // length, items)
             used = min(bins, items // each)
             insort(open_bins, (room - each * length, pattern + (length,) * each, used))

@@ -1,10 +1,10 @@
 """Finds near-duplicate embeddings with NN-descent (Dong, Charikar and Li, 2011).
 
 Every distinct vector is a node with a list of its nearest known neighbours. The lists start from
-small cells of random hyperplanes. Each round joins the graph with itself, so that a node is compared
-with its neighbours' neighbours, and offers each result to both ends. Neighbours at or above the
-threshold are *links*. A list that is saturated with links doubles its capacity, so that no link is
-ever pushed out. After each round a sample of nodes is audited by brute force.
+small cells of random hyperplanes. Each round joins the graph with itself, so that a node is
+compared with its neighbours' neighbours, and offers each result to both ends. Neighbours at or
+above the threshold are *links*. A list that is saturated with links doubles its capacity, so that
+no link is ever pushed out. After each round a sample of nodes is audited by brute force.
 """
 
 import logging
@@ -35,10 +35,10 @@ _VALUES_AT_ONCE = 1 << 21
 class Descent:
     """The link threshold and the effort of the search.
 
-    A list starts with room for ``neighbours``, and a node joins with ``probes`` of its neighbours and
-    as many reverse neighbours per round. Seeding cuts the vectors ``trees`` times into cells of about
-    ``cell_size``, and is repeated while the audit of ``audit_size`` nodes is below ``min_recall``.
-    A task compares against ``block_size`` vectors at a time.
+    A list starts with room for ``neighbours``, and a node joins with ``probes`` of its neighbours
+    and as many reverse neighbours per round. Seeding cuts the vectors ``trees`` times into cells of
+    about ``cell_size``, and is repeated while the audit of ``audit_size`` nodes is below
+    ``min_recall``. A task compares against ``block_size`` vectors at a time.
     """
 
     threshold: float = 0.98
@@ -68,8 +68,8 @@ def embedding_classes(rows: DataFrame, descent: Descent = Descent()) -> DataFram
     row is ``kept``. No reported link is false, but some may be missed.
 
     A row with a null label, or a vector that is null, empty, zero or has a null or non-finite
-    component, links with nothing. Nor do vectors of different lengths link. Repeated rows are copies
-    that link with each other. A null id links but is never kept. Other columns are ignored.
+    component, links with nothing. Nor do vectors of different lengths link. Repeated rows are
+    copies that link with each other. A null id links but is never kept. Other columns are ignored.
     """
     usable = """label IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
@@ -103,7 +103,7 @@ def embedding_classes(rows: DataFrame, descent: Descent = Descent()) -> DataFram
 
 
 def descend(nodes: DataFrame, descent: Descent) -> NeighbourGraph:
-    """Refine the lists of ``(node, space, vector)`` until a round adds no link and the audit holds."""
+    """Refine lists for ``(node, space, vector)`` until a round adds no link and the audit holds."""
     ship_package(nodes.sparkSession)
     sizes = nodes.groupBy("space").agg(F.count("*").alias("space_size"))
     nodes = stored(join_groups(nodes.select("node", "space", "vector"), sizes, ["space"]))
@@ -231,15 +231,16 @@ def _neighbours_of_neighbours(lists: DataFrame, descent: Descent, seed: int) ->
 
 
 def _scored(requests: DataFrame, nodes: DataFrame, descent: Descent) -> DataFrame:
-    """Send each node's vector once to every block of its space that holds some of its candidates."""
+    """Send each node's vector once to every block that holds some of its candidates."""
     nodes = nodes.withColumn("blocks", F.ceil(F.col("space_size") / descent.block_size))
-    blocks = "explode(array_distinct(transform(candidates, id -> pmod(hash(id), blocks))))"
+    block_of = "pmod(hash(id), blocks)"
+    blocks = f"explode(array_distinct(transform(candidates, id -> {block_of})))"
     visitors = (
         requests.join(nodes, "node")
         .selectExpr("*", f"{blocks} AS block")
-        .withColumn("candidates", F.expr("filter(candidates, id -> pmod(hash(id), blocks) = block)"))
+        .withColumn("candidates", F.expr(f"filter(candidates, id -> {block_of} = block)"))
     )
-    residents = nodes.withColumn("block", F.expr("pmod(hash(node), blocks)"))
+    residents = nodes.withColumn("id", F.col("node")).withColumn("block", F.expr(block_of))
     both = residents.unionByName(visitors, allowMissingColumns=True).selectExpr(
         "xxhash64(space, block) AS block", "node", "vector", "candidates"
     )
@@ -301,7 +302,7 @@ def _audit(lists: DataFrame, truth: DataFrame) -> tuple[int, float]:
     found = lists.select("node", F.size("links").alias("found"))
     links, audited, shares = (
         found.join(truth, "node", "full")
-        .selectExpr("sum(found)", "count(degree)", "sum(least(found, degree) * sign(found) / degree)")
+        .selectExpr("sum(found)", "count(degree)", "sum(found / degree)")
         .first()
     )
     return links or 0, (shares or 0) / audited if audited else 1.0
@@ -314,8 +315,9 @@ def _summarise(nodes: DataFrame, lists: DataFrame) -> DataFrame:
     edges = linked.selectExpr("least(node, links[0]) AS hub", "explode(array_append(links, node))")
     roots = component_roots(edges)
     copies = nodes.where("copies > 1").selectExpr("node AS other", "copies - 1 AS extra")
+    ends = linked.selectExpr("node", "explode(links) AS other")
     extras = (
-        join_groups(linked.selectExpr("node", "explode(links) AS other"), copies, ["other"], "inner")
+        join_groups(ends, copies, ["other"], "inner")
         .groupBy("node")
         .agg(F.sum("extra").alias("extra"))
     )

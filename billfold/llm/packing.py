@@ -25,9 +25,9 @@ _PLACES = ["length", "first_rank", "end_rank", "copies", "first_sequence", "firs
 def cut_documents(docs: DataFrame, encoder: Encoder, capacity: int, end_id: int) -> DataFrame:
     """Tokenize each ``text``, append ``end_id``, and cut the ids into pieces that fit a sequence.
 
-    Returns ``doc_id``, ``piece``, ``start``, ``length`` and binary ``ids``. All pieces of a document
-    but its first are full. A null text is empty, and so yields the end id alone. Every row counts
-    as a document, even if its id is null or repeated. Other columns are ignored.
+    Returns ``doc_id``, ``piece``, ``start``, ``length`` and binary ``ids``. All pieces of a
+    document but its first are full. A null text is empty, and so yields the end id alone. Every row
+    counts as a document, even if its id is null or repeated. Other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
@@ -60,8 +60,8 @@ def pack_pieces(
     """Give every row a ``sequence_id`` and its ``offset`` there, both gapless from 0.
 
     Each ``length`` has to lie between 1 and ``capacity``. Pieces of equal length are told apart by
-    the ``order`` columns, so the result doesn't depend on partitioning. All columns are kept, except
-    that the two added ones replace their namesakes.
+    the ``order`` columns, so the result doesn't depend on partitioning. All columns are kept,
+    except that the two added ones replace their namesakes.
     """
     pieces = stored(pieces)
     length = F.col("length").cast("long")
@@ -100,7 +100,7 @@ def _places(plan: Plan) -> pa.Table:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its binary ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Per sequence: its binary ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         packed.groupBy("sequence_id")

@@ -76,9 +76,9 @@ def fit_grades(
 ) -> OrdinalModel:
     """Fit a model on the ``text`` of documents that ``ratings`` gives a numeric ``grade``.
 
-    At most ``max_examples`` ratings are used, chosen by a hash of their ``doc_id``. Rows with a null
-    id or grade are ignored, and repeated rows count once. A document with several different grades
-    is an example of each. ``penalty`` is the strength of the ridge on the weights.
+    At most ``max_examples`` ratings are used, chosen by a hash of their ``doc_id``. Rows with a
+    null id or grade are ignored, and repeated rows count once. A document with several different
+    grades is an example of each. ``penalty`` is the strength of the ridge on the weights.
     """
     rated = ratings.select("doc_id", F.col("grade").cast("double")).dropna().distinct()
     sample = stored(rated.orderBy(F.xxhash64("doc_id"), "grade").limit(max_examples))
@@ -115,8 +115,9 @@ def grade_documents(
 ) -> DataFrame:
     """Add the ``expected_grade``, the ``probability`` of ``min_grade`` or better, and ``kept``.
 
-    Whole texts are scored, and a null one as empty. A blank text is never kept. A model that has seen
-    no rating keeps all others. Every row is returned, and the added columns replace their namesakes.
+    Whole texts are scored, and a null one as empty. A blank text is never kept. A model that has
+    seen no rating keeps all others. Every row is returned, and the added columns replace their
+    namesakes.
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -143,7 +144,8 @@ def select_documents(
 ) -> DataFrame:
     """The rows that ``grade_documents`` keeps, with exactly their own columns."""
     wrapped = docs.select("text", F.struct("*").alias("row"))
-    return unwrapped(grade_documents(wrapped, model, min_grade, min_probability).where("kept"), "row")
+    graded = grade_documents(wrapped, model, min_grade, min_probability)
+    return unwrapped(graded.where("kept"), "row")
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -153,10 +155,12 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     text = arrays.owners(counts)
     pairs = np.sort((text << _WORD_BITS) | (hashes >> np.uint64(64 - _WORD_BITS)).view(np.int64))
     pairs = pairs[arrays.changes(pairs)]
-    first, last = (_KIND_OF[words.data[at]] for at in (words.starts, words.starts + words.lengths - 1))
+    first = _KIND_OF[words.data[words.starts]]
+    last = _KIND_OF[words.data[words.starts + words.lengths - 1]]
     shape = (first * (len(_KINDS) + 1) + last) * 2 + arrays.changes(hashes, text)
-    shapes = np.bincount(text * _SHAPES + shape, minlength=len(texts) * _SHAPES).reshape(-1, _SHAPES)
-    return pairs >> _WORD_BITS, pairs % _BUCKETS, shapes * _SHAPE_SCALE / np.maximum(counts, 1)[:, None]
+    shapes = np.bincount(text * _SHAPES + shape, minlength=len(texts) * _SHAPES)
+    shares = shapes.reshape(-1, _SHAPES) / np.maximum(counts, 1)[:, None]
+    return pairs >> _WORD_BITS, pairs % _BUCKETS, shares * _SHAPE_SCALE
 
 
 def _telling_words(examples: DataFrame, grades: np.ndarray) -> np.ndarray:
@@ -170,7 +174,7 @@ def _telling_words(examples: DataFrame, grades: np.ndarray) -> np.ndarray:
         text, bucket, _ = _features(batch["text"])
         level = np.searchsorted(grades, batch["grade"].to_numpy())[text]
         cells, counts = np.unique(level * _BUCKETS + bucket, return_counts=True)
-        return pa.record_batch({"level": cells // _BUCKETS, "bucket": cells % _BUCKETS, "n": counts})
+        return pa.record_batch([*np.divmod(cells, _BUCKETS), counts], ["level", "bucket", "n"])
 
     sides = map_by_bytes(examples, "text", count, "level long, bucket long, n long").selectExpr(
         "bucket", "stack(2, level, n, 0L, level - 1, 0L, n) AS (border, lower, upper)"
@@ -228,7 +232,8 @@ class _Likelihood:
         scores = np.bincount(self.example, words[self.word], len(self.level)) + self.shapes @ shapes
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         low, high = edges[self.level] - scores, edges[self.level + 1] - scores
-        too_low, too_high, width = np.logaddexp(0, low), np.logaddexp(0, -high), -np.expm1(low - high)
+        too_low, too_high = np.logaddexp(0, low), np.logaddexp(0, -high)
+        width = -np.expm1(low - high)
         ridge = self.penalty / 2 * (words @ words + shapes @ shapes)
 
         by_low, by_high = 1 / width - np.exp(-too_low), np.exp(-too_high) - 1 / width
@@ -236,7 +241,7 @@ class _Likelihood:
         by_edge = np.bincount(self.level, by_low, len(edges))
         by_edge += np.bincount(self.level + 1, by_high, len(edges))
         by_gap = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, np.diff(thresholds))
-        by_word = np.bincount(self.word, by_score[self.example], self.n_words) + self.penalty * words
+        by_word = np.bincount(self.word, by_score[self.example], len(words)) + self.penalty * words
         gradient = np.concatenate([by_word, by_score @ self.shapes + self.penalty * shapes, by_gap])
         return (too_low + too_high - np.log(width)).sum() + ridge, gradient
 

@@ -31,6 +31,8 @@ from billfold.operators.partitions import spread
 _PLACE = [*DOCUMENT_KEY, "start"]
 _PLACE_SCHEMA = "document long, variant long, start int"
 _SHARDS_PER_BUCKET = 4
+# The anchor lengths to go through, as shares of a window.
+_ANCHOR_SHARES = (0.32, 0.8, 1)
 
 
 def remove_repeats(docs: DataFrame, window: int = 100, bucket_bytes: int = 1 << 20) -> DataFrame:
@@ -68,6 +70,7 @@ def without_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     text = F.when(untouched, F.col("text")).otherwise(
         decode(F.when(~untouched, F.col("kept")), "spans")
     )
+    # Behind a generator, the decoding is not copied into the filter below and run twice.
     left = cut.select("row", untouched.alias("untouched"), F.explode(F.array(text)).alias("text"))
     columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
@@ -89,10 +92,10 @@ def _repeated_ranges(texts: DataFrame, window: int, bucket_bytes: int) -> DataFr
     """Overlapping ranges ``(document, variant, start, stop)`` that cover all repeated windows."""
     if window < 1:
         raise ValueError("A window has at least one byte.")
-    copies, to_index, index_bytes = [], [], 0
-    for anchor_bytes in sorted({math.ceil(window * share) for share in (0.32, 0.8, 1)}):
+    ranges, to_index, index_bytes = [], [], 0
+    for anchor_bytes in sorted({math.ceil(window * share) for share in _ANCHOR_SHARES}):
         pieces = stored(_shared_pieces(texts, window, anchor_bytes))
-        copies.append(pieces.where("is_copy").select(*_PLACE, "stop"))
+        ranges.append(pieces.where("is_copy").select(*_PLACE, "stop"))
         contested = pieces.where("NOT is_copy")
         sizes = contested.groupBy("anchor").agg(F.sum(F.col("stop") - F.col("start")).alias("size"))
         crowded = F.col("size") > bucket_bytes // 2
@@ -108,10 +111,9 @@ def _repeated_ranges(texts: DataFrame, window: int, bucket_bytes: int) -> DataFr
         texts = fetched.where("crowded").select(*_PLACE, "content")
     if index_bytes:
         shards = _shard_transforms(union_all(to_index), math.ceil(index_bytes / bucket_bytes))
-        merge = partial(_repeats_in_bucket, window=window)
-        buckets = spread(shards, "bucket").groupBy("bucket")
-        copies.append(buckets.applyInArrow(lambda rows: merge(rows), f"{_PLACE_SCHEMA}, stop int"))
-    return union_all(copies)
+        buckets, schema = spread(shards, "bucket").groupBy("bucket"), f"{_PLACE_SCHEMA}, stop int"
+        ranges.append(buckets.applyInArrow(lambda rows: _repeats_in_bucket(rows, window), schema))
+    return union_all(ranges)
 
 
 def _shared_pieces(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
@@ -270,7 +272,7 @@ def _shard_transforms(pieces: DataFrame, buckets: int) -> DataFrame:
 
 
 def _repeats_in_bucket(shards: pa.Table, window: int) -> pa.Table:
-    """Merge a bucket's transforms, and report all but the first window of each repeated interval."""
+    """Merge a bucket's transforms, and report all but the first window of each interval."""
     transforms = [
         bwt.Transform(np.frombuffer(before.as_buffer(), np.uint8), whole.values.to_numpy())
         for before, whole in zip(shards["before"], shards["whole"], strict=True)

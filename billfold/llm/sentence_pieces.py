@@ -72,7 +72,8 @@ class PieceModel(Encoder):
             trainer.model_type == TrainerSpec.BPE
             and len(self._byte_ids) == 256
             and normalizer.escape_whitespaces
-            and not (normalizer.precompiled_charsmap or model.denormalizer_spec.precompiled_charsmap)
+            and not normalizer.precompiled_charsmap
+            and not model.denormalizer_spec.precompiled_charsmap
             and not (normalizer.remove_extra_whitespaces or trainer.treat_whitespace_as_suffix)
             and not np.isin(self._kinds, [_KIND.USER_DEFINED, _KIND.UNUSED]).any()
             and set("".join(self._ids)) <= self._ids.keys()
@@ -92,7 +93,7 @@ class PieceModel(Encoder):
         return [self._read_back(text, self.last_tokens(text)) for text in fragments]
 
     def last_tokens(self, text: str) -> list[int]:
-        """By length of prefix, its last token; -1 if it is empty or ends in an unknown character."""
+        """Each prefix's last token by its length; -1 if it is empty or ends in no piece."""
         table, tested = [-1] * (len(text) + 1), self._tested
         for last_character, (token, length) in self._automaton.iter(text):
             end = last_character + 1

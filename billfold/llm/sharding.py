@@ -11,7 +11,6 @@ earlier ones really left, which evens out the rounding of their lanes.
 
 import math
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -55,15 +54,15 @@ def assign_shards(
     key: str = "doc_id",
     groups_per_lane: int = 30_000,
 ) -> DataFrame:
-    """Add a ``shard`` that balances the ``weights`` and the row count, and a gapless ``slot`` in it.
+    """Add a ``shard`` that balances the ``weights`` and the row count, and a gapless ``slot``.
 
     The first weight is also a limit: a group only goes where that weight still fits, or else where
-    most of it is free. Rows with one ``group`` value, null included, stay together. Only a group that
-    alone exceeds a shard's share of the first weight is split, by ``key``.
+    most of it is free. Rows with one ``group`` value, null included, stay together. Only a group
+    that alone exceeds a shard's share of the first weight is split, by ``key``.
 
     Null and negative weights count as 0. Every row gets a slot, even if it is repeated or its key
-    is null. Ties are broken by hashes, so the result doesn't depend on partitioning. All columns are
-    kept, except that the two added ones replace their namesakes.
+    is null. Ties are broken by hashes, so the result doesn't depend on partitioning. All columns
+    are kept, except that the two added ones replace their namesakes.
     """
     if shards < 1:
         raise ValueError("There has to be at least one shard.")
@@ -111,17 +110,20 @@ def _split_oversized(items: DataFrame, share: float) -> DataFrame:
     return items.join(oversized, "group", "left").withColumn("group", F.xxhash64("group", part))
 
 
-def _place_tier(groups: DataFrame, lanes: int, residual: np.ndarray, share: np.ndarray) -> DataFrame:
-    place = partial(place_vectors, capacity=residual / lanes)
+def _place_tier(
+    groups: DataFrame, lanes: int, residual: np.ndarray, share: np.ndarray
+) -> DataFrame:
+    """The ``shard`` of each group, chosen within its lane's part of the residual capacity."""
 
     def place_lane(lane: pa.Table) -> pa.Table:
         lane = lane.sort_by("group")
         vectors = arrays.flat_lists(lane["load"])[0].reshape(len(lane), -1) / share
-        shard = place(vectors, seed=lane["lane"][0].as_py())
+        shard = place_vectors(vectors, residual / lanes, seed=lane["lane"][0].as_py())
         return lane.select(["group", "load"]).append_column("shard", pa.array(shard))
 
     dealt = spread(groups.withColumn("lane", F.pmod("group", F.lit(lanes))), "lane")
-    return dealt.groupBy("lane").applyInArrow(place_lane, "group long, load array<double>, shard int")
+    schema = "group long, load array<double>, shard int"
+    return dealt.groupBy("lane").applyInArrow(place_lane, schema)
 
 
 def place_vectors(vectors: np.ndarray, capacity: np.ndarray, seed: int = 0) -> np.ndarray:

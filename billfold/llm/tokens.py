@@ -87,7 +87,9 @@ class Encoder(ABC):
         """The bytes to encode. Null is empty, and invalid UTF-8 becomes U+FFFD."""
         return utf8(F.make_valid_utf8(text))
 
-    def encode(self, texts: pa.Array, first: int | None = None, last: int | None = None) -> pa.Array:
+    def encode(
+        self, texts: pa.Array, first: int | None = None, last: int | None = None
+    ) -> pa.Array:
         """The ids of prepared texts as binary, four little-endian bytes each, between two marks."""
         data, offsets = arrays.flat_bytes(texts)
         marks = np.append(self.cuts(data), True)
@@ -166,7 +168,7 @@ class JsonTokenizer(Encoder):
         others = [fragment for fragment, word in zip(fragments, words, strict=True) if not word]
         encoded = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
         merge = self._tokenizer.model.tokenize
-        return [[token.id for token in merge(word)] if word else next(encoded).ids for word in words]
+        return [[each.id for each in merge(word)] if word else next(encoded).ids for word in words]
 
     def _as_model_word(self, fragment: str) -> str | None:
         """What the steps before the model make of a plain word; None for any other fragment."""
@@ -201,7 +203,7 @@ def _steps(part: dict | None) -> list[dict]:
 
 
 def _splits_at_words(settings: dict) -> bool:
-    """Whether every step before the model is one that the cuts of ``JsonTokenizer`` don't affect."""
+    """Whether no step before the model is affected by the cuts of ``JsonTokenizer``."""
 
     def byte_level(use_regex: bool) -> dict:
         options = {"add_prefix_space": False, "trim_offsets": True, "use_regex": use_regex}

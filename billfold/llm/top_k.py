@@ -10,7 +10,6 @@ candidates for one block of the queries, and only k results per query leave it.
 """
 
 import math
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -45,13 +44,13 @@ def top_inner_products(
 ) -> DataFrame:
     """Each query's ``k`` best candidates, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both inputs have a ``vec_id`` and an ``embedding``, whose components become ``floor(scale * x)``.
-    A query is never matched with its own id. Ties go to the smaller id.
+    Both inputs have a ``vec_id`` and an ``embedding``, whose components become ``floor(scale *
+    x)``. A query is never matched with its own id. Ties go to the smaller id.
 
     Rows without an id, or whose vector is null or has a null or non-finite component, take no part.
     Shorter vectors are padded with zeros, and scores saturate at the range of a long. A repeated
-    candidate row can take several ranks, and each query row gets a ranking of its own. Other columns
-    are ignored. A task holds about ``task_values`` components of either side.
+    candidate row can take several ranks, and each query row gets a ranking of its own. Other
+    columns are ignored. A task holds about ``task_values`` components of either side.
     """
     if k < 1:
         raise ValueError("At least one result has to be asked for.")
@@ -77,11 +76,11 @@ def top_inner_products(
     def each_of(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
-    search = partial(_search_cell, k=k, width=width)
+    schema = "row long, query_id long, vec_id long, score long"
     found = (
         dealt(queries, one_of(blocks), each_of(stripes))
         .cogroup(dealt(candidates, each_of(blocks), one_of(stripes)))
-        .applyInArrow(lambda a, b: search(a, b), "row long, query_id long, vec_id long, score long")
+        .applyInArrow(lambda block, stripe: _search_cell(block, stripe, k, width), schema)
     )
     rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -150,7 +149,7 @@ def search(
 
 
 class _Columns(NamedTuple):
-    """Vectors in vertical layout. ``norms[b]`` is their norm over block ``b`` and all later ones."""
+    """Vectors in vertical layout. ``norms[b]`` is their norm from block ``b`` on."""
 
     blocks: list[np.ndarray]
     norms: np.ndarray
@@ -189,7 +188,8 @@ def _scan_tile(queries: _Columns, tile: _Columns, thresholds: np.ndarray) -> Hit
         query, candidate, sums = [each[bounds >= floor[query]] for each in (query, candidate, sums)]
     if largest.max() >= _EXACT_IN_DOUBLES:
         whole = np.frompyfunc(int, 1, 1)
-        terms = whole(np.vstack(queries.blocks)[:, query]) * whole(np.vstack(tile.blocks)[:, candidate])
+        one, other = np.vstack(queries.blocks)[:, query], np.vstack(tile.blocks)[:, candidate]
+        terms = whole(one) * whole(other)
         sums = terms.sum(axis=0).clip(_LONG.min, _LONG.max)
     return Hits(query, candidate, sums.astype(np.int64))
 

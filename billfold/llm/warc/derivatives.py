@@ -1,8 +1,8 @@
 """Derives a metadata record and a plain-text conversion record from every archived response.
 
 Both name their response in ``WARC-Refers-To``. The metadata record holds a JSON envelope with all
-WARC and HTTP headers and digests of the source, the page's title, meta tags and links, and the id of
-the conversion record. The job is one projection and needs no shuffle.
+WARC and HTTP headers and digests of the source, the page's title, meta tags and links, and the id
+of the conversion record. The job is one projection and needs no shuffle.
 """
 
 import re
@@ -32,9 +32,9 @@ _PAGE_TYPES = ("text/html", "application/xhtml+xml")
 def derive_records(records: DataFrame, max_inflated_bytes: int = 1 << 27) -> DataFrame:
     """One row per response among the binary ``record`` values, which it replaces.
 
-    The added columns are ``refers_to``, ``target_uri``, ``status``, ``digests_valid``, ``text``, the
-    two records ``metadata_record`` and ``conversion_record``, and a ``problem`` if there was one.
-    They replace their namesakes, and other columns are kept.
+    The added columns are ``refers_to``, ``target_uri``, ``status``, ``digests_valid``, ``text``,
+    the two records ``metadata_record`` and ``conversion_record``, and a ``problem`` if there was
+    one. They replace their namesakes, and other columns are kept.
 
     Records of other types yield no row. Only pages and plain text get a conversion, which may be
     empty. A response whose payload can't be read, or inflates beyond ``max_inflated_bytes``, still
@@ -62,7 +62,9 @@ def derive_records(records: DataFrame, max_inflated_bytes: int = 1 << 27) -> Dat
     added = {
         "refers_to": F.col("record_id"),
         **{name: F.col(name) for name in ("target_uri", "status", "digests_valid", "text")},
-        "metadata_record": _derived("metadata", _derived_id("metadata"), "application/json", envelope),
+        "metadata_record": _derived(
+            "metadata", _derived_id("metadata"), "application/json", envelope
+        ),
         "conversion_record": _derived(
             "conversion", F.col("conversion_id"), "text/plain; charset=utf-8", F.col("text")
         ),
@@ -143,4 +145,5 @@ def _describe_response(block: bytes, found: dict, max_inflated_bytes: int) -> No
     if media_type == "text/plain":
         found["text"] = messages.payload_text(payload, fields, max_inflated_bytes)
     elif media_type in _PAGE_TYPES or (not media_type and payload.lstrip().startswith(b"<")):
-        found.update(read_page(messages.payload_text(payload, fields, max_inflated_bytes))._asdict())
+        page = read_page(messages.payload_text(payload, fields, max_inflated_bytes))
+        found.update(page._asdict())

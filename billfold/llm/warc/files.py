@@ -23,9 +23,10 @@ _BATCH_BYTES = 1 << 22
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``record`` of a folder's WARC files, plain or gzipped, by ``file_name`` and ``position``.
+    """Every ``record`` of a folder's WARC files, with its ``file_name`` and ``position``.
 
-    Where a file is damaged, a null record stands for its unreadable rest.
+    Files may be plain or gzipped. Where one is damaged, a null record stands for its unreadable
+    rest.
     """
     source = TaskFolder(spark, folder)
 
@@ -46,7 +47,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 yield from read_file(name)
 
     schema = pa.schema({"file_name": pa.string(), "position": pa.int64(), "record": pa.binary()})
-    names = spread(list_folder(spark, folder).where(F.rlike("file_name", F.lit(_ARCHIVE_SUFFIX))), "file_name")
+    archives = list_folder(spark, folder).where(F.col("file_name").rlike(_ARCHIVE_SUFFIX))
+    names = spread(archives, "file_name")
     return names.mapInArrow(read_all, "file_name string, position long, record binary")
 
 
@@ -61,7 +63,7 @@ def _split_records(stream: BinaryIO) -> Iterator[bytes | None]:
                 head.append(line)
                 if length is None and line.lower().startswith(b"content-length:"):
                     length = int(line.partition(b":")[2])
-            if not 0 <= (-1 if length is None else length) < 1 << 31:
+            if length is None or not 0 <= length < 1 << 31:
                 raise EOFError
             if len(block := stream.read(length)) < length:
                 raise EOFError
@@ -83,16 +85,21 @@ def write_archives(records: DataFrame, folder: str) -> DataFrame:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
         for name, members in groupby(rows, itemgetter(0)):
             with target.create(name) as file:
-                count = sum(bool(file.write(gzip.compress(r, 6, mtime=0))) for _, r in members)
+                count = 0
+                for _, record in members:
+                    file.write(gzip.compress(record, compresslevel=6, mtime=0))
+                    count += 1
             yield pa.record_batch({"file_name": [name], "n_records": [count]})
 
-    complete = records.select("file_name", "position", "record").dropna(subset=["file_name", "record"])
+    named = records.dropna(subset=["file_name", "record"])
+    complete = named.select("file_name", "position", "record")
     ordered = spread(complete, "file_name").sortWithinPartitions("file_name", "position", "record")
-    return stored(ordered.drop("position").mapInArrow(write_all, "file_name string, n_records long"))
+    schema = "file_name string, n_records long"
+    return stored(ordered.drop("position").mapInArrow(write_all, schema))
 
 
 def write_derivatives(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """For each ``name.warc.gz``, write its metadata to ``name.warc.wat.gz``, its text to ``.wet.gz``."""
+    """For each ``x.warc.gz``, write metadata to ``x.warc.wat.gz`` and text to ``x.warc.wet.gz``."""
     derived = derive_records(read_archives(spark, source)).selectExpr(
         "file_name",
         "position",

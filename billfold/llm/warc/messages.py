@@ -56,7 +56,8 @@ def digest_matches(labelled: str | None, content: bytes) -> bool | None:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
     actual = hashlib.new(algorithm, content).digest()
-    return stated.rstrip("=") in (base64.b32encode(actual).decode().lower().rstrip("="), actual.hex())
+    in_base32 = base64.b32encode(actual).decode().lower()
+    return stated.rstrip("=") in (in_base32.rstrip("="), actual.hex())
 
 
 def unchunked(body: bytes, fields: dict[str, str]) -> bytes:

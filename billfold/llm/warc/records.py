@@ -32,7 +32,7 @@ def record_id(name: Column) -> Column:
     def as_uuid(hexadecimal: Column) -> Column:
         variant = F.translate(F.substring(hexadecimal, 17, 1), digits + "abcdef", "89ab" * 4)
         a, b, c, d, e = (
-            F.substring(hexadecimal, at, n) for at, n in ((1, 8), (9, 4), (14, 3), (18, 3), (21, 12))
+            F.substring(hexadecimal, *part) for part in ((1, 8), (9, 4), (14, 3), (18, 3), (21, 12))
         )
         return F.concat_ws("-", a, b, F.concat(F.lit("5"), c), F.concat(variant, d), e)
 

@@ -89,9 +89,10 @@ class TaskFolder:
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of every file that is directly in a folder at this moment.
 
-    A directory can only be listed from start to end. Its names are stored page by page as they come,
-    so nothing holds them all, and work redone after a lost executor sees the same files even if more
-    have landed. Arrow returns a remote listing only whole, so Hadoop's client pages through those.
+    A directory can only be listed from start to end. Its names are stored page by page as they
+    come, so nothing holds them all, and work redone after a lost executor sees the same files even
+    if more have landed. Arrow returns a remote listing only whole, so Hadoop's client pages through
+    those.
     """
     if not exists(spark, folder):
         raise FileNotFoundError(f"There is no folder {folder}.")

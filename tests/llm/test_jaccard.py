@@ -45,7 +45,7 @@ def test_borderline_copies_chains_and_shared_templates(documents):
 
 @pytest.mark.parametrize(
     "join",
-    [JaccardJoin(1, 0.8, verify_cost=100), JaccardJoin(1, 0.7, max_matches=1), JaccardJoin(2, 0.15)],
+    [JaccardJoin(1, 0.8, verify_cost=99), JaccardJoin(1, 0.7, max_matches=1), JaccardJoin(2, 0.15)],
 )
 def test_small_sets_from_a_small_vocabulary(documents, join):
     rng = random.Random(2)
@@ -59,7 +59,7 @@ def test_odd_rows_and_a_similarity_of_exactly_the_threshold(documents):
     rows += [(23, "É"), (24, "é"), (25, "a b"), (26, "a b"), (None, "one"), (None, "alone")]
     rows += [(30, " ".join(parts[:104])), (31, " ".join(parts[:84])), (32, " ".join(parts[21:104]))]
     rows += [(40, " ".join(parts)), (41, " ".join(parts[9:])), (20, "ONE"), (20, "another text")]
-    docs = documents(rows).withColumns({name: F.lit(1) for name in ("size", "node", "component_id")})
+    docs = documents(rows).withColumns(dict.fromkeys(["size", "node", "component_id"], F.lit(1)))
     result = similarity_classes(docs).collect()
     assert_same_rows(result, brute_force(rows))
     assert {row.doc_id for row in result if row.component_id == 30} == {30, 31}

@@ -50,7 +50,8 @@ def test_descent_raises_the_recall_and_the_audit_measures_it(spark):
         descent = Descent(cell_size=16, trees=2, max_rounds=rounds, audit_size=5000)
         found = embedding_classes(spark.createDataFrame(rows, SCHEMA), descent).collect()
         assert all(row.n_links <= degrees.get(row.vec_id, 0) for row in found)
-        recalls.append(np.mean([r.n_links / degrees[r.vec_id] for r in found if r.vec_id in degrees]))
+        shares = [row.n_links / degrees[row.vec_id] for row in found if row.vec_id in degrees]
+        recalls.append(np.mean(shares))
         assert found[0].audited_recall == pytest.approx(recalls[-1], abs=0.08)
     assert recalls[0] + 0.1 < recalls[1]
 
@@ -63,7 +64,7 @@ def test_odd_and_repeated_rows_with_clashing_columns(spark):
     rows += [(7, [1.0, 0.0], 1), (7, [1.0, 0.0], 1), (None, [1.0, 0.0], 1), (5, [1e300, 1e299], 1)]
     rows += [(8, [1e-300, 3e-301], 1)]
     table = spark.createDataFrame(rows, SCHEMA).withColumns({"key": F.lit(1), "kept": F.lit(2)})
-    linked = [(7, 3, 5, False), (7, 3, 5, False), (None, 3, 5, False), (5, 4, 5, True), (8, 1, 5, False)]
+    linked = [(i, links, 5, i == 5) for i, links in ((7, 3), (7, 3), (None, 3), (5, 4), (8, 1))]
     assert_same_rows([row[:4] for row in embedding_classes(table).collect()], alone + linked)
 
 

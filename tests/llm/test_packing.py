@@ -66,7 +66,8 @@ def expected_pieces(rows: list[tuple], byte_ids, capacity: int) -> list[tuple]:
 
 
 def test_odd_and_repeated_rows_with_clashing_columns(documents, byte_encoder, byte_ids):
-    rows = [*enumerate(ODD_TEXTS), *[(4, "one")] * 50, (None, "no id"), (20, " a" * 31), (21, " a" * 32)]
+    rows = [*enumerate(ODD_TEXTS), *[(4, "one")] * 50, (None, "no id")]
+    rows += [(20, " a" * 31), (21, " a" * 32)]
     pieces = cut_documents(documents(rows).withColumn("length", F.lit(0)), byte_encoder, 32, 2)
     packed = pack_pieces(pieces.withColumns({"rank": F.lit("own"), "offset": F.lit(-1)}), 32)
     placed = packed.collect()
@@ -80,7 +81,7 @@ def test_odd_and_repeated_rows_with_clashing_columns(documents, byte_encoder, by
 
 
 def test_partitioning_does_not_matter(spark):
-    pieces = spark.range(3000).selectExpr("id AS doc_id", "0 AS piece", "id * id % 13 + 1 AS length")
+    pieces = spark.sql("SELECT id doc_id, 0 piece, id * id % 13 + 1 length FROM range(3000)")
     one, other = (pack_pieces(pieces.repartition(count), 16).collect() for count in (1, 7))
     assert Counter(one) == Counter(other)
 

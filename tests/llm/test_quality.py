@@ -46,13 +46,15 @@ def test_held_out_documents_of_a_corpus(spark, large_dir, tmp_path):
     unseen = (row for row in table_rows(large_dir, "labels", *labels.columns) if row[0] % 4 == 0)
     by_grade = grouped(unseen, lambda row: row[1] * (2 - row[2]))
     shares = {grade: np.mean([kept[row[0]] for row in rows]) for grade, rows in by_grade.items()}
-    assert shares[queries.CLEAN] > 0.99 and shares[queries.JUNK] < 0.03 and shares[queries.TOXIC] < 0.3
+    assert shares[queries.CLEAN] > 0.99
+    assert shares[queries.JUNK] < 0.03 and shares[queries.TOXIC] < 0.3
 
 
 def test_odd_and_repeated_rows_with_clashing_columns(spark, documents):
     rng = random.Random(3)
     rows = [(i, "$$$ ### " * 9 if i % 2 else prose(rng, 30)) for i in range(100, 160)]
-    ratings = [(i, 1.0 - i % 2) for i, _ in rows] * 2 + [(None, 1.0), (0, None), (1, 0.0), (999, 7.0)]
+    ratings = [(i, 1.0 - i % 2) for i, _ in rows] * 2
+    ratings += [(None, 1.0), (0, None), (1, 0.0), (999, 7.0)]
     rows += [*enumerate(ODD_TEXTS), rows[0], (None, rows[0][1])]
     docs = documents(rows).withColumns({name: F.lit("own") for name in ("kept", "score", "grade")})
     model = fit_grades(docs, spark.createDataFrame(ratings, RATINGS))

@@ -18,15 +18,17 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, edited, prose, table_rows
 
 strings = st.lists(st.sampled_from(b"\x00ab\xff"), max_size=30).map(bytes)
+collections = st.lists(strings, min_size=1, max_size=4)
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(strings, min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 40))
+@given(st.lists(collections, min_size=1, max_size=4), st.integers(1, 40))
 def test_a_merge_sorts_all_suffixes_and_finds_their_common_prefixes(shards, depth):
     built = [bwt.transform(*arrays.flat_bytes(pa.array(shard, pa.binary()))) for shard in shards]
     merged, texts = bwt.merge(built, depth), [text for shard in shards for text in shard]
     suffixes = list(zip(merged.string.tolist(), merged.length.tolist(), strict=True))
-    assert sorted(suffixes) == [(i, n) for i, text in enumerate(texts) for n in range(len(text) + 1)]
+    every = [(i, length) for i, text in enumerate(texts) for length in range(len(text) + 1)]
+    assert sorted(suffixes) == every
     prefixes = [texts[i][len(texts[i]) - length :][:depth] for i, length in suffixes]
     assert prefixes == sorted(prefixes)
     assert merged.common.tolist() == [0, *(len(commonprefix(pair)) for pair in pairwise(prefixes))]

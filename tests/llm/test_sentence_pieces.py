@@ -82,6 +82,7 @@ def test_the_round_trip_of_a_corpus(spark, medium_dir, library):
     expected = []
     for doc_id, text in table_rows(medium_dir, "documents", "doc_id", "text"):
         ids = library.encode(text, add_bos=True, add_eos=True)
-        digests = (sha256(each).hexdigest() for each in (id_bytes(ids), library.decode(ids).encode()))
+        contents = id_bytes(ids), library.decode(ids).encode()
+        digests = (sha256(content).hexdigest() for content in contents)
         expected.append((doc_id, len(ids), *digests))
     assert_same_rows(queries.sentencepiece_round_trip(spark, medium_dir).collect(), expected)

@@ -36,7 +36,7 @@ def test_unrelated_weights_are_balanced_together_under_any_partitioning(spark):
         "pmod(hash(id, 1), 50) * pmod(hash(id, 2), 50) AS tokens",
     )
     one, other = (
-        assign_shards(rows.repartition(n), 10, "pair", ["size", "tokens"], groups_per_lane=2000).collect()
+        assign_shards(rows.repartition(n), 10, "pair", ["size", "tokens"], "doc_id", 2000).collect()
         for n in (1, 5)
     )
     assert_same_rows(one, other)
@@ -47,13 +47,13 @@ def test_unrelated_weights_are_balanced_together_under_any_partitioning(spark):
 
 
 def test_a_group_that_exceeds_a_shard_is_split(spark):
-    rows = spark.range(9000).selectExpr("id AS doc_id", "IF(id % 3 = 0, NULL, id) AS g", "9 AS size")
+    rows = spark.sql("SELECT id doc_id, IF(id % 3 = 0, NULL, id) g, 9 size FROM range(9000)")
     dealt = assign_shards(rows, 10, "g", ["size"]).collect()
     assert spread_of(dealt, 10, lambda row: row.size) < 0.01
 
 
 def test_many_tiny_copies_stay_together_without_upsetting_the_sizes(spark):
-    rows = spark.range(9000).selectExpr("id AS doc_id", "id % 3 * id AS g", "1 + id % 3 * 500 AS size")
+    rows = spark.sql("SELECT id doc_id, id % 3 * id g, 1 + id % 3 * 500 size FROM range(9000)")
     dealt = assign_shards(rows, 10, "g", ["size"]).collect()
     assert len({row.shard for row in dealt if row.g == 0}) == 1
     assert spread_of(dealt, 10, lambda row: row.size) < 0.01

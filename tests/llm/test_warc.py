@@ -51,7 +51,8 @@ def opened(record: bytes) -> tuple[dict[str, str], str]:
     version, *lines = head.decode().split("\r\n")
     headers, block = dict(line.split(": ", 1) for line in lines), rest[:-4]
     assert version == "WARC/1.1" and rest.endswith(b"\r\n\r\n")
-    assert (headers["Content-Length"], headers["WARC-Block-Digest"]) == (str(len(block)), digest(block))
+    assert headers["Content-Length"] == str(len(block))
+    assert headers["WARC-Block-Digest"] == digest(block)
     return headers, block.decode()
 
 
@@ -67,7 +68,8 @@ def derive(spark):
 def test_both_records_refer_to_their_response_and_keep_its_headers(derive):
     source = response("a", PAGE.encode(), HTML, "Set-Cookie: x=1", "Set-Cookie: y=2")
     row = derive({"a": source})["a"]
-    (about, envelope), (converted, text) = opened(row.metadata_record), opened(row.conversion_record)
+    about, envelope = opened(row.metadata_record)
+    converted, text = opened(row.conversion_record)
     for headers, kind in ((about, "metadata"), (converted, "conversion")):
         own_id = uuid.uuid5(uuid.NAMESPACE_URL, f"<urn:test:a>#{kind}")
         assert headers["WARC-Type"] == kind and headers["WARC-Record-ID"] == f"<{own_id.urn}>"
@@ -81,7 +83,8 @@ def test_both_records_refer_to_their_response_and_keep_its_headers(derive):
     assert envelope["Payload-Digest"] == digest(PAGE.encode()) and envelope["Digests-Valid"]
     assert len(envelope["WARC-Headers"]) == 8
     assert {"name": "X-Note", "value": "folded value"} in envelope["WARC-Headers"]
-    assert [each["value"] for each in envelope["HTTP-Response"]["Headers"]] == ["text/html", "x=1", "y=2"]
+    http_headers = envelope["HTTP-Response"]["Headers"]
+    assert [each["value"] for each in http_headers] == ["text/html", "x=1", "y=2"]
     assert envelope["HTML"] == {
         "Title": "Café menu",
         "Metas": [{"name": "robots", "value": "noindex"}],
@@ -126,8 +129,8 @@ def test_odd_records(derive):
     }
     rows = derive(records, max_inflated_bytes=1000)
     assert {
-        name: (bool(row.metadata_record), bool(row.conversion_record), row.digests_valid, row.problem)
-        for name, row in rows.items()
+        name: (bool(r.metadata_record), bool(r.conversion_record), r.digests_valid, r.problem)
+        for name, r in rows.items()
     } == {
         "null": (False, False, None, "headers without an end"),
         "garbage": (False, False, None, "not a WARC record"),
@@ -155,7 +158,9 @@ def test_a_header_value_cannot_add_headers(spark):
     assert opened(spark.range(1).select(record).first()[0])[0]["WARC-Target-URI"] == "a%0D%0AX: y"
 
 
-@pytest.mark.parametrize("opening", ["<script>", "<!--", "<a ", '<a href="', "<", "<a href=x>y", "&#1"])
+@pytest.mark.parametrize(
+    "opening", ["<script>", "<!--", "<a ", '<a href="', "<", "<a href=x>y", "&#1"]
+)
 def test_unclosed_markup_takes_linear_time(opening):
     started = time.process_time()
     read_page(opening * 100_000 + "1" * 5000)
@@ -175,7 +180,9 @@ def test_a_folder_of_archives_becomes_a_folder_of_derivatives(spark, tmp_path):
     read = read_archives(spark, str(crawl)).sort("file_name", "position").collect()
     assert [row.record for row in read] == [*records[:2], None, *records]
     written = write_derivatives(spark, str(crawl), str(tmp_path / "out"))
-    counts = {"one.warc.wat.gz": 2, "one.warc.wet.gz": 2, "cut.warc.wat.gz": 1, "cut.warc.wet.gz": 1}
+    counts = {"one.warc.wat.gz": 2, "one.warc.wet.gz": 2}
+    counts |= {"cut.warc.wat.gz": 1, "cut.warc.wet.gz": 1}
     assert dict(written.collect()) == counts
     texts = read_archives(spark, str(tmp_path / "out")).where("file_name = 'one.warc.wet.gz'")
-    assert [opened(row.record)[1] for row in texts.sort("position").collect()] == [TEXT, nested.decode()]
+    blocks = [opened(row.record)[1] for row in texts.sort("position").collect()]
+    assert blocks == [TEXT, nested.decode()]
