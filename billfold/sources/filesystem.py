@@ -28,6 +28,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with its contents. This is only for scratch tables of the current run."""
+    filesystem, location = _locate(spark, path)
+    filesystem.delete(location, True)
+
+
 def file_names(spark: SparkSession, folder: str) -> Iterator[str]:
     """The files directly in a folder, fetched from the file system one page at a time."""
     filesystem, location = _locate(spark, folder)

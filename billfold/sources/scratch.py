@@ -9,10 +9,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from billfold.sources.filesystem import remove_folder
+
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+_OPEN_BLOCK: ContextVar[list[str] | None] = ContextVar("tables_of_open_block", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,9 +50,27 @@ def materialise(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
+    if (tables := _OPEN_BLOCK.get()) is not None:
+        tables.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def keeping_last_table(spark: SparkSession) -> Iterator[None]:
+    """When the block has succeeded, remove the tables that it materialised, except its last one."""
+    tables: list[str] = []
+    enclosing = _OPEN_BLOCK.get()
+    _OPEN_BLOCK.set(tables)
+    try:
+        yield
+    finally:
+        _OPEN_BLOCK.set(enclosing)
+    for path in tables[:-1]:
+        remove_folder(spark, path)
+    if enclosing is not None:
+        enclosing += tables[-1:]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows for the actions inside a block. Lineage stays, so lost blocks are rebuilt."""

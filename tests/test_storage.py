@@ -133,3 +133,15 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
+
+
+def test_a_block_removes_only_its_own_intermediate_tables(spark):
+    def folder_of(rows: DataFrame) -> Path:
+        return Path(rows.inputFiles()[0].removeprefix("file://")).parent
+
+    earlier = scratch.materialise(spark.range(3))
+    with scratch.keeping_last_table(spark):
+        with scratch.keeping_last_table(spark):
+            inner = scratch.materialise(earlier)
+        last = scratch.materialise(inner)
+    assert [folder_of(rows).exists() for rows in (earlier, inner, last)] == [True, False, True]
