@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billfold.llm import arrays
-from billfold.llm.runtime import Batches, stored
+from billfold.llm.runtime import Batches, stored, stores_result
 from billfold.operators.components import component_roots
 from billfold.operators.joins import join_groups
 from billfold.operators.partitions import spread
@@ -60,6 +60,7 @@ class NeighbourGraph(NamedTuple):
     rounds: int
 
 
+@stores_result
 def embedding_classes(rows: DataFrame, descent: Descent = Descent()) -> DataFrame:
     """Per row: ``vec_id``, ``n_links``, ``component_id``, ``kept`` and the ``audited_recall``.
 

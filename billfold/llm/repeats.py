@@ -24,7 +24,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billfold.llm import arrays, bwt
-from billfold.llm.runtime import DOCUMENT_KEY, document_key, map_by_bytes, stored, unwrapped, utf8
+from billfold.llm.runtime import (
+    DOCUMENT_KEY,
+    document_key,
+    map_by_bytes,
+    stored,
+    stores_result,
+    unwrapped,
+    utf8,
+)
 from billfold.operators.joins import join_groups, union_all
 from billfold.operators.partitions import spread
 
@@ -49,7 +57,7 @@ def remove_repeats(docs: DataFrame, window: int = 100, bucket_bytes: int = 1 <<
     at about a hundred times that size, and never changes the result.
     """
     texts = docs.select(*document_key(), F.lit(0).alias("start"), utf8("text").alias("content"))
-    covered = _ranges_by_document(_repeated_ranges(texts, window, bucket_bytes), DOCUMENT_KEY)
+    covered = _repeated_ranges(texts, window, bucket_bytes)
     rows = docs.select(F.struct("*").alias("row"), *document_key())
     found = join_groups(rows, covered, DOCUMENT_KEY)
     cut = F.arrow_udf(_cut_out, "struct<spans array<struct<start int, stop int>>, kept binary>")
@@ -88,8 +96,9 @@ def _ranges_by_document(ranges: DataFrame, keys: list[str], *more: str) -> DataF
     return lists.select(*keys, *(F.col("ranges")[name].alias(f"{name}s") for name in fields))
 
 
+@stores_result
 def _repeated_ranges(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
-    """Overlapping ranges ``(document, variant, start, stop)`` that cover all repeated windows."""
+    """Per document, the ``starts`` and ``stops`` of ranges that cover all its repeated windows."""
     if window < 1:
         raise ValueError("A window has at least one byte.")
     ranges, to_index, index_bytes = [], [], 0
@@ -113,7 +122,7 @@ def _repeated_ranges(texts: DataFrame, window: int, bucket_bytes: int) -> DataFr
         shards = _shard_transforms(union_all(to_index), math.ceil(index_bytes / bucket_bytes))
         buckets, schema = spread(shards, "bucket").groupBy("bucket"), f"{_PLACE_SCHEMA}, stop int"
         ranges.append(buckets.applyInArrow(lambda rows: _repeats_in_bucket(rows, window), schema))
-    return union_all(ranges)
+    return _ranges_by_document(union_all(ranges), DOCUMENT_KEY)
 
 
 def _shared_pieces(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:

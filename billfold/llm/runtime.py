@@ -1,6 +1,7 @@
 """How the corpus operators run Python in tasks and keep their intermediate tables."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 from billfold.llm.arrays import byte_slices
 from billfold.session import with_settings
 from billfold.shipping import ship_package
-from billfold.sources.scratch import materialise
+from billfold.sources.scratch import keeping_last_table, materialise
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -30,6 +31,17 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialise(rows)
 
 
+def stores_result[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Store what a function of a DataFrame returns, and remove the tables it stored on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        with keeping_last_table(rows.sparkSession):
+            return stored(step(rows, *arguments, **options))
+
+    return run
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; none for null."""
     return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("binary"), F.lit(b""))
