@@ -25,7 +25,7 @@ from billfold.llm.runtime import map_by_bytes, stored, unwrapped, utf8
 from billfold.llm.words import Words
 from billfold.shipping import ship_package
 
-_WORD_BITS = 20
+_WORD_BITS = 22
 _BUCKETS = 1 << _WORD_BITS
 
 # Kinds of bytes. Those beyond ASCII count as small letters, and all unlisted ones as a last kind.
