@@ -5,6 +5,8 @@ Its result is written as Parquet to the shared folder and read again, so a lost
 the job back by more than one stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from billfold.llm import queries
@@ -13,6 +15,8 @@ from billfold.llm.packing import cut_documents, pack_pieces
 from billfold.llm.quality import select_documents
 from billfold.llm.repeats import without_repeats
 from billfold.llm.runtime import stored
+from billfold.session import build_session
+from billfold.sources.scratch import keeping_last_table
 
 
 def keep_clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,6 +51,19 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder."""
     docs = queries.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    with keeping_last_table(spark):
+        for _, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
