@@ -4,7 +4,7 @@ The join is a prefix filter with adaptive multi-match prefixes (Wang, Li and Fen
 prefix filtering?", 2012). Put all shingles in one order. If two sets need an overlap of ``a``, their
 first ``m`` common shingles lie within the first ``n - a + m`` of either set of size ``n``. So a
 prefix that is ``m - 1`` longer than the shortest one must match ``m`` times. Each set picks its own
-``m``, weighing longer posting lists against fewer pairs to verify.
+``m``, weighing longer posting lists against fewer pairs to verify, and a pair goes by the smaller.
 
 No step drops a link that could join two classes, and none forms the pairs within a class:
 
@@ -31,9 +31,11 @@ from billfold.llm.runtime import DOCUMENT_KEY, document_key, map_by_bytes, store
 from billfold.llm.words import shingle_sets
 from billfold.operators.components import component_roots
 from billfold.operators.joins import join_groups
+from billfold.shipping import ship_package
 
 # The sieve lengthens a prefix by one shingle in this many.
 _SIEVE_PART = 8
+_LIST_FIELDS = ["others", "shingle", "weight", "mean_size"]
 
 
 @dataclass(frozen=True)
@@ -71,6 +73,10 @@ def _ceiling(share: Fraction, count: str) -> str:
     return f"((({count}) * {share.numerator} + {share.denominator - 1}) DIV {share.denominator})"
 
 
+def _rounded_up(share: Fraction, counts: np.ndarray) -> np.ndarray:
+    return -(-counts * share.numerator // share.denominator)
+
+
 def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and the ``component_size`` in rows.
 
@@ -136,7 +142,7 @@ def _shingle(batch: pa.RecordBatch, join: JaccardJoin, sieve_only: bool) -> pa.R
     sizes = np.diff(offsets)
     digests = [xxhash.xxh3_128_digest(each) for each in np.split(shingles, offsets[1:-1])]
     if sieve_only:
-        spare = sizes * (1 - join.share).numerator // (1 - join.share).denominator
+        spare = sizes - _rounded_up(join.share, sizes)
         lengths = np.minimum(sizes, spare + sizes // _SIEVE_PART + 1)
         shingles = shingles[np.repeat(offsets[:-1], lengths) + arrays.places(lengths)]
         offsets = arrays.offsets_of(lengths)
@@ -178,7 +184,7 @@ def _full_sets(nodes: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFra
 def _label_sets(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """A ``label`` that is equal within a class, for at least every ``node`` that has a link."""
     prefixes = stored(_adaptive_prefixes(sets, join))
-    links = stored(_verified(_central_partners(prefixes, join), sets, join))
+    links = stored(_verified(_central_partners(prefixes), sets, join))
     labels = stored(_relabelled(prefixes.selectExpr("node", "node AS label"), links))
 
     candidates = stored(_candidates(prefixes.join(labels, "node"), join))
@@ -194,54 +200,84 @@ def _label_sets(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     return labels
 
 
-def _adaptive_prefixes(sets: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Each set's rarest shingles, and how many ``matches`` it asks for among them.
+def _posting_lists(postings: DataFrame) -> DataFrame:
+    """One ``shingle`` for all that occur in the same two or more sets, and their number as ``weight``.
 
-    Shingles of a single set come first and match nothing, so ``prefix`` leaves them out and
-    ``unique`` counts them. With ``hits`` postings under a prefix, at most ``hits / m`` sets match it
-    ``m`` times. The ``m`` with the least cost of scanning plus verifying is chosen.
+    Overlapping shingles nearly always occur together, so there are far fewer lists than shingles.
     """
+    shared = (
+        postings.groupBy("shingle")
+        .agg(
+            F.expr("count(*) - 1 AS others"),
+            F.expr("sum(size) DIV count(*) AS mean_size"),
+            F.expr("min(node) AS first_member"),
+            F.expr("bit_xor(xxhash64(node)) AS members"),
+        )
+        .where("others > 0")
+    )
+    alike = shared.groupBy("others", "mean_size", "first_member", "members")
+    lists = alike.agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
+    return lists.select(*_LIST_FIELDS)
+
+
+def _adaptive_prefixes(sets: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each set's rarest posting lists as its ``prefix``, and how many ``matches`` it asks for."""
     postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    counts = postings.groupBy("shingle").agg((F.count("*") - 1).alias("others"))
-    shared = join_groups(postings, stored(counts.where("others > 0")), ["shingle"], "inner")
-    least_overlap = join.smallest_partner("size")
-    costs = f"""
-        transform(
-            sequence(1, int(least({join.max_matches}, {least_overlap}))),
-            m -> aggregate(slice(others, shortest + 1, m - 1), hits, (sum, more) -> sum + more)
-                * (1 + {join.verify_cost}D * size / m))"""
-    return (
-        shared.groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("others", "shingle"))).alias("by_rarity"))
-        .selectExpr("*", "size - size(by_rarity) AS unique")
-        .selectExpr("*", f"int(size - {least_overlap} + 1 - unique) AS shortest")
-        .where("shortest > 0")
-        .selectExpr("*", f"slice(by_rarity, 1, shortest + {join.max_matches - 1}) AS longest")
-        .selectExpr("*", "longest.others AS others", "longest.shingle AS prefix")
-        .selectExpr("*", "aggregate(slice(others, 1, shortest), 0L, (a, b) -> a + b) AS hits")
-        .selectExpr("node", "size", "unique", "prefix", f"{costs} AS costs")
-        .withColumn("matches", F.expr("array_position(costs, array_min(costs))"))
-        .drop("costs")
+    by_rarity = F.sort_array(F.collect_list(F.struct(*_LIST_FIELDS)))
+    listed = (
+        join_groups(postings, stored(_posting_lists(postings)), ["shingle"], "inner")
+        .groupBy("node", "size")
+        .agg(by_rarity.alias("lists"), F.sum("weight").alias("shared"))
+        .where(f"shared >= {join.smallest_partner('size')}")
     )
+    schema = "node long, size long, matches long, prefix array<struct<shingle long, weight long, left long>>"
+    ship_package(sets.sparkSession)
+    return listed.mapInArrow(partial(map, partial(_choose_prefixes, join=join)), schema)
+
 
+def _choose_prefixes(sets: pa.RecordBatch, join: JaccardJoin) -> pa.RecordBatch:
+    """Give each set the ``m`` with the least estimated cost of scanning plus verifying.
 
-def _postings(prefixes: DataFrame, overlap: str, matches: str | int) -> DataFrame:
-    """The shingles within the prefixes for an overlap, each with the number ``left`` from it on."""
-    carried = [name for name in prefixes.columns if name not in ("prefix", "unique")]
+    A list is expected to be scanned once the prefix for a partner of its mean size reaches it. Its
+    members then score one match per shingle reached, and a candidate needs ``m`` of them. Shingles
+    that no other set has come before all lists, so ``left`` counts from a list to the set's end.
+    """
+    lists, sizes = sets["lists"].flatten(), sets["size"].to_numpy()
+    others, shingle, weight, mean_size = (lists.field(name).to_numpy() for name in _LIST_FIELDS)
+    counts = sets["lists"].value_lengths().to_numpy()
+    owner, offsets, before = arrays.owners(counts), arrays.offsets_of(counts), arrays.offsets_of(weight)
+    left = before[offsets[1:]][owner] - before[:-1]
+
+    least_overlap = _rounded_up(join.share, sizes)
+    partner = np.clip(mean_size, least_overlap[owner], sizes[owner])
+    overlap = _rounded_up(join.share / (1 + join.share), sizes[owner] + partner)
+    costs, candidates = [], np.inf
+    for matches in range(1, join.max_matches + 1):
+        reached = np.clip(left + matches - overlap, 0, np.minimum(weight, matches))
+        scanned = np.bincount(owner, others * (reached > 0), len(sets))
+        candidates = np.minimum(candidates, np.bincount(owner, others * reached, len(sets)) / matches)
+        cost = scanned + join.verify_cost * sizes * candidates
+        costs.append(np.where(matches <= least_overlap, cost, np.inf))
+
+    chosen = join.max_matches - np.argmin(costs[::-1], axis=0)
+    inside = left > (least_overlap - chosen)[owner]
+    fields = {"shingle": shingle[inside], "weight": weight[inside], "left": left[inside]}
+    prefix = pa.StructArray.from_arrays(fields.values(), list(fields))
     return (
-        prefixes.select("*", F.posexplode("prefix").alias("place", "shingle"))
-        .selectExpr(*carried, "shingle", "size - unique - place AS left")
-        .where(f"left + {matches} > {overlap}")
+        sets.select(["node", "size"])
+        .append_column("matches", pa.array(chosen))
+        .append_column("prefix", arrays.list_column(prefix, arrays.offsets_of(inside)[offsets]))
     )
 
 
-def _probes(prefixes: DataFrame, join: JaccardJoin) -> DataFrame:
-    return _postings(prefixes, join.smallest_partner("size"), "matches")
+def _postings(prefixes: DataFrame) -> DataFrame:
+    """One row per set and list in its prefix."""
+    return prefixes.select("*", F.inline("prefix")).drop("prefix")
 
 
-def _central_partners(prefixes: DataFrame, join: JaccardJoin) -> DataFrame:
+def _central_partners(prefixes: DataFrame) -> DataFrame:
     """For each node, the ``other`` in its posting lists that has the fewest rarer shingles."""
-    probes = _probes(prefixes, join).select(
+    probes = _postings(prefixes).select(
         "shingle", "node", F.struct(F.expr("1 - left / size AS rarer"), "node").alias("centre")
     )
     centres = probes.groupBy("shingle").agg(F.min("centre").alias("centre"))
@@ -254,11 +290,12 @@ def _central_partners(prefixes: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _candidates(prefixes: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Pairs from different classes whose prefixes match as often as the larger set asks for.
+    """Pairs from different classes whose prefixes match as often as both were lengthened for.
 
-    The largest class of a posting list is joined with the rest of the list only, and not with itself.
+    The larger set of a pair probes. The smaller one needs more overlap, so less of it is indexed. The
+    largest class of a posting list is joined with the rest of the list only, and not with itself.
     """
-    index = _postings(prefixes.drop("matches"), join.overlap("size", "size"), join.max_matches)
+    index = _postings(prefixes).where(f"left + matches > {join.overlap('size', 'size')}")
     lists = stored(
         index.groupBy("shingle", "label")
         .agg(F.count("*").alias("members"), F.min("size").alias("smallest"))
@@ -270,25 +307,27 @@ def _candidates(prefixes: DataFrame, join: JaccardJoin) -> DataFrame:
         )
     )
     probes = (
-        join_groups(_probes(prefixes, join), lists, ["shingle"], "inner")
+        join_groups(_postings(prefixes), lists, ["shingle"], "inner")
         .where("classes > 1 OR label != largest")
         .where(f"left + matches > {join.overlap('size', 'smallest')}")
-        .selectExpr("shingle", "label = largest AS side", "node", "label", "size", "left", "matches")
+        .withColumn("side", F.expr("label = largest"))
     )
     index = join_groups(index, lists, ["shingle"], "inner").selectExpr(
         "shingle",
         "explode(IF(label = largest, array(false), array(false, true))) AS side",
         "node AS other",
-        *(f"{name} AS other_{name}" for name in ("label", "size", "left")),
+        *(f"{name} AS other_{name}" for name in ("label", "size", "left", "matches")),
     )
+    reached = f"least(weight, least(left, other_left) + matches - {join.overlap('size', 'other_size')})"
     return (
         probes.join(index, ["shingle", "side"])
         .where("label != other_label")
         .where("other_size < size OR other_size = size AND other < node")
         .where(f"other_size >= {join.smallest_partner('size')}")
-        .where(f"least(left, other_left) + matches > {join.overlap('size', 'other_size')}")
+        .withColumn("matches", F.least("matches", "other_matches"))
+        .where(f"{reached} > 0")
         .groupBy("node", "other", "label", "other_label", "matches")
-        .agg(F.count("*").alias("matched"))
+        .agg(F.expr(f"sum({reached}) AS matched"))
         .where("matched >= matches")
         .drop("matches")
     )
