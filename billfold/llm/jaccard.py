@@ -1,10 +1,11 @@
 """Exact near-duplicate classes by the Jaccard similarity of word shingles.
 
 The join is a prefix filter with adaptive multi-match prefixes (Wang, Li and Feng, "Can we beat the
-prefix filtering?", 2012). Put all shingles in one order. If two sets need an overlap of ``a``, their
-first ``m`` common shingles lie within the first ``n - a + m`` of either set of size ``n``. So a
-prefix that is ``m - 1`` longer than the shortest one must match ``m`` times. Each set picks its own
-``m``, weighing longer posting lists against fewer pairs to verify, and a pair goes by the smaller.
+prefix filtering?", 2012). Put all shingles in one order. If two sets need an overlap of ``a``,
+their first ``m`` common shingles lie within the first ``n - a + m`` of either set of size ``n``. So
+a prefix that is ``m - 1`` longer than the shortest one must match ``m`` times. Each set picks its
+own ``m``, weighing longer posting lists against fewer pairs to verify, and a pair goes by the
+smaller.
 
 No step drops a link that could join two classes, and none forms the pairs within a class:
 
@@ -27,7 +28,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billfold.llm import arrays
-from billfold.llm.runtime import DOCUMENT_KEY, document_key, map_by_bytes, stored, unwrapped, utf8
+from billfold.llm.runtime import (
+    DOCUMENT_KEY,
+    document_key,
+    map_by_bytes,
+    stored,
+    stores_result,
+    unwrapped,
+    utf8,
+)
 from billfold.llm.words import shingle_sets
 from billfold.operators.components import component_roots
 from billfold.operators.joins import join_groups
@@ -97,12 +106,14 @@ def without_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin())
 
     Texts without words all stay, though a row repeated in id and text stays only once.
     """
-    leaders = stored(_classes(docs, join).where("is_leader").select(*DOCUMENT_KEY))
+    leaders = _classes(docs, join).where("is_leader").select(*DOCUMENT_KEY)
     rows = docs.select(F.struct("*").alias("row"), *document_key()).dropDuplicates(DOCUMENT_KEY)
     return unwrapped(rows.join(leaders, DOCUMENT_KEY, "left_semi"), "row")
 
 
+@stores_result
 def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each row's key with its set's size, its component, and whether it leads that component."""
     texts = docs.select(F.col("doc_id").cast("long"), *document_key(), utf8("text").alias("text"))
     members = stored(
         _shingled(texts, join, sieve_only=True).withColumn("node", F.monotonically_increasing_id())
@@ -111,23 +122,21 @@ def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     labels = _label_sets(sets, join)
 
     of_digest = sets.select("node", "digest").join(labels, "node").select("digest", "label")
-    own_class = F.when(F.col("size") == 0, F.struct(*DOCUMENT_KEY))
-    labelled = join_groups(members.drop("shingles", "node"), of_digest, ["digest"]).select(
-        "doc_id",
-        "size",
-        *DOCUMENT_KEY,
-        F.to_json(
-            F.struct("label", F.when(F.col("label").isNull(), F.col("digest")), own_class)
-        ).alias("class"),
+    # Without a link, a class is that of equal sets, and without words that of equal rows.
+    unlinked = f"IF(size > 0, hex(digest), concat_ws(' ', {', '.join(DOCUMENT_KEY)}))"
+    labelled = stored(
+        join_groups(members.drop("shingles", "node"), of_digest, ["digest"]).selectExpr(
+            "doc_id", "size", *DOCUMENT_KEY, f"coalesce(string(label), {unlinked}) AS class"
+        )
     )
-    labelled = stored(labelled)
     classes = labelled.groupBy("class").agg(
         F.min("doc_id").alias("component_id"),
         F.count("*").alias("component_size"),
         F.min(F.struct(*DOCUMENT_KEY)).alias("leader"),
     )
     is_leader = F.struct(*DOCUMENT_KEY) == F.col("leader")
-    return join_groups(labelled, classes, ["class"]).withColumn("is_leader", is_leader)
+    placed = join_groups(labelled, classes, ["class"])
+    return placed.withColumn("is_leader", is_leader).drop("class", "leader")
 
 
 def _shingled(texts: DataFrame, join: JaccardJoin, sieve_only: bool = False) -> DataFrame:
@@ -177,6 +186,7 @@ def _sieve(members: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _full_sets(nodes: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The whole sets of the nodes, made anew from their texts, which are the smaller to move."""
     once = texts.drop("doc_id").dropDuplicates(DOCUMENT_KEY)
     return _shingled(once.join(stored(nodes), DOCUMENT_KEY).select("node", "text"), join)
 
@@ -201,7 +211,7 @@ def _label_sets(sets: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _posting_lists(postings: DataFrame) -> DataFrame:
-    """One ``shingle`` for all that occur in the same two or more sets, and their number as ``weight``.
+    """One ``shingle`` for all that occur in the same several sets, and their number as ``weight``.
 
     Overlapping shingles nearly always occur together, so there are far fewer lists than shingles.
     """
@@ -230,9 +240,10 @@ def _adaptive_prefixes(sets: DataFrame, join: JaccardJoin) -> DataFrame:
         .agg(by_rarity.alias("lists"), F.sum("weight").alias("shared"))
         .where(f"shared >= {join.smallest_partner('size')}")
     )
-    schema = "node long, size long, matches long, prefix array<struct<shingle long, weight long, left long>>"
+    entry = "struct<shingle long, weight long, left long>"
+    schema = f"node long, size long, matches long, prefix array<{entry}>"
     ship_package(sets.sparkSession)
-    return listed.mapInArrow(partial(map, partial(_choose_prefixes, join=join)), schema)
+    return listed.mapInArrow(lambda batches: (_choose_prefixes(b, join) for b in batches), schema)
 
 
 def _choose_prefixes(sets: pa.RecordBatch, join: JaccardJoin) -> pa.RecordBatch:
@@ -245,7 +256,8 @@ def _choose_prefixes(sets: pa.RecordBatch, join: JaccardJoin) -> pa.RecordBatch:
     lists, sizes = sets["lists"].flatten(), sets["size"].to_numpy()
     others, shingle, weight, mean_size = (lists.field(name).to_numpy() for name in _LIST_FIELDS)
     counts = sets["lists"].value_lengths().to_numpy()
-    owner, offsets, before = arrays.owners(counts), arrays.offsets_of(counts), arrays.offsets_of(weight)
+    owner, offsets = arrays.owners(counts), arrays.offsets_of(counts)
+    before = arrays.offsets_of(weight)
     left = before[offsets[1:]][owner] - before[:-1]
 
     least_overlap = _rounded_up(join.share, sizes)
@@ -255,7 +267,8 @@ def _choose_prefixes(sets: pa.RecordBatch, join: JaccardJoin) -> pa.RecordBatch:
     for matches in range(1, join.max_matches + 1):
         reached = np.clip(left + matches - overlap, 0, np.minimum(weight, matches))
         scanned = np.bincount(owner, others * (reached > 0), len(sets))
-        candidates = np.minimum(candidates, np.bincount(owner, others * reached, len(sets)) / matches)
+        scored = np.bincount(owner, others * reached, len(sets))
+        candidates = np.minimum(candidates, scored / matches)
         cost = scanned + join.verify_cost * sizes * candidates
         costs.append(np.where(matches <= least_overlap, cost, np.inf))
 
@@ -292,8 +305,9 @@ def _central_partners(prefixes: DataFrame) -> DataFrame:
 def _candidates(prefixes: DataFrame, join: JaccardJoin) -> DataFrame:
     """Pairs from different classes whose prefixes match as often as both were lengthened for.
 
-    The larger set of a pair probes. The smaller one needs more overlap, so less of it is indexed. The
-    largest class of a posting list is joined with the rest of the list only, and not with itself.
+    The larger set of a pair probes. The smaller one needs more overlap, so less of it is indexed.
+    The largest class of a posting list is joined with the rest of the list only, and not with
+    itself.
     """
     index = _postings(prefixes).where(f"left + matches > {join.overlap('size', 'size')}")
     lists = stored(
@@ -318,7 +332,8 @@ def _candidates(prefixes: DataFrame, join: JaccardJoin) -> DataFrame:
         "node AS other",
         *(f"{name} AS other_{name}" for name in ("label", "size", "left", "matches")),
     )
-    reached = f"least(weight, least(left, other_left) + matches - {join.overlap('size', 'other_size')})"
+    overlap = join.overlap("size", "other_size")
+    reached = f"least(weight, least(left, other_left) + matches - {overlap})"
     return (
         probes.join(index, ["shingle", "side"])
         .where("label != other_label")
@@ -334,7 +349,7 @@ def _candidates(prefixes: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _likeliest(candidates: DataFrame) -> DataFrame:
-    """For each two classes, the candidate with the most matches. If it holds, the rest is spared."""
+    """For each two classes, the candidate with the most matches, which may spare the others."""
     best = F.max(F.struct("matched", "node", "other")).alias("best")
     return candidates.groupBy("label", "other_label").agg(best).select("*", "best.*").drop("best")
 
@@ -358,4 +373,5 @@ def _verified(pairs: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame
 def _relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Unite the classes that ``links``, pairs of labels, connect."""
     roots = component_roots(links).toDF("label", "root")
-    return join_groups(labels, roots, ["label"]).selectExpr("node", "coalesce(root, label) AS label")
+    rooted = join_groups(labels, roots, ["label"])
+    return rooted.selectExpr("node", "coalesce(root, label) AS label")

@@ -80,13 +80,29 @@ def test_a_large_group_of_near_copies_costs_one_comparison_each(documents, monke
     assert sum(compared) <= 2000
 
 
+def test_copies_that_are_too_different_are_not_paired_with_their_group(documents, monkeypatch):
+    candidates, found = jaccard._candidates, []
+
+    def counting(*arguments):
+        found.append((pairs := candidates(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(jaccard, "_candidates", counting)
+    rng = random.Random(6)
+    base = prose(rng, 150)
+    rows = [(i, edited(rng, base, i % 8)) for i in range(600)]
+    assert_same_rows(similarity_classes(documents(rows)).collect(), brute_force(rows))
+    assert sum(found) < len(rows)
+
+
 def test_prefixes_grow_while_that_is_cheap(spark):
-    rare, frequent = list(range(100)), list(range(1000, 1088))
-    sets = [rare, rare, [*range(200, 212), *frequent], [*range(200, 212), *frequent]]
-    rows = [(node, len(each), each) for node, each in enumerate([*sets, *[frequent] * 500])]
+    # Sets of 100 need 89 in common, so a fifth match would reach the 85 frequent shingles.
+    rare, frequent = list(range(100)), list(range(1000, 1085))
+    sets = [rare, *([*range(own, own + 15), *frequent] for own in range(2000, 6000, 20))]
+    rows = [(node, len(each), each) for node, each in enumerate(sets * 2)]
     table = spark.createDataFrame(rows, "node long, size long, shingles array<long>")
-    chosen = jaccard._adaptive_prefixes(table, JaccardJoin()).where("node IN (0, 2)")
-    assert dict(chosen.select("node", "matches").collect()) == {0: 8, 2: 1}
+    chosen = jaccard._adaptive_prefixes(table, JaccardJoin()).where("node IN (0, 1)")
+    assert dict(chosen.select("node", "matches").collect()) == {0: 8, 1: 4}
 
 
 def test_one_row_of_each_class_stays(documents):
