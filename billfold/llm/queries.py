@@ -13,7 +13,7 @@ from billfold.llm.jaccard import similarity_classes
 from billfold.llm.neighbours import embedding_classes
 from billfold.llm.repeats import remove_repeats
 from billfold.llm.runtime import utf8
-from billfold.llm.tokens import JsonTokenizer, token_count, tokenize, vocabulary_file
+from billfold.llm.tokens import JsonTokenizer, token_count, vocabulary_file
 from billfold.llm.top_k import top_inner_products
 from billfold.sources.scratch import scratch_folder
 from billfold.sources.tables import table_path
@@ -68,7 +68,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    pieces = packing.cut_documents(_texts(spark, data_dir), byte_tokenizer(), SEQUENCE_TOKENS, END_ID)
+    docs = _texts(spark, data_dir)
+    pieces = packing.cut_documents(docs, byte_tokenizer(), SEQUENCE_TOKENS, END_ID)
     checksummed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return packing.pack_pieces(checksummed, SEQUENCE_TOKENS)
 
@@ -119,11 +120,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def token_file_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def token_file_round_trip(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the tokenized corpus as token files, and list the documents that these hold."""
     folder = output or scratch_folder(spark, "tokens")
     tokenizer = JsonTokenizer(vocabulary_file("word_bpe_49k.json"))
-    token_files.write_tokens(tokenize(_texts(spark, data_dir), tokenizer, last=END_ID), folder)
+    token_files.write_tokens(_texts(spark, data_dir), tokenizer, folder, END_ID)
     return token_files.read_tokens(spark, folder).select(
         "doc_id", "start", token_count("ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )

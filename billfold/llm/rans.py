@@ -14,13 +14,13 @@ import numpy as np
 from billfold.llm.arrays import offsets_of
 
 LANES = 32
-PRECISION = 22
+PRECISION = 20
 
 CHECKPOINT = np.dtype(
     [("n_ids", "<u4"), ("n_words", "<u4"), ("ids_crc32", "<u4"), ("states", "<u8", LANES)]
 )
 
-_WORD_BITS, _SCALE = np.uint64(32), np.uint64(PRECISION)
+_WORD_BITS, _SCALE, _SLOTS = np.uint64(32), np.uint64(PRECISION), np.uint64(1 << PRECISION)
 _LOWEST_STATE = np.uint64(1 << 31)
 
 
@@ -58,57 +58,69 @@ class FrequencyTable:
 
 def encode(ids: np.ndarray, table: FrequencyTable, block_ids: int) -> tuple[np.ndarray, np.ndarray]:
     """One checkpoint per block of ``block_ids``, a multiple of ``LANES``, and the blocks' words."""
-    if len(ids) and (ids.max() >= len(table.frequencies) or not table.frequencies[ids].all()):
+    if len(ids) and (ids.max() >= len(table.frequencies) or not table.frequencies.take(ids).all()):
         raise ValueError("An id is missing from the frequency table.")
     blocks = [ids[start : start + block_ids] for start in range(0, len(ids), block_ids)]
     checkpoints = np.zeros(len(blocks), CHECKPOINT)
     checkpoints["n_ids"] = [len(block) for block in blocks]
-    checkpoints["ids_crc32"] = [zlib.crc32(block) for block in blocks]
+    checkpoints["ids_crc32"] = [zlib.crc32(block.astype("<u4")) for block in blocks]
     steps, lane_steps = _steps(checkpoints)
-    shape = len(blocks), steps, LANES
-    grid = np.pad(ids, (0, np.prod(shape) - len(ids)), "edge").reshape(shape)
+    grid = np.pad(ids, (0, steps * len(lane_steps) - len(ids)), "edge")
+    grid = _turned(grid, len(blocks), steps)
 
-    states = np.full((len(blocks), LANES), _LOWEST_STATE)
-    words, written = np.empty(shape, "<u4"), np.empty(shape, bool)
+    states = np.full(len(lane_steps), _LOWEST_STATE)
+    words, written = np.empty(grid.shape, "<u4"), np.empty(grid.shape, bool)
     for step in reversed(range(steps)):
-        current, active = grid[:, step].astype(np.intp), step < lane_steps
-        frequency = table.frequencies[current].astype(np.uint64)
+        current, active = grid[step].astype(np.intp), step < lane_steps
+        frequency = table.frequencies.take(current).astype(np.uint64)
         full = active & (states >= frequency << np.uint64(63 - PRECISION))
-        words[:, step], written[:, step] = states, full
-        quotient, remainder = np.divmod(states >> (full * _WORD_BITS), frequency)
-        advanced = (quotient << _SCALE) + remainder + table.first_slots[current]
-        states = np.where(active, advanced, states)
-    checkpoints["states"], checkpoints["n_words"] = states, written.sum(axis=(1, 2))
-    return checkpoints, words[written]
+        words[step], written[step] = states, full
+        reduced = np.where(full, states >> _WORD_BITS, states)
+        advanced = reduced // frequency * (_SLOTS - frequency) + reduced
+        states = np.where(active, advanced + table.first_slots.take(current), states)
+
+    words, written = (_turned(each, steps, len(blocks)) for each in (words, written))
+    checkpoints["states"] = states.reshape(-1, LANES)
+    checkpoints["n_words"] = [np.count_nonzero(block) for block in written]
+    return checkpoints, words.take(np.flatnonzero(written))
 
 
 def decode(checkpoints: np.ndarray, words: np.ndarray, table: FrequencyTable) -> np.ndarray:
-    """The ids of some blocks, from their checkpoints and their words, after verifying each block."""
+    """The ids of some blocks, from their checkpoints and words, after verifying each block."""
     steps, lane_steps = _steps(checkpoints)
     bounds = offsets_of(checkpoints["n_words"])
-    last_read, words = bounds[:-1] - 1, np.append(words, np.uint32(0))
-    states = checkpoints["states"].copy()
-    grid = np.empty((len(checkpoints), steps, LANES), "<u4")
+    first_lanes = np.arange(len(bounds)) * LANES
+    unread, words = bounds[:-1].copy(), np.append(words, np.uint32(0))
+    states = checkpoints["states"].flatten()
+    grid = np.empty((steps, len(states)), table.slot_ids.dtype)
     for step in range(steps):
-        slots = states & np.uint64((1 << PRECISION) - 1)
-        grid[:, step] = current = table.slot_ids[slots.view(np.int64)].astype(np.intp)
-        active = step < lane_steps
-        earlier = table.frequencies[current] * (states >> _SCALE) + slots - table.first_slots[current]
-        states = np.where(active, earlier, states)
-        drained = states < _LOWEST_STATE
-        positions = last_read[:, None] + drained.cumsum(axis=1)
-        states[drained] = (states[drained] << _WORD_BITS) | words.take(positions[drained], mode="clip")
-        last_read = positions[:, -1]
-
-    blocks = [block.ravel()[:count] for block, count in zip(grid, checkpoints["n_ids"])]
-    intact = (states == _LOWEST_STATE).all(axis=1) & (last_read + 1 == bounds[1:])
+        slots = states & (_SLOTS - np.uint64(1))
+        grid[step] = table.slot_ids.take(slots.view(np.int64))
+        current = grid[step].astype(np.intp)
+        earlier = table.frequencies.take(current) * (states >> _SCALE) + slots
+        states = np.where(step < lane_steps, earlier - table.first_slots.take(current), states)
+
+        drained = np.flatnonzero(states < _LOWEST_STATE)
+        by_block = np.searchsorted(drained, first_lanes)
+        positions = (unread - by_block[:-1]).take(drained // LANES) + np.arange(len(drained))
+        states[drained] = (states.take(drained) << _WORD_BITS) | words.take(positions, mode="clip")
+        unread += by_block[1:] - by_block[:-1]
+
+    grid = _turned(grid, steps, len(checkpoints))
+    blocks = [block[:count].astype("<u4") for block, count in zip(grid, checkpoints["n_ids"])]
+    intact = (states == _LOWEST_STATE).reshape(-1, LANES).all(axis=1) & (unread == bounds[1:])
     intact &= checkpoints["ids_crc32"] == [zlib.crc32(block) for block in blocks]
     if not intact.all():
         raise CorruptDataError(f"Blocks {np.flatnonzero(~intact).tolist()} are damaged.")
     return np.concatenate([np.empty(0, "<u4"), *blocks])
 
 
+def _turned(values: np.ndarray, rows: int, columns: int) -> np.ndarray:
+    """Transpose a grid whose cells hold one value per lane, between block order and step order."""
+    return values.reshape(rows, columns, LANES).swapaxes(0, 1).reshape(columns, rows * LANES)
+
+
 def _steps(checkpoints: np.ndarray) -> tuple[int, np.ndarray]:
     """The most ids that a lane holds, and the number for each lane of each block."""
     per_lane = (checkpoints["n_ids"][:, None] + np.arange(LANES - 1, -1, -1)) // LANES
-    return int(per_lane.max(initial=0)), per_lane
+    return int(per_lane.max(initial=0)), per_lane.ravel()

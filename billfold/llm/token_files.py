@@ -21,18 +21,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.llm import arrays, rans
-from billfold.llm.runtime import Batches, stored, utf8
-from billfold.llm.tokens import ID_TYPE
-from billfold.operators.ordered import SLICE, slice_sums, sum_so_far, with_offsets
+from billfold.llm.runtime import DOCUMENT_KEY, Batches, document_key, map_by_bytes, stored
+from billfold.llm.tokens import BATCH_BYTES, ID_TYPE, Encoder
+from billfold.operators.ordered import range_slices, with_running_sums
 from billfold.operators.partitions import spread
-from billfold.shipping import ship_package
 from billfold.sources.filesystem import exists, make_folder, read_bytes, write_bytes
 from billfold.sources.folders import TaskFolder
+from billfold.sources.schemas import ddl
 
 _MAGIC = b"BFRANS01"
 # The magic, the numbers of documents and blocks, and the checksums of the table and of both lists.
 _HEADER = struct.Struct("<8sIIII")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
+_MANIFEST = {"file_name": "string", "n_documents": "long", "n_tokens": "long", "n_bytes": "long"}
 
 
 class TokenFile(NamedTuple):
@@ -78,54 +79,53 @@ class TokenFile(NamedTuple):
 
 
 def write_tokens(
-    docs: DataFrame, folder: str, file_tokens: int = 1 << 22, block_tokens: int = 1 << 15
+    docs: DataFrame,
+    encoder: Encoder,
+    folder: str,
+    end_id: int | None = None,
+    file_tokens: int = 1 << 22,
+    block_tokens: int = 1 << 15,
 ) -> DataFrame:
-    """Write the binary ``ids`` of all rows in order of ``doc_id``, and return the manifest.
+    """Tokenize each ``text``, write the ids in order of ``doc_id``, and return the manifest.
 
-    A file takes whole documents up to ``file_tokens``, or one longer document. Null ids are an empty
-    list. Every row is written: those without a ``doc_id`` last, those sharing one in order of their
-    checksum. Other columns are ignored. A folder that already has a manifest is refused.
+    A file takes whole documents up to ``file_tokens``, or one longer document. A null text is
+    empty. Every row is written: those without an id last, those sharing one in order of their
+    text's hash. Other columns are ignored. A folder that already has a manifest is refused.
     """
     if block_tokens < 1 or block_tokens % rans.LANES:
         raise ValueError(f"A block holds a multiple of {rans.LANES} tokens.")
-    spark = docs.sparkSession
+    spark, id_type = docs.sparkSession, np.min_scalar_type(max(encoder.largest_id, end_id or 0))
     if exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds tokens.")
-    ship_package(spark)
-    rows = docs.select(F.col("doc_id").cast("long"), utf8("ids").alias("ids"))
-    rows = stored(rows.withColumns({"crc32": F.crc32("ids"), "row": F.monotonically_increasing_id()}))
-    table = rans.FrequencyTable.from_counts(_count_ids(rows))
+    rows = stored(_tokenized_in_order(docs, encoder, end_id, id_type))
+    table = rans.FrequencyTable.from_counts(_count_ids(rows, id_type))
     make_folder(spark, f"{folder}/data")
     write_bytes(spark, f"{folder}/frequencies.u32", table.frequencies.tobytes())
     target = TaskFolder(spark, f"{folder}/data")
 
     def write_files(batches: Batches) -> Batches:
-        for number, group in enumerate(_regrouped(batches, file_tokens * ID_TYPE.itemsize)):
-            file = _encode_file(group, table, block_tokens)
-            part, content = group[SLICE][0].as_py(), file.to_bytes()
-            name = f"{part:07}-{number:05}-{zlib.crc32(content):08x}.rans"
+        for group in _consecutive_runs(batches, file_tokens * id_type.itemsize):
+            file = _encode_file(group, id_type, table, block_tokens)
+            position, content = group["position"][0].as_py(), file.to_bytes()
+            name = f"{position:016x}-{zlib.crc32(content):08x}.rans"
             target.write(name, content)
             sizes = len(group), int(file.documents["n_tokens"].sum()), len(content)
-            names = [SLICE, "file_name", "n_documents", "n_tokens", "n_bytes"]
-            yield pa.record_batch([[value] for value in (part, name, *sizes)], names)
+            yield pa.record_batch([[value] for value in (name, *sizes)], list(_MANIFEST))
 
-    order = [F.asc_nulls_last("doc_id"), "crc32", "row"]
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    files = ordered.select("doc_id", "ids", F.spark_partition_id().alias(SLICE)).mapInArrow(
-        write_files, f"{SLICE} long, file_name string, n_documents long, n_tokens long, n_bytes long"
+    _with_starts(stored(rows.mapInArrow(write_files, ddl(_MANIFEST)))).write.parquet(
+        f"{folder}/manifest"
     )
-    _with_starts(stored(files)).write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Per stored document: ``doc_id``, the number of tokens before it as ``start``, and its ``ids``.
+    """Per stored document: ``doc_id``, the tokens before it as ``start``, and its binary ``ids``.
 
     Files are decoded in parallel. A missing or damaged one fails the read with its name.
     """
-    ship_package(spark)
-    table = rans.FrequencyTable(np.frombuffer(read_bytes(spark, f"{folder}/frequencies.u32"), "<u4"))
-    read = partial(_decode_file, TaskFolder(spark, f"{folder}/data"), table)
+    frequencies = np.frombuffer(read_bytes(spark, f"{folder}/frequencies.u32"), "<u4")
+    source = TaskFolder(spark, f"{folder}/data")
+    read = partial(_decode_file, source, rans.FrequencyTable(frequencies))
 
     def read_files(batches: Batches) -> Batches:
         for batch in batches:
@@ -135,14 +135,39 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return spread(files, "file_name").mapInArrow(read_files, "doc_id long, start long, ids binary")
 
 
-def _count_ids(rows: DataFrame) -> np.ndarray:
+def _tokenized_in_order(
+    docs: DataFrame, encoder: Encoder, end_id: int | None, id_type: np.dtype
+) -> DataFrame:
+    """Each ``doc_id`` with its narrow ``ids`` and a ``position`` that counts up within a range.
+
+    Texts are smaller than their ids, so they are sorted first, and the ids are never shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+
+    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
+        data, offsets = arrays.flat_bytes(shared.value.encode(batch["text"], last=end_id))
+        ids = arrays.binary_column(data.view(ID_TYPE).astype(id_type), offsets // ID_TYPE.itemsize)
+        return batch.drop_columns("text").append_column("ids", ids)
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text", *document_key())
+    ordered = texts.repartitionByRange(*DOCUMENT_KEY).sortWithinPartitions(*DOCUMENT_KEY)
+    numbered = ordered.select(
+        F.monotonically_increasing_id().alias("position"),
+        "doc_id",
+        encoder.prepare(F.col("text")).alias("text"),
+    )
+    schema = "position long, doc_id long, ids binary"
+    return map_by_bytes(numbered, "text", encode, schema, BATCH_BYTES)
+
+
+def _count_ids(rows: DataFrame, id_type: np.dtype) -> np.ndarray:
     """How often each id occurs. Tasks count first, so at most a vocabulary leaves each of them."""
 
     def count(batches: Batches) -> Batches:
         totals = np.zeros(0, np.int64)
         for batch in batches:
-            for part in arrays.byte_slices(batch["ids"], 1 << 22):
-                ids = arrays.flat_bytes(batch["ids"][part])[0].view(ID_TYPE)
+            for part in arrays.byte_slices(batch["ids"], 1 << 19):
+                ids = arrays.flat_bytes(batch["ids"][part])[0].view(id_type)
                 counts = np.bincount(ids, minlength=len(totals))
                 totals = counts + np.pad(totals, (0, len(counts) - len(totals)))
         yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
@@ -152,30 +177,34 @@ def _count_ids(rows: DataFrame) -> np.ndarray:
     return np.bincount(ids.to_numpy(), counts.to_numpy())
 
 
-def _regrouped(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """The rows in runs with at most ``limit`` bytes of ids, however they arrive."""
+def _consecutive_runs(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Runs of rows with consecutive positions and at most ``limit`` bytes of ids."""
     pending = []
     for batch in batches:
         rows = pa.Table.from_batches([*pending, batch])
-        parts = list(arrays.byte_slices(rows["ids"], limit))
-        yield from (pa.concat_batches(rows[part].to_batches()) for part in parts[:-1])
-        pending = [pa.concat_batches(rows[part].to_batches()) for part in parts[-1:]]
+        breaks = arrays.changes(rows["position"].to_numpy() - np.arange(len(rows)))
+        stretches = (rows.slice(*run) for run in zip(*arrays.runs(breaks), strict=True))
+        parts = [run[part] for run in stretches for part in arrays.byte_slices(run["ids"], limit)]
+        yield from (pa.concat_batches(part.to_batches()) for part in parts[:-1])
+        pending = [pa.concat_batches(part.to_batches()) for part in parts[-1:]]
     yield from pending
 
 
-def _encode_file(rows: pa.RecordBatch, table: rans.FrequencyTable, block_tokens: int) -> TokenFile:
+def _encode_file(
+    rows: pa.RecordBatch, id_type: np.dtype, table: rans.FrequencyTable, block_tokens: int
+) -> TokenFile:
     data, offsets = arrays.flat_bytes(rows["ids"])
     documents = np.empty(len(rows), _DOCUMENT)
-    documents["doc_id"], documents["has_id"] = rows["doc_id"].fill_null(0), rows["doc_id"].is_valid()
-    documents["n_tokens"] = np.diff(offsets) // ID_TYPE.itemsize
-    return TokenFile(documents, *rans.encode(data.view(ID_TYPE), table, block_tokens), table)
+    documents["doc_id"] = rows["doc_id"].fill_null(0)
+    documents["has_id"] = rows["doc_id"].is_valid()
+    documents["n_tokens"] = np.diff(offsets) // id_type.itemsize
+    return TokenFile(documents, *rans.encode(data.view(id_type), table, block_tokens), table)
 
 
 def _with_starts(files: DataFrame) -> DataFrame:
-    tokens = F.col("n_tokens")
-    placed = files.join(with_offsets(slice_sums(files, [], tokens), []), SLICE)
-    start = sum_so_far(tokens, [], ["file_name"]) - tokens
-    return placed.select(*files.drop(SLICE).columns, start.alias("start"))
+    sliced = range_slices(files, ["file_name"])
+    summed = with_running_sums(sliced, [], ["file_name"], end=F.col("n_tokens"))
+    return summed.selectExpr(*_MANIFEST, "end - n_tokens AS start")
 
 
 def _decode_file(

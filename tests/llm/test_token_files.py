@@ -1,5 +1,6 @@
 """Entropy-coded token files come back exactly, and damage never goes unnoticed."""
 
+import random
 import zlib
 from itertools import accumulate
 
@@ -14,7 +15,9 @@ from billfold.llm import queries, rans
 from billfold.llm.token_files import TokenFile, read_tokens, write_tokens
 from billfold.llm.tokens import vocabulary_file
 from tests.comparison import assert_same_rows
-from tests.llm.corpora import id_bytes, table_rows
+from tests.llm.corpora import ODD_TEXTS, id_bytes, prose, table_rows
+
+TEXT = prose(random.Random(1), 300)
 
 
 def skewed_ids(count: int) -> np.ndarray:
@@ -45,50 +48,50 @@ def test_an_id_outside_the_table_is_refused():
 
 
 @pytest.fixture(scope="module")
-def one_file(spark, tmp_path_factory) -> tuple[bytes, rans.FrequencyTable]:
+def one_file(spark, byte_encoder, tmp_path_factory) -> tuple[bytes, rans.FrequencyTable]:
     folder = tmp_path_factory.mktemp("tokens")
-    rows = spark.createDataFrame([(1, skewed_ids(700).tobytes())], "doc_id long, ids binary")
-    (name,) = write_tokens(rows, str(folder), block_tokens=256).select("file_name").first()
+    docs = spark.createDataFrame([(1, TEXT)], "doc_id long, text string")
+    name = write_tokens(docs, byte_encoder, str(folder), block_tokens=256).first().file_name
     table = rans.FrequencyTable(np.fromfile(folder / "frequencies.u32", "<u4"))
     return (folder / "data" / name).read_bytes(), table
 
 
 @given(st.integers(0, 700), st.integers(0, 800))
-def test_any_range_is_read_from_its_own_blocks(one_file, start, length):
-    expected = skewed_ids(700)[start : start + length]
-    assert TokenFile.parse(*one_file).ids(start, start + length).tolist() == expected.tolist()
+def test_any_range_is_read_from_its_own_blocks(one_file, byte_ids, start, length):
+    expected = byte_ids(TEXT)[start : start + length]
+    assert TokenFile.parse(*one_file).ids(start, start + length).tolist() == expected
 
 
 def test_every_damaged_or_missing_byte_is_noticed(one_file):
     content, table = one_file
     # The damage is made up for the test.
     for at in range(0, len(content), 3):
-        for damaged in (content[:at] + bytes([content[at] ^ 0x10]) + content[at + 1 :], content[:at]):
+        flipped = content[:at] + bytes([content[at] ^ 0x10]) + content[at + 1 :]
+        for damaged in (flipped, content[:at]):
             with pytest.raises(rans.CorruptDataError):
                 TokenFile.parse(damaged, table).ids()
 
 
-def test_odd_rows_over_many_files(spark, tmp_path, small_batches):
-    lists = [(doc_id, skewed_ids(doc_id % 90).tobytes()) for doc_id in range(-40, 200, 3)]
-    lists += [(300, None), (301, skewed_ids(9000).tobytes()), *[(302, id_bytes([7]))] * 20]
-    lists += [(None, id_bytes([1, 2]))]
-    rows = spark.createDataFrame(lists[::-1], "doc_id long, ids binary").withColumn("row", F.lit(0))
-    manifest = write_tokens(rows, str(tmp_path), file_tokens=200, block_tokens=64).collect()
+def test_odd_rows_in_many_files(spark, documents, byte_encoder, byte_ids, tmp_path, small_batches):
+    rows = [(doc_id, TEXT[: doc_id % 90 * 3]) for doc_id in range(-40, 200, 3)]
+    rows += [*enumerate(ODD_TEXTS, 300), *[(400, "twice and more")] * 20, (None, "no id")]
+    docs = documents(rows[::-1]).withColumns({"position": F.lit(0), "ids": F.lit(1)})
+    manifest = write_tokens(docs, byte_encoder, str(tmp_path), None, 200, 64).collect()
 
-    starts = accumulate((len(ids or b"") // 4 for _, ids in lists), initial=0)
-    expected = [(doc_id, start, ids or b"") for (doc_id, ids), start in zip(lists, starts)]
+    starts = accumulate((len(byte_ids(text)) for _, text in rows), initial=0)
+    expected = [(key, start, id_bytes(byte_ids(text))) for (key, text), start in zip(rows, starts)]
     assert_same_rows(read_tokens(spark, str(tmp_path)).collect(), expected)
     assert all(file.n_tokens <= 200 or file.n_documents == 1 for file in manifest)
     with pytest.raises(FileExistsError):
-        write_tokens(rows, str(tmp_path))
+        write_tokens(docs, byte_encoder, str(tmp_path))
 
     (tmp_path / "data" / manifest[0].file_name).write_bytes(b"made up for the test")
     with pytest.raises(Exception, match=manifest[0].file_name):
         read_tokens(spark, str(tmp_path)).collect()
 
 
-def test_no_rows(spark, tmp_path):
-    write_tokens(spark.createDataFrame([], "doc_id long, ids binary"), str(tmp_path))
+def test_no_rows(spark, documents, byte_encoder, tmp_path):
+    write_tokens(documents([]), byte_encoder, str(tmp_path))
     assert read_tokens(spark, str(tmp_path)).collect() == []
 
 
