@@ -17,6 +17,8 @@ No step drops a link that could join two classes, and none forms the pairs withi
 5. The prefix join finds all remaining candidates, between different classes only.
 """
 
+import itertools
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -44,6 +46,8 @@ from billfold.shipping import ship_package
 
 # The sieve lengthens a prefix by one shingle in this many.
 _SIEVE_PART = 8
+# Gathering ends at this many pairs per posting, or after so many tries that fail to halve them.
+_PAIRS_PER_POSTING, _MAX_SETBACKS = 16, 3
 _LIST_FIELDS = ["others", "shingle", "weight", "mean_size"]
 
 
@@ -193,21 +197,37 @@ def _full_sets(nodes: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFra
 
 def _label_sets(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """A ``label`` that is equal within a class, for at least every ``node`` that has a link."""
-    prefixes = stored(_adaptive_prefixes(sets, join))
-    links = stored(_verified(_central_partners(prefixes), sets, join))
-    labels = stored(_relabelled(prefixes.selectExpr("node", "node AS label"), links))
-
-    candidates = stored(_candidates(prefixes.join(labels, "node"), join))
-    for likeliest_only in (True, False):
-        if candidates.isEmpty():
+    prefixes, lists = _gather_groups(stored(_adaptive_prefixes(sets, join)), sets, join)
+    labels = prefixes.select("node", "label")
+    candidates = stored(_candidates(prefixes, lists, join))
+    if not candidates.isEmpty():
+        tried = _likeliest(candidates)
+        labels = _united(labels, _verified(tried, sets, join))
+        untried = candidates.join(tried, ["node", "other"], "left_anti")
+        candidates = stored(_between_classes(untried, labels))
+    return labels if candidates.isEmpty() else _united(labels, _verified(candidates, sets, join))
+
+
+def _gather_groups(
+    prefixes: DataFrame, sets: DataFrame, join: JaccardJoin
+) -> tuple[DataFrame, DataFrame]:
+    """The prefixes with first labels, and the summaries of their lists.
+
+    A centre may be unlike its group, as a cut-off copy is. So others are tried for as long as the
+    lists hold many pairs of different classes and that number keeps falling.
+    """
+    prefixes, earlier, setbacks = prefixes.withColumn("label", F.col("node")), math.inf, 0
+    for attempt in itertools.count():
+        prefixes = _united(prefixes, _verified(_central_partners(prefixes, attempt), sets, join))
+        lists = stored(_list_summaries(_index(prefixes, join)))
+        totals = lists.selectExpr("sum(double(members) * outsiders)", "sum(members)")
+        pairs, postings = totals.first()
+        if not pairs or pairs <= _PAIRS_PER_POSTING * postings:
+            break
+        setbacks, earlier = setbacks + (pairs > earlier / 2), pairs
+        if setbacks == _MAX_SETBACKS:
             break
-        tried = _likeliest(candidates) if likeliest_only else candidates
-        links = stored(_verified(tried, sets, join).select("label", "other_label").distinct())
-        labels = stored(_relabelled(labels, links))
-        if likeliest_only:
-            untried = candidates.join(tried, ["node", "other"], "left_anti")
-            candidates = stored(_between_classes(untried, labels))
-    return labels
+    return prefixes, lists
 
 
 def _posting_lists(postings: DataFrame) -> DataFrame:
@@ -288,45 +308,55 @@ def _postings(prefixes: DataFrame) -> DataFrame:
     return prefixes.select("*", F.inline("prefix")).drop("prefix")
 
 
-def _central_partners(prefixes: DataFrame) -> DataFrame:
-    """For each node, the ``other`` in its posting lists that has the fewest rarer shingles."""
-    probes = _postings(prefixes).select(
-        "shingle", "node", F.struct(F.expr("1 - left / size AS rarer"), "node").alias("centre")
-    )
-    centres = probes.groupBy("shingle").agg(F.min("centre").alias("centre"))
-    return (
-        join_groups(probes.drop("centre"), centres, ["shingle"], "inner")
-        .where("node != centre.node")
-        .groupBy("node")
-        .agg(F.min("centre")["node"].alias("other"))
-    )
-
+def _index(prefixes: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The postings of each set as the smaller of a pair, which needs more overlap and so fewer."""
+    return _postings(prefixes).where(f"left + matches > {join.overlap('size', 'size')}")
 
-def _candidates(prefixes: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Pairs from different classes whose prefixes match as often as both were lengthened for.
 
-    The larger set of a pair probes. The smaller one needs more overlap, so less of it is indexed.
-    The largest class of a posting list is joined with the rest of the list only, and not with
-    itself.
-    """
-    index = _postings(prefixes).where(f"left + matches > {join.overlap('size', 'size')}")
-    lists = stored(
+def _list_summaries(index: DataFrame) -> DataFrame:
+    """Per list: its ``largest`` class, the ``outsiders`` to that, and its ``smallest`` set."""
+    return (
         index.groupBy("shingle", "label")
         .agg(F.count("*").alias("members"), F.min("size").alias("smallest"))
         .groupBy("shingle")
         .agg(
             F.max_by("label", "members").alias("largest"),
-            F.count("*").alias("classes"),
+            F.sum("members").alias("members"),
+            (F.sum("members") - F.max("members")).alias("outsiders"),
             F.min("smallest").alias("smallest"),
         )
     )
+
+
+def _central_partners(prefixes: DataFrame, attempt: int) -> DataFrame:
+    """For each node, one centre of its lists that is of another class.
+
+    A list's first centre is its member with the fewest rarer shingles. Later ones are random.
+    """
+    rank = f"xxhash64(node, {attempt})" if attempt else "1 - left / size"
+    postings = _postings(prefixes)
+    centres = postings.groupBy("shingle").agg(F.expr(f"min(struct({rank}, node, label)) AS centre"))
+    return (
+        join_groups(postings, centres, ["shingle"], "inner")
+        .where("label != centre.label")
+        .groupBy("node", "label")
+        .agg(F.min("centre").alias("centre"))
+        .selectExpr("node", "label", "centre.node AS other", "centre.label AS other_label")
+    )
+
+
+def _candidates(prefixes: DataFrame, lists: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Pairs from different classes whose prefixes match as often as both were lengthened for.
+
+    The largest class of a list is joined with the rest of the list only, and not with itself.
+    """
     probes = (
         join_groups(_postings(prefixes), lists, ["shingle"], "inner")
-        .where("classes > 1 OR label != largest")
+        .where("outsiders > 0 OR label != largest")
         .where(f"left + matches > {join.overlap('size', 'smallest')}")
         .withColumn("side", F.expr("label = largest"))
     )
-    index = join_groups(index, lists, ["shingle"], "inner").selectExpr(
+    index = join_groups(_index(prefixes, join), lists, ["shingle"], "inner").selectExpr(
         "shingle",
         "explode(IF(label = largest, array(false), array(false, true))) AS side",
         "node AS other",
@@ -370,8 +400,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame
     return both.where(f"size(array_intersect(own, theirs)) >= {needed}").select(*pairs.columns)
 
 
-def _relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Unite the classes that ``links``, pairs of labels, connect."""
-    roots = component_roots(links).toDF("label", "root")
-    rooted = join_groups(labels, roots, ["label"])
-    return rooted.selectExpr("node", "coalesce(root, label) AS label")
+def _united(labelled: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows under labels that unite the classes which the links connect."""
+    roots = component_roots(stored(links.select("label", "other_label"))).toDF("label", "root")
+    rooted = join_groups(labelled, roots, ["label"])
+    return stored(rooted.withColumn("label", F.coalesce("root", "label")).drop("root"))

@@ -65,19 +65,26 @@ def test_odd_rows_and_a_similarity_of_exactly_the_threshold(documents):
     assert {row.doc_id for row in result if row.component_id == 30} == {30, 31}
 
 
-def test_a_large_group_of_near_copies_costs_one_comparison_each(documents, monkeypatch):
-    verified, compared = jaccard._verified, []
+@pytest.mark.parametrize("misleading", [False, True])
+def test_a_large_group_of_near_copies_costs_few_comparisons(documents, monkeypatch, misleading):
+    compared = []
 
-    def counting(pairs, *others):
-        compared.append(pairs.count())
-        return verified(pairs, *others)
+    def counting(step):
+        def counted(*arguments):
+            compared.append((pairs := step(*arguments)).count())
+            return pairs
 
-    monkeypatch.setattr(jaccard, "_verified", counting)
+        return counted
+
+    for name in ("_central_partners", "_candidates"):
+        monkeypatch.setattr(jaccard, name, counting(getattr(jaccard, name)))
     rng = random.Random(4)
     base = prose(rng, 150)
-    result = similarity_classes(documents((i, edited(rng, base, 1)) for i in range(2000)))
-    assert {row.component_id for row in result.collect()} == {0}
-    assert sum(compared) <= 2000
+    texts = [f"{edited(rng, base, 1)} {i}" for i in range(2000)]
+    texts += [" ".join(base.split()[start : start + 60]) for start in range(0, 91, 10)] * misleading
+    classes = similarity_classes(documents(enumerate(texts))).collect()
+    assert {row.doc_id for row in classes if row.component_id == 0} == set(range(2000))
+    assert sum(compared) <= (3 if misleading else 1) * len(texts)
 
 
 def test_copies_that_are_too_different_are_not_paired_with_their_group(documents, monkeypatch):
