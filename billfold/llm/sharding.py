@@ -84,10 +84,10 @@ def assign_shards(
     groups = stored(items.groupBy("group").agg(total).withColumn("tier", tier))
     residual = np.ones((shards, len(loads)))
     placed = [rows.sparkSession.range(0).selectExpr("id AS group", "0 AS shard")]
-    for number, count in sorted(groups.groupBy("tier").count().collect()):
-        members = groups.where(F.col("tier") == number)
-        lanes = math.ceil(count / groups_per_lane)
-        placed.append(stored(_place_tier(members, lanes, residual, share)))
+    tiers = groups.groupBy("tier").agg(F.count("*"), total)
+    for number, count, tier_load in sorted(tiers.collect()):
+        members, lanes = groups.where(F.col("tier") == number), math.ceil(count / groups_per_lane)
+        placed.append(stored(_place_tier(members, lanes, tier_load / share, residual, share)))
         for shard, load in placed[-1].groupBy("shard").agg(total).collect():
             residual[shard] -= load / share
 
@@ -111,14 +111,15 @@ def _split_oversized(items: DataFrame, share: float) -> DataFrame:
 
 
 def _place_tier(
-    groups: DataFrame, lanes: int, residual: np.ndarray, share: np.ndarray
+    groups: DataFrame, lanes: int, load: np.ndarray, residual: np.ndarray, share: np.ndarray
 ) -> DataFrame:
-    """The ``shard`` of each group, chosen within its lane's part of the residual capacity."""
+    """Each group's ``shard``. A lane gets capacity by its part of the tier's ``load``."""
 
     def place_lane(lane: pa.Table) -> pa.Table:
         lane = lane.sort_by("group")
         vectors = arrays.flat_lists(lane["load"])[0].reshape(len(lane), -1) / share
-        shard = place_vectors(vectors, residual / lanes, seed=lane["lane"][0].as_py())
+        part = vectors.sum(axis=0) / np.where(load > 0, load, 1)
+        shard = place_vectors(vectors, residual * part, seed=lane["lane"][0].as_py())
         return lane.select(["group", "load"]).append_column("shard", pa.array(shard))
 
     dealt = spread(groups.withColumn("lane", F.pmod("group", F.lit(lanes))), "lane")

@@ -53,8 +53,9 @@ def test_a_group_that_exceeds_a_shard_is_split(spark):
 
 
 def test_many_tiny_copies_stay_together_without_upsetting_the_sizes(spark):
-    rows = spark.sql("SELECT id doc_id, id % 3 * id g, 1 + id % 3 * 500 size FROM range(9000)")
-    dealt = assign_shards(rows, 10, "g", ["size"]).collect()
+    size = "1 + id % 3 * pow(pmod(hash(id), 20), 3) AS size"
+    rows = spark.range(9000).selectExpr("id AS doc_id", "id % 3 * id AS g", size)
+    dealt = assign_shards(rows, 10, "g", ["size"], groups_per_lane=600).collect()
     assert len({row.shard for row in dealt if row.g == 0}) == 1
     assert spread_of(dealt, 10, lambda row: row.size) < 0.01
 
