@@ -48,8 +48,7 @@ class MergeTable:
 
     ``key_range`` is a whole number computed from the keys, and every range has its own partitions.
     It starts with one. Whenever partitions outgrow ``BYTES_PER_PARTITION`` on average, the next
-    merge halves them all by a hash of the first key, so their size stays bounded whatever the keys
-    are.
+    merge halves them all by a hash of the first key, so a table without ranges grows too.
     """
 
     def __init__(
