@@ -3,8 +3,11 @@
 Every distinct vector is a node with a list of its nearest known neighbours. The lists start from
 small cells of random hyperplanes. Each round joins the graph with itself, so that a node is
 compared with its neighbours' neighbours, and offers each result to both ends. Neighbours at or
-above the threshold are *links*. A list that is saturated with links doubles its capacity, so that
-no link is ever pushed out. After each round a sample of nodes is audited by brute force.
+above the threshold are *links*. A list that is saturated with links doubles its capacity. After
+each round a sample of nodes is audited by brute force.
+
+In a huge group of near copies, even the largest lists fill up. The links of these *crowded* nodes
+are not listed but counted, exactly and tile by tile, so no row or task grows with such a group.
 """
 
 import logging
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 from billfold.llm import arrays
 from billfold.llm.runtime import Batches, stored, stores_result
 from billfold.operators.components import component_roots
-from billfold.operators.joins import join_groups
+from billfold.operators.joins import join_groups, union_all
 from billfold.operators.partitions import spread
 from billfold.shipping import ship_package
 
@@ -35,14 +38,15 @@ _VALUES_AT_ONCE = 1 << 21
 class Descent:
     """The link threshold and the effort of the search.
 
-    A list starts with room for ``neighbours``, and a node joins with ``probes`` of its neighbours
-    and as many reverse neighbours per round. Seeding cuts the vectors ``trees`` times into cells of
-    about ``cell_size``, and is repeated while the audit of ``audit_size`` nodes is below
-    ``min_recall``. A task compares against ``block_size`` vectors at a time.
+    A list grows from room for ``neighbours`` to ``max_links``, and a node joins with ``probes`` of
+    its neighbours and as many reverse neighbours per round. Seeding cuts the vectors ``trees``
+    times into cells of about ``cell_size``, and is repeated while the audit of ``audit_size`` nodes
+    is below ``min_recall``. A task compares against ``block_size`` vectors at a time.
     """
 
     threshold: float = 0.98
     neighbours: int = 8
+    max_links: int = 2048
     probes: int = 2
     trees: int = 6
     cell_size: int = 256
@@ -92,7 +96,7 @@ def embedding_classes(rows: DataFrame, descent: Descent = Descent()) -> DataFram
         .withColumn("node", F.monotonically_increasing_id())
     )
     graph = descend(nodes, descent)
-    summary = _summarise(nodes, graph.lists)
+    summary = _summarise(nodes, graph.lists, descent)
     component = F.coalesce("component_id", "vec_id")
     return join_groups(members.select("vec_id", "key"), summary, ["key"]).select(
         "vec_id",
@@ -197,6 +201,10 @@ def _merged(offers: DataFrame, descent: Descent) -> DataFrame:
     """One list per node. Its capacity doubles until its links no longer saturate it."""
     doublings = f"greatest(ceil(log2((size(links) + 1) / {descent.neighbours})), 0)"
     room = f"int({descent.neighbours} * pow(2, {doublings})) - size(links)"
+    # A full list keeps a different choice of links for every node, so that none is in all lists.
+    scrambled = "sort_array(transform(links, id -> id ^ xxhash64(node)))"
+    choice = f"transform(slice({scrambled}, 1, {descent.max_links}), id -> id ^ xxhash64(node))"
+    links = f"sort_array(IF(size(links) > {descent.max_links}, {choice}, links))"
     distinct = "filter(near, (entry, i) -> i = 0 OR entry.node != near[i - 1].node)"
     return (
         offers.groupBy("node")
@@ -204,13 +212,14 @@ def _merged(offers: DataFrame, descent: Descent) -> DataFrame:
             F.array_distinct(F.flatten(F.collect_list("links"))).alias("links"),
             F.sort_array(F.flatten(F.collect_list("near")), asc=False).alias("near"),
         )
-        .selectExpr("node", "sort_array(links) AS links", f"slice({distinct}, 1, {room}) AS near")
+        .selectExpr("node", f"{links} AS links", f"slice({distinct}, 1, {room}) AS near")
     )
 
 
 def _neighbours_of_neighbours(lists: DataFrame, descent: Descent, seed: int) -> DataFrame:
     """Per node, the ``candidates`` that a sample of its neighbours lists and it doesn't."""
     known = lists.selectExpr("node", "concat(links, near.node) AS known")
+    full = lists.where(F.size("links") == descent.max_links)
 
     def sample(ids: str) -> Column:
         pick = f"i -> get({ids}, pmod(hash(node, {seed}, i), greatest(size({ids}), 1)))"
@@ -221,9 +230,10 @@ def _neighbours_of_neighbours(lists: DataFrame, descent: Descent, seed: int) ->
     draw = F.row_number().over(Window.partitionBy("node").orderBy(F.hash("via", F.lit(seed))))
     reverse = forward.toDF("via", "node").withColumn("draw", draw)
     probes = forward.unionByName(reverse.where(F.col("draw") <= descent.probes).drop("draw"))
+    with_room = probes.join(full, "node", "left_anti")
     reached = F.array_distinct(F.flatten(F.collect_list("theirs"))).alias("reached")
     return (
-        join_groups(probes, known.toDF("via", "theirs"), ["via"], "inner")
+        join_groups(with_room, known.toDF("via", "theirs"), ["via"], "inner")
         .groupBy("node")
         .agg(reached)
         .join(known, "node")
@@ -277,7 +287,7 @@ def _score_visitors(visitors: pa.RecordBatch, residents: pa.Table, descent: Desc
 
 
 def _true_degrees(nodes: DataFrame, descent: Descent) -> DataFrame:
-    """The ``degree`` of the audited nodes that have links, by comparing them with all nodes."""
+    """How many links each audited node should list, if any, by comparing it with all nodes."""
     sample = nodes.orderBy(F.xxhash64("vector")).limit(descent.audit_size).toArrow()
     by_space = {
         space: (sample["node"].to_numpy()[rows], _unit_rows(sample["vector"].take(rows)))
@@ -295,7 +305,8 @@ def _true_degrees(nodes: DataFrame, descent: Descent) -> DataFrame:
                     yield pa.record_batch({"node": ids[counts > 0], "count": counts[counts > 0]})
 
     counts = nodes.mapInArrow(count_links, "node long, count long")
-    return counts.groupBy("node").agg(F.sum("count").alias("degree"))
+    degree = F.least(F.sum("count"), F.lit(descent.max_links))
+    return counts.groupBy("node").agg(degree.alias("degree"))
 
 
 def _audit(lists: DataFrame, truth: DataFrame) -> tuple[int, float]:
@@ -309,29 +320,55 @@ def _audit(lists: DataFrame, truth: DataFrame) -> tuple[int, float]:
     return links or 0, (shares or 0) / audited if audited else 1.0
 
 
-def _summarise(nodes: DataFrame, lists: DataFrame) -> DataFrame:
+def _summarise(nodes: DataFrame, lists: DataFrame, descent: Descent) -> DataFrame:
     """Per ``key``, the rows that each of its rows links with, and its ``component_id``."""
-    linked = lists.where("size(links) > 0")
+    linked = lists.where("size(links) > 0").select("node", "links")
+    ends = linked.selectExpr("node", "explode(links) AS other")
     # Tying each neighbourhood to its smallest node leaves a dense cluster one edge per member.
     edges = linked.selectExpr("least(node, links[0]) AS hub", "explode(array_append(links, node))")
-    roots = component_roots(edges)
-    copies = nodes.where("copies > 1").selectExpr("node AS other", "copies - 1 AS extra")
-    ends = linked.selectExpr("node", "explode(links) AS other")
-    extras = (
-        join_groups(ends, copies, ["other"], "inner")
-        .groupBy("node")
-        .agg(F.sum("extra").alias("extra"))
-    )
+    counts = [nodes.selectExpr("node", "copies - 1 AS rows")]
+
+    full = stored(linked.where(F.size("links") == descent.max_links).selectExpr("node AS other"))
+    if not full.isEmpty():
+        fringe = join_groups(ends, full, ["other"], "left_semi").select("node")
+        crowded = stored(fringe.union(full).distinct().withColumn("crowded", F.lit(True)))
+        tiles = stored(_count_in_tiles(nodes.join(crowded, "node"), descent))
+        counts, edges = [*counts, tiles.drop("hub")], edges.union(tiles.drop("rows"))
+        marked = linked.join(crowded, "node", "left").withColumn("other", F.explode("links"))
+        ends = join_groups(marked.drop("links"), crowded.toDF("other", "counted"), ["other"])
+        ends = ends.where("(crowded AND counted) IS NOT TRUE")
+
+    copied = nodes.where("copies > 1").selectExpr("node AS other", "copies AS rows")
+    counts.append(join_groups(ends, copied, ["other"]).select("node", "rows").fillna(1))
     rooted = stored(
-        nodes.join(linked, "node", "left")
-        .join(extras, "node", "left")
-        .join(roots, "node", "left")
-        .selectExpr(
-            "key",
-            "first_id",
-            "coalesce(root, node) AS root",
-            "copies - 1 + coalesce(array_size(links), 0) + coalesce(extra, 0) AS n_links",
-        )
+        nodes.join(union_all(counts).groupBy("node").agg(F.sum("rows").alias("n_links")), "node")
+        .join(component_roots(edges), "node", "left")
+        .selectExpr("key", "first_id", "n_links", "coalesce(root, node) AS root")
     )
     components = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return join_groups(rooted, components, ["root"]).select("key", "n_links", "component_id")
+
+
+def _count_in_tiles(nodes: DataFrame, descent: Descent) -> DataFrame:
+    """Per node and pair of blocks: the ``rows`` it links with, and a ``hub`` connected to it."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        ids, block, copies = (tile[name].to_numpy() for name in ("node", "block", "copies"))
+        units, itself = _unit_rows(tile["vector"]), np.eye(len(tile), dtype=bool)
+        linked = (units @ units.T >= descent.threshold) | itself
+        wanted = (tile["other_block"].to_numpy()[:, None] == block) & ~itself
+        hub = np.arange(len(tile), dtype=np.int32)
+        while ((lowest := np.where(linked, hub, len(tile)).min(axis=1)) < hub).any():
+            hub = lowest[lowest]
+        return pa.table({"node": ids, "rows": (linked & wanted) @ copies, "hub": ids[hub]})
+
+    blocks = F.ceil(F.count("*") * 2 / descent.block_size).alias("blocks")
+    tiled = (
+        join_groups(nodes, nodes.groupBy("space").agg(blocks), ["space"])
+        .withColumn("block", F.expr("pmod(hash(node), blocks)"))
+        .withColumn("other_block", F.expr("explode(sequence(0, blocks - 1))"))
+        .withColumn("tile", F.xxhash64("space", F.sort_array(F.array("block", "other_block"))))
+        .select("tile", "block", "other_block", "node", "copies", "vector")
+    )
+    schema = "node long, rows long, hub long"
+    return spread(tiled, "tile").groupBy("tile").applyInArrow(compare, schema)

@@ -30,14 +30,15 @@ def planted_rows() -> list[tuple]:
     parts = [base, base[:200] + rng.normal(0, 0.19, (200, 32)), base[:30], base[:5]]
     parts += [base[300] + rng.normal(0, 0.03, (300, 32)), base[301] + rng.normal(0, 0.14, (80, 32))]
     parts += [base[302] + rng.normal(0, 0.17, (40, 32)).cumsum(axis=0)]
-    vectors = np.concatenate(parts)
+    vectors = np.concatenate([*parts, parts[4][:9]])
     labels = (rng.random(len(vectors)) < 0.1).astype(int)
     return list(zip(rng.permutation(len(vectors)).tolist(), vectors.tolist(), labels.tolist()))
 
 
-def test_planted_duplicates_are_found_with_all_their_links(spark):
+@pytest.mark.parametrize("max_links", [2048, 32])
+def test_planted_duplicates_are_found_with_all_their_links(spark, max_links):
     rows = planted_rows()
-    descent = Descent(cell_size=64, block_size=300, trees=10)
+    descent = Descent(cell_size=64, block_size=300, trees=10, max_links=max_links)
     found = embedding_classes(spark.createDataFrame(rows, SCHEMA), descent).collect()
     assert_same_rows([row[:4] for row in found], brute_force(rows))
     assert {row.audited_recall for row in found} == {1.0}
