@@ -21,7 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.llm import arrays, rans
-from billfold.llm.runtime import DOCUMENT_KEY, Batches, document_key, map_by_bytes, stored
+from billfold.llm.runtime import (
+    DOCUMENT_KEY,
+    Batches,
+    document_key,
+    map_by_bytes,
+    stored,
+    stores_result,
+)
 from billfold.llm.tokens import BATCH_BYTES, ID_TYPE, Encoder
 from billfold.operators.ordered import range_slices, with_running_sums
 from billfold.operators.partitions import spread
@@ -94,28 +101,11 @@ def write_tokens(
     """
     if block_tokens < 1 or block_tokens % rans.LANES:
         raise ValueError(f"A block holds a multiple of {rans.LANES} tokens.")
-    spark, id_type = docs.sparkSession, np.min_scalar_type(max(encoder.largest_id, end_id or 0))
-    if exists(spark, f"{folder}/manifest"):
+    if exists(docs.sparkSession, manifest := f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds tokens.")
-    rows = stored(_tokenized_in_order(docs, encoder, end_id, id_type))
-    table = rans.FrequencyTable.from_counts(_count_ids(rows, id_type))
-    make_folder(spark, f"{folder}/data")
-    write_bytes(spark, f"{folder}/frequencies.u32", table.frequencies.tobytes())
-    target = TaskFolder(spark, f"{folder}/data")
-
-    def write_files(batches: Batches) -> Batches:
-        for group in _consecutive_runs(batches, file_tokens * id_type.itemsize):
-            file = _encode_file(group, id_type, table, block_tokens)
-            position, content = group["position"][0].as_py(), file.to_bytes()
-            name = f"{position:016x}-{zlib.crc32(content):08x}.rans"
-            target.write(name, content)
-            sizes = len(group), int(file.documents["n_tokens"].sum()), len(content)
-            yield pa.record_batch([[value] for value in (name, *sizes)], list(_MANIFEST))
-
-    _with_starts(stored(rows.mapInArrow(write_files, ddl(_MANIFEST)))).write.parquet(
-        f"{folder}/manifest"
-    )
-    return spark.read.parquet(f"{folder}/manifest")
+    files = _write_files(docs, encoder, folder, end_id, file_tokens, block_tokens)
+    _with_starts(files).write.parquet(manifest)
+    return docs.sparkSession.read.parquet(manifest)
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,6 +125,35 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return spread(files, "file_name").mapInArrow(read_files, "doc_id long, start long, ids binary")
 
 
+@stores_result
+def _write_files(
+    docs: DataFrame,
+    encoder: Encoder,
+    folder: str,
+    end_id: int | None,
+    file_tokens: int,
+    block_tokens: int,
+) -> DataFrame:
+    """Write the frequency table and the data files, and list the latter."""
+    spark, id_type = docs.sparkSession, np.min_scalar_type(max(encoder.largest_id, end_id or 0))
+    rows = stored(_tokenized_in_order(docs, encoder, end_id, id_type))
+    table = rans.FrequencyTable.from_counts(_count_ids(rows, id_type))
+    make_folder(spark, f"{folder}/data")
+    write_bytes(spark, f"{folder}/frequencies.u32", table.frequencies.tobytes())
+    target = TaskFolder(spark, f"{folder}/data")
+
+    def write_files(batches: Batches) -> Batches:
+        for group in _consecutive_runs(batches, file_tokens * id_type.itemsize):
+            file = _encode_file(group, id_type, table, block_tokens)
+            position, content = group["position"][0].as_py(), file.to_bytes()
+            name = f"{position:016x}-{zlib.crc32(content):08x}.rans"
+            target.write(name, content)
+            sizes = len(group), int(file.documents["n_tokens"].sum()), len(content)
+            yield pa.record_batch([[value] for value in (name, *sizes)], list(_MANIFEST))
+
+    return rows.mapInArrow(write_files, ddl(_MANIFEST))
+
+
 def _tokenized_in_order(
     docs: DataFrame, encoder: Encoder, end_id: int | None, id_type: np.dtype
 ) -> DataFrame:
