@@ -44,7 +44,7 @@ class PieceModel(Encoder):
     """A SentencePiece model file, giving the same ids and texts as the ``sentencepiece`` library.
 
     It has to be a BPE model with byte fallback, no normalization, and no user-defined or unused
-    pieces; others are refused. Only the driver needs the file.
+    pieces; others are refused. Executors don't need the file.
     """
 
     def __init__(self, path: str | Path) -> None:
@@ -202,7 +202,7 @@ def _decode_bytes(content: bytes) -> str:
     try:
         return content.decode()
     except UnicodeDecodeError:
-        return _ESCAPED_BYTE.sub("�", content.decode(errors="surrogateescape"))
+        return _ESCAPED_BYTE.sub("\ufffd", content.decode(errors="surrogateescape"))
 
 
 def encode_texts(docs: DataFrame, model: PieceModel, marks: bool = True) -> DataFrame:

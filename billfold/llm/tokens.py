@@ -141,8 +141,8 @@ class JsonTokenizer(Encoder):
     """A tokenizer file of the ``tokenizers`` library, applied without adding special tokens.
 
     The ids are those that the library gives for the whole text. Texts are cut only if the file's
-    normalizer and pre-tokenizer are known to allow it, and are encoded whole otherwise. Only the
-    driver needs the file.
+    normalizer and pre-tokenizer are known to allow it, and are encoded whole otherwise. Executors
+    don't need the file.
     """
 
     def __init__(self, path: str | Path) -> None:

@@ -14,9 +14,9 @@ ODD_TEXTS = [
     "one",
     "  Leading and trailing spaces,   and  runs.  ",
     "It's they're we'll I'M 12345 3.14 a_b\n\nNext\nline \nend\n",
-    "naïve café ΟΔΟΣ İstanbul 日本語のテキスト 🙂🙃  wide gap 　 \u0085x",
+    "naïve cafe\u0301 ΟΔΟΣ İstanbul 日本語のテキスト 🙂🙃 \u00a0wide\u2003gap \u3000 \u0085x",
     "a <|endoftext|> b\n <|endoftext|>\nc<|startoftext|>d <s> </s> <unk> <0x41>",
-    "▁marked ▁▁ spaces▁ \x00 nul \x1c\x1f �",
+    "▁marked ▁▁ spaces▁ \x00 nul \x1c\x1f \ufffd",
     "x" * 5000,
     " " * 70 + "word " * 3000,
 ]
@@ -24,7 +24,7 @@ ODD_TEXTS = [
 # Texts from pieces that tokenizers treat specially, in any order.
 tricky_texts = st.lists(
     st.sampled_from(
-        [*" \n\t\r'.,!<|>_-0179asStZéß日🙂▁́ \u0085 　̸\x00\x1c\x0b"]
+        [*" \n\t\r'.,!<|>_-0179asStZéß日🙂▁\u0301\u00a0\u0085\u2003\u3000\u0338\x00\x1c\x0b"]
         + ["  ", "the", "ing", "'re", "'ll", "<|endoftext|>", "<|startoftext|>", "aaa", "Σ", "İ"]
     ),
     max_size=40,

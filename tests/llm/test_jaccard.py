@@ -56,7 +56,7 @@ def test_small_sets_from_a_small_vocabulary(documents, join):
 def test_odd_rows_and_a_similarity_of_exactly_the_threshold(documents):
     parts = words(random.Random(3), 30_000, 10**9)
     rows = [*enumerate(ODD_TEXTS), (20, "ONE"), (21, "Two Words"), (22, "two\twords\n")]
-    rows += [(23, "É"), (24, "é"), (25, "a b"), (26, "a b"), (None, "one"), (None, "alone")]
+    rows += [(23, "É"), (24, "é"), (25, "a\u00a0b"), (26, "a b"), (None, "one"), (None, "alone")]
     rows += [(30, " ".join(parts[:104])), (31, " ".join(parts[:84])), (32, " ".join(parts[21:104]))]
     rows += [(40, " ".join(parts)), (41, " ".join(parts[9:])), (20, "ONE"), (20, "another text")]
     docs = documents(rows).withColumns(dict.fromkeys(["size", "node", "component_id"], F.lit(1)))

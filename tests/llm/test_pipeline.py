@@ -18,6 +18,7 @@ def test_planted_cases_go_at_their_stage(spark, medium_dir, tmp_path, byte_ids):
     vocabulary = " ".join(texts[doc_id] for doc_id, *label in labels if label == [1, 0]).split()
     rng = random.Random(1)
     original, passage, *others = (" ".join(rng.choices(vocabulary, k=n)) for n in (400, 60, 90, 90))
+    # These documents are made up for the test.
     planted = {
         5001: original,
         5002: original,

@@ -46,4 +46,4 @@ def test_an_unfamiliar_tokenizer_gets_whole_texts(tmp_path):
 def test_null_is_empty_and_invalid_bytes_are_replaced(spark, byte_encoder, byte_ids):
     rows = spark.sql("SELECT string(text) AS text, 1 AS ids FROM VALUES (NULL), (X'41FF') t(text)")
     encoded = [ids for (ids,) in tokenize(rows, byte_encoder, last=2).collect()]
-    assert encoded == [id_bytes([2]), id_bytes([*byte_ids("A�"), 2])]
+    assert encoded == [id_bytes([2]), id_bytes([*byte_ids("A\ufffd"), 2])]
