@@ -56,29 +56,23 @@ def remove_repeats(docs: DataFrame, window: int = 100, bucket_bytes: int = 1 <<
     different texts under one id are ordered by their hash. ``bucket_bytes`` bounds a task's memory,
     at about a hundred times that size, and never changes the result.
     """
-    texts = docs.select(*document_key(), F.lit(0).alias("start"), utf8("text").alias("content"))
-    covered = _repeated_ranges(texts, window, bucket_bytes)
-    rows = docs.select(F.struct("*").alias("row"), *document_key())
-    found = join_groups(rows, covered, DOCUMENT_KEY)
+    found = _with_ranges(docs, window, bucket_bytes)
     cut = F.arrow_udf(_cut_out, "struct<spans array<struct<start int, stop int>>, kept binary>")
     found = found.select("row", cut(utf8("row.text"), "starts", "stops").alias("cut"))
     return unwrapped(found.select("row", "cut.*"), "row", "spans", "kept")
 
 
-def without_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = 100, bucket_bytes: int = 1 << 20) -> DataFrame:
     """The documents with their repeated passages cut out of ``text``, and ``n_chars`` set to match.
 
     What a cut leaves of a character goes too. Documents with nothing left are dropped, while those
     that lose nothing, null and empty ones among them, stay as they are. Other columns are kept.
     """
-    wrapped = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row"))
-    cut = remove_repeats(wrapped, window)
-    decode = F.arrow_udf(_whole_characters, "string")
-    untouched = F.size("spans") == 0
-    text = F.when(untouched, F.col("text")).otherwise(
-        decode(F.when(~untouched, F.col("kept")), "spans")
-    )
-    # Behind a generator, the decoding is not copied into the filter below and run twice.
+    cut = _with_ranges(docs, window, bucket_bytes)
+    untouched, whole = F.isnull("starts"), F.col("row.text")
+    shorten, content = F.arrow_udf(_cut_texts, "string"), utf8(F.when(~untouched, whole))
+    text = F.when(untouched, whole).otherwise(shorten(content, "starts", "stops"))
+    # Behind a generator, the cutting is not copied into the filter below and run twice.
     left = cut.select("row", untouched.alias("untouched"), F.explode(F.array(text)).alias("text"))
     columns = {name: F.col("row")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:
@@ -89,6 +83,13 @@ def without_repeats(docs: DataFrame, window: int = 100) -> DataFrame:
     )
 
 
+def _with_ranges(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+    """Each ``row`` with the ``starts`` and ``stops`` of what it loses; null if that is nothing."""
+    texts = docs.select(*document_key(), F.lit(0).alias("start"), utf8("text").alias("content"))
+    rows = docs.select(F.struct("*").alias("row"), *document_key())
+    return join_groups(rows, _repeated_ranges(texts, window, bucket_bytes), DOCUMENT_KEY)
+
+
 def _ranges_by_document(ranges: DataFrame, keys: list[str], *more: str) -> DataFrame:
     """One row of lists per text. A list has fewer entries than the text has bytes."""
     fields = ["start", "stop", *more]
@@ -332,7 +333,7 @@ def _cut_part(content: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, ["spans", "kept"])
 
 
-def _whole_characters(kept: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut_texts(content: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
     """Decode the stretches between cuts one by one, so that two remnants never form a character."""
 
     def decode(data: bytes, cuts: list[dict[str, int]]) -> str:
@@ -342,5 +343,5 @@ def _whole_characters(kept: pa.Array, spans: pa.Array) -> pa.Array:
             position, removed = cut["start"] - removed, removed + cut["stop"] - cut["start"]
         return "".join(each.decode(errors="ignore") for each in [*stretches, data[position:]])
 
-    pairs = zip(kept.to_pylist(), spans.to_pylist(), strict=True)
-    return pa.array([decode(data or b"", cuts) for data, cuts in pairs], pa.string())
+    results = (result.as_py() for result in _cut_out(content, starts, stops))
+    return pa.array([decode(result["kept"], result["spans"]) for result in results], pa.string())

@@ -25,6 +25,7 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     settings = {
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
         "spark.sql.parquet.compression.codec": "zstd",
     }
     with with_settings(rows.sparkSession, settings):
@@ -71,6 +72,9 @@ def map_by_bytes(
         for batch in batches:
             for part in byte_slices(batch[column], batch_bytes):
                 yield convert(batch[part])
+        # A worker outlives its task, and its allocators would hold on to their peak.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     ship_package(rows.sparkSession)
     return rows.mapInArrow(convert_all, schema)
