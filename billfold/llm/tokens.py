@@ -10,8 +10,9 @@ import os
 import re
 import string
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -80,7 +81,7 @@ class Encoder(ABC):
         """Marks the bytes before which texts can be cut without changing their ids."""
 
     @abstractmethod
-    def encode_fragments(self, fragments: list[str]) -> Iterable[list[int]]:
+    def encode_fragments(self, fragments: list[str]) -> list[list[int]]:
         """The ids of each fragment."""
 
     def prepare(self, text: Column) -> Column:
@@ -114,9 +115,11 @@ class Encoder(ABC):
         return known_ids.take(slots)
 
     def _encode_new(self, fragments: pa.Array) -> Iterator[pa.Array]:
-        for part in arrays.byte_slices(fragments, 1 << 13):
-            encoded = self.encode_fragments(fragments[part].cast(pa.string()).to_pylist())
-            yield arrays.binary_column(*arrays.flat_lists(pa.array(encoded, pa.list_(pa.uint32()))))
+        texts = fragments.cast(pa.string()).to_numpy(zero_copy_only=False)
+        for part in arrays.byte_slices(fragments, 1 << 14):
+            encoded = self.encode_fragments(texts[part].tolist())
+            ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
+            yield arrays.binary_column(ids, arrays.offsets_of(list(map(len, encoded))))
 
 
 def tokenize(

@@ -30,6 +30,11 @@ def test_cuts_never_change_the_ids(both, texts):
     assert_same_ids(*both, texts)
 
 
+def test_words_of_the_first_alphabets(both):
+    letters = map(chr, range(0x500))
+    assert_same_ids(*both, [f"{letter}a {letter} b{letter}{letter}." for letter in letters])
+
+
 def test_a_full_cache_changes_nothing(both, monkeypatch):
     monkeypatch.setattr(tokens, "_CACHE_BYTES", 0)
     for _ in range(2):
