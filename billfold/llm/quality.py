@@ -5,9 +5,13 @@ weight vector gives each text a score, and ordered thresholds cut that scale int
 
     P(grade > grades[i]) = sigmoid(score - thresholds[i])
 
-So the tail probabilities never cross. A text's features are which hashed words it contains, and how
-its words divide among *shapes*: the kinds of their first and last byte, and whether they repeat the
-word before.
+So the tail probabilities never cross. A text's features are which hashed words and *stems* it
+contains, and how its words divide among *shapes*. A stem is the beginning of a word, through which
+an unseen form counts like its relatives. A shape is the kinds of a word's first and last byte, and
+whether it repeats the word before.
+
+Words and stems are scaled by their log count ratio between lower and higher grades (Wang and
+Manning, "Baselines and bigrams", 2012), so the ridge holds back those that merely follow a topic.
 """
 
 from collections import deque
@@ -25,8 +29,11 @@ from billfold.llm.runtime import map_by_bytes, stored, unwrapped, utf8
 from billfold.llm.words import Words
 from billfold.shipping import ship_package
 
-_WORD_BITS = 22
+# With so many buckets, even a very long text hits no weighted one by chance.
+_WORD_BITS = 40
 _BUCKETS = 1 << _WORD_BITS
+_STEM_BYTES = range(3, 9)
+_BATCH_BYTES = 1 << 18
 
 # Kinds of bytes. Those beyond ASCII count as small letters, and all unlisted ones as a last kind.
 _KINDS = [ascii_lowercase, ascii_uppercase, digits, ".,;:", "!?", "\"'()[]{}<>"]
@@ -38,23 +45,28 @@ _KIND_OF = np.array(
     + [0] * 0x80
 )
 _SHAPES = (len(_KINDS) + 1) ** 2 * 2
-# Shares of shapes are scaled up, so that the one penalty holds their weights back less.
-_SHAPE_SCALE = 10.0
+# Under the one penalty, these scales leave the few shapes much freer than the many words.
+_SHAPE_SCALE, _RATIO_SCALE = 10.0, 0.04
 
 
 @dataclass(frozen=True, eq=False)
 class OrdinalModel:
-    """The ascending ``grades`` seen in training, the thresholds between them, and the weights."""
+    """The ascending ``grades`` seen in training, the thresholds between them, and the weights.
+
+    ``word_weights`` belong to the ascending ``buckets``. All other buckets weigh nothing.
+    """
 
     grades: np.ndarray
     thresholds: np.ndarray
+    buckets: np.ndarray
     word_weights: np.ndarray
     shape_weights: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The place of each binary text on the scale that the thresholds cut."""
         text, bucket, shapes = _features(texts)
-        from_words = np.bincount(text, self.word_weights[bucket], len(texts))
+        known, word = _look_up(self.buckets, bucket)
+        from_words = np.bincount(text[known], self.word_weights[word], len(texts))
         return from_words + shapes @ self.shape_weights
 
     def probability(self, score: Column, min_grade: float) -> Column:
@@ -72,13 +84,18 @@ class OrdinalModel:
 
 
 def fit_grades(
-    docs: DataFrame, ratings: DataFrame, max_examples: int = 20_000, penalty: float = 0.1
+    docs: DataFrame,
+    ratings: DataFrame,
+    max_examples: int = 20_000,
+    penalty: float = 0.1,
+    max_words: int = 100_000,
 ) -> OrdinalModel:
     """Fit a model on the ``text`` of documents that ``ratings`` gives a numeric ``grade``.
 
     At most ``max_examples`` ratings are used, chosen by a hash of their ``doc_id``. Rows with a
     null id or grade are ignored, and repeated rows count once. A document with several different
-    grades is an example of each. ``penalty`` is the strength of the ridge on the weights.
+    grades is an example of each. ``penalty`` is the strength of the ridge on the weights, and at
+    most ``max_words`` words and stems get a weight.
     """
     rated = ratings.select("doc_id", F.col("grade").cast("double")).dropna().distinct()
     sample = stored(rated.orderBy(F.xxhash64("doc_id"), "grade").limit(max_examples))
@@ -89,11 +106,11 @@ def fit_grades(
         .agg(F.max("text").alias("text"))
     )
     grades = np.sort(examples.select("grade").distinct().toArrow()["grade"].to_numpy())
-    word_weights = np.zeros(_BUCKETS, np.float32)
     if len(grades) < 2:
-        return OrdinalModel(grades, np.empty(0), word_weights, np.zeros(_SHAPES))
+        nothing = np.empty(0, np.int64)
+        return OrdinalModel(grades, nothing, nothing, nothing, np.zeros(_SHAPES))
 
-    telling = _telling_words(examples, grades)
+    telling, ratios = _telling_words(examples, grades, max_words)
     table = _example_features(examples, telling).toArrow()
     table = table.sort_by([("doc_id", "ascending"), ("grade", "ascending")])
     word, offsets = arrays.flat_lists(table["words"])
@@ -102,12 +119,12 @@ def fit_grades(
         example=arrays.owners(np.diff(offsets)),
         word=word.astype(np.intp),
         shapes=arrays.flat_lists(table["shapes"])[0].reshape(-1, _SHAPES).astype(float),
-        n_words=len(telling),
+        scales=ratios * _RATIO_SCALE,
         penalty=penalty,
     )
     best = _minimise(objective, np.zeros(len(telling) + _SHAPES + len(grades) - 1))
-    word_weights[telling], shape_weights, thresholds = objective.unpack(best)
-    return OrdinalModel(grades, thresholds, word_weights, shape_weights)
+    word_weights, shape_weights, thresholds = objective.unpack(best)
+    return OrdinalModel(grades, thresholds, telling, word_weights * objective.scales, shape_weights)
 
 
 def grade_documents(
@@ -123,7 +140,7 @@ def grade_documents(
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
-        parts = arrays.byte_slices(texts, 1 << 20)
+        parts = arrays.byte_slices(texts, _BATCH_BYTES)
         return pa.array(np.concatenate([shared.value.scores(texts[part]) for part in parts]))
 
     # Marked so, the scoring runs once and is not copied into a later filter.
@@ -149,11 +166,15 @@ def select_documents(
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and a word's bucket, and each text's shape shares."""
+    """The distinct pairs of a text's number and a word's or stem's bucket, and shape shares."""
     words = Words.of(texts)
     hashes, counts = words.hashes(), np.diff(words.offsets)
     text = arrays.owners(counts)
-    pairs = np.sort((text << _WORD_BITS) | (hashes >> np.uint64(64 - _WORD_BITS)).view(np.int64))
+    parts = [
+        (text[chosen] << _WORD_BITS) | (hashed >> np.uint64(64 - _WORD_BITS)).view(np.int64)
+        for chosen, hashed in [(slice(None), hashes), *words.stems(_STEM_BYTES)]
+    ]
+    pairs = np.sort(np.concatenate(parts))
     pairs = pairs[arrays.changes(pairs)]
     first = _KIND_OF[words.data[words.starts]]
     last = _KIND_OF[words.data[words.starts + words.lengths - 1]]
@@ -163,8 +184,17 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return pairs >> _WORD_BITS, pairs % _BUCKETS, shares * _SHAPE_SCALE
 
 
-def _telling_words(examples: DataFrame, grades: np.ndarray) -> np.ndarray:
-    """The buckets whose frequency differs between two adjacent grades by more than chance.
+def _look_up(known: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the buckets are among the ascending known ones, and at which places."""
+    places = np.searchsorted(known, buckets)
+    found = np.append(known, -1)[places] == buckets
+    return found, places[found]
+
+
+def _telling_words(
+    examples: DataFrame, grades: np.ndarray, max_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets whose frequency differs across a threshold, with their largest log count ratio.
 
     The others keep a weight of zero, or the many rare words of a long text would drown its few
     telling ones. A G-test decides, with a bar that rises with the number of buckets tested.
@@ -176,27 +206,38 @@ def _telling_words(examples: DataFrame, grades: np.ndarray) -> np.ndarray:
         cells, counts = np.unique(level * _BUCKETS + bucket, return_counts=True)
         return pa.record_batch([*np.divmod(cells, _BUCKETS), counts], ["level", "bucket", "n"])
 
-    sides = map_by_bytes(examples, "text", count, "level long, bucket long, n long").selectExpr(
-        "bucket", "stack(2, level, n, 0L, level - 1, 0L, n) AS (border, lower, upper)"
-    )
-    sums = [F.sum(side).alias(side) for side in ("lower", "upper")]
-    inner = sides.where(F.col("border").between(0, len(grades) - 2))
-    counts = stored(inner.groupBy("border", "bucket").agg(*sums))
+    below = [F.expr(f"sum(IF(level <= {border}, n, 0))") for border in range(len(grades) - 1)]
+    counts = stored(
+        map_by_bytes(examples, "text", count, "level long, bucket long, n long")
+        .groupBy("bucket")
+        .agg(F.array(*below).alias("below"), F.sum("n").alias("n"))
+    ).selectExpr("bucket", "n", "posexplode(below) AS (border, lower)")
     totals = counts.groupBy("border").agg(
-        F.expr("sum(lower) / sum(lower + upper) AS share"), F.count("*").alias("tested")
+        F.expr("try_divide(sum(lower), sum(n)) AS share"), F.count("*").alias("tested")
+    )
+    evidence = """2 * (
+        IF(lower > 0, lower * ln(lower / (share * n)), 0)
+        + IF(upper > 0, upper * ln(upper / ((1 - share) * n)), 0))"""
+    ratio = "abs(ln((lower / share + 1) / (upper / (1 - share) + 1)))"
+    telling = (
+        counts.join(F.broadcast(totals), "border")
+        .withColumn("upper", F.expr("n - lower"))
+        .where(f"{evidence} > ln(tested)")
+        .groupBy("bucket")
+        .agg(F.expr(f"max({evidence}) AS evidence"), F.expr(f"max({ratio}) AS ratio"))
+        .orderBy(F.desc("evidence"), "bucket")
+        .limit(max_words)
+        .toArrow()
+        .sort_by("bucket")
     )
-    evidence = """
-        IF(lower > 0, lower * ln(lower / (share * (lower + upper))), 0)
-        + IF(upper > 0, upper * ln(upper / ((1 - share) * (lower + upper))), 0)"""
-    telling = counts.join(F.broadcast(totals), "border").where(f"{evidence} > ln(tested)")
-    return np.unique(telling.select("bucket").toArrow()["bucket"].to_numpy())
+    return telling["bucket"].to_numpy(), telling["ratio"].to_numpy()
 
 
 def _example_features(examples: DataFrame, telling: np.ndarray) -> DataFrame:
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
         text, bucket, shapes = _features(batch["text"])
-        used, rows = np.isin(bucket, telling), np.arange(len(batch) + 1)
-        words = np.searchsorted(telling, bucket[used]).astype(np.int32)
+        used, places = _look_up(telling, bucket)
+        words, rows = places.astype(np.int32), np.arange(len(batch) + 1)
         return (
             batch.drop_columns("text")
             .append_column("words", arrays.list_column(words, np.searchsorted(text[used], rows)))
@@ -213,23 +254,24 @@ class _Likelihood:
     """The penalised negative log-likelihood of the examples, with its gradient.
 
     The parameters are the weights, the first threshold, and the logarithms of the gaps to the next
-    ones, which keeps the thresholds in order.
+    ones, which keeps the thresholds in order. ``scales`` holds each word's value when present.
     """
 
     level: np.ndarray
     example: np.ndarray
     word: np.ndarray
     shapes: np.ndarray
-    n_words: int
+    scales: np.ndarray
     penalty: float
 
     def unpack(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        words, shapes, cuts = np.split(parameters, [self.n_words, self.n_words + _SHAPES])
+        words, shapes, cuts = np.split(parameters, np.cumsum([len(self.scales), _SHAPES]))
         return words, shapes, np.cumsum([cuts[0], *np.exp(cuts[1:].clip(-20, 20))])
 
     def __call__(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         words, shapes, thresholds = self.unpack(parameters)
-        scores = np.bincount(self.example, words[self.word], len(self.level)) + self.shapes @ shapes
+        from_words = np.bincount(self.example, (words * self.scales)[self.word], len(self.level))
+        scores = from_words + self.shapes @ shapes
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         low, high = edges[self.level] - scores, edges[self.level + 1] - scores
         too_low, too_high = np.logaddexp(0, low), np.logaddexp(0, -high)
@@ -241,7 +283,8 @@ class _Likelihood:
         by_edge = np.bincount(self.level, by_low, len(edges))
         by_edge += np.bincount(self.level + 1, by_high, len(edges))
         by_gap = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, np.diff(thresholds))
-        by_word = np.bincount(self.word, by_score[self.example], len(words)) + self.penalty * words
+        by_presence = np.bincount(self.word, by_score[self.example], len(words))
+        by_word = by_presence * self.scales + self.penalty * words
         gradient = np.concatenate([by_word, by_score @ self.shapes + self.penalty * shapes, by_gap])
         return (too_low + too_high - np.log(width)).sum() + ridge, gradient
 

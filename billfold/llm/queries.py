@@ -23,7 +23,7 @@ SEQUENCE_TOKENS = 1024
 END_ID = 2
 
 # The grades of a rated document, from worst to best.
-JUNK, TOXIC, CLEAN = 0, 1, 2
+TOXIC, JUNK, CLEAN = 0, 1, 2
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +37,15 @@ def byte_tokenizer() -> JsonTokenizer:
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> quality.OrdinalModel:
-    """A grading model fitted on the labelled documents. Junk is junk whether it is toxic or not."""
+    """A grading model fitted on the labelled documents. Toxic junk counts as toxic.
+
+    Toxic is the lowest grade because each further insult lowers a score, and only the outer grades
+    have no bound on theirs.
+    """
     ratings = spark.read.parquet(table_path(data_dir, "labels")).selectExpr(
         "doc_id",
-        f"""CASE WHEN quality = 0 THEN {JUNK}
-            WHEN quality = 1 AND toxic = 1 THEN {TOXIC}
+        f"""CASE WHEN toxic = 1 THEN {TOXIC}
+            WHEN quality = 0 THEN {JUNK}
             WHEN quality = 1 AND toxic = 0 THEN {CLEAN} END AS grade""",
     )
     return quality.fit_grades(read_documents(spark, data_dir), ratings)

@@ -1,11 +1,21 @@
 """The words of a batch of texts: runs of bytes other than ASCII white space."""
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from billfold.llm.arrays import GOLDEN, changes, flat_bytes, hash_spans, mix, offsets_of, places
+from billfold.llm.arrays import (
+    GOLDEN,
+    changes,
+    flat_bytes,
+    hash_spans,
+    mix,
+    octets,
+    offsets_of,
+    places,
+)
 
 
 class Words(NamedTuple):
@@ -28,8 +38,18 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, with A to Z in lower case."""
+        return hash_spans(self._lowered(), self.starts, self.lengths)
+
+    def stems(self, sizes: Iterable[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each size of up to eight bytes: the words that reach it, and a hash of that much."""
+        heads = octets(self._lowered())[self.starts]
+        for size in sizes:
+            reaching = np.flatnonzero(self.lengths >= size)
+            yield reaching, mix(heads[reaching] << np.uint64(64 - 8 * size))
+
+    def _lowered(self) -> np.ndarray:
         capitals = (self.data >= ord("A")) & (self.data <= ord("Z"))
-        return hash_spans(self.data | (capitals.view(np.uint8) << 5), self.starts, self.lengths)
+        return self.data | (capitals.view(np.uint8) << 5)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

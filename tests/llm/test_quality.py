@@ -18,7 +18,8 @@ def test_the_gradient_is_that_of_the_likelihood():
     rng = np.random.default_rng(1)
     example, word = rng.integers(0, 30, 80), rng.integers(0, 5, 80)
     shapes = rng.random((30, quality._SHAPES))
-    objective = quality._Likelihood(rng.integers(0, 4, 30), example, word, shapes, 5, 0.3)
+    levels, scales = rng.integers(0, 4, 30), rng.random(5)
+    objective = quality._Likelihood(levels, example, word, shapes, scales, 0.3)
     point = rng.normal(0, 0.2, 5 + quality._SHAPES + 3)
     steps = np.eye(len(point)) * 1e-6
     slopes = [(objective(point + step)[0] - objective(point - step)[0]) / 2e-6 for step in steps]
@@ -37,6 +38,22 @@ def test_five_unevenly_spaced_grades_are_recovered_on_unseen_texts(spark, docume
         assert row.kept == (row.probability > 0.5) == (row.doc_id % 5 >= 3)
 
 
+def test_unseen_forms_of_a_telling_word_count_like_the_seen_ones(spark, documents):
+    rng = random.Random(4)
+    # The insult is made up for the test, and has another ending in every text.
+    rows = [(i, f"{prose(rng, 40)} {'Grumbl' if i % 2 else 'G'}{i}e") for i in range(400)]
+    ratings = spark.createDataFrame([(i, 1.0 - i % 2) for i in range(300)], RATINGS)
+    graded = grade_documents(documents(rows[300:]), fit_grades(documents(rows), ratings), 1)
+    assert {row.doc_id for row in graded.collect() if row.kept} == set(range(300, 400, 2))
+
+
+@pytest.mark.parametrize("other", [None, "some words"])
+def test_a_grade_whose_examples_have_no_words(spark, documents, other):
+    docs = documents([(1, ""), (2, other)])
+    model = fit_grades(docs, spark.createDataFrame([(1, 0.0), (2, 1.0)], RATINGS))
+    assert select_documents(docs, model, 1).collect() == [(2, other)] * bool(other)
+
+
 def test_held_out_documents_of_a_corpus(spark, large_dir, tmp_path):
     (tmp_path / "documents.parquet").symlink_to(f"{large_dir}/documents.parquet")
     labels = spark.read.parquet(f"{large_dir}/labels.parquet")
@@ -44,10 +61,10 @@ def test_held_out_documents_of_a_corpus(spark, large_dir, tmp_path):
     kept = dict(queries.quality_grades(spark, str(tmp_path)).select("doc_id", "kept").collect())
 
     unseen = (row for row in table_rows(large_dir, "labels", *labels.columns) if row[0] % 4 == 0)
-    by_grade = grouped(unseen, lambda row: row[1] * (2 - row[2]))
+    by_grade = grouped(unseen, lambda row: (1 + row[1]) * (1 - row[2]))
     shares = {grade: np.mean([kept[row[0]] for row in rows]) for grade, rows in by_grade.items()}
     assert shares[queries.CLEAN] > 0.99
-    assert shares[queries.JUNK] < 0.03 and shares[queries.TOXIC] < 0.3
+    assert shares[queries.JUNK] < 0.03 and shares[queries.TOXIC] < 0.05
 
 
 def test_odd_and_repeated_rows_with_clashing_columns(spark, documents):
