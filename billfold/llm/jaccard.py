@@ -7,7 +7,8 @@ a prefix that is ``m - 1`` longer than the shortest one must match ``m`` times.
 own ``m``, weighing longer posting lists against fewer pairs to verify, and a pair goes by the
 smaller.
 
-No step drops a link that could join two classes, and none forms the pairs within a class:
+When only classes are wanted, no step drops a link that could join two of them, and none forms the
+pairs within one:
 
 1. Equal sets become one node.
 2. Nodes that share too little with the whole corpus are sieved out, before any full set moves.
@@ -15,6 +16,8 @@ No step drops a link that could join two classes, and none forms the pairs withi
 4. Each node is verified against one central node of its posting lists, which gathers a large group
    of near copies with one comparison per member.
 5. The prefix join finds all remaining candidates, between different classes only.
+
+When the links themselves are wanted, step 4 is left out.
 """
 
 import itertools
@@ -116,13 +119,49 @@ def without_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin())
 
 
 @stores_result
-def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Each row's key with its set's size, its component, and whether it leads that component."""
+def similar_pairs(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+    """The links, as ``doc_id``, a greater ``other_id``, ``n_shared`` shingles and ``similarity``.
+
+    Documents with equal sets are represented by their smallest id, and each is paired with that one
+    only, at a similarity of 1. Every link between two different sets is listed once, under their
+    representatives. Near copies can thus give many rows, which ``similarity_classes`` avoids.
+
+    Rows without an id or without words take no part, and repeated rows count once. Different texts
+    under one id link to other ids each by itself. Other columns are ignored.
+    """
+    members, sets = _members_and_sets(docs.where("doc_id IS NOT NULL"), join)
+    members = members.where("size > 0").select("doc_id", "digest", "size").distinct()
+    firsts = stored(members.groupBy("digest").agg(F.min("doc_id").alias("first_id")))
+    copies = join_groups(members, firsts, ["digest"]).selectExpr(
+        "first_id AS doc_id", "doc_id AS other_id", "size AS n_shared", "1D AS similarity"
+    )
+
+    prefixes = stored(_adaptive_prefixes(sets, join)).withColumn("label", F.col("node"))
+    candidates = _candidates(prefixes, stored(_list_summaries(_index(prefixes, join))), join)
+    ends = stored(sets.join(firsts, "digest").select("node", "first_id", "size"))
+    links = join_groups(_verified(stored(candidates), sets, join), ends, ["node"])
+    links = join_groups(links, ends.toDF("other", "second_id", "other_size"), ["other"]).selectExpr(
+        "least(first_id, second_id) AS doc_id",
+        "greatest(first_id, second_id) AS other_id",
+        "n_shared",
+        "n_shared / (size + other_size - n_shared) AS similarity",
+    )
+    return copies.unionByName(links).where("doc_id < other_id")
+
+
+def _members_and_sets(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
+    """Each row with its set's ``digest``, and in full the distinct sets that may have a link."""
     texts = docs.select(F.col("doc_id").cast("long"), *document_key(), utf8("text").alias("text"))
     members = stored(
         _shingled(texts, join, sieve_only=True).withColumn("node", F.monotonically_increasing_id())
     )
-    sets = stored(_full_sets(_sieve(members, join), texts, join))
+    return members, stored(_full_sets(_sieve(members, join), texts, join))
+
+
+@stores_result
+def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each row's key with its set's size, its component, and whether it leads that component."""
+    members, sets = _members_and_sets(docs, join)
     labels = _label_sets(sets, join)
 
     of_digest = sets.select("node", "digest").join(labels, "node").select("digest", "label")
@@ -392,12 +431,13 @@ def _between_classes(candidates: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The pairs of ``node`` and ``other`` whose whole sets reach the threshold."""
+    """The pairs of ``node`` and ``other`` whose whole sets reach the threshold by ``n_shared``."""
     own = sets.selectExpr("node", "shingles AS own")
     theirs = sets.selectExpr("node AS other", "shingles AS theirs")
     both = join_groups(join_groups(pairs, own, ["node"], "inner"), theirs, ["other"], "inner")
     needed = join.overlap("bigint(size(own))", "size(theirs)")
-    return both.where(f"size(array_intersect(own, theirs)) >= {needed}").select(*pairs.columns)
+    counted = both.withColumn("n_shared", F.size(F.array_intersect("own", "theirs")))
+    return counted.where(f"n_shared >= {needed}").select(*pairs.columns, "n_shared")
 
 
 def _united(labelled: DataFrame, links: DataFrame) -> DataFrame:

@@ -11,18 +11,24 @@ from pyspark.sql import functions as F
 
 from billfold.definitions import definition
 from billfold.llm import jaccard, queries
-from billfold.llm.jaccard import JaccardJoin, similarity_classes, without_near_duplicates
+from billfold.llm.jaccard import (
+    JaccardJoin,
+    similar_pairs,
+    similarity_classes,
+    without_near_duplicates,
+)
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, components, edited, prose, words
 
 
-def brute_force(rows: list[tuple], join: JaccardJoin = JaccardJoin()) -> list[tuple]:
-    def shingles(text: str | None) -> set[tuple]:
-        parts = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
-        starts = range(max(len(parts) - join.shingle_words + 1, min(len(parts), 1)))
-        return {tuple(parts[start : start + join.shingle_words]) for start in starts}
+def shingles(text: str | None, join: JaccardJoin) -> frozenset[tuple]:
+    parts = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
+    starts = range(max(len(parts) - join.shingle_words + 1, min(len(parts), 1)))
+    return frozenset(tuple(parts[start : start + join.shingle_words]) for start in starts)
+
 
-    sets, share = [shingles(text) for _, text in rows], Fraction(str(join.threshold))
+def brute_force(rows: list[tuple], join: JaccardJoin = JaccardJoin()) -> list[tuple]:
+    sets, share = [shingles(text, join) for _, text in rows], Fraction(str(join.threshold))
     pairs = combinations(enumerate(sets), 2)
     links = [(i, j) for (i, a), (j, b) in pairs if a and len(a & b) >= share * len(a | b)]
     results = []
@@ -122,7 +128,27 @@ def test_one_row_of_each_class_stays(documents):
     assert_same_rows(kept.collect(), [(*row, 1, 2) for row in (rows[1], *rows[3:])])
 
 
+@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(1, 0.7)])
+def test_every_link_between_different_sets_is_listed_and_copies_once(documents, join):
+    rng = random.Random(7)
+    base = prose(rng, 150)
+    texts = [*ODD_TEXTS, *(edited(rng, base, i % 6) for i in range(60))]
+    texts += [" ".join(words(rng, rng.randrange(1, 22), 16)) for _ in range(100)]
+    rows = list(zip(rng.sample(range(10**6), len(texts)), texts, strict=True))
+
+    firsts, expected = {}, []
+    for doc_id, text in sorted(rows):
+        if (own := shingles(text, join)) and firsts.setdefault(own, doc_id) != doc_id:
+            expected.append((firsts[own], doc_id, len(own), 1.0))
+    for a, b in combinations(firsts, 2):
+        if len(a & b) >= Fraction(str(join.threshold)) * len(a | b):
+            expected.append((firsts[a], firsts[b], len(a & b), len(a & b) / len(a | b)))
+    docs = documents([*rows, *rows[:30], (None, base)]).withColumn("other_id", F.lit(1))
+    assert_same_rows(similar_pairs(docs, join).collect(), expected)
+
+
 def test_no_rows(documents):
+    assert similar_pairs(documents([])).collect() == []
     assert without_near_duplicates(documents([])).collect() == []
 
 
