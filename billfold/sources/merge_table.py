@@ -8,6 +8,7 @@ through the next merge.
 """
 
 from collections.abc import Callable, Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,17 @@ Resolve = Callable[[DataFrame], DataFrame]
 
 NUMBERS_PER_RANGE = 1_000_000
 BYTES_PER_PARTITION = 256 * 1024**2
+HEAVY_KEY_ROWS = 1_000_000
+
+# The partitions of heavy keys are numbered from here on, beyond those of any range.
+_FIRST_HEAVY = 2**61
+
+
+class _Layout(NamedTuple):
+    """The partitions per range, and the hashes of the keys that have a partition of their own."""
+
+    fan_out: int
+    heavy: list[int]
 
 
 def number_range() -> Column:
@@ -49,6 +61,9 @@ class MergeTable:
     ``key_range`` is a whole number computed from the keys, and every range has its own partitions.
     It starts with one. Whenever partitions outgrow ``BYTES_PER_PARTITION`` on average, the next
     merge halves them all by a hash of the first key, so a table without ranges grows too.
+
+    A first key with ``HEAVY_KEY_ROWS`` rows moves out of an oversized partition into its own. From
+    then on it is rewritten only when it changes itself, and doesn't count towards that average.
     """
 
     def __init__(
@@ -63,7 +78,7 @@ class MergeTable:
         self._range = F.coalesce(F.lit(key_range).cast("bigint"), F.lit(0))
         self._note = ProgressNote(spark, path)
         if not self._note.read():
-            self._note.write(fan_out=1, slot_bytes=[], batch_id=None)
+            self._note.write(fan_out=1, heavy=[], slot_bytes=[], batch_id=None)
 
     def read(self) -> DataFrame:
         """The stored rows."""
@@ -73,7 +88,7 @@ class MergeTable:
         """The stored rows of the partitions that the given rows belong to."""
         noted = self._note.read()
         live = dict(noted["slot_bytes"])
-        touched = self._partitions_of(rows, noted["fan_out"]) if live else []
+        touched = self._partitions_of(rows, _layout_of(noted)) if live else []
         return self._read_slots(_slots_of(touched, live))
 
     def read_matching(self, keys: DataFrame) -> DataFrame:
@@ -93,11 +108,13 @@ class MergeTable:
         noted = self._note.read()
         if batch_id is not None and batch_id == noted["batch_id"]:
             return
-        live, fan_out, affected = dict(noted["slot_bytes"]), noted["fan_out"], changes
-        if overgrown := sum(live.values()) > len(live) * BYTES_PER_PARTITION:
-            fan_out, affected = 2 * fan_out, self._read_slots(live).unionByName(changes)
-        touched = self._partitions_of(affected, fan_out)
-        replaced = set(live) if overgrown else _slots_of(touched, live)
+        live, layout = dict(noted["slot_bytes"]), _layout_of(noted)
+        touched = self._partitions_of(changes, layout)
+        replaced = _slots_of(touched, live)
+        layout, moved = self._grown(layout, live, replaced)
+        if moved:
+            touched = self._partitions_of(self._read_slots(moved).unionByName(changes), layout)
+            replaced |= moved
 
         stored, keys = self._read_slots(replaced), changes.select(*self._keys).distinct()
         kept = join_groups(stored, keys, self._keys, "left_anti")
@@ -105,15 +122,41 @@ class MergeTable:
             matched = join_groups(stored, keys, self._keys, "left_semi")
             changes = resolve(matched.unionByName(changes))
 
-        written = self._write_spare(kept.unionByName(changes), fan_out, touched, replaced)
+        written = self._write_spare(kept.unionByName(changes), layout, touched, replaced)
         live = {slot: size for slot, size in live.items() if slot not in replaced} | written
-        self._note.write(fan_out=fan_out, slot_bytes=sorted(live.items()), batch_id=batch_id)
-
-    def _partition(self, fan_out: int) -> Column:
-        return self._range * fan_out + F.pmod(F.xxhash64(self._keys[0]), F.lit(fan_out))
-
-    def _partitions_of(self, rows: DataFrame, fan_out: int) -> list[int]:
-        return [each for (each,) in rows.select(self._partition(fan_out)).distinct().collect()]
+        self._note.write(**layout._asdict(), slot_bytes=sorted(live.items()), batch_id=batch_id)
+
+    def _grown(
+        self, layout: _Layout, live: dict[int, int], touched: set[int]
+    ) -> tuple[_Layout, set[int]]:
+        """The layout that suits the sizes of the live slots, and the slots whose rows it moves."""
+        shared = {slot: size for slot, size in live.items() if slot < 2 * _FIRST_HEAVY}
+        overgrown = sum(shared.values()) > len(shared) * BYTES_PER_PARTITION
+        oversized = {slot for slot, size in shared.items() if size > BYTES_PER_PARTITION}
+        suspects = oversized if overgrown else oversized & touched
+        if suspects and (heavy := self._heavy_keys(suspects)):
+            return layout._replace(heavy=layout.heavy + heavy), suspects
+        if overgrown:
+            return layout._replace(fan_out=2 * layout.fan_out), set(shared)
+        return layout, set()
+
+    def _heavy_keys(self, slots: Collection[int]) -> list[int]:
+        counts = self._read_slots(slots).groupBy(self._key_hash()).count()
+        return sorted(key for key, _ in counts.where(F.col("count") >= HEAVY_KEY_ROWS).collect())
+
+    def _key_hash(self) -> Column:
+        return F.xxhash64(self._range, self._keys[0])
+
+    def _partition(self, layout: _Layout) -> Column:
+        fan_out, heavy = layout
+        shared = self._range * fan_out + F.pmod(F.xxhash64(self._keys[0]), F.lit(fan_out))
+        if not heavy:
+            return shared
+        place = F.array_position(F.lit(heavy), self._key_hash())
+        return F.when(place > 0, place + _FIRST_HEAVY).otherwise(shared)
+
+    def _partitions_of(self, rows: DataFrame, layout: _Layout) -> list[int]:
+        return [each for (each,) in rows.select(self._partition(layout)).distinct().collect()]
 
     def _folder(self, slot: int) -> str:
         return f"{self._path}/slot={slot}"
@@ -126,10 +169,10 @@ class MergeTable:
         return self._spark.read.schema(ddl(self._schema)).parquet(*map(self._folder, slots))
 
     def _write_spare(
-        self, rows: DataFrame, fan_out: int, partitions: Collection[int], live: Collection[int]
+        self, rows: DataFrame, layout: _Layout, partitions: Collection[int], live: Collection[int]
     ) -> dict[int, int]:
         """Write each partition to its spare slot, and return the bytes of those that got rows."""
-        first_slot = self._partition(fan_out) * 2
+        first_slot = self._partition(layout) * 2
         slot = first_slot + first_slot.isin(list(live)).cast("int")
         typed = [F.col(name).cast(data_type) for name, data_type in self._schema.items()]
         slotted = rows.select(*typed, slot.alias("slot"))
@@ -147,6 +190,10 @@ class MergeTable:
         return {slot: file_sizes(self._spark, self._folder(slot)) for slot in slots}
 
 
+def _layout_of(noted: dict) -> _Layout:
+    return _Layout(noted["fan_out"], noted.get("heavy", []))
+
+
 def _slots_of(partitions: Collection[int], slots: Collection[int]) -> set[int]:
     """Those of the slots that belong to the partitions."""
     return {2 * partition + side for partition in partitions for side in (0, 1)}.intersection(slots)

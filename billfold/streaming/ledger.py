@@ -4,19 +4,31 @@
 all copies of a row to one task. A ledger keeps the identities in Parquet, partitioned by the month
 of their extraction. It combines copies before any shuffle, opens only the months that a micro-batch
 has rows in, and reads there only the stretches of time that those rows cover.
+
+Every micro-batch adds a small file to its months. A month that has too many is rewritten, sorted by
+time, into the other of its two folders, which a note then makes the live one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from billfold.functions.dates import month_start, utc_date
 from billfold.incremental.batches import extracted_between, extraction_span
-from billfold.sources.filesystem import exists
+from billfold.sources.filesystem import exists, file_sizes
+from billfold.sources.progress import ProgressNote
 from billfold.sources.schemas import Schema, ddl
 
+# A month may have so many files, and one more per so many bytes. Rewriting it thus costs a bounded
+# amount per added file, however large it grows.
+SPARE_FILES = 64
+BYTES_PER_FILE = 4 * 1024**2
+
+_SECOND_FOLDER = "b"
+
 
 class Ledger:
     """The identity of every distinct row of a stream, with the micro-batch that first brought it.
@@ -27,6 +39,7 @@ class Ledger:
     def __init__(self, spark: SparkSession, path: str, schema: Schema, identity: Sequence[str]):
         self._spark, self._path, self._schema, self._identity = spark, path, schema, list(identity)
         self._month = month_start(utc_date("extracted_at")).alias("month")
+        self._note = ProgressNote(spark, path)
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Note and return the rows that no earlier batch had. A replay returns the same rows."""
@@ -37,7 +50,7 @@ class Ledger:
         new = batch.sparkSession.read.schema(ddl(self._schema)).parquet(f"{self._path}/latest")
 
         # A replay appends its entries again, which a lookup doesn't notice.
-        entries = new.select(*self._identity, self._month).selectExpr("*", f"{batch_id}L AS batch")
+        entries = new.select(*self._identity, self._live_month(), F.expr(f"{batch_id}L AS batch"))
         entries.hint("rebalance", "month").write.parquet(f"{self._path}/seen", "append", "month")
         return new
 
@@ -46,13 +59,40 @@ class Ledger:
         if not exists(self._spark, f"{self._path}/seen"):
             return None
         spans = {
-            folder: extracted_between(first, last)
+            self._compacted(str(month)): extracted_between(first, last)
             for month, first, last in batch.groupBy(self._month).agg(*extraction_span()).collect()
-            if exists(self._spark, folder := f"{self._path}/seen/month={month}")
+            if exists(self._spark, self._folder(str(month), moved=()))
         }
         if not spans:
             return None
-        columns = {name: self._schema[name] for name in self._identity} | {"batch": "bigint"}
-        entries = self._spark.read.schema(ddl(columns)).parquet(*spans)
-        nearby = entries.where(f"batch < {batch_id}").where(reduce(or_, spans.values()))
+        nearby = self._read(*spans).where(f"batch < {batch_id}").where(reduce(or_, spans.values()))
         return nearby.join(batch.select(*self._identity).distinct(), self._identity, "left_semi")
+
+    def _compacted(self, month: str) -> str:
+        """The live folder of a month, after rewriting the month if its files are too many."""
+        moved = self._moved()
+        live, spare = self._folder(month, moved), self._folder(month, moved ^ {month})
+        sizes = file_sizes(self._spark, live)
+        if len(sizes) <= SPARE_FILES + sum(sizes.values()) // BYTES_PER_FILE:
+            return live
+        parts = 1 + sum(sizes.values()) // (32 * BYTES_PER_FILE)
+        by_time = self._read(live).repartitionByRange(parts, "extracted_at", *self._identity)
+        by_time.sortWithinPartitions("extracted_at").write.parquet(spare, mode="overwrite")
+        self._note.write(moved=sorted(moved ^ {month}))
+        return spare
+
+    def _moved(self) -> set[str]:
+        """The months whose second folder is the live one."""
+        return set(self._note.read().get("moved", []))
+
+    def _folder(self, month: str, moved: Collection[str]) -> str:
+        return f"{self._path}/seen/month={month}{_SECOND_FOLDER if month in moved else ''}"
+
+    def _live_month(self) -> Column:
+        month = self._month.cast("string")
+        ending = F.when(month.isin(sorted(self._moved())), _SECOND_FOLDER).otherwise("")
+        return F.concat(month, ending).alias("month")
+
+    def _read(self, *folders: str) -> DataFrame:
+        columns = {name: self._schema[name] for name in self._identity} | {"batch": "bigint"}
+        return self._spark.read.schema(ddl(columns)).parquet(*folders)

@@ -1,5 +1,6 @@
-"""Merge tables, progress notes, document folders and the shared checkpoint folder."""
+"""Merge tables, ledgers, progress notes, document folders and the shared checkpoint folder."""
 
+from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import Mock, patch
 
@@ -11,6 +12,7 @@ from billfold.sources import folders, merge_table, scratch
 from billfold.sources.filesystem import write_text
 from billfold.sources.merge_table import MergeTable
 from billfold.sources.progress import ProgressNote
+from billfold.streaming import ledger
 from tests.failures import stopped_at
 
 
@@ -67,6 +69,50 @@ def test_ranges_that_have_grown_large_are_split_even_across_a_stop(open_table, c
     assert contents(open_table()) == ONES | {5: 2, 6: 2, 99: 2}
 
 
+@pytest.mark.parametrize("partition_bytes", [4_000, 100_000])
+def test_a_heavy_key_is_not_rewritten_with_its_neighbours(
+    spark, open_table, changes, monkeypatch, partition_bytes
+):
+    def files_of(key: int) -> set:
+        return set(table.read().where(f"key = {key}").select(F.input_file_name()).collect())
+
+    def counts() -> dict:
+        return dict(table.read().groupBy("key").count().collect())
+
+    monkeypatch.setattr(merge_table, "BYTES_PER_PARTITION", partition_bytes)
+    monkeypatch.setattr(merge_table, "HEAVY_KEY_ROWS", 1000)
+    table, heavy = open_table(), spark.range(20_000).selectExpr("7 AS key", "xxhash64(id) AS value")
+    table.merge(changes(ONES).union(heavy))
+    with stopped_at(ProgressNote, "write"):
+        table.merge(changes({6: 2}))
+    table.merge(changes({6: 2}))
+    apart, elsewhere = files_of(7), files_of(20)
+
+    table.merge(changes({8: 2}))
+    assert (files_of(7), files_of(20)) == (apart, elsewhere) and apart.isdisjoint(files_of(6))
+    assert counts() == ONES | {7: 20_001}
+    assert table.read_matching(changes({7: 0}).select("key")).count() == 20_001
+
+    table.merge(changes({7: 3}))
+    assert contents(table) == ONES | {6: 2, 7: 3, 8: 2}
+
+
+def test_a_ledger_keeps_few_files_and_forgets_nothing(spark, tmp_path, monkeypatch):
+    def admit(batch_id: int) -> list[int]:
+        rows = [(i, datetime(2025, 3, 1 + i, tzinfo=UTC)) for i in range(batch_id + 1)]
+        batch = spark.createDataFrame(rows, "id int, extracted_at timestamp")
+        entries = ledger.Ledger(spark, str(tmp_path), dict(batch.dtypes), batch.columns)
+        return [row.id for row in entries.admit(batch, batch_id).collect()]
+
+    monkeypatch.setattr(ledger, "SPARE_FILES", 2)
+    assert [admit(batch_id) for batch_id in range(3)] == [[0], [1], [2]]
+    with stopped_at(ProgressNote, "write"):
+        admit(3)
+    for batch_id in (3, 4, 4, 5, 6, 7):
+        assert admit(batch_id) == [batch_id]
+    assert len(list(tmp_path.glob("seen/*/*.parquet"))) <= 6
+
+
 def test_deleted_rows_do_not_come_back_from_a_spare_slot(open_table, changes):
     table = open_table()
     for value in (1, 1, -2):
