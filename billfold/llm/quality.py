@@ -33,7 +33,7 @@ from billfold.shipping import ship_package
 _WORD_BITS = 40
 _BUCKETS = 1 << _WORD_BITS
 _STEM_BYTES = range(3, 9)
-_BATCH_BYTES = 1 << 18
+_BATCH_BYTES, _WORDS_AT_ONCE = 1 << 18, 1 << 17
 
 # Kinds of bytes. Those beyond ASCII count as small letters, and all unlisted ones as a last kind.
 _KINDS = [ascii_lowercase, ascii_uppercase, digits, ".,;:", "!?", "\"'()[]{}<>"]
@@ -116,8 +116,8 @@ def fit_grades(
     word, offsets = arrays.flat_lists(table["words"])
     objective = _Likelihood(
         level=np.searchsorted(grades, table["grade"].to_numpy()),
-        example=arrays.owners(np.diff(offsets)),
-        word=word.astype(np.intp),
+        example=np.repeat(np.arange(len(table), dtype=np.int32), np.diff(offsets)),
+        word=word,
         shapes=arrays.flat_lists(table["shapes"])[0].reshape(-1, _SHAPES).astype(float),
         scales=ratios * _RATIO_SCALE,
         penalty=penalty,
@@ -270,7 +270,7 @@ class _Likelihood:
 
     def __call__(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         words, shapes, thresholds = self.unpack(parameters)
-        from_words = np.bincount(self.example, (words * self.scales)[self.word], len(self.level))
+        from_words = _sums(words * self.scales, self.word, self.example, len(self.level))
         scores = from_words + self.shapes @ shapes
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         low, high = edges[self.level] - scores, edges[self.level + 1] - scores
@@ -283,12 +283,21 @@ class _Likelihood:
         by_edge = np.bincount(self.level, by_low, len(edges))
         by_edge += np.bincount(self.level + 1, by_high, len(edges))
         by_gap = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, np.diff(thresholds))
-        by_presence = np.bincount(self.word, by_score[self.example], len(words))
+        by_presence = _sums(by_score, self.example, self.word, len(words))
         by_word = by_presence * self.scales + self.penalty * words
         gradient = np.concatenate([by_word, by_score @ self.shapes + self.penalty * shapes, by_gap])
         return (too_low + too_high - np.log(width)).sum() + ridge, gradient
 
 
+def _sums(values: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    """Add up ``values[sources]`` by target, a part at a time, so that no large array is made."""
+    sums = np.zeros(size)
+    for start in range(0, len(sources), _WORDS_AT_ONCE):
+        part = slice(start, start + _WORDS_AT_ONCE)
+        sums += np.bincount(targets[part], values.take(sources[part]), size)
+    return sums
+
+
 def _minimise(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int = 200
 ) -> np.ndarray:
