@@ -4,7 +4,7 @@ A file can be extracted several times and a row can be delivered twice, so the b
 several readings of one invoice number. Rows without a number can't be told apart and are left out.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billfold.functions.text import is_filled
@@ -17,6 +17,10 @@ HEADER_IDENTITY = ("extracted_at", "file_name")
 READING = ("invoice_number", *HEADER_IDENTITY)
 LINE_IDENTITY = (*READING, "line_number")
 
+# An invoice is dealt out in stretches of so many line numbers, into so many parts at most.
+_STRETCH = 128
+_PARTS = 4096
+
 
 def current_headers(headers: DataFrame, *columns: str) -> DataFrame:
     """Each ``invoice_number`` with the named columns of its latest header, conformed."""
@@ -58,9 +62,34 @@ def of_current_reading(some_lines: DataFrame, all_lines: DataFrame) -> DataFrame
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
-    """The distinct lines of each number's current reading."""
+    """The distinct lines of each number's current reading.
+
+    With a ``line_number``, the lines are shuffled once, by invoice and part, which serves both to
+    drop earlier readings and to drop copies. A small invoice stays together and a very large one
+    spreads over all tasks.
+    """
     numbered = numbered_lines(lines)
-    return of_current_reading(numbered, numbered).select(*lines.columns).distinct()
+    if "line_number" not in lines.columns:
+        return of_current_reading(numbered, numbered).select(*lines.columns).distinct()
+
+    part = F.expr(f"pmod(coalesce(line_number, 0) div {_STRETCH}, {_PARTS})")
+    parted, reading = numbered.withColumn("_part", part), F.struct(*HEADER_IDENTITY)
+    outdated = (
+        parted.groupBy(F.col("invoice_number").alias("_number"), F.col("_part").alias("_in_part"))
+        .agg(F.min(reading).alias("_first"), F.max(reading).alias("_last"))
+        .withColumn("_current", F.max("_last").over(Window.partitionBy("_number")))
+        .where("_first < _current")
+    )
+    # Plain equality lets the join keep the partitioning.
+    same_part = F.expr("invoice_number = _number AND _part = _in_part")
+    return (
+        parted.repartition("invoice_number", "_part")
+        .join(outdated, same_part, "left")
+        .where(F.isnull("_current") | (reading == F.col("_current")))
+        .select(*lines.columns, "_part")
+        .distinct()
+        .drop("_part")
+    )
 
 
 def line_amounts(lines: DataFrame) -> DataFrame:

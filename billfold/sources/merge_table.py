@@ -7,7 +7,8 @@ table as it was or fully merged. There is one writer at a time, and rows that we
 through the next merge.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +18,15 @@ from billfold.operators.joins import join_groups
 from billfold.sources.filesystem import file_sizes
 from billfold.sources.progress import ProgressNote
 from billfold.sources.schemas import Schema, ddl
+from billfold.sources.scratch import cached
 
 Resolve = Callable[[DataFrame], DataFrame]
 
 NUMBERS_PER_RANGE = 1_000_000
 BYTES_PER_PARTITION = 256 * 1024**2
 HEAVY_KEY_ROWS = 1_000_000
+SMALL_FILE_BYTES = 1024**2
+BROADCAST_KEYS = 500_000
 
 # The partitions of heavy keys are numbered from here on, beyond those of any range.
 _FIRST_HEAVY = 2**61
@@ -35,6 +39,14 @@ class _Layout(NamedTuple):
     heavy: list[int]
 
 
+class _Stored(NamedTuple):
+    """Stored rows whose keys change, others to be laid out anew, and others to be just copied."""
+
+    matched: DataFrame
+    loose: DataFrame
+    settled: DataFrame | None = None
+
+
 def number_range() -> Column:
     """Which million the running number at the end of an ``invoice_number`` lies in.
 
@@ -64,6 +76,10 @@ class MergeTable:
 
     A first key with ``HEAVY_KEY_ROWS`` rows moves out of an oversized partition into its own. From
     then on it is rewritten only when it changes itself, and doesn't count towards that average.
+
+    Rows that a merge leaves as they are go from file to file without a shuffle. They are shuffled
+    only to combine files below ``SMALL_FILE_BYTES``, or if more than ``BROADCAST_KEYS`` of the
+    stored keys change at once.
     """
 
     def __init__(
@@ -116,16 +132,39 @@ class MergeTable:
             touched = self._partitions_of(self._read_slots(moved).unionByName(changes), layout)
             replaced |= moved
 
-        stored, keys = self._read_slots(replaced), changes.select(*self._keys).distinct()
-        kept = join_groups(stored, keys, self._keys, "left_anti")
-        if resolve:
-            matched = join_groups(stored, keys, self._keys, "left_semi")
-            changes = resolve(matched.unionByName(changes))
-
-        written = self._write_spare(kept.unionByName(changes), layout, touched, replaced)
+        with self._divided({slot: live[slot] for slot in replaced}, changes) as stored:
+            kept = resolve(stored.matched.unionByName(changes)) if resolve else changes
+            loose = stored.loose.unionByName(kept)
+            written = self._write_spare(loose, stored.settled, layout, touched, replaced)
         live = {slot: size for slot, size in live.items() if slot not in replaced} | written
         self._note.write(**layout._asdict(), slot_bytes=sorted(live.items()), batch_id=batch_id)
 
+    @contextmanager
+    def _divided(self, slot_bytes: dict[int, int], changes: DataFrame) -> Iterator[_Stored]:
+        """The rows of some slots, by what merging the changes does to them.
+
+        Most keys of a batch are new. Those that are stored already are found from the key columns
+        alone, and are usually few enough to be sent to the tasks that read the files.
+        """
+
+        def joined(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+            return join_groups(rows, keys, self._keys, how)
+
+        stored, arrived = self._read_slots(slot_bytes), changes.select(*self._keys)
+        if any(size >= SMALL_FILE_BYTES for size in slot_bytes.values()):
+            with cached(_in_both(stored.select(*self._keys), arrived)) as known:
+                if known.count() <= BROADCAST_KEYS:
+                    few = F.broadcast(known)
+                    in_small_file = F.col("_metadata.file_size") < SMALL_FILE_BYTES
+                    yield _Stored(
+                        joined(stored, few, "left_semi"),
+                        joined(stored.where(in_small_file), few, "left_anti"),
+                        joined(stored.where(~in_small_file), few, "left_anti"),
+                    )
+                    return
+        keys = arrived.distinct()
+        yield _Stored(joined(stored, keys, "left_semi"), joined(stored, keys, "left_anti"))
+
     def _grown(
         self, layout: _Layout, live: dict[int, int], touched: set[int]
     ) -> tuple[_Layout, set[int]]:
@@ -169,16 +208,23 @@ class MergeTable:
         return self._spark.read.schema(ddl(self._schema)).parquet(*map(self._folder, slots))
 
     def _write_spare(
-        self, rows: DataFrame, layout: _Layout, partitions: Collection[int], live: Collection[int]
+        self,
+        loose: DataFrame,
+        settled: DataFrame | None,
+        layout: _Layout,
+        partitions: Collection[int],
+        live: Collection[int],
     ) -> dict[int, int]:
         """Write each partition to its spare slot, and return the bytes of those that got rows."""
         first_slot = self._partition(layout) * 2
-        slot = first_slot + first_slot.isin(list(live)).cast("int")
+        slot = (first_slot + first_slot.isin(list(live)).cast("int")).alias("slot")
         typed = [F.col(name).cast(data_type) for name, data_type in self._schema.items()]
-        slotted = rows.select(*typed, slot.alias("slot"))
+        slotted = loose.select(*typed, slot)
         if len(partitions) > 1:
             # Rebalancing puts each partition into few files, yet splits one that is oversized.
             slotted = slotted.hint("rebalance", "slot")
+        if settled is not None:
+            slotted = slotted.unionByName(settled.select(*typed, slot))
 
         spare = [2 * partition + (2 * partition in live) for partition in partitions]
         earlier = self._files(spare)
@@ -190,6 +236,13 @@ class MergeTable:
         return {slot: file_sizes(self._spark, self._folder(slot)) for slot in slots}
 
 
+def _in_both(some: DataFrame, others: DataFrame) -> DataFrame:
+    """Like ``intersect``, but each task drops the repeats of both sides before the one shuffle."""
+    tagged = some.withColumn("_side", F.lit(1)).unionByName(others.withColumn("_side", F.lit(2)))
+    sides = tagged.groupBy(*some.columns).agg(F.bit_or("_side").alias("_sides"))
+    return sides.where("_sides = 3").drop("_sides")
+
+
 def _layout_of(noted: dict) -> _Layout:
     return _Layout(noted["fan_out"], noted.get("heavy", []))
 

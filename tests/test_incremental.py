@@ -8,7 +8,7 @@ from billfold.incremental.monthly import MonthlySpend
 from billfold.incremental.readings import LatestInvoices, LatestLines
 from billfold.sources.progress import ProgressNote
 from billfold.sources.tables import read_headers, read_table
-from tests.builders import header, utc
+from tests.builders import header, line, utc
 from tests.comparison import assert_matches_definition, assert_same_rows
 from tests.failures import stopped_at
 
@@ -43,6 +43,13 @@ def test_batches_may_be_reversed_stopped_and_repeated(
     )
 
 
+def test_a_newer_reading_replaces_lines_that_are_numbered_far_from_its_own(spark, given):
+    older = [line("INV-1", number) for number in range(1000)]
+    newer = [line("INV-1", number, extracted_at=utc("2025-04-01")) for number in (5, 2**33 + 9000)]
+    current = queries.replace_invoice_lines(spark, given(extracted_line_items=older + newer * 2))
+    assert sorted(row.line_number for row in current.collect()) == [5, 2**33 + 9000]
+
+
 def test_the_vendor_dimension_grows_and_keeps_its_ids(spark, any_dir, tmp_path):
     states = queries.extend_vendor_dimension(spark, any_dir, str(tmp_path))
     assert_matches_definition(states.drop("vendor_id"), any_dir, "vendor_entries_by_load")

@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billfold.catalogue import all_queries
+from billfold.incremental.readings import LatestLines
 from billfold.model import requests
 from billfold.operators.joins import lookup
 from billfold.session import with_settings
+from billfold.sources import merge_table
 
 QUERIES = all_queries()
 READ_ONLY = [name for name, f in QUERIES.items() if "output" not in inspect.signature(f).parameters]
@@ -103,3 +105,41 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, plan,
     shares = lookup(rows, totals, "key").groupBy("key").agg(F.expr("max(id / total)"))
     shares.collect()
     assert "skew=true" in plan(shares)
+
+
+@pytest.fixture
+def shuffles(plan, settings, monkeypatch):
+    """Lists the columns of each shuffle behind the rows that a writing function gets from now on."""
+    settings({"autoBroadcastJoinThreshold": "-1"})
+
+    def shuffles(module, function: str) -> list[set[str]]:
+        write, carried = getattr(module, function), []
+
+        def watched(rows: DataFrame, *arguments):
+            inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan(rows))
+            carried.extend(set(re.findall(r"(\w+)#", columns)) for columns in inputs)
+            return write(rows, *arguments)
+
+        monkeypatch.setattr(module, function, watched)
+        return carried
+
+    return shuffles
+
+
+def test_a_load_shuffles_the_lines_of_its_invoices_once_and_no_others(spark, tmp_path, shuffles):
+    def batch(first: int, end: int, year: int) -> DataFrame:
+        return spark.range(first, end, numPartitions=1).selectExpr(
+            "concat('INV-', id DIV 4) AS invoice_number",
+            "id AS line_number",
+            "sha2(string(id), 512) AS description",
+            *(f"1D AS {name}" for name in ("quantity", "unit_price", "line_total")),
+            f"timestamp'{year}-06-01' AS extracted_at",
+        )
+
+    table = LatestLines(spark, str(tmp_path))
+    table.load("2024", batch(0, 20_000, 2024))
+    carried = shuffles(merge_table, "overwrite_partitions")
+    table.load("2025", batch(19_999, 20_008, 2025))
+    assert sum("description" in columns for columns in carried) == 1
+    years = table.read().groupBy(F.year("extracted_at")).count()
+    assert dict(years.collect()) == {2024: 19_996, 2025: 9}

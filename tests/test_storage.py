@@ -97,6 +97,28 @@ def test_a_heavy_key_is_not_rewritten_with_its_neighbours(
     assert contents(table) == ONES | {6: 2, 7: 3, 8: 2}
 
 
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_large_files_keep_their_rows_and_small_ones_do_not_pile_up(
+    spark, tmp_path, changes, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(merge_table, "SMALL_FILE_BYTES", 2_000)
+    monkeypatch.setattr(merge_table, "BROADCAST_KEYS", broadcast_keys)
+    schema = {"key": "int", "value": "bigint"}
+    table = MergeTable(spark, str(tmp_path), schema, ["key"], F.expr("key DIV 1000"))
+    expected = dict.fromkeys([None, *range(2003)], 1)
+    table.merge(changes(expected))
+    for key in range(3):
+        table.merge(changes({None: 1, key: 1, 1000 + key: -1, 2002 + key: 1}), add_up)
+        expected |= {None: key + 2, key: 2, 2002 + key: expected.get(2002 + key, 0) + 1}
+        del expected[1000 + key]
+    assert contents(table) == expected
+    assert len(table.read().inputFiles()) <= 5
+
+    monkeypatch.setattr(merge_table, "BYTES_PER_PARTITION", 1)
+    table.merge(changes({7: 9}))
+    assert contents(table) == expected | {7: 9}
+
+
 def test_a_ledger_keeps_few_files_and_forgets_nothing(spark, tmp_path, monkeypatch):
     def admit(batch_id: int) -> list[int]:
         rows = [(i, datetime(2025, 3, 1 + i, tzinfo=UTC)) for i in range(batch_id + 1)]
