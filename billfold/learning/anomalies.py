@@ -5,15 +5,14 @@ weekday, the goods, and the pairing of vendor and customer. A party with little
 mostly against all invoices, so being new doesn't make an invoice suspicious.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billfold.functions.text import is_filled
+from billfold.operators.groups import Totals, with_totals
 from billfold.operators.joins import attach_row, join_groups, lookup
 from billfold.plans.current import READING, current_headers, current_lines, with_file_names
-from billfold.sources.scratch import materialise
+from billfold.sources.scratch import keeping_last_table, materialise
 
 ASPECTS = ("amount", "timing", "goods", "pairing")
 
@@ -32,15 +31,16 @@ def review_queue(headers: DataFrame, lines: DataFrame) -> DataFrame:
     and 0 if it is ordinary or can't be judged. The anomaly score is the length of the four, and
     invoices with equal scores share a rank.
     """
-    invoices = materialise(current_headers(headers, *_DETAILS)).withColumns(
-        {"size": F.log1p(F.abs("total_amount")), "weekday": F.weekday("invoice_date")}
-        | {"is_credit": F.col("total_amount") < 0}
-        | {role: _short_key(f"{role}_name") for role in _ROLES}
-    )
-    goods = _goods_surprise(invoices, lines)
-    judged = _with_header_surprises(invoices).join(goods, "invoice_number", "left")
-
-    scored = _score(materialise(judged))
+    with keeping_last_table(headers.sparkSession):
+        details = materialise(current_headers(headers, *_DETAILS))
+        invoices = details.withColumns({role: _short_key(f"{role}_name") for role in _ROLES})
+        judged = materialise(
+            details.join(_header_surprises(invoices), "invoice_number", "left").join(
+                _goods_surprise(invoices, lines), "invoice_number", "left"
+            )
+        )
+
+    scored = _score(judged)
     ranked = lookup(scored, materialise(_ranks(scored)), "anomaly_score")
     return ranked.select("review_rank", *scored.columns)
 
@@ -67,44 +67,56 @@ def _among_others(party_sum: Column, own: Column | int, count: Column, usual: Co
     return (party_sum - own + _PRIOR_WEIGHT * usual) / (count - 1 + _PRIOR_WEIGHT)
 
 
-def _with_header_surprises(invoices: DataFrame) -> DataFrame:
-    """The details of each invoice with the surprise of its amount, timing and pairing."""
-    size = F.col("size")
-    habits = F.struct(
-        F.count("*").alias("invoices"),
-        F.count("weekday").alias("dated"),
-        F.array(*(F.count_if(F.col("weekday") == day) for day in range(7))).alias("weekdays"),
+def _size_and_sign() -> tuple[Column, Column]:
+    """The logarithmic size of an invoice's total, and whether it is a credit."""
+    return F.log1p(F.abs("total_amount")), F.col("total_amount") < 0
+
+
+def _header_surprises(invoices: DataFrame) -> DataFrame:
+    """Per invoice that names a party, the surprise of its amount, timing and pairing.
+
+    Each party judges its own side of the invoice, so names and habits stay out of the shuffles.
+    """
+    size, is_credit = _size_and_sign()
+    habits = Totals(
+        {"invoices": F.count("*"), "dated": F.count("weekday")}
+        | {f"day_{day}": F.count_if(F.col("weekday") == day) for day in range(7)}
     )
-    amounts = F.struct(
-        F.count(size).alias("priced"),
-        F.count_if("is_credit").alias("credits"),
-        F.sum(size).alias("size_sum"),
-        F.sum(size * size).alias("square_sum"),
+    amounts = Totals(
+        {
+            "priced": F.count(size),
+            "credits": F.count_if(is_credit),
+            "size_sum": F.sum(size),
+            "square_sum": F.sum(size * size),
+        },
+        within=["currency"],
     )
-    pairs = invoices.dropna(subset=list(_ROLES)).groupBy(*_ROLES).count()
-    rows = join_groups(invoices, pairs, _ROLES)
-    for role in _ROLES:
-        rows = lookup(rows, invoices.groupBy(role).agg(habits.alias(f"{role}_habits")), role)
-        known = invoices.dropna(subset=role).groupBy(role, "currency")
-        rows = join_groups(rows, known.agg(amounts.alias(f"{role}_amounts")), [role, "currency"])
-    rows = attach_row(rows, invoices.agg(habits.alias("all_habits")))
-    by_currency = invoices.groupBy("currency").agg(amounts.alias("all_amounts"))
-    rows = join_groups(rows, by_currency, ["currency"])
-
-    vendor_share = F.col("vendor_habits.invoices") / F.col("all_habits.invoices")
-    pair_chance = _among_others(F.col("count"), 1, F.col("customer_habits.invoices"), vendor_share)
-    return rows.select(
+    pair = Totals({"invoices": F.count("*")}, within=["seller"])
+
+    dated = invoices.withColumn("weekday", F.weekday("invoice_date"))
+    sides = dated.selectExpr(
         "invoice_number",
-        *_DETAILS,
-        _for_both_parties(_amount_surprise, "amounts").alias("amount"),
-        _for_both_parties(_timing_surprise, "habits").alias("timing"),
-        (-F.ln(pair_chance)).alias("pairing"),
+        "weekday",
+        "currency",
+        "total_amount",
+        "stack(2, vendor, true, NULL, customer, false, vendor) AS (party, is_vendor, seller)",
+    ).dropna(subset="party")
+    sides = with_totals(sides, "party", habits=habits, amounts=amounts, pair=pair)
+    sides = attach_row(sides, dated.agg(habits.record().alias("all_habits")))
+    by_currency = dated.groupBy("currency").agg(amounts.record().alias("all_amounts"))
+    sides = join_groups(sides, materialise(by_currency), ["currency"])
+
+    is_vendor = F.col("is_vendor")
+    both = sides.groupBy("invoice_number").agg(
+        F.avg(_amount_surprise(F.col("amounts"), F.col("all_amounts"))).alias("amount"),
+        F.avg(_timing_surprise(F.col("habits"), F.col("all_habits"))).alias("timing"),
+        F.max(F.when(is_vendor, F.col("habits.invoices"))).alias("of_vendor"),
+        F.max(F.when(~is_vendor, F.col("habits.invoices"))).alias("of_customer"),
+        F.max(F.when(~is_vendor, F.col("pair.invoices"))).alias("of_pair"),
     )
-
-
-def _for_both_parties(surprise: Callable[[Column, Column], Column], record: str) -> Column:
-    one, other = (surprise(F.col(f"{role}_{record}"), F.col(f"all_{record}")) for role in _ROLES)
-    return F.coalesce((one + other) / 2, one, other)
+    vendor_share = F.col("of_vendor") / invoices.agg(F.count("*")).scalar()
+    pair_chance = _among_others(F.col("of_pair"), 1, F.col("of_customer"), vendor_share)
+    return both.select("invoice_number", "amount", "timing", (-F.ln(pair_chance)).alias("pairing"))
 
 
 def _amount_surprise(party: Column, everyone: Column) -> Column:
@@ -113,7 +125,7 @@ def _amount_surprise(party: Column, everyone: Column) -> Column:
     The size counts in standard deviations of its logarithm, and the sign as minus the logarithm of
     how often it occurs.
     """
-    size, is_credit = F.col("size"), F.col("is_credit")
+    size, is_credit = _size_and_sign()
     own_parts = {"size_sum": size, "square_sum": size * size, "credits": is_credit.cast("int")}
     usual = {name: F.try_divide(everyone[name], everyone["priced"]) for name in own_parts}
     mean, mean_square, credit_share = (
@@ -127,9 +139,12 @@ def _amount_surprise(party: Column, everyone: Column) -> Column:
 
 def _timing_surprise(party: Column, everyone: Column) -> Column:
     """Minus the logarithm of how often the party's other invoices fall on this weekday."""
-    day = F.col("weekday")
-    usual = F.try_divide(everyone["weekdays"][day], everyone["dated"])
-    return -F.ln(_among_others(party["weekdays"][day], 1, party["dated"], usual))
+
+    def on_weekday(habits: Column) -> Column:
+        return F.array(*(habits[f"day_{day}"] for day in range(7)))[F.col("weekday")]
+
+    usual = F.try_divide(on_weekday(everyone), everyone["dated"])
+    return -F.ln(_among_others(on_weekday(party), 1, party["dated"], usual))
 
 
 def _goods_surprise(invoices: DataFrame, lines: DataFrame) -> DataFrame:
@@ -137,19 +152,24 @@ def _goods_surprise(invoices: DataFrame, lines: DataFrame) -> DataFrame:
     item = _short_key("description").alias("item")
     items = current_lines(with_file_names(lines).select(*READING, item))
     traded = lookup(items, invoices.select("invoice_number", *_ROLES), "invoice_number", "inner")
-    trades = (
-        materialise(traded.drop("extracted_at", "file_name"))
-        .select("invoice_number", "item", F.explode(F.array(*_ROLES)).alias("party"))
-        .dropna()
+    traded = materialise(traded.drop("extracted_at", "file_name").dropna(subset="item"))
+
+    def per_party(rows: DataFrame) -> DataFrame:
+        parties = rows.withColumn("party", F.explode(F.array(*_ROLES)))
+        return parties.drop(*_ROLES).dropna(subset="party")
+
+    # Items get their counts before each row becomes two trades.
+    by_item = materialise(per_party(traded).groupBy("item").agg(F.count("*").alias("of_item")))
+    tally = {"trades": F.count("*")}
+    counted = with_totals(
+        per_party(lookup(traded, by_item, "item")),
+        "party",
+        stored=per_party(traded),
+        own=Totals(tally),
+        same=Totals(tally, within=["item"]),
     )
-
-    # Most trades are the only one of their party and item, and need no row on the other side.
-    repeated = trades.groupBy("party", "item").count().where("count > 1")
-    counted = join_groups(trades, repeated, ["party", "item"]).fillna({"count": 1})
-    for key in ("party", "item"):
-        counted = lookup(counted, trades.groupBy(key).agg(F.count("*").alias(f"of_{key}")), key)
-    usual = F.col("of_item") / trades.agg(F.count("*")).scalar()
-    chance = _among_others(F.col("count"), 1, F.col("of_party"), usual)
+    usual = F.col("of_item") / by_item.agg(F.sum("of_item")).scalar()
+    chance = _among_others(F.col("same.trades"), 1, F.col("own.trades"), usual)
     surprises = counted.select("invoice_number", (-F.ln(chance)).alias("surprise"))
     return surprises.groupBy("invoice_number").agg(F.avg("surprise").alias("goods"))
 

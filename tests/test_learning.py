@@ -139,6 +139,41 @@ def test_planted_oddities_lead_the_review_queue(spark, given):
     assert all(row.main_reason == row.invoice_number for row in queue[:4])
 
 
+def test_goods_scores_follow_from_the_distinct_named_items_of_each_party(spark, given):
+    random = Random(3)
+    headers = [
+        header(
+            f"INV-{index}",
+            vendor_name=random.choice([None, "Alder Tools", f"Vendor {index % 300}"]),
+            customer_name=random.choice(["", f"Customer {index % 400}"]),
+        )
+        for index in range(1200)
+    ]
+    lines = [
+        line(f"INV-{random.randrange(1300)}", number, description=random.choice(["", *"abcdef"]))
+        for number in range(5000)
+    ]
+    trades = (
+        pd.DataFrame(lines)[["invoice_number", "description"]]
+        .drop_duplicates()
+        .merge(pd.DataFrame(headers).melt("invoice_number", ["vendor_name", "customer_name"]))
+        .dropna()
+        .query("description != '' and value != ''")
+    )
+    of_both, of_party, of_item = (
+        trades.groupby(keys).invoice_number.transform("size")
+        for keys in (["value", "description"], "value", "description")
+    )
+    chance = (of_both - 1 + 5 * of_item / len(trades)) / (of_party + 4)
+    surprise = -np.log(chance).groupby(trades.invoice_number).mean()
+    expected = ((surprise - surprise.mean()) / surprise.std(ddof=0)).clip(lower=0)
+
+    folder = given(extracted_invoices=headers, extracted_line_items=lines)
+    queue = queries.invoice_anomaly_scores(spark, folder).collect()
+    assert len(queue) == len(headers)
+    assert all(row.goods_score == round(expected.get(row.invoice_number, 0), 3) for row in queue)
+
+
 def test_categories_follow_the_goods_and_not_their_qualifiers(spark, given):
     goods = ["bench vice", "hose reel", "rain barrel", "floor mat", "wheel chock", "guard rail"]
     goods.append("tarpaulin")

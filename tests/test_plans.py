@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from billfold.catalogue import all_queries
 from billfold.incremental.readings import LatestLines
+from billfold.learning import anomalies
 from billfold.model import requests
 from billfold.operators.joins import lookup
 from billfold.session import with_settings
@@ -109,7 +110,7 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_that_key(spark, plan,
 
 @pytest.fixture
 def shuffles(plan, settings, monkeypatch):
-    """Lists the columns of each shuffle behind the rows that a writing function gets from now on."""
+    """Lists the columns of each shuffle behind the rows that a writing function will get."""
     settings({"autoBroadcastJoinThreshold": "-1"})
 
     def shuffles(module, function: str) -> list[set[str]]:
@@ -143,3 +144,9 @@ def test_a_load_shuffles_the_lines_of_its_invoices_once_and_no_others(spark, tmp
     assert sum("description" in columns for columns in carried) == 1
     years = table.read().groupBy(F.year("extracted_at")).count()
     assert dict(years.collect()) == {2024: 19_996, 2025: 9}
+
+
+def test_the_review_queue_shuffles_the_details_of_an_invoice_once(spark, small_dir, shuffles):
+    carried = shuffles(anomalies, "materialise")
+    QUERIES["invoice_anomaly_scores"](spark, small_dir)
+    assert sum("vendor_name" in columns for columns in carried) == 1
